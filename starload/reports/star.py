@@ -1,0 +1,51 @@
+"""The one way in which reports join the star."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starload.functions.measures import money_sum_or_zero
+from starload.operators.joins import lookup_all
+from starload.schema import DIMENSIONS, SALES_FACT
+from starload.sources.locations import read_table
+
+# A basket is what one customer bought in one store on one day.
+BASKET_KEY = ("customer_id", "time_id", "store_id")
+
+
+def facts_with(spark: SparkSession, location: str, *columns: str) -> DataFrame:
+    """Every fact once, with the named dimension columns; these are null where its id finds no row."""
+    unknown = set(columns).difference(*(spec.value_names for spec in DIMENSIONS))
+    if unknown:
+        raise ValueError(f"No dimension has the columns {sorted(unknown)}")
+    tables = {
+        spec.id_column: read_table(spark, location, spec).select(spec.id_column, *wanted)
+        for spec in DIMENSIONS
+        if (wanted := [name for name in spec.value_names if name in columns])
+    }
+    return lookup_all(read_table(spark, location, SALES_FACT), tables)
+
+
+def dated_facts(spark: SparkSession, location: str, *columns: str) -> DataFrame:
+    """The facts that have a date, with their ``full_date`` and the named dimension columns."""
+    return facts_with(spark, location, "full_date", *columns).where(F.isnotnull("full_date"))
+
+
+def customer_days(spark: SparkSession, location: str) -> DataFrame:
+    """Each customer's ``spend`` per ``full_date``. Even the busiest has no more rows than the calendar has days."""
+    facts = dated_facts(spark, location).where(F.isnotnull("customer_id"))
+    return facts.groupBy("customer_id", "full_date").agg(money_sum_or_zero("total_sales").alias("spend"))
+
+
+def customer_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Each buying customer's ``last_purchase``, number of ``purchase_days`` and ``spend``."""
+    return (
+        customer_days(spark, location)
+        .groupBy("customer_id")
+        .agg(
+            F.max("full_date").alias("last_purchase"),
+            F.count("*").alias("purchase_days"),
+            money_sum_or_zero("spend").alias("spend"),
+        )
+    )
