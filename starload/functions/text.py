@@ -31,6 +31,11 @@ def digits_of(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def phone_key(phone: Column | str) -> Column:
+    """A phone number's digits, whatever its format. Null for placeholders such as ``none`` or all zeros."""
+    return F.when(as_column(phone).rlike("[1-9]"), digits_of(phone))
+
+
 def list_of(*labels: Column) -> Column:
     """The non-null labels joined by commas, or null if there are none."""
     return F.nullif(F.concat_ws(",", *labels), F.lit(""))
