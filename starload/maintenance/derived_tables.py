@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
-from starload.functions.measures import money_sum, money_sum_or_zero, or_zero
+from starload.functions.measures import money_sum, or_zero
 from starload.operators.joins import lookup
 from starload.operators.rows import distinct_rows
 from starload.operators.running_table import RunningTable
-from starload.reports.star import facts_with
 from starload.schema import (
     CUSTOMER_DIM,
     DATE_DIM,
@@ -26,6 +25,7 @@ from starload.session import map_concurrently
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
+from starload.star import facts_with
 
 MONTHLY_SUMMARY = TableSpec.of(
     "monthly_store_summary",
@@ -60,7 +60,8 @@ def partition_sales_fact(spark: SparkSession, location: str, output: str | None
     Facts without a date are kept under a null month.
     """
     path = f"{output or new_folder(spark, 'partitioned')}/sales_fact_by_month"
-    facts = facts_with(spark, location, "full_date").select(*SALES_FACT.names, month_start("full_date").alias("sale_month"))
+    sale_month = month_start("full_date").alias("sale_month")
+    facts = facts_with(spark, location, "full_date").select(*SALES_FACT.names, sale_month)
     write_months(facts, path)
     latest_month = facts.agg(F.max("sale_month")).first()[0]
     write_months(facts.where(F.col("sale_month") == latest_month), path)
@@ -118,7 +119,8 @@ def sample_warehouse_by_customer(
     draw = F.shiftrightunsigned(F.xxhash64("customer_id", F.lit(seed)), 11) / 2**53  # Uniform in [0, 1).
     drawn = read_table(spark, location, CUSTOMER_DIM).where(draw < fraction)
     customers = write_snapshot(drawn, folder, CUSTOMER_DIM.name)
-    theirs = lookup(read_table(spark, location, SALES_FACT), customers.select("customer_id"), ["customer_id"], "left_semi")
+    all_facts = read_table(spark, location, SALES_FACT)
+    theirs = lookup(all_facts, customers.select("customer_id"), ["customer_id"], "left_semi")
     facts = write_snapshot(theirs, folder, SALES_FACT.name)
 
     def write_used_rows(dimension: TableSpec) -> None:
@@ -127,7 +129,10 @@ def sample_warehouse_by_customer(
         write_snapshot(rows, folder, dimension.name)
 
     map_concurrently(spark, write_used_rows, (spec for spec in DIMENSIONS if spec != CUSTOMER_DIM))
-    totals = facts.groupBy("customer_id").agg(F.count("*").alias("facts"), money_sum_or_zero("total_sales").alias("sales"))
+    totals = facts.groupBy("customer_id").agg(F.count("*").alias("facts"), F.sum("total_sales").alias("sales"))
     return customers.join(totals, "customer_id", "left").select(
-        "customer_id", "email", or_zero("facts").alias("fact_count"), or_zero("sales").cast(MONEY_SUM).alias("total_sales")
+        "customer_id",
+        "email",
+        or_zero("facts").alias("fact_count"),
+        or_zero("sales").cast(MONEY_SUM).alias("total_sales"),
     )

@@ -11,10 +11,10 @@ from starload.functions.amounts import parse_price
 from starload.functions.measures import sales_measures
 from starload.operators.joins import lookup
 from starload.operators.rows import distinct_rows, latest_by_key, union_all
-from starload.reports.star import facts_with
 from starload.schema import PRODUCT_DIM, STAGED_SALES
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
+from starload.star import facts_with
 
 _ADDRESS = ("address", "city", "state", "country", "zip_code")
 _RESTATED_MONEY = "decimal(24,2)"
@@ -70,19 +70,19 @@ def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) ->
 
 def reprice_facts_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Value each fact at the last price staged for its product by its date, else at the stored price."""
-    sightings = (
-        read_table(spark, location, STAGED_SALES)
-        .select("product_name", F.col("purchase_date").alias("full_date"), "line_id", parse_price("price").alias("price"))
-        .dropna()
+    sightings = read_table(spark, location, STAGED_SALES).select(
+        "product_name", F.col("purchase_date").alias("full_date"), "line_id", parse_price("price").alias("price")
     )
     observations = (
-        sightings.groupBy("product_name", "full_date")
+        sightings.dropna()
+        .groupBy("product_name", "full_date")
         .agg(F.max_by("price", "line_id").alias("observed_price"))
         .join(read_table(spark, location, PRODUCT_DIM), "product_name")
         .select("product_id", "full_date", "observed_price")
     )
+    facts = facts_with(spark, location, "full_date", "price")
     price = F.coalesce("observed_price", "price")
-    return join_as_of(facts_with(spark, location, "full_date", "price"), observations, "product_id", "full_date").select(
+    return join_as_of(facts, observations, "product_id", "full_date").select(
         "sales_id", "observed_on", price.alias("as_of_price"), (price * F.col("quantity_sold")).alias("repriced_total")
     )
 

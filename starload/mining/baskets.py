@@ -9,16 +9,8 @@ from starload.functions.measures import ratio
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.pairs import SMALL_GROUP, pair_occurrences, split_groups
 from starload.operators.rows import distinct_rows, union_all
-from starload.reports.star import BASKET_KEY
-from starload.schema import SALES_FACT
-from starload.sources.locations import read_table
 from starload.sources.scratch import materialize, materialize_and_measure
-
-
-def basket_items(spark: SparkSession, location: str) -> DataFrame:
-    """The distinct rows of a complete basket key and a product id, which is named ``item``."""
-    lines = read_table(spark, location, SALES_FACT).select(*BASKET_KEY, F.col("product_id").alias("item"))
-    return materialize(lines.dropna().distinct())
+from starload.star import BASKET_KEY, basket_items
 
 
 def _frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import or_zero
-from starload.mining.baskets import basket_items
 from starload.operators.joins import lookup
 from starload.operators.pairs import SMALL_GROUP, Groups, both_ways, count_partners, pair_up, split_groups
 from starload.operators.rows import distinct_rows, union_all
-from starload.reports.star import BASKET_KEY
 from starload.sources.scratch import materialize, materialize_and_measure
+from starload.star import BASKET_KEY, basket_items
 
 _TOLERANCE = 1e-10
 _MAX_STEPS = 500

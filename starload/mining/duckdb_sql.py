@@ -1,4 +1,4 @@
-"""What the mining jobs return, stated as DuckDB SQL for the tests. It tries every pair, so it suits only small tables."""
+"""What the mining jobs return, stated as DuckDB SQL for the tests."""
 
 from starload.functions.duckdb_sql import loose
 

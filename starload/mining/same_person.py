@@ -80,10 +80,15 @@ def match_accounts(records: DataFrame) -> DataFrame:
         )
         for rule_no, (equal, near) in enumerate(_RULES)
     )
-    blocked = materialize(fields.select("item", F.inline(F.array(*blocks))).dropna())
-    shared = blocked.groupBy("block").agg((F.count("*") > 1).alias("shared")).where("shared")
-    gaps = with_edit_gaps(lookup(blocked, shared, ["block"], "left_semi"), F.col("near"))
-    return links_by_shared_key(gaps.select("item", F.struct("block", F.xxhash64("head", "tail")).alias("key")))
+    blocked = materialize(materialize(fields).select("item", F.inline(F.array(*blocks))).dropna())
+    alike = blocked.select("item", F.struct("block", F.xxhash64("near").alias("spelling")).alias("key"))
+
+    # One record stands for all with its spelling, and only where its block has another spelling.
+    spellings = blocked.groupBy("block").agg((F.min(F.xxhash64("near")) < F.max(F.xxhash64("near"))).alias("varied"))
+    varied = lookup(blocked, spellings.where("varied"), ["block"], "left_semi")
+    gaps = with_edit_gaps(varied.groupBy("block", "near").agg(F.min("item").alias("item")), F.col("near"))
+    similar = gaps.select("item", F.struct("block", F.xxhash64("head", "tail").alias("spelling")).alias("key"))
+    return links_by_shared_key(materialize(alike.union(similar)))
 
 
 def _plain_words(text: str) -> Column:

@@ -25,10 +25,11 @@ def predict_missing_category(spark: SparkSession, location: str, test_every: int
     ``role`` is ``missing`` for these, ``test`` for the held-out products whose id ``test_every`` divides, and
     ``train`` for the others, from which alone the model learns.
     """
-    role = F.when(F.isnull("category"), "missing").when(F.col("product_id") % test_every == 0, "test").otherwise("train")
+    is_held_out = F.col("product_id") % test_every == 0
+    role = F.when(F.isnull("category"), "missing").when(is_held_out, "test").otherwise("train")
     products = read_table(spark, location, PRODUCT_DIM).withColumn("role", role)
     predictions = predict_categories(products.where(F.col("role") == "train"), products)
-    return products.join(predictions, "product_id", "left").select("product_id", "category", "role", "predicted_category")
+    return products.select("product_id", "category", "role").join(predictions, "product_id", "left")
 
 
 def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
         "category", (F.col("examples") / examples.agg(F.count("*")).scalar()).alias("prior")
     )
     sightings = distinct_rows(_clues(examples), ["clue", "category"], count_as="seen")
-    evidence = F.when(F.col("clue") == _BLANK_CLUE, 0.0).otherwise(F.log1p(F.col("seen") / (_SMOOTHING * F.col("prior"))))
+    surprise = F.log1p(F.col("seen") / (_SMOOTHING * F.col("prior")))
+    evidence = F.when(F.col("clue") == _BLANK_CLUE, 0.0).otherwise(surprise)
     model = lookup(sightings, priors, ["category"]).select("clue", "category", "prior", evidence.alias("evidence"))
 
     # Rounding keeps the order of summation from deciding a tie, which goes to the smaller category.

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import or_zero
 from starload.operators.rows import union_all
-from starload.reports.star import dated_facts
 from starload.schema import DATE_DIM
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize
+from starload.star import dated_facts
 
 # A day's weight in a category's level halves with each of these many days of age.
 _HALF_LIFE_DAYS = 120
@@ -72,6 +72,7 @@ def _calendar_index(history: DataFrame, dates: DataFrame, start: date, end: date
         **{f"weekday_{weekday}": F.weekday("full_date") == weekday for weekday in range(7)},
         **{f"month_{month}": F.month("full_date") == month for month in range(1, 13)},
     }
-    examples = VectorAssembler(inputCols=[*flags, "is_holiday"], outputCol="features").transform(days.withColumns(flags))
+    assembler = VectorAssembler(inputCols=[*flags, "is_holiday"], outputCol="features")
+    examples = assembler.transform(days.withColumns(flags))
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, predictionCol="index")
     return regression.fit(examples.where(F.col("full_date") < start)).transform(examples).select("full_date", "index")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, ratio
 from starload.operators.joins import lookup_all
-from starload.reports.star import facts_with
 from starload.schema import PROMOTION_DIM
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize, materialize_and_measure
+from starload.star import facts_with
 
 # What, besides a promotion, may explain the quantity of a line.
 _CONFOUNDERS = ("sale_month", "kind_of_day", "store_id", "product_id", "customer_id")
@@ -80,7 +80,8 @@ def promotion_causal_uplift(spark: SparkSession, location: str, sweeps: int = 2)
             money_sum("discount_amount").alias("discount_amount"),
         )
     )
-    return read_table(spark, location, PROMOTION_DIM).select("promotion_id", "promotion_name").join(uplift, "promotion_id")
+    promotions = read_table(spark, location, PROMOTION_DIM).select("promotion_id", "promotion_name")
+    return promotions.join(uplift, "promotion_id")
 
 
 def _expected_quantity(mean: float | None, effects: Mapping[str, DataFrame]) -> Column:
@@ -95,5 +96,6 @@ def _fit_effects(controls: DataFrame, factors: Sequence[str], mean: float, sweep
     for factor in list(factors) * sweeps:
         others = {name: table for name, table in effects.items() if name != factor}
         effect = (F.sum("quantity_sold") + prior) / (F.sum(_expected_quantity(mean, others)) + prior)
-        effects[factor] = materialize(lookup_all(controls, others).groupBy(factor).agg(effect.alias(f"{factor}_effect")))
+        refitted = lookup_all(controls, others).groupBy(factor).agg(effect.alias(f"{factor}_effect"))
+        effects[factor] = materialize(refitted)
     return effects

@@ -15,8 +15,8 @@ from starload.functions.measures import or_zero
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.ordering import number_rows, running_total
 from starload.operators.rows import distinct_rows
-from starload.reports.star import dated_facts
 from starload.sources.scratch import materialize, materialize_and_measure
+from starload.star import dated_facts
 
 # The general taste weighs in each group's ranking like this many purchases.
 _PRIOR_PURCHASES = 50
@@ -88,7 +88,8 @@ def _candidates(purchases: DataFrame, groups: DataFrame, all_lines: int, places:
     in_groups = materialize(
         lookup(purchases, groups, ["customer_id"]).groupBy("taste", "product_id").agg(F.sum("lines").alias("lines"))
     )
-    weighted = lookup(in_groups, general.drop("rank"), ["product_id"]).withColumn("weight", F.col("weight") + F.col("lines"))
+    smoothed = F.col("weight") + F.col("lines")
+    weighted = lookup(in_groups, general.drop("rank"), ["product_id"]).withColumn("weight", smoothed)
     ranked = running_total(weighted, "lines", [F.desc("weight"), "product_id"], group_by=["taste"])
     by_taste = ranked.select("taste", F.col("running_count").alias("rank"), "product_id", "weight")
 

@@ -9,8 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.reports.star import customer_days
 from starload.sources.scratch import materialize_and_measure
+from starload.star import customer_days
 
 _HORIZON_MONTHS = 3
 # The model learns from the customers as they stood this many months before the cutoff.

@@ -7,8 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.reports.star import customer_totals
 from starload.sources.scratch import materialize_and_measure
+from starload.star import customer_totals
 
 Point = tuple[float, ...]
 
@@ -21,8 +21,9 @@ def customer_segments(spark: SparkSession, location: str, segments: int = 5, see
     Recency counts back from the latest sale. Frequency and spend enter as logarithms, so that a few huge
     accounts do not claim the segments, and all three are standardized.
     """
-    totals, overall = materialize_and_measure(customer_totals(spark, location), today=F.max(F.unix_date("last_purchase")))
-    recency = (F.lit(overall["today"]) - F.unix_date("last_purchase")).cast("int")
+    last_day = F.unix_date("last_purchase")
+    totals, overall = materialize_and_measure(customer_totals(spark, location), today=F.max(last_day))
+    recency = (F.lit(overall["today"]) - last_day).cast("int")
     customers = totals.select("customer_id", recency.alias("recency_days"), "purchase_days", "spend")
     if overall["today"] is None:
         return customers.withColumn("segment", F.lit(0))
@@ -37,9 +38,8 @@ def customer_segments(spark: SparkSession, location: str, segments: int = 5, see
 
 def _standardize(points: DataFrame) -> DataFrame:
     moments = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
-    return points.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(_FEATURES, moments)}
-    )
+    scores = ((F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(_FEATURES, moments))
+    return points.withColumns(dict(zip(_FEATURES, scores)))
 
 
 def _nearest(centres: list[Point]) -> Column:

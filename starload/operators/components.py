@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.pairs import both_ways
+from starload.operators.rows import distinct_rows
 from starload.sources.scratch import materialize
 
 
 def links_by_shared_key(keyed: DataFrame) -> DataFrame:
     """Link each ``item`` to the smallest one with the same ``key``; n items need n - 1 links, not all pairs."""
-    hubs = (
-        keyed.groupBy("key")
-        .agg(F.min("item").alias("item_a"), F.max("item").alias("_greatest"))
-        .where(F.col("item_a") < F.col("_greatest"))
-    )
-    spokes = lookup(keyed.withColumnRenamed("item", "item_b"), materialize(hubs), ["key"], "inner")
-    return spokes.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b").distinct()
+    shared = materialize(distinct_rows(keyed, ["key"], count_as="items").where(F.col("items") > 1))
+    sharing = materialize(lookup(keyed, shared, ["key"], "left_semi"))
+    hubs = sharing.groupBy("key").agg(F.min("item").alias("item_a"))
+    spokes = lookup(sharing, hubs, ["key"]).select("item_a", F.col("item").alias("item_b"))
+    return spokes.where(F.col("item_a") < F.col("item_b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

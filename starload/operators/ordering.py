@@ -67,6 +67,8 @@ def running_total(
     rows: DataFrame, value: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the group's ``running_count`` and ``running_total`` of ``value`` up to each row, and ``group_total``."""
+    if not group_by:
+        return running_total(rows.withColumn("_group", F.lit(0)), value, order_by, ["_group"]).drop("_group")
     ranged = _cut_into_ranges(rows, _sort_order([*group_by, *order_by]))
     part = [*group_by, "_range"]
 

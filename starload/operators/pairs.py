@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starload.functions.measures import or_zero
 from starload.functions.text import key_hash
 from starload.operators.joins import lookup, lookup_all
-from starload.operators.rows import distinct_rows, union_all
+from starload.operators.rows import distinct_rows
 from starload.sources.scratch import materialize, materialize_and_measure
 
 # Only the method changes at this size, never the result.
@@ -117,8 +117,8 @@ def count_partners(groups: Groups, small_pairs: DataFrame) -> DataFrame:
     meeting = distinct_rows(pair_up(_with_sizes(materialize(present), key), key), ["item_a", "item_b"])
     overlaps = materialize(both_ways(meeting).toDF("profile", "other").union(profile_sizes.select("other", "other")))
 
-    reach = lookup(overlaps, profile_sizes, ["other"]).groupBy("profile").agg((F.sum("partners") - 1).alias("partners"))
-    through_large = lookup(profiles, reach, ["profile"]).select("item", "partners")
+    reach = lookup(overlaps, profile_sizes, ["other"]).groupBy("profile").agg(F.sum("partners").alias("reach"))
+    through_large = lookup(profiles, reach, ["profile"]).select("item", (F.col("reach") - 1).alias("partners"))
     profiled = lookup_all(small_pairs, {"item": profiles, "partner": profiles.toDF("partner", "other")})
-    only_small = lookup(profiled, overlaps, ["profile", "other"], "left_anti").select("item", F.lit(1).alias("partners"))
-    return union_all([through_large, only_small]).groupBy("item").agg(F.sum("partners").alias("partners"))
+    only_through_small = lookup(profiled, overlaps, ["profile", "other"], "left_anti").select("item", F.lit(1))
+    return through_large.union(only_through_small).groupBy("item").agg(F.sum("partners").alias("partners"))

@@ -58,7 +58,7 @@ def build_sales_fact(
 def with_natural_keys(facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Add the six natural keys that the facts' ids point to, under their staged names."""
     keys = {
-        dimension.id_column: stored.select(dimension.id_column, F.col(dimension.natural_key).alias(STAGED_KEY[dimension]))
-        for dimension, stored in dimensions.items()
+        spec.id_column: stored.select(spec.id_column, F.col(spec.natural_key).alias(STAGED_KEY[spec]))
+        for spec, stored in dimensions.items()
     }
     return lookup_all(facts, keys)

@@ -74,8 +74,9 @@ class Warehouse:
 
     def sizes(self) -> dict[str, int]:
         """The number of rows that each table of the star holds now."""
-        counts = (self.table(spec).read().agg(F.lit(spec.name).alias("name"), F.count("*")) for spec in STAR)
-        return dict(union_all(counts).collect())
+        rows = union_all(self.table(spec).read().select(F.lit(spec.name).alias("name")) for spec in STAR)
+        counts = dict(rows.groupBy("name").count().collect())
+        return {spec.name: counts.get(spec.name, 0) for spec in STAR}
 
 
 def read_dimensions(spark: SparkSession, location: str) -> dict[TableSpec, DataFrame]:

@@ -68,7 +68,9 @@ def lookup_misses(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.count("*").alias("staged_rows"), F.min("load_date").alias("first_load_date"))
     )
     stored = union_all(
-        read_table(spark, location, spec).select(F.lit(spec.natural_key), spec.natural_key, spec.id_column).toDF(*key, "id")
+        read_table(spark, location, spec)
+        .select(F.lit(spec.natural_key), spec.natural_key, spec.id_column)
+        .toDF(*key, "id")
         for spec in TEXT_DIMENSIONS
     )
     variants = stored.groupBy("column_name", loose_key("natural_key").alias("loose_key")).agg(

@@ -9,10 +9,10 @@ from starload.functions.calendar import calendar_months_between, month_start
 from starload.functions.measures import money_sum_or_zero, ratio
 from starload.operators.ordering import exact_percentile, running_total
 from starload.operators.rows import distinct_rows
-from starload.reports.star import customer_days, customer_totals, dated_facts
 from starload.schema import CUSTOMER_DIM, MONEY_SUM, SALES_FACT
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize
+from starload.star import customer_days, customer_totals, dated_facts
 
 _QUINTILES = (20, 40, 60, 80)
 
@@ -31,7 +31,8 @@ def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
     }
     values = customers.withColumns(rated).unpivot([], list(rated), "score", "value")
     ranked = running_total(distinct_rows(values, values.columns, "customers"), "customers", ["value"], ["score"])
-    quintiles = dict(ranked.groupBy("score").agg(F.array(*(exact_percentile("value", q) for q in _QUINTILES))).collect())
+    cuts = F.array(*(exact_percentile("value", percent) for percent in _QUINTILES))
+    quintiles = dict(ranked.groupBy("score").agg(cuts).collect())
 
     def score(name: str) -> Column:
         return sum(((rated[name] > quintile).cast("int") for quintile in quintiles.get(name, [])), F.lit(1))

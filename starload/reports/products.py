@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starload.functions.measures import money_sum, or_zero, ratio
 from starload.operators.joins import lookup
 from starload.operators.ordering import running_total
-from starload.reports.star import dated_facts
 from starload.schema import MONEY_SUM, PRODUCT_DIM, PROMOTION_DIM, SALES_FACT
 from starload.sources.locations import read_table
+from starload.star import dated_facts
 
 # The percentages of all sales at which the classes A and B end.
 _CLASS_A_END, _CLASS_B_END = 80, 95
@@ -62,8 +62,8 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
 def promotion_performance(spark: SparkSession, location: str) -> DataFrame:
     """Each promotion's reach and cost, and its quantities against those of the same products without one."""
     facts = read_table(spark, location, SALES_FACT)
-    baselines = facts.where(F.isnull("promotion_id")).groupBy("product_id").agg(F.avg("quantity_sold").alias("baseline"))
-    promoted = facts.where(F.isnotnull("promotion_id"))
+    promoted, unpromoted = facts.where(F.isnotnull("promotion_id")), facts.where(F.isnull("promotion_id"))
+    baselines = unpromoted.groupBy("product_id").agg(F.avg("quantity_sold").alias("baseline"))
     comparable = F.isnotnull("quantity_sold") & F.isnotnull("baseline")
     sold, usual = (F.sum(F.when(comparable, F.col(name))) for name in ("quantity_sold", "baseline"))
     results = (

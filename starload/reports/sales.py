@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, money_sum_or_zero, or_zero, ratio
-from starload.reports.star import dated_facts, facts_with
 from starload.schema import CUSTOMER_DIM, DATE_DIM, MEASURES, MONEY_SUM, SALES_FACT
 from starload.sources.locations import read_table
+from starload.star import dated_facts, facts_with
 
 # A holiday is compared with the days of the same weekday up to four weeks before and after it.
 _BASELINE_OFFSETS = (-28, -21, -14, -7, 7, 14, 21, 28)

@@ -9,9 +9,9 @@ from starload.functions.calendar import calendar_months_between, month_start
 from starload.functions.measures import money_sum, money_sum_or_zero, ratio
 from starload.operators.joins import lookup
 from starload.operators.ordering import exact_percentile, running_total
-from starload.reports.star import BASKET_KEY, dated_facts
 from starload.schema import SALES_FACT, STORE_DIM
 from starload.sources.locations import read_table
+from starload.star import BASKET_KEY, dated_facts
 
 
 def store_year_over_year(spark: SparkSession, location: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.rows import distinct_rows
-from starload.reports.star import dated_facts
 from starload.schema import STAGED_SALES, TEXT_DIMENSIONS
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
+from starload.star import dated_facts
 
 # 2**14 registers: at most 16 KB for a sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14

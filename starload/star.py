@@ -1,4 +1,4 @@
-"""The one way in which reports join the star."""
+"""Views of the stored star that reports, mining and models share."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from starload.functions.measures import money_sum_or_zero
 from starload.operators.joins import lookup_all
 from starload.schema import DIMENSIONS, SALES_FACT
 from starload.sources.locations import read_table
+from starload.sources.scratch import materialize
 
 # A basket is what one customer bought in one store on one day.
 BASKET_KEY = ("customer_id", "time_id", "store_id")
@@ -49,3 +50,9 @@ def customer_totals(spark: SparkSession, location: str) -> DataFrame:
             money_sum_or_zero("spend").alias("spend"),
         )
     )
+
+
+def basket_items(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct rows of a complete basket key and a product id, which is named ``item``."""
+    lines = read_table(spark, location, SALES_FACT).select(*BASKET_KEY, F.col("product_id").alias("item"))
+    return materialize(lines.dropna().distinct())

@@ -36,7 +36,7 @@ def stage_arrived_files(spark: SparkSession, landing: str, folder: str) -> DataF
     The table, in which each record has its ``file_name``, is kept in ``folder`` beside its checkpoint.
     """
     records, path = stream_sales_csv(spark, landing), f"{folder}/{STAGING.name}.parquet"
-    run_available(spark, parquet_writer(records, path), f"{folder}/checkpoint")
+    run_available(parquet_writer(records, path), f"{folder}/checkpoint")
     return spark.read.schema(records.schema).parquet(path)
 
 
@@ -86,4 +86,5 @@ def stream_warehouse_load(spark: SparkSession, location: str, output: str | None
     writer = partial(warehouse_writer, warehouse=warehouse)
     replay_staged_sales(spark, location, warehouse.location, writer, arrival_order="load_date")
     appended = warehouse.table(SALES_FACT).read().where(F.isnotnull("load_date"))
-    return with_natural_keys(appended, warehouse.dimensions()).select("load_date", *SALE_KEY, "quantity_sold", *MEASURES)
+    readable = with_natural_keys(appended, warehouse.dimensions())
+    return readable.select("load_date", *SALE_KEY, "quantity_sold", *MEASURES)

@@ -17,9 +17,6 @@ from starload.sources.scratch import materialize, scratch_scope
 # How many batches a large result table lets lie beside it before it is rewritten.
 PENDING_BATCHES = 16
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], settle: bool = False
@@ -54,20 +51,9 @@ def first_sightings(stream: DataFrame, key: Column) -> DataFrame:
     return keyed.dropDuplicates(["_key", "_origin"]).dropDuplicates(["_key"]).select(*stream.columns)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all input that has arrived since the checkpoint's last run, then stop.
-
-    State is kept in RocksDB rather than on the executors' heaps, unless the session names another store.
-    """
-    is_unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if is_unset:
-            spark.conf.unset(_STATE_STORE_SETTING)
-    query.awaitTermination()
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all input that has arrived since the checkpoint's last run, then stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def split_in_two(rows: DataFrame, position: Column) -> tuple[DataFrame, DataFrame]:
@@ -95,4 +81,4 @@ def replay_staged_sales(
     arrivals = spark.readStream.schema(spec.ddl).option("recursiveFileLookup", "true").parquet(landing.path)
     for wave_no, wave in enumerate(split_in_two(staged, F.col(arrival_order))):
         landing.append(wave, f"wave-{wave_no}")
-        run_available(spark, make_writer(arrivals), f"{folder}/checkpoint")
+        run_available(make_writer(arrivals), f"{folder}/checkpoint")

@@ -98,7 +98,7 @@ def weekly_store_sales_writer(sales: DataFrame, folder: str) -> DataStreamWriter
     on_time, late = F.col("timing") == "on_time", F.col("timing") == "late"
 
     def add(lines: DataFrame, batch_no: int) -> None:
-        set_aside.append(lines.where(~on_time), batch_label(batch_no))
+        set_aside.append(lines.where(~on_time).select("row.*", "timing"), batch_label(batch_no))
         totals = (
             lines.where(on_time | late)
             .groupBy("store_name", week_start.alias("week_start"))
@@ -110,7 +110,11 @@ def weekly_store_sales_writer(sales: DataFrame, folder: str) -> DataStreamWriter
         )
         table.fold_in(totals, batch_label(batch_no))
 
-    return for_each_batch(first_sightings(sales, F.col("line_id")).withColumn("timing", timing), add, settle=True)
+    # Only the rows that are set aside carry all their columns through the shuffle.
+    row = F.when(~on_time, F.struct(*STAGED_SALES.names)).alias("row")
+    timed = sales.withColumn("timing", timing)
+    lines = timed.select("line_id", "store_name", "purchase_date", "quantity_sold", "timing", row)
+    return for_each_batch(first_sightings(lines, F.col("line_id")), add, settle=True)
 
 
 def stream_weekly_store_sales(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -38,6 +40,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, location: str, query: str) -> None:
     """Check names, types and all rows. Only floating-point values may differ, in their last digits."""
+    assert_plan_scales(result)
     actual, expected = result.toArrow(), run_sql(location, query)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -49,3 +52,20 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """Check that a result's plan has no cross join, no Python row work and no window over all rows."""
+    plan = plan_of(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert operator not in plan
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def job_cases(*pairs: tuple) -> list:
+    """Pairs of a job and its SQL as test parameters, named after the job."""
+    return [pytest.param(job, query, id=job.__name__) for job, query in pairs]
