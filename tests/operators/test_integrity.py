@@ -8,7 +8,8 @@ from tests.comparing import rows_of
 
 
 def test_columns_match_in_any_case_and_omitted_ones_take_their_default(spark):
-    offered = spark.createDataFrame([("x", Decimal("12.345"), "Spring")], "Extra string, DISCOUNT_percentage decimal(9,3), Promotion_Name string")
+    schema = "Extra string, DISCOUNT_percentage decimal(9,3), Promotion_Name string"
+    offered = spark.createDataFrame([("x", Decimal("12.345"), "Spring")], schema)
     conformed = conform_to_table(offered, PROMOTION_DIM)
     assert conformed.columns == [*PROMOTION_DIM.value_names, "overflow_columns"]
     assert rows_of(conformed) == [("Spring", Decimal("12.35"), None, True, None)]
@@ -32,7 +33,8 @@ def test_names_that_differ_only_in_case_are_refused(spark):
 
 
 def test_lengths_count_code_points_and_all_broken_rules_are_named(spark):
-    offered = spark.createDataFrame([("🛒" * 50, None), ("s" * 51, None), (None, "t" * 51)], "store_name string, store_type string")
+    stores = [("🛒" * 50, None), ("s" * 51, None), (None, "t" * 51)]
+    offered = spark.createDataFrame(stores, "store_name string, store_type string")
     assert rows_of(check_constraints(offered, STORE_DIM), "reason") == [
         ("store_name:not_null,store_type:too_long",),
         ("store_name:too_long",),
@@ -41,7 +43,8 @@ def test_lengths_count_code_points_and_all_broken_rules_are_named(spark):
 
 def test_keys_must_be_unique_within_the_rows_and_against_stored_ones(spark):
     schema = "payment_method_id bigint, payment_type string"
-    offered = spark.createDataFrame([(1, "new"), (2, "cash"), (3, "twice"), (4, "twice"), (5, "fine"), (None, "x")], schema)
+    methods = [(1, "new"), (2, "cash"), (3, "twice"), (4, "twice"), (5, "fine"), (None, "x")]
+    offered = spark.createDataFrame(methods, schema)
     violations = check_constraints(offered, PAYMENT_METHOD_DIM, existing=spark.createDataFrame([(1, "cash")], schema))
     assert rows_of(violations, "payment_method_id", "reason") == [
         (1, "payment_method_id:unique"),

@@ -19,7 +19,8 @@ def rows(spark):
     """One group holds half of the rows and one is null. Some values are null or negative."""
     row = F.col("id")
     group = F.when(row % 2 == 0, "hot").when(row % 7 != 0, (row % 11).cast("string"))
-    return spark.range(900, numPartitions=6).select(row, group.alias("group"), F.nullif(row % 9 - 3, F.lit(1)).alias("value"))
+    value = F.nullif(row % 9 - 3, F.lit(1))
+    return spark.range(900, numPartitions=6).select(row, group.alias("group"), value.alias("value"))
 
 
 def test_ids_follow_the_order_whatever_the_layout(spark, rows):

@@ -14,7 +14,8 @@ GROUPS = [sorted(_DICE.sample(range(40), size)) for size in [1, 2, 2, 3, 4, 4] *
 
 
 def members_of(spark, groups):
-    return spark.createDataFrame([(key, item) for key, items in enumerate(groups) for item in items], "key int, item int")
+    members = [(key, item) for key, items in enumerate(groups) for item in items]
+    return spark.createDataFrame(members, "key int, item int")
 
 
 @pytest.mark.parametrize(("small_group", "min_groups"), [(1, 3), (4, 1), (4, 4), (100, 3)])

@@ -3,7 +3,15 @@ import pytest
 from starload.operators.rows import dedupe_by_key, distinct_rows, latest_by_key, literal_rows, project_columns
 from tests.comparing import rows_of
 
-ROWS = [("a", None, 1), ("a", "z", None), ("a", "z", 5), ("a", "é", 0), (None, "y", 2), (None, "Y", 3), ("b", None, None)]
+ROWS = [
+    ("a", None, 1),
+    ("a", "z", None),
+    ("a", "z", 5),
+    ("a", "é", 0),
+    ("b", None, None),
+    (None, "y", 2),
+    (None, "Y", 3),
+]
 
 
 @pytest.fixture(params=[1, 5], ids=["one partition", "scattered"])

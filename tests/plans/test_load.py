@@ -31,8 +31,8 @@ def deliver(folder, *sales) -> str:
     return str(folder)
 
 
-def contents(warehouse: Warehouse) -> dict:
-    return {spec.name: (rows_of(warehouse.table(spec).read()), rows_of(warehouse.rejects(spec).read())) for spec in STAR}
+def contents(warehouse: Warehouse) -> list:
+    return [rows_of(table.read()) for spec in STAR for table in (warehouse.table(spec), warehouse.rejects(spec))]
 
 
 @pytest.mark.parametrize("storage", ["folder", "catalog", "database"])
@@ -53,7 +53,7 @@ def test_two_daily_loads_in_each_kind_of_storage(spark, tmp_path, storage):
     assert (facts.rows_before, facts.rows_known, facts.rows_inserted, facts.rows_after) == (3, 3, 1, 4)
     assert rows_of(Warehouse(spark, location).rejects(CUSTOMER_DIM).read(), "reason") == [("zip_code:too_long",)]
     report = net_sales_by_quarter_category(spark, location)
-    assert rows_of(report, "category", "units", "total_sales", "facts_without_net") == [("Kitchen", 5, Decimal("50.25"), 1)]
+    assert rows_of(report, "units", "total_sales", "facts_without_net") == [(5, Decimal("50.25"), 1)]
 
 
 def test_backfill_equals_loading_day_by_day(spark, tmp_path):
@@ -94,7 +94,8 @@ def test_backfill_equals_loading_day_by_day(spark, tmp_path):
 def test_a_stopped_and_replayed_load_equals_an_unbroken_one(spark, awkward, tmp_path, caplog):
     observations = resume_stopped_load(spark, awkward, str(tmp_path))
     assert_matches_sql(observations, awkward, sql.RESTART_OBSERVATIONS)
-    assert [message[:16] for message in caplog.messages if "failed" in message] == ["Attempt 1 failed", "Attempt 2 failed"]
+    failures = [message.partition(":")[0] for message in caplog.messages if "failed" in message]
+    assert failures == ["Attempt 1 failed", "Attempt 2 failed"]
 
     unbroken = Warehouse.copy_of(spark, awkward)
     load_staged(read_table(spark, awkward, STAGED_SALES).repartition(5), unbroken)

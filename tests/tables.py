@@ -149,8 +149,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "promotion_dim": dimension("promotion_id", "promotion_name", "promotion_type", discount_percentage=percentages),
     }
 
+    stored_ids = {key: [row[key] for row in rows] for key, rows in zip(FACT_KEY, dimensions.values())}
+
     def fact(unknown_ids: list[int], amounts: list[Decimal]) -> dict:
-        ids = {key: pick([row[key] for row in rows] * 4 + unknown_ids) for key, rows in zip(FACT_KEY, dimensions.values())}
+        ids = {key: pick(stored_ids[key] * 4 + unknown_ids) for key in FACT_KEY}
         measures = {"total_sales": pick(_AMOUNTS), "discount_amount": pick(amounts), "net_sales": pick(amounts)}
         return {**ids, "quantity_sold": pick([0, 1, 2, 5]), **measures}
 

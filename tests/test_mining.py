@@ -26,7 +26,8 @@ def test_result_matches_sql(spark, location, job, query):
 @pytest.fixture
 def uneven_baskets(tmp_path) -> str:
     """A bundle that is frequent only with the large baskets, a chain, a lone pair, repeats and nulls."""
-    contents = [[2, 9, 10, 11]] * 3 + [range(1, 30), range(2, 60), [9, 10], [9, 9, None], [70, 71], [71, 72], [80, 81], [90]]
+    contents = [[2, 9, 10, 11]] * 3 + [range(1, 30), range(2, 60), [9, 10], [9, 9, None]]
+    contents += [[70, 71], [71, 72], [80, 81], [90]]
     lines = [
         {"customer_id": basket, "time_id": 1, "store_id": 1, "product_id": product}
         for basket, products in enumerate(contents)
@@ -101,8 +102,9 @@ def test_one_person_is_found_across_typos_but_relatives_and_namesakes_stay_apart
     columns = ("email", "customer_name", "phone_number", "address", "zip_code")
     stored = [{"customer_id": i, **dict(zip(columns, account))} for i, account in enumerate(accounts)]
     newcomer = {"first_name": "サトウ", "last_name": "ケン", "phone_number": "555-0143", "zip_code": "200"}
-    staged = [sale(1, email="b2@x.example", **newcomer), sale(2, email=None, **newcomer), sale(3, email=" ", **newcomer)]
-    people = same_person.fuzzy_customer_matching(spark, write_tables(tmp_path, customer_dim=stored, staged_sales=staged))
+    staged = [sale(line_id, email=email, **newcomer) for line_id, email in enumerate(["b2@x.example", None, " "])]
+    location = write_tables(tmp_path, customer_dim=stored, staged_sales=staged)
+    people = same_person.fuzzy_customer_matching(spark, location)
     assert rows_of(people, "person_email", "accounts", "email", "customer_id") == [
         *(("a1@x.example", 4, f"a{number + 1}@x.example", number) for number in range(4)),
         ("b1@x.example", 2, "b1@x.example", 8),

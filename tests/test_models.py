@@ -95,7 +95,7 @@ def test_repeat_purchases_are_ranked_and_calibrated_from_earlier_facts_alone(spa
 def test_forecast_beats_last_months_mean_from_earlier_facts_alone(spark, large, tmp_path):
     rows = rows_of(category_demand_forecast(spark, large))
     units = Counter({(category, day): sold for category, day, sold in sql_rows(large, sql.DAILY_CATEGORY_UNITS)})
-    october = {category: sum(units[category, date(2026, 10, day)] for day in range(1, 32)) / 31 for category, *_ in rows}
+    october = {name: sum(units[name, date(2026, 10, day)] for day in range(1, 32)) / 31 for name, *_ in rows}
     assert len(rows) == 30 * len({category for category, _ in units})
     assert all(actual == units[category, day] and forecast >= 0 for category, day, actual, forecast in rows)
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
@@ -120,8 +120,8 @@ def test_categories_are_mostly_right_on_held_out_products(spark, large):
 
 
 def test_categories_come_only_from_training_rows(spark, tmp_path):
-    products = [(1, "Red Kite", "Toys"), (2, "Red Pan", "Kitchen"), (3, "Kite", None), (4, "🛒", None), (5, "Rake", "Garden")]
-    rows = [dict(zip(("product_id", "product_name", "category"), product)) for product in products]
+    products = {"Red Kite": "Toys", "Red Pan": "Kitchen", "Kite": None, "🛒": None, "Rake": "Garden"}
+    rows = [{"product_id": i, "product_name": name, "category": products[name]} for i, name in enumerate(products, 1)]
     assert rows_of(predict_missing_category(spark, write_tables(tmp_path / "some", product_dim=rows))) == [
         (1, "Toys", "train", "Toys"),
         (2, "Kitchen", "train", "Kitchen"),
@@ -157,7 +157,13 @@ def test_uplift_finds_a_planted_effect_and_not_a_lucky_placement(spark, tmp_path
 
 @pytest.mark.parametrize(
     "job",
-    [customer_segments, product_recommendations, repeat_purchase_model, category_demand_forecast, promotion_causal_uplift],
+    [
+        customer_segments,
+        product_recommendations,
+        repeat_purchase_model,
+        category_demand_forecast,
+        promotion_causal_uplift,
+    ],
 )
 def test_awkward_tables_give_rows_and_empty_ones_none(spark, awkward, empty, job):
     rows = job(spark, awkward).collect()

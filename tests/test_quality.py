@@ -41,7 +41,8 @@ def test_audit_finds_each_kind_of_damage(spark, tmp_path):
 
 def test_gate_passes_the_exact_limit_and_holds_back_whole_deliveries(spark, tmp_path):
     later = sale()["load_date"].replace(day=20)
-    sales = [sale(1), sale(2), sale(3), sale(4, price="N/A"), sale(5, load_date=later), sale(6, load_date=later, email=None)]
+    sales = [sale(1), sale(2), sale(3), sale(4, price="N/A")]
+    sales += [sale(5, load_date=later), sale(6, load_date=later, email=None)]
     output = str(tmp_path / "gate")
     deliveries.delivery_quality_gate(spark, write_tables(tmp_path / "feed", staged_sales=sales), output)
     assert sql_rows(output, "SELECT list(line_id ORDER BY line_id) FROM accepted") == [([1, 2, 3, 4],)]

@@ -17,13 +17,15 @@ def beside_exact(estimated, location, query):
 
 
 def test_distinct_customers_are_within_five_percent(spark, tables):
-    for estimate, exact in beside_exact(estimates.approx_distinct_customers(spark, tables), tables, sql.DISTINCT_CUSTOMERS):
+    estimated = estimates.approx_distinct_customers(spark, tables)
+    for estimate, exact in beside_exact(estimated, tables, sql.DISTINCT_CUSTOMERS):
         assert estimate[:-1] == exact[:-1]
         assert estimate[-1] == pytest.approx(exact[-1], rel=0.05, abs=2)
 
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, tables):
-    for estimate, exact in beside_exact(estimates.approx_sale_quantiles(spark, tables), tables, sql.SORTED_SALE_AMOUNTS):
+    estimated = estimates.approx_sale_quantiles(spark, tables)
+    for estimate, exact in beside_exact(estimated, tables, sql.SORTED_SALE_AMOUNTS):
         year, category, amounts = exact
         assert estimate[:3] == (year, category, len(amounts))
         slack = 0.002 * len(amounts) + 1

@@ -64,7 +64,8 @@ def stream_with_crashes(spark, awkward, tmp_path, monkeypatch):
 
 
 def test_revenue_survives_crashes_and_any_order(spark, awkward, stream_with_crashes):
-    folder = stream_with_crashes(partial(totals.category_revenue_writer, products=read_table(spark, awkward, PRODUCT_DIM)))
+    products = read_table(spark, awkward, PRODUCT_DIM)
+    folder = stream_with_crashes(partial(totals.category_revenue_writer, products=products))
     assert_matches_sql(totals.category_revenue_table(spark, folder).read(), awkward, sql.CATEGORY_REVENUE)
 
 
