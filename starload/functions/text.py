@@ -44,3 +44,11 @@ def list_of(*labels: Column) -> Column:
 def key_hash(*keys: Column | str) -> Column:
     """A 64-bit hash of a compound key. Unlike plain ``xxhash64``, it tells (1, null) from (null, 1)."""
     return F.xxhash64(*keys, *(F.isnull(key) for key in keys))
+
+
+def fingerprint(*values: Column | str) -> tuple[Column, Column]:
+    """Two independent hashes, whose 128 bits stand in for wide values in a shuffle or in stream state.
+
+    Among a trillion different rows, the chance that any two share a fingerprint is below one in 10**14.
+    """
+    return key_hash(F.lit(1), *values), key_hash(F.lit(2), *values)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,15 @@ from starload.operators.integrity import REASON, with_reasons
 from starload.operators.joins import lookup
 from starload.operators.rows import latest_by_key, project_columns
 from starload.operators.upsert import merge_by_natural_key, replace_by_key
-from starload.plans.dimensions import staged_values
+from starload.plans.dimensions import SOURCE_COLUMNS, staged_values
 from starload.plans.warehouse import Warehouse, read_dimensions
 from starload.schema import CUSTOMER_DIM, FACT_KEY, PENDING_FACTS, PRODUCT_DIM, SALES_FACT, STAGED_SALES
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import materialize, new_folder
 
+# Only a product's texts can get it refused, so prices need parsing just for the rows that are merged.
+_PRODUCT_TEXTS = replace(PRODUCT_DIM, columns=tuple(c for c in PRODUCT_DIM.columns if c.data_type == "string"))
+
 
 def upsert_product_dim(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Bring stored products up to their last valid delivered row, keeping their ids, and insert unseen ones.
@@ -25,11 +30,13 @@ def upsert_product_dim(spark: SparkSession, location: str, output: str | None =
     A missing or unreadable value never erases a stored one. Returns the dimension with each row's ``action``.
     """
     warehouse = Warehouse.copy_of(spark, location, output, [PRODUCT_DIM])
-    columns = {"line_id": "line_id", "load_date": "load_date", **staged_values(PRODUCT_DIM)}
-    checked = with_reasons(project_columns(read_table(spark, location, STAGED_SALES), columns), PRODUCT_DIM)
+    described = SOURCE_COLUMNS[PRODUCT_DIM]
+    staged = read_table(spark, location, STAGED_SALES).select("line_id", "load_date", *described)
+    checked = with_reasons(staged, _PRODUCT_TEXTS)
     record_rejects(checked.where(F.isnotnull(REASON)), warehouse.rejects(PRODUCT_DIM))
-    valid = checked.where(F.isnull(REASON)).select("line_id", *PRODUCT_DIM.value_names)
-    return merge_by_natural_key(latest_by_key(valid, ["product_name"], ["line_id"]), warehouse.table(PRODUCT_DIM))
+    versions = checked.where(F.isnull(REASON)).groupBy(*described).agg(F.max("line_id").alias("line_id"))
+    latest = project_columns(latest_by_key(versions, ["product_name"], ["line_id"]), staged_values(PRODUCT_DIM))
+    return merge_by_natural_key(latest, warehouse.table(PRODUCT_DIM))
 
 
 def upsert_facts_by_key(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
@@ -45,29 +45,31 @@ def export_wide_sales(spark: SparkSession, location: str, output: str | None = N
     return write_snapshot(wide, output or new_folder(spark, "export"), "wide_sales")
 
 
-def write_months(facts: DataFrame, path: str) -> None:
-    """Write facts into one folder per ``sale_month``, replacing only the months that they belong to.
+def _by_month(facts: DataFrame) -> DataFrameWriter:
+    """A writer of one folder per ``sale_month``. A small month becomes one file; a huge one takes many tasks."""
+    return facts.hint("rebalance", "sale_month").write.partitionBy("sale_month")
 
-    Rebalancing gathers a small month into one file, and spreads a huge one over many tasks.
-    """
-    writer = facts.hint("rebalance", "sale_month").write.partitionBy("sale_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+def write_months(facts: DataFrame, path: str) -> None:
+    """Make ``facts`` the new content of the months that they belong to, leaving all other months untouched."""
+    _by_month(facts).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def partition_sales_fact(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Rewrite the facts by sale month, refresh the latest month on its own, and summarize what is stored.
 
-    Facts without a date are kept under a null month.
+    Facts without a date are kept under a null month. The table ``sales_fact_by_month`` must not exist yet.
     """
     path = f"{output or new_folder(spark, 'partitioned')}/sales_fact_by_month"
     sale_month = month_start("full_date").alias("sale_month")
     facts = facts_with(spark, location, "full_date").select(*SALES_FACT.names, sale_month)
-    write_months(facts, path)
-    latest_month = facts.agg(F.max("sale_month")).first()[0]
+    _by_month(facts).parquet(path)
+
+    reader = spark.read.schema(facts.schema)
+    latest_month = reader.parquet(path).agg(F.max("sale_month")).first()[0]
     write_months(facts.where(F.col("sale_month") == latest_month), path)
     return (
-        spark.read.schema(facts.schema)
-        .parquet(path)
+        reader.parquet(path)
         .groupBy("sale_month")
         .agg(
             F.count("*").alias("fact_count"),

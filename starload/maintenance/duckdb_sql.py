@@ -25,7 +25,7 @@ WITH accepted AS ({ACCEPTABLE_PENDING_FACTS})
 SELECT *, 'kept' AS origin FROM sales_fact f WHERE NOT {has_ids_in("accepted", "f")}
 UNION ALL
 SELECT {LAST_SALES_ID}
-           + row_number() OVER (ORDER BY {SIX_IDS}, quantity_sold, total_sales, discount_amount, net_sales),
+           + row_number() OVER (ORDER BY time_id, {SIX_IDS}, quantity_sold, total_sales, discount_amount, net_sales),
        *, CASE WHEN {has_ids_in("sales_fact", "accepted")} THEN 'replacement' ELSE 'new' END
 FROM accepted
 """

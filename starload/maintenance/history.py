@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.amounts import parse_price
 from starload.functions.measures import sales_measures
-from starload.operators.joins import lookup
-from starload.operators.rows import distinct_rows, latest_by_key, union_all
+from starload.operators.joins import join_as_of
+from starload.operators.rows import latest_by_key, union_all
 from starload.schema import PRODUCT_DIM, STAGED_SALES
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
@@ -49,41 +49,37 @@ def customer_address_history(spark: SparkSession, location: str, output: str | N
     return write_snapshot(history, output or new_folder(spark, "history"), "address_history")
 
 
-def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) -> DataFrame:
-    """Give each row the latest observation of its key on or before its day, and that one's ``observed_on``.
+def _daily_prices(spark: SparkSession, location: str) -> DataFrame:
+    """The last readable ``price`` that was delivered for each ``product_name`` and ``purchase_date``."""
+    day = ["product_name", "purchase_date"]
+    sightings = read_table(spark, location, STAGED_SALES).select(*day, "line_id", parse_price("price").alias("price"))
+    last_readable = F.max_by("price", F.when(F.isnotnull("price"), F.col("line_id")))
+    return sightings.groupBy(*day).agg(last_readable.alias("price")).dropna()
 
-    ``observations`` has one row per key and day. They are merged in date order with the distinct days that
-    are asked for, not with the rows themselves, so a hot key adds no more than the calendar has days.
+
+def product_price_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Build each staged product's prices as versions with validity ranges, by purchase date.
+
+    A day's last readable price is that day's. Writes the snapshot ``price_history``.
     """
-    values = [name for name in observations.columns if name not in (key, day)]
-    observed = observations.select(key, day, F.struct(F.col(day).alias("observed_on"), *values).alias("_seen"))
-    asked = distinct_rows(rows.dropna(subset=[key, day]), [key, day])
-    so_far = Window.partitionBy(key).orderBy(day, F.isnull("_seen")).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        union_all([observed, asked])
-        .withColumn("_latest", F.last("_seen", ignorenulls=True).over(so_far))
-        .where(F.isnull("_seen") & F.isnotnull("_latest"))
-        .select(key, day, "_latest.*")
-    )
-    return lookup(rows, answers, [key, day])
+    history = version_history(_daily_prices(spark, location), "product_name", "purchase_date", ["price"])
+    return write_snapshot(history, output or new_folder(spark, "history"), "price_history")
 
 
 def reprice_facts_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Value each fact at the last price staged for its product by its date, else at the stored price."""
-    sightings = read_table(spark, location, STAGED_SALES).select(
-        "product_name", F.col("purchase_date").alias("full_date"), "line_id", parse_price("price").alias("price")
+    products = read_table(spark, location, PRODUCT_DIM)
+    staged_prices = (
+        _daily_prices(spark, location)
+        .join(products.select("product_name", "product_id"), "product_name")
+        .select("product_id", F.col("purchase_date").alias("full_date"), "price")
     )
-    observations = (
-        sightings.dropna()
-        .groupBy("product_name", "full_date")
-        .agg(F.max_by("price", "line_id").alias("observed_price"))
-        .join(read_table(spark, location, PRODUCT_DIM), "product_name")
-        .select("product_id", "full_date", "observed_price")
-    )
-    facts = facts_with(spark, location, "full_date", "price")
-    price = F.coalesce("observed_price", "price")
-    return join_as_of(facts, observations, "product_id", "full_date").select(
-        "sales_id", "observed_on", price.alias("as_of_price"), (price * F.col("quantity_sold")).alias("repriced_total")
+    prices = union_all([staged_prices, products.select("product_id", "price")])
+    return join_as_of(facts_with(spark, location, "full_date"), prices, "product_id", "full_date").select(
+        "sales_id",
+        "observed_on",
+        F.col("price").alias("as_of_price"),
+        (F.col("price") * F.col("quantity_sold")).alias("repriced_total"),
     )
 
 

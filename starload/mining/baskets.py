@@ -2,40 +2,36 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import ratio
 from starload.operators.joins import lookup, lookup_all
-from starload.operators.pairs import SMALL_GROUP, pair_occurrences, split_groups
+from starload.operators.pairs import SMALL_GROUP, gather_groups, pair_occurrences, split_groups
 from starload.operators.rows import distinct_rows, union_all
 from starload.sources.scratch import materialize, materialize_and_measure
-from starload.star import BASKET_KEY, basket_items
-
-
-def _frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
-    return distinct_rows(items, ["item"], count_as="baskets").where(F.col("baskets") >= min_baskets)
+from starload.star import BASKET_KEY, basket_lines
 
 
 def basket_product_pairs(
     spark: SparkSession, location: str, min_baskets: int = 3, small_basket: int = SMALL_GROUP
 ) -> DataFrame:
     """The product pairs that share at least ``min_baskets`` baskets, with both confidences and their lift."""
-    items = basket_items(spark, location)
-    frequent = _frequent_items(items, min_baskets)
-    groups = split_groups(lookup(items, frequent, ["item"], "left_semi"), BASKET_KEY, small_basket)
-    counted = distinct_rows(pair_occurrences(groups, min_baskets), ["item_a", "item_b"], count_as="baskets")
+    baskets = split_groups(basket_lines(spark, location), BASKET_KEY, small_basket)
+    counted = distinct_rows(pair_occurrences(baskets, min_baskets), ["item_a", "item_b"], count_as="baskets")
     pairs = materialize(counted.where(F.col("baskets") >= min_baskets))
 
-    all_baskets = distinct_rows(items, BASKET_KEY).agg(F.count("*")).scalar()
-    supports = {f"item_{end}": frequent.toDF(f"item_{end}", f"baskets_{end}") for end in "ab"}
+    support = distinct_rows(baskets.members(), ["item"], count_as="baskets")
+    supports = {f"item_{end}": support.toDF(f"item_{end}", f"baskets_{end}") for end in "ab"}
     return lookup_all(pairs, supports).select(
         F.col("item_a").alias("product_id_a"),
         F.col("item_b").alias("product_id_b"),
         "baskets",
         ratio("baskets", "baskets_a").alias("confidence_a"),
         ratio("baskets", "baskets_b").alias("confidence_b"),
-        (ratio("baskets", "baskets_a") * ratio(all_baskets, "baskets_b")).alias("lift"),
+        (ratio("baskets", "baskets_a") * ratio(F.lit(baskets.count()), "baskets_b")).alias("lift"),
     )
 
 
@@ -47,14 +43,10 @@ def frequent_product_sets(
     Sets grow one product at a time, as in Eclat (Zaki, 2000): two frequent sets that differ only in their
     last product are a pair within the baskets that hold their common prefix.
     """
-    items = basket_items(spark, location)
-    members = lookup(items, _frequent_items(items, min_baskets), ["item"], "left_semi")
-    members = members.withColumn("prefix", F.lit(""))
-    itemset, levels = ["prefix", "item_a", "item_b"], []
-    while True:
-        set_size = len(levels) + 2
-        groups = split_groups(members, ["prefix", *BASKET_KEY], small_basket)
-        occurrences = materialize(pair_occurrences(groups, min_baskets, scope=["prefix"]))
+    key, itemset, levels = ["prefix", *BASKET_KEY], ["prefix", "item_a", "item_b"], []
+    groups = split_groups(basket_lines(spark, location).withColumn("prefix", F.lit("")), key, small_basket)
+    for set_size in count(2):
+        occurrences = pair_occurrences(groups, min_baskets, scope=["prefix"])
         counted = distinct_rows(occurrences, itemset, count_as="baskets").where(F.col("baskets") >= min_baskets)
         frequent, totals = materialize_and_measure(counted, sets=F.count("*"))
         levels.append(frequent.withColumn("set_size", F.lit(set_size)))
@@ -63,5 +55,7 @@ def frequent_product_sets(
         members = lookup(occurrences, frequent, itemset, "left_semi").select(
             F.concat("prefix", "item_a", F.lit(",")).alias("prefix"), *BASKET_KEY, F.col("item_b").alias("item")
         )
+        # Groups only shrink from level to level, so once none is large they need no more measuring.
+        groups = gather_groups(members, key) if groups.large is None else split_groups(members, key, small_basket)
     product_ids = F.concat("prefix", "item_a", F.lit(","), "item_b").alias("product_ids")
     return union_all(levels).select(product_ids, "set_size", "baskets")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import or_zero
-from starload.operators.joins import lookup
-from starload.operators.pairs import SMALL_GROUP, Groups, both_ways, count_partners, pair_up, split_groups
+from starload.operators.joins import repeated_lookup
+from starload.operators.pairs import SMALL_GROUP, Groups, both_ways, count_partners, split_groups
 from starload.operators.rows import distinct_rows, union_all
+from starload.session import map_concurrently
 from starload.sources.scratch import materialize, materialize_and_measure
-from starload.star import BASKET_KEY, basket_items
+from starload.star import BASKET_KEY, basket_lines
+
+Spread = Callable[[DataFrame], DataFrame]
 
 _TOLERANCE = 1e-10
 _MAX_STEPS = 500
@@ -27,61 +31,74 @@ def product_copurchase_rank(
     solution of (D - damping W) x = 1. That system is symmetric, so conjugate gradients solve it in a
     fraction of the passes that power iteration would need.
     """
-    baskets = split_groups(basket_items(spark, location), BASKET_KEY, small_basket)
-    pairs = distinct_rows(pair_up(baskets.small, BASKET_KEY), ["item_a", "item_b"], count_as="weight")
-    edges = materialize(both_ways(pairs))
-    members = baskets.small if baskets.large is None else baskets.small.union(baskets.large)
-    degrees = members.groupBy("item").agg(F.sum(F.col("group_size") - 1).cast("double").alias("degree"))
+    baskets = split_groups(basket_lines(spark, location), BASKET_KEY, small_basket)
+    pairs = distinct_rows(baskets.small_pairs(), ["item_a", "item_b"], count_as="weight")
+    degrees = baskets.members().groupBy("item").agg(F.sum(F.col("group_size") - 1.0).alias("degree"))
+    edges, degrees = map_concurrently(spark, materialize, [both_ways(pairs), degrees.where(F.col("degree") > 0)])
 
-    solution, product_count = _solve(degrees, lambda vector: _spread(vector, edges, baskets), damping)
+    with _weights_times(edges, baskets, degrees) as spread:
+        solution, product_count = _solve(degrees, spread, damping)
     score = F.col("degree") * F.col("x") * (1 - damping) / product_count
     return solution.join(count_partners(baskets, edges), "item").select(
         F.col("item").alias("product_id"), F.col("partners").alias("neighbours"), score.alias("score")
     )
 
 
-def _spread(vector: DataFrame, edges: DataFrame, baskets: Groups) -> DataFrame:
-    """The terms of W times a vector of ``item`` and ``value``, as rows of ``item`` and ``inflow``.
+@contextmanager
+def _weights_times(edges: DataFrame, baskets: Groups, items: DataFrame) -> Iterator[Spread]:
+    """A function from a vector of ``item`` and ``value`` to the terms of W times it, as ``item`` and ``inflow``.
 
     A large basket has no edges. It hands each of its products the sum of all its values less their own.
     """
-    sent = lookup(edges, vector.withColumnRenamed("item", "partner"), ["partner"])
-    terms = sent.select("item", (F.col("weight") * F.col("value")).alias("inflow"))
-    if baskets.large is None:
-        return terms
-    valued = lookup(baskets.large, vector, ["item"])
-    sums = valued.groupBy(*baskets.key).agg(F.sum("value").alias("basket_value"))
-    pooled = lookup(valued, sums, baskets.key, key_source=baskets.large)
-    return terms.union(pooled.select("item", F.col("basket_value") - F.col("value")))
+    with ExitStack() as lookups:
+        by_partner = lookups.enter_context(repeated_lookup(edges, ["partner"], items))
+
+        def along_edges(vector: DataFrame) -> DataFrame:
+            return by_partner(vector.toDF("partner", "value")).selectExpr("item", "weight * value AS inflow")
+
+        if baskets.large is None:
+            yield along_edges
+            return
+        large_baskets = materialize(distinct_rows(baskets.large, baskets.key))
+        by_item = lookups.enter_context(repeated_lookup(baskets.large, ["item"], items))
+        by_basket = lookups.enter_context(repeated_lookup(baskets.large, baskets.key, large_baskets))
+
+        def also_through_large_baskets(vector: DataFrame) -> DataFrame:
+            own = by_item(vector)
+            pooled = by_basket(materialize(own.groupBy(*baskets.key).agg(F.sum("value").alias("value"))))
+            return along_edges(vector).union(pooled.select("item", "value")).union(own.selectExpr("item", "-value"))
+
+        yield also_through_large_baskets
 
 
-def _solve(degrees: DataFrame, spread: Callable[[DataFrame], DataFrame], damping: float) -> tuple[DataFrame, int]:
+def _solve(degrees: DataFrame, spread: Spread, damping: float) -> tuple[DataFrame, int]:
     """Solve (D - damping W) x = 1 by conjugate gradients, preconditioned with D, in one pass per step.
 
     Returns ``item``, ``degree`` and ``x``, and the number of items.
     """
     degree, x, residual, direction, image = map(F.col, ("degree", "x", "residual", "direction", "image"))
-    state = materialize(degrees).withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / degree})
+    state = degrees.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / degree})
     carried = [F.max(name).alias(name) for name in state.columns if name != "item"]
+    applied = (F.max(degree * direction) - damping * F.sum("inflow")).alias("image")
+    inner_products = {
+        "items": F.count("*"),
+        "error": or_zero(F.sum(residual * residual / degree)),
+        "curvature": F.sum(direction * image),
+        "overlap": F.sum(residual * image / degree),
+        "image_norm": F.sum(image * image / degree),
+    }
     goal = None
     for _ in range(_MAX_STEPS):
-        terms = spread(state.select("item", direction.alias("value")))
-        applied = F.max(degree * direction) - damping * F.sum("inflow")
-        state, sums = materialize_and_measure(
-            union_all([state, terms]).groupBy("item").agg(*carried, applied.alias("image")),
-            items=F.count("*"),
-            error=or_zero(F.sum(residual * residual / degree)),
-            curvature=F.sum(direction * image),
-            overlap=F.sum(residual * image / degree),
-            image_norm=F.sum(image * image / degree),
-        )
+        terms = union_all([state, spread(state.selectExpr("item", "direction AS value"))])
+        state, sums = materialize_and_measure(terms.groupBy("item").agg(*carried, applied), **inner_products)
         goal = sums["error"] * _TOLERANCE**2 if goal is None else goal
         if sums["error"] <= goal:
             return state, sums["items"]
         step = sums["error"] / sums["curvature"]
         next_error = sums["error"] - 2 * step * sums["overlap"] + step**2 * sums["image_norm"]
-        state = state.withColumns({"x": x + step * direction, "residual": residual - step * image})
+        next_residual = residual - step * image
+        next_direction = next_residual / degree + next_error / sums["error"] * direction
+        state = state.withColumns({"x": x + step * direction, "residual": next_residual, "direction": next_direction})
         if next_error <= goal:
             return state, sums["items"]
-        state = state.withColumn("direction", residual / degree + next_error / sums["error"] * direction)
     raise RuntimeError(f"PageRank did not converge in {_MAX_STEPS} steps")

@@ -11,7 +11,8 @@ from starload.functions.edits import with_edit_gaps
 from starload.functions.text import full_name, loose_key, phone_key
 from starload.operators.components import connected_components, links_by_shared_key
 from starload.operators.joins import lookup
-from starload.operators.rows import dedupe_by_key, latest_by_key, union_all
+from starload.operators.ordering import number_rows
+from starload.operators.rows import latest_by_key
 from starload.schema import CUSTOMER_DIM, STAGED_SALES
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize
@@ -45,28 +46,34 @@ def fuzzy_customer_matching(spark: SparkSession, location: str) -> DataFrame:
     relatives who share a phone or an address stay apart. Matches chain: ``person_email`` is the smallest email
     of a person's ``accounts``. ``customer_id`` is null for an email that is not stored yet.
     """
-    stored = read_table(spark, location, CUSTOMER_DIM).select("email", "customer_id", *_DETAILS)
+    details = F.struct(*_DETAILS)
+    stored = read_table(spark, location, CUSTOMER_DIM).select("email", "customer_id", details.alias("stored"))
     delivered = (
         read_table(spark, location, STAGED_SALES)
         .withColumn("customer_name", full_name("first_name", "last_name"))
-        .select("email", "line_id", *_DETAILS)
+        .select("email", "line_id", details.alias("delivered"))
     )
-    latest = latest_by_key(delivered, ["email"], ["line_id"]).drop("line_id")
-    records = materialize(union_all([stored, latest]).where(F.trim("email") != ""))
-    people = connected_components(match_accounts(records)).toDF("email", "person_email", "accounts")
-    return people.join(dedupe_by_key(records, ["email"], ["customer_id"]), "email").select(
-        "person_email", "accounts", "email", "customer_id", *_DETAILS
+    known = stored.join(latest_by_key(delivered, ["email"], ["line_id"]), "email", "full")
+    accounts = number_rows(known.where(F.trim("email") != ""), "item", ["email"])
+    records = accounts.select("item", "email", F.inline(F.array_distinct(F.array("stored", "delivered"))))
+
+    people = materialize(connected_components(match_accounts(records)))
+    first_emails = accounts.selectExpr("item AS component", "email AS person_email")
+    return (
+        lookup(people, first_emails, ["component"])
+        .join(accounts.withColumn("details", F.coalesce("stored", "delivered")), "item")
+        .select("person_email", F.col("component_size").alias("accounts"), "email", "customer_id", "details.*")
     )
 
 
 def match_accounts(records: DataFrame) -> DataFrame:
-    """Links between emails, enough to connect all records that match by some rule.
+    """Links between account numbers, ``item``, enough to connect all records that match by some rule.
 
     Records that agree in a rule's equal fields and in one gap of its near field all match one another. So each
     is linked to just one of them, and no pairs are compared, however many share a phone or a name.
     """
     fields = records.select(
-        F.col("email").alias("item"),
+        "item",
         loose_key("email").alias("mailbox"),
         F.array_join(F.sort_array(F.split(_plain_words("customer_name"), " ")), " ").alias("name"),
         phone_key("phone_number").alias("phone"),
@@ -80,7 +87,7 @@ def match_accounts(records: DataFrame) -> DataFrame:
         )
         for rule_no, (equal, near) in enumerate(_RULES)
     )
-    blocked = materialize(materialize(fields).select("item", F.inline(F.array(*blocks))).dropna())
+    blocked = materialize(fields.select("item", F.inline(F.array(*blocks))).dropna())
     alike = blocked.select("item", F.struct("block", F.xxhash64("near").alias("spelling")).alias("key"))
 
     # One record stands for all with its spelling, and only where its block has another spelling.

@@ -15,6 +15,7 @@ from starload.functions.measures import or_zero
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.ordering import number_rows, running_total
 from starload.operators.rows import distinct_rows
+from starload.session import map_concurrently
 from starload.sources.scratch import materialize, materialize_and_measure
 from starload.star import dated_facts
 
@@ -50,16 +51,24 @@ def product_recommendations(
 
 def taste_groups(purchases: DataFrame, all_lines: int, sweeps: int) -> DataFrame:
     """Each customer's ``taste``. All start with their own, which products and customers then pass on in turn."""
-    customers = purchases.groupBy("customer_id").agg(F.sum("lines").alias("volume"))
+
+    def volumes(key: str) -> DataFrame:
+        return materialize(purchases.groupBy(key).agg(F.sum("lines").alias("volume")))
+
+    customers, products = map_concurrently(purchases.sparkSession, volumes, ["customer_id", "product_id"])
     customers = customers.withColumn("taste", F.col("customer_id"))
     for _ in range(sweeps):
-        products = _adopt_tastes(purchases, "product_id", customers, "customer_id", all_lines)
-        customers = _adopt_tastes(purchases, "customer_id", products, "product_id", all_lines)
+        products = _adopt_tastes(purchases, products, customers, all_lines)
+        customers = _adopt_tastes(purchases, customers, products, all_lines)
     return customers
 
 
-def _adopt_tastes(purchases: DataFrame, adopter: str, others: DataFrame, other: str, all_lines: int) -> DataFrame:
-    """Give each adopter the taste with which it shares the most purchases beyond what chance would give."""
+def _adopt_tastes(purchases: DataFrame, adopters: DataFrame, others: DataFrame, all_lines: int) -> DataFrame:
+    """Give each adopter the taste with which it shares the most purchases beyond what chance would give.
+
+    Both sides have their id as the first column, and their ``volume`` of purchases.
+    """
+    adopter, other = adopters.columns[0], others.columns[0]
     ties = (
         lookup(purchases, others.select(other, "taste"), [other])
         .groupBy(adopter, "taste")
@@ -67,7 +76,7 @@ def _adopt_tastes(purchases: DataFrame, adopter: str, others: DataFrame, other:
     )
     volumes = {
         "taste": others.groupBy("taste").agg(F.sum("volume").alias("taste_volume")),
-        adopter: purchases.groupBy(adopter).agg(F.sum("lines").alias("volume")),
+        adopter: adopters.select(adopter, "volume"),
     }
     surplus = F.col("lines") - F.try_divide("taste_volume", F.lit(all_lines)) * F.col("volume")
     return materialize(

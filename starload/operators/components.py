@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.pairs import both_ways
-from starload.operators.rows import distinct_rows
-from starload.sources.scratch import materialize
+from starload.sources.scratch import materialize, materialize_and_measure
 
 
 def links_by_shared_key(keyed: DataFrame) -> DataFrame:
     """Link each ``item`` to the smallest one with the same ``key``; n items need n - 1 links, not all pairs."""
-    shared = materialize(distinct_rows(keyed, ["key"], count_as="items").where(F.col("items") > 1))
-    sharing = materialize(lookup(keyed, shared, ["key"], "left_semi"))
-    hubs = sharing.groupBy("key").agg(F.min("item").alias("item_a"))
-    spokes = lookup(sharing, hubs, ["key"]).select("item_a", F.col("item").alias("item_b"))
-    return spokes.where(F.col("item_a") < F.col("item_b")).distinct()
+    ends = keyed.groupBy("key").agg(F.min("item").alias("item_a"), F.max("item").alias("_last"))
+    hubs = materialize(ends.where("item_a < _last").drop("_last"))
+    spokes = lookup(keyed, hubs, ["key"], "inner").selectExpr("item_a", "item AS item_b")
+    return spokes.where("item_a < item_b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``item`` of the links (``item_a``, ``item_b``): its ``component`` and ``component_size``.
 
     A component is named by its smallest item. The method is randomized contraction (Bögeholz, Brand and
-    Todor, 2020): each pass merges a constant share of the items into neighbours, so even one long chain
-    takes only logarithmically many passes, on ever fewer links.
+    Todor, 2020): a random pass merges a constant share of the items into neighbours, so even one long
+    chain takes only logarithmically many passes, on ever fewer links.
     """
     links, merges = materialize(links), []
     for seed in count():
@@ -36,8 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = {end: leaders.toDF(end, f"{end}_leader") for end in ("item_a", "item_b")}
         moved = lookup_all(links, ends).where(F.col("item_a_leader") != F.col("item_b_leader"))
         ordered = [choose("item_a_leader", "item_b_leader") for choose in (F.least, F.greatest)]
-        links = materialize(moved.select(*ordered).toDF("item_a", "item_b").distinct())
-        if links.isEmpty():
+        links, left = materialize_and_measure(moved.select(*ordered).toDF(*ends).distinct(), links=F.count("*"))
+        if not left["links"]:
             break
 
     roots = merges.pop()
@@ -49,8 +47,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Let each item pick, among itself and its neighbours, the first in a pseudo-random order."""
-    own_rank, partner_rank = (F.xxhash64(F.lit(seed), name) for name in ("item", "partner"))
+    """Let each item pick the first among itself and its neighbours.
+
+    Every other pass goes by the items' own order, which merges a star around its smallest item at once. The
+    passes between go by a pseudo-random order, which no chain of ascending items can hold up.
+    """
+    own_rank, partner_rank = (F.xxhash64(F.lit(seed), end) if seed % 2 else F.col(end) for end in ("item", "partner"))
     better = F.when(partner_rank < own_rank, F.col("partner")).otherwise(F.col("item"))
     leader = F.min_by(better, F.least(own_rank, partner_rank))
     return materialize(both_ways(links).groupBy("item").agg(leader.alias("leader")))

@@ -10,18 +10,22 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.integrity import REASON, conform_to_table, with_reasons
-from starload.operators.joins import lookup, new_rows, shared_keys
-from starload.operators.ordering import number_rows
+from starload.operators.integrity import REASON, refused_rows, screen_rows
+from starload.operators.joins import lookup, new_rows, with_values_of
+from starload.operators.ordering import number_and_count
+from starload.operators.rows import union_all
 from starload.schema import LOAD_DATE, TableSpec
-from starload.sources.scratch import materialize
+from starload.sources.scratch import materialize, materialize_and_measure
 from starload.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# Batches are numbered by their load date's day number. The stored rows count as the earliest possible one.
+_BEFORE_ALL_BATCHES = -(2**31)
+
 
 @dataclass(frozen=True)
 class Insertion:
@@ -29,65 +33,80 @@ class Insertion:
 
     Attributes:
         previous_id: The greatest id before the write. All inserted rows have greater ones.
-        inserted: The added rows, read back from the table.
         rejected: The refused rows as they were offered, with their ``reason``.
         known: The rows that were skipped for their key, where the writer looked for such rows.
     """
 
+    target: Table
     previous_id: int
     rows_inserted: int
     rows_rejected: int
-    inserted: DataFrame
     rejected: DataFrame
     known: DataFrame | None = None
 
+    @property
+    def inserted(self) -> DataFrame:
+        """The rows added since ``previous_id``, read back from the table."""
+        return self.target.read().where(F.col(self.target.spec.id_column) > self.previous_id)
+
 
 def record_rejects(refused: DataFrame, rejects: Table) -> None:
     """Add rows with a ``reason`` to a rejects table, unless an earlier attempt has put them there."""
     values = [name for name in refused.columns if name not in (REASON, LOAD_DATE.name)]
     load_date = F.col(LOAD_DATE.name) if LOAD_DATE.name in refused.columns else F.lit(None).cast("date")
-    records = refused.select(load_date.alias(LOAD_DATE.name), REASON, F.to_json(F.struct(*values)).alias("record"))
-    recorded = rejects.read()
-    rejects.append(records if recorded.isEmpty() else new_rows(records, recorded, records.columns))
-
-
-def drop_redelivered(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key was accepted on an earlier ``load_date``, as loading day by day would."""
-    accepted_on = F.min(F.when(F.isnull(REASON), F.col(LOAD_DATE.name)))
-    redelivered = (
-        checked.groupBy(*keys)
-        .agg(accepted_on.alias("_accepted_on"), F.max(LOAD_DATE.name).alias("_last_on"))
-        .where(F.col("_accepted_on") < F.col("_last_on"))
+    records = refused.select(load_date, REASON, F.to_json(F.struct(*values))).toDF(*rejects.spec.names)
+    rejects.append(records if rejects.is_empty() else new_rows(records, rejects.read(), records.columns))
+
+
+def _mark_known(screened: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_known``: whether a row's key is ``stored``, or was accepted on an earlier ``load_date``.
+
+    Null matches null. One aggregation over both sides finds the few keys that block any row, and only these
+    are joined back. ``screened`` is read twice, so it should be materialized.
+    """
+    batch = F.unix_date(LOAD_DATE.name) if LOAD_DATE.name in screened.columns else F.lit(0)
+    sightings = screened.select(*keys, batch.alias("_batch"), F.when(F.isnull(REASON), batch).alias("_accepted_in"))
+    blocking = (
+        union_all([sightings, stored.withColumn("_accepted_in", F.lit(_BEFORE_ALL_BATCHES))])
+        .groupBy(*keys)
+        .agg(F.min("_accepted_in").alias("_accepted_in"), F.max("_batch").alias("_last_batch"))
+        .where("_accepted_in < _last_batch")
+        .drop("_last_batch")
     )
-    in_time = F.isnull("_accepted_on") | (F.col(LOAD_DATE.name) <= F.col("_accepted_on"))
-    return lookup(checked, redelivered, keys, null_safe=True).where(in_time).select(*checked.columns)
+    is_known = F.coalesce(batch > F.col("_accepted_in"), F.lit(False))
+    marked = lookup(screened, materialize(blocking), keys, null_safe=True).withColumn("is_known", is_known)
+    return marked.drop("_accepted_in")
 
 
-def append_checked(checked: DataFrame, target: Table, rejects: Table) -> Insertion:
-    """Append the rows without a ``reason`` under new ids, and record the others as rejects.
+def _accepted_first(spec: TableSpec) -> list[Column | str]:
+    """The table's own order, with the refused rows at the end.
 
-    Ids are gapless and follow the load date, the natural key and then the other columns, so the same rows
-    always get the same ids. A table that generates its own ids is left to do so.
+    It leads with a real column rather than with a flag, because Spark sorts fastest by the leading one.
     """
-    spec = target.spec
-    previous_id = target.greatest_id()
+    first, *others = spec.storage_order
+    return [F.asc_nulls_last(F.when(F.isnull(REASON), F.col(first))), F.isnotnull(REASON), *others]
+
+
+def append_screened(screened: DataFrame, target: Table, rejects: Table) -> Insertion:
+    """Append the rows that passed ``screen_rows`` under new ids, and record the others as rejects.
+
+    Ids are gapless and follow the table's storage order, so the same rows always get the same ids. A table
+    that generates its own ids is left to do so.
+    """
+    spec, previous_id = target.spec, target.greatest_id()
+    outcomes = {"rows_inserted": F.count_if(F.isnull(REASON)), "rows_rejected": F.count(REASON)}
     if target.generates_ids:
-        settled, ids = materialize(checked), []
+        settled, counts = materialize_and_measure(screened, **outcomes)
     else:
-        leading = [name for name in (LOAD_DATE.name, spec.natural_key) if name in checked.columns]
-        order = [F.isnotnull(REASON), *dict.fromkeys([*leading, *checked.columns])]
-        settled, ids = number_rows(checked, spec.id_column, order, after=previous_id), [spec.id_column]
-    rows_inserted, rows_rejected = settled.agg(F.count_if(F.isnull(REASON)), F.count(REASON)).first()
-
-    rejected = settled.where(F.isnotnull(REASON)).select(*checked.columns)
-    if rows_rejected:
-        record_rejects(rejected, rejects)
-    if rows_inserted:
-        target.append(conform_to_table(settled.where(F.isnull(REASON)), spec, keep=ids))
-    logger.info("%s: inserted %d rows and rejected %d", spec.name, rows_inserted, rows_rejected)
+        settled, counts = number_and_count(screened, spec.id_column, _accepted_first(spec), previous_id, **outcomes)
 
-    inserted = target.read().where(F.col(spec.id_column) > previous_id)
-    return Insertion(previous_id, rows_inserted, rows_rejected, inserted, rejected)
+    insertion = Insertion(target, previous_id, **counts, rejected=refused_rows(settled))
+    if insertion.rows_rejected:
+        record_rejects(insertion.rejected, rejects)
+    if insertion.rows_inserted:
+        target.append(settled.where(F.isnull(REASON)))
+    logger.info("%s: inserted %d rows and rejected %d", spec.name, insertion.rows_inserted, insertion.rows_rejected)
+    return insertion
 
 
 def insert_if_absent(
@@ -100,11 +119,17 @@ def insert_if_absent(
     """Append the offered rows whose ``keys`` no stored row has, null matching null. Stored rows never change.
 
     Rows of one batch that share a key do not block each other. If the target has a ``load_date`` column,
-    each load date is a batch of its own; otherwise all rows are one batch.
+    each load date is a batch of its own; otherwise all rows are one batch. If the target is clustered by one
+    of the keys, only those of its parts are read that the batch touches.
     """
-    checked = materialize(with_reasons(offered, target.spec, parents))
-    stored_keys = materialize(shared_keys(checked, target.read(), keys))
-    timely = drop_redelivered(checked, keys) if LOAD_DATE in target.spec.columns else checked
-    unseen = lookup(timely, stored_keys, keys, "left_anti", null_safe=True, key_source=checked)
-    known = lookup(checked, stored_keys, keys, "left_semi", null_safe=True).drop(REASON)
-    return replace(append_checked(unseen, target, rejects), known=known)
+    spec = target.spec
+    screened = screen_rows(offered, spec, parents)
+    if target.is_empty() and LOAD_DATE not in spec.columns:
+        return replace(append_screened(screened, target, rejects), known=screened.select(*spec.value_names).limit(0))
+
+    screened, stored = materialize(screened), target.read().select(*keys)
+    if spec.cluster_by in keys:
+        stored = with_values_of(stored, screened, spec.cluster_by)
+    marked = _mark_known(screened, stored, keys)
+    insertion = append_screened(marked.where("NOT is_known").drop("is_known"), target, rejects)
+    return replace(insertion, known=marked.where("is_known").select(*spec.value_names))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,45 +13,58 @@ from starload.operators.joins import lookup, lookup_all
 from starload.schema import ColumnSpec, TableSpec
 
 REASON = "reason"
+_OFFERED = "offered"
 
 
-def _offered_columns(rows: DataFrame, table: TableSpec) -> dict[ColumnSpec, Column]:
-    """What ``rows`` offers for each of the table's value columns: by name in any case, else the default."""
-    names = {name.lower(): name for name in rows.columns}
-    if len(names) < len(rows.columns):
-        raise ValueError(f"Column names must differ by more than their case: {rows.columns}")
-    return {
-        column: F.col(names[column.name.lower()])
-        if column.name.lower() in names
-        else F.lit(column.default).cast(column.data_type)
-        for column in table.value_columns
-    }
+class _Offer(NamedTuple):
+    """What some rows offer for one column of a table, and whether it has another type than the column."""
+
+    column: ColumnSpec
+    value: Column
+    needs_cast: bool
 
+    @property
+    def fitted(self) -> Column:
+        return self.value.try_cast(self.column.data_type) if self.needs_cast else self.value
 
-def _overflows(column: ColumnSpec, value: Column) -> Column:
-    return value.isNotNull() & value.try_cast(column.data_type).isNull()
+    @property
+    def overflows(self) -> Column:
+        return F.isnotnull(self.value) & F.isnull(self.fitted)
+
+
+def _offers(rows: DataFrame, table: TableSpec) -> list[_Offer]:
+    """An offer for each of the table's value columns: the column of that name in any case, else the default."""
+    types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    if len(types) < len(rows.columns):
+        raise ValueError(f"Column names must differ by more than their case: {rows.columns}")
+    names = {name.lower(): name for name in rows.columns}
+    return [
+        _Offer(column, F.col(names[name]), types[name] != column.data_type)
+        if (name := column.name.lower()) in names
+        else _Offer(column, F.lit(column.default).cast(column.data_type), False)
+        for column in table.value_columns
+    ]
 
 
 def column_rules(column: ColumnSpec, value: Column) -> dict[str, Column]:
     """Each declared rule of a column by name, with the condition under which ``value`` breaks it."""
     rules = {}
     if column.required:
-        rules["not_null"] = value.isNull()
+        rules["not_null"] = F.isnull(value)
     if column.max_length is not None:
         rules["too_long"] = F.length(value) > column.max_length
     return rules
 
 
-def conform_to_table(rows: DataFrame, table: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Fit rows to a table's value columns, as an insert does, and pass the columns in ``keep`` through.
+def conform_to_table(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Fit rows to a table's value columns, as an insert does.
 
     Columns are matched by name in any case, and an omitted one takes its default. Decimals are rounded half
     away from zero. A value that does not fit its type becomes null and is named in ``overflow_columns``.
     """
-    offered = _offered_columns(rows, table).items()
-    fitted = (value.try_cast(column.data_type).alias(column.name) for column, value in offered)
-    overflowing = (F.when(_overflows(column, value), column.name) for column, value in offered)
-    return rows.select(*keep, *fitted, list_of(*overflowing).alias("overflow_columns"))
+    offers = _offers(rows, table)
+    overflowing = list_of(*(F.when(offer.overflows, offer.column.name) for offer in offers if offer.needs_cast))
+    return rows.select(*(offer.fitted for offer in offers), overflowing).toDF(*table.value_names, "overflow_columns")
 
 
 def with_reasons(
@@ -60,20 +74,35 @@ def with_reasons(
 
     Foreign keys are checked against the given ``parents`` under the rule ``orphan``. A null one is allowed.
     """
-    offered = _offered_columns(rows, table)
-    broken = [
-        F.when(condition, f"{column.name}:{rule}")
-        for column, value in offered.items()
-        for rule, condition in {**column_rules(column, value), "overflow": _overflows(column, value)}.items()
-    ]
+    broken = []
+    for offer in _offers(rows, table):
+        rules = column_rules(offer.column, offer.value) | ({"overflow": offer.overflows} if offer.needs_cast else {})
+        broken += [F.when(condition, f"{offer.column.name}:{rule}") for rule, condition in rules.items()]
     parent_ids = {
-        parent.id_column: stored.select(parent.id_column, F.lit(True).alias(f"_has_{parent.id_column}"))
+        parent.id_column: stored.selectExpr(parent.id_column, f"true AS _has_{parent.id_column}")
         for parent, stored in (parents or {}).items()
     }
     broken += [F.when(F.isnotnull(key) & F.isnull(f"_has_{key}"), f"{key}:orphan") for key in parent_ids]
     return lookup_all(rows, parent_ids).select(*rows.columns, list_of(*broken).alias(REASON))
 
 
+def screen_rows(rows: DataFrame, table: TableSpec, parents: Mapping[TableSpec, DataFrame] | None = None) -> DataFrame:
+    """Fit rows to a table's value columns and give each its ``reason``, ready for a writer.
+
+    Only a refused row also keeps its values as they were offered, so the others travel in the table's own,
+    narrower types.
+    """
+    fitted = (offer.fitted for offer in _offers(rows, table))
+    as_offered = F.when(F.isnotnull(REASON), F.struct(*rows.columns))
+    screened = with_reasons(rows, table, parents).select(*fitted, REASON, as_offered)
+    return screened.toDF(*table.value_names, REASON, _OFFERED)
+
+
+def refused_rows(screened: DataFrame) -> DataFrame:
+    """The rows that did not pass ``screen_rows``, as they were offered and with their ``reason``."""
+    return screened.where(F.isnotnull(REASON)).select(f"{_OFFERED}.*", REASON)
+
+
 def check_constraints(
     rows: DataFrame,
     table: TableSpec,

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How finely key frequencies are measured: in a quarter of a shuffle partition, down to 0.05% of the rows.
-_MARKS_PER_PARTITION = 4
-_MAX_MARKS = 2000
+from starload.operators.rows import union_all
+from starload.session import shuffle_partitions
+
+Key = tuple[str, ...]
+
+# Key frequencies are measured on this share of the rows. They decide where rows are joined, never which.
+_SAMPLED_SHARE = 0.02
+# A key is hot if it fills over half a shuffle partition. Below 0.1% of the rows, adaptive execution splits it.
+_PIECES_PER_PARTITION = 2
+_MAX_HOT_KEYS = 1000
+# The most values that are spelt out in a filter: 27 years of days.
+_MAX_LISTED_VALUES = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,23 +29,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_key_spread(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of tasks that a row's key needs, or None if one is enough for all.
+def hot_key_spreads(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+    """For each of the keys that has hot values, an expression for the number of tasks that a row's value needs.
 
-    One pass takes evenly spaced quantiles of the key's hash. A key that turns up at several of these marks
-    holds that share of the rows, and gets a matching share of the shuffle partitions.
+    One pass serves all keys. A hot value gets the share of the shuffle partitions that it has of the rows.
     """
-    pieces = _MARKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = min(pieces, _MAX_MARKS)
     # The casts make the expression agree on both sides of a join whose key types differ.
-    key = F.hash(*(F.col(field.name).try_cast(field.dataType) for field in rows.select(*keys).schema))
-    positions = [(mark + 0.5) / marks for mark in range(marks)]
-    hashes = rows.agg(F.percentile_approx(key, positions, accuracy=4 * marks)).first()[0] or []
-    hot = {value: math.ceil(seen * pieces / marks) for value, seen in Counter(hashes).items() if seen > 1}
-    if not hot:
-        return None
-    spreads = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(spreads, key), F.lit(1))
+    hashes = [F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)) for key in keys]
+    sampled = rows.sample(_SAMPLED_SHARE, seed=0).select(F.posexplode(F.array(*hashes)).alias("key_no", "value"))
+    counts = sampled.groupBy("key_no", "value").count()
+    share = F.col("count") * len(keys) / counts.agg(F.sum("count")).scalar()
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot = counts.where(share > 1 / min(pieces, _MAX_HOT_KEYS)).select("key_no", "value", F.ceil(share * pieces))
+
+    spreads = defaultdict(list)
+    for key_no, value, spread in hot.collect():
+        spreads[key_no] += [F.lit(value), F.lit(spread)]
+    return {
+        keys[key_no]: F.coalesce(F.try_element_at(F.create_map(*entries), hashes[key_no]), F.lit(1))
+        for key_no, entries in spreads.items()
+    }
+
+
+def _salted(rows: DataFrame, spread: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.spark_partition_id() % spread)
+
+
+def _once_per_salt(table: DataFrame, spread: Column) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, key: Key, spread: Column | None, how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    if spread is not None:
+        rows, table, key = _salted(rows, spread), _once_per_salt(table, spread), (*key, "_salt")
+    theirs = {name: f"_their_{name}" for name in key}
+    matches = " AND ".join(f"`{ours}` {'<=>' if null_safe else '='} `{other}`" for ours, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop("_salt", *theirs.values())
 
 
 def lookup(
@@ -59,24 +89,76 @@ def lookup(
         null_safe: Let a null key match a null key.
         key_source: Rows with the same key frequencies as ``rows`` that are cheaper to scan.
     """
-    keys = list(keys)
-    if not (fits_broadcast(table) or fits_broadcast(rows)):
-        spread = hot_key_spread(rows if key_source is None else key_source, keys)
-        if spread is not None:
-            rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-            keys.append("_salt")
-    theirs = {key: f"_their_{key}" for key in keys}
-    matches = [F.equal_null(a, b) if null_safe else F.col(a) == F.col(b) for a, b in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
+    key, measured = tuple(keys), rows if key_source is None else key_source
+    is_plain = fits_broadcast(table) or fits_broadcast(measured)
+    return _join(rows, table, key, None if is_plain else hot_key_spreads(measured, [key]).get(key), how, null_safe)
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it."""
-    joined = rows
-    for key, table in tables.items():
-        joined = lookup(joined, table, [key], key_source=rows)
-    return joined
+    shuffled = [(name,) for name, table in tables.items() if not fits_broadcast(table)]
+    spreads = hot_key_spreads(rows, shuffled) if shuffled and not fits_broadcast(rows) else {}
+    for name, table in tables.items():
+        rows = _join(rows, table, (name,), spreads.get((name,)))
+    return rows
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that left-joins ``rows`` to one table after another, as the steps of an iteration do.
+
+    If a table like ``sized_like`` is beyond the broadcast limit, the rows are salted and shuffled once and stay
+    cached in that layout, so that each step moves only its table.
+    """
+    key = tuple(keys)
+    if fits_broadcast(sized_like):
+        yield lambda table: _join(rows, table, key, None)
+        return
+    spread, salted_key = hot_key_spreads(rows, [key]).get(key, F.lit(1)), (*key, "_salt")
+    placed = _salted(rows, spread).repartition(shuffle_partitions(rows.sparkSession), *salted_key)
+    cached = placed.sortWithinPartitions(*salted_key).persist()
+    try:
+        yield lambda table: _join(cached, _once_per_salt(table, spread), salted_key, None)
+    finally:
+        cached.unpersist()
+
+
+def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) -> DataFrame:
+    """Give each row the latest observation of its key on or before its day, and that one's ``observed_on``.
+
+    ``observations`` has one row per key and day. One without a day holds until the first dated one, and for
+    rows without a day. Both sides are merged in date order in a single shuffle, in which the rows of a hot
+    key are salted and its observations repeated.
+    """
+    values = [name for name in observations.columns if name not in (key, day)]
+    seen = F.struct(F.col(day).alias("observed_on"), *values).alias("_seen")
+    observed = observations.where(F.isnotnull(key)).select(key, day, seen)
+    spread = hot_key_spreads(rows, [(key,)]).get((key,), F.lit(1))
+    in_date_order = Window.partitionBy(key, "_salt").orderBy(day, F.isnull("_seen"))
+    latest = F.last("_seen", ignorenulls=True).over(in_date_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        union_all([_salted(rows, spread), _once_per_salt(observed, spread)])
+        .withColumn("_latest", latest)
+        .where(F.isnull("_seen"))
+        .select(*rows.columns, "_latest.*")
+    )
+
+
+def with_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Leave out stored rows whose integer ``column`` has a value that no row of ``batch`` has.
+
+    The values are spelt out so that they reach the scan, which then skips the rest of a table that is kept in
+    their order. A small table, or a batch with too many values, keeps all rows.
+    """
+    if fits_broadcast(stored):
+        return stored
+    values = [value for (value,) in batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(values) > _MAX_LISTED_VALUES:
+        return stored
+    listed = ", ".join(f"{value:d}" for value in values if value is not None) or "NULL"
+    return stored.where(f"`{column}` IN ({listed}) OR `{column}` IS NULL")
 
 
 def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,4 +176,6 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str], null
 
     With ``null_safe=False`` a key that has a null part never matches, so such a row is new every time.
     """
-    return lookup(incoming, shared_keys(incoming, existing, keys), keys, "left_anti", null_safe=null_safe)
+    stored = existing.select(*keys)
+    known = stored if fits_broadcast(stored) else shared_keys(incoming, stored, keys)
+    return lookup(incoming, known, keys, "left_anti", null_safe=null_safe)

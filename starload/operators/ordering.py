@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.measures import or_zero
-from starload.operators.joins import lookup
+from starload.operators.rows import union_all
 from starload.sources.scratch import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -45,11 +45,21 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], af
 
     Names in ``order_by`` sort ascending with nulls last. Tied rows get consecutive numbers.
     """
+    return number_and_count(rows, name, order_by, after)[0]
+
+
+def number_and_count(
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], after: int = 0, **counts: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """``number_rows``, which also takes named counts of the rows while it measures the ranges."""
     ranged = _cut_into_ranges(rows, _sort_order(order_by))
-    sizes = dict(ranged.groupBy("_range").count().collect())  # One row per shuffle partition.
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    number = F.lit(list(starts))[F.col("_range")] + F.col("_place")
-    return ranged.select(number.alias(name), *rows.columns)
+    measured = ranged.groupBy("_range").agg(F.count("*"), *counts.values()).toDF("range_no", "size", *counts)
+    ranges = measured.collect()  # One row per shuffle partition.
+    sizes = {row.range_no: row.size for row in ranges}
+    starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=after + 1)
+    number = F.expr(f"array({', '.join(map(str, starts))})[_range] + _place")
+    totals = {count: sum(row[count] for row in ranges) for count in counts}
+    return ranged.select(number.alias(name), *rows.columns), totals
 
 
 def assign_surrogate_keys(
@@ -63,6 +73,11 @@ def assign_surrogate_keys(
     return number_rows(rows, id_column, order_by, after=greatest or 0)
 
 
+def _opened_by(ranged: DataFrame, carried: DataFrame) -> DataFrame:
+    """Put the row that is carried into a group's range before its first place, where a window finds it."""
+    return union_all([ranged, carried.withColumn("_place", F.lit(-1))])
+
+
 def running_total(
     rows: DataFrame, value: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,18 +95,19 @@ def running_total(
         .agg(F.count("*").alias("_count"), F.sum(value).alias("_sum"))
         .select(
             *part,
-            F.sum("_count").over(earlier_ranges).alias("_count_before"),
-            F.sum("_sum").over(earlier_ranges).alias("_sum_before"),
+            F.sum("_count").over(earlier_ranges).alias("_count"),
+            F.sum("_sum").over(earlier_ranges).alias("_sum"),
             F.sum("_sum").over(group).alias("group_total"),
         )
     )
     so_far = Window.partitionBy(*part).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return lookup(ranged, carried, part, null_safe=True).select(
-        *rows.columns,
-        (or_zero("_count_before") + F.count("*").over(so_far)).alias("running_count"),
-        (or_zero("_sum_before") + or_zero(F.sum(value).over(so_far))).alias("running_total"),
-        "group_total",
-    )
+    totals = {
+        "running_count": F.sum("_count").over(so_far),
+        "running_total": or_zero(F.sum("_sum").over(so_far)),
+        "group_total": F.first("group_total").over(so_far),
+    }
+    summands = _opened_by(ranged.withColumns({"_count": F.lit(1), "_sum": F.col(value)}), carried)
+    return summands.withColumns(totals).where("_place >= 0").select(*rows.columns, *totals)
 
 
 def exact_percentile(value: str, percent: int) -> Column:
@@ -114,9 +130,8 @@ def previous_value(
     carried = (
         ranged.groupBy(*part)
         .agg(F.max_by(value, "_place").alias("_last"))
-        .select(*part, F.lag("_last").over(ranges).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+        .select(*part, F.lag("_last").over(ranges).alias(value))
+        .where(F.isnotnull(value))
     )
-    within = Window.partitionBy(*part).orderBy("_place")
-    previous = F.when(F.row_number().over(within) == 1, F.col("_carried")).otherwise(F.lag(value).over(within))
-    return lookup(ranged, carried, part, null_safe=True).select(*rows.columns, previous.alias(name))
+    previous = F.lag(value).over(Window.partitionBy(*part).orderBy("_place"))
+    return _opened_by(ranged, carried).withColumn(name, previous).where("_place >= 0").select(*rows.columns, name)

@@ -1,21 +1,21 @@
 """Pairs of items that share a group, exactly, and without paying for the square of a huge group.
 
-The operators take *members*: distinct rows of a group's key columns and an ``item``. A small group yields
-a bounded number of pairs for each row. Large groups are not paired up but probed or counted instead.
+The operators take *members*: rows of a group's key columns and an ``item``. A small group is gathered into one
+row, which yields a bounded number of pairs. Large groups are not paired up but probed or counted instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.measures import or_zero
-from starload.functions.text import key_hash
+from starload.functions.text import fingerprint
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.rows import distinct_rows
+from starload.session import shuffle_partitions
 from starload.sources.scratch import materialize, materialize_and_measure
 
 # Only the method changes at this size, never the result.
@@ -23,28 +23,57 @@ SMALL_GROUP = 128
 _TILE_ROWS = 1024
 
 
-class Groups(NamedTuple):
-    """The members of the groups that have two or more, each with its ``group_size``."""
+@dataclass(frozen=True)
+class Groups:
+    """Groups of distinct items.
+
+    Attributes:
+        small: One row for each small group, with its ``items`` in ascending order.
+        large: One row for each ``item`` of the other groups, with its ``group_size``; None if there are none.
+    """
 
     key: Sequence[str]
     small: DataFrame
-    large: DataFrame | None
+    large: DataFrame | None = None
 
+    def count(self) -> int:
+        """The number of groups."""
+        return self.small.count() + (0 if self.large is None else distinct_rows(self.large, self.key).count())
+
+    def members(self) -> DataFrame:
+        """An ``item`` and a ``group_size`` for each group that the item is in."""
+        small = self.small.select(F.size("items").alias("group_size"), F.explode("items").alias("item"))
+        return small if self.large is None else small.union(self.large.select(*small.columns))
+
+    def small_pairs(self) -> DataFrame:
+        """The pairs ``item_a`` < ``item_b`` of each small group."""
+        firsts = self.small.select("*", F.posexplode("items").alias("_index", "item_a"))
+        later_items = F.slice("items", F.col("_index") + 2, F.size("items"))
+        return firsts.select(*self.key, "item_a", F.explode(later_items).alias("item_b"))
 
-def _with_sizes(members: DataFrame, key: Sequence[str]) -> DataFrame:
-    sizes = distinct_rows(members, key, count_as="group_size").where(F.col("group_size") > 1)
-    return lookup(members, sizes, key, "inner")
+
+def gather_groups(members: DataFrame, key: Sequence[str]) -> Groups:
+    """Gather groups that are all known to be small."""
+    return Groups(key, materialize(members.groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))))
 
 
 def split_groups(members: DataFrame, key: Sequence[str], small_group: int = SMALL_GROUP) -> Groups:
-    """Measure the groups, and set those with more than ``small_group`` members apart."""
-    sized, totals = materialize_and_measure(_with_sizes(members, key), largest=or_zero(F.max("group_size")))
-    is_small = F.col("group_size") <= small_group
-    return Groups(key, sized.where(is_small), sized.where(~is_small) if totals["largest"] > small_group else None)
+    """Count the rows of each group, and gather only those groups that have at most ``small_group``."""
+    crowded, totals = materialize_and_measure(
+        distinct_rows(members, key, count_as="rows").where(F.col("rows") > small_group), groups=F.count("*")
+    )
+    if not totals["groups"]:
+        return gather_groups(members, key)
+    large = _with_sizes(materialize(lookup(members, crowded, key, "left_semi").distinct()), key)
+    return replace(gather_groups(lookup(members, crowded, key, "left_anti"), key), large=materialize(large))
+
+
+def _with_sizes(members: DataFrame, key: Sequence[str]) -> DataFrame:
+    return lookup(members, distinct_rows(members, key, count_as="group_size"), key, "inner")
 
 
 def pair_up(sized: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` of each group, for groups that are small or whose pairs all count.
+    """The pairs ``item_a`` < ``item_b`` of each group, for groups of any size whose pairs all count.
 
     A group is cut into tiles that are spread over the cluster, so no task gets more than a tile's square.
     """
@@ -53,9 +82,8 @@ def pair_up(sized: DataFrame, key: Sequence[str]) -> DataFrame:
     left = sized.select(*key, F.col("item").alias("item_a"), own_tile.alias("_a"), every_tile.alias("_b"))
     right = sized.select(*key, F.col("item").alias("item_b"), every_tile.alias("_a"), own_tile.alias("_b"))
     # The join multiplies its input, so its tasks must not be merged for being small.
-    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*key, "_a", "_b"]
-    joined = left.repartition(partitions, *tile).join(right.hint("shuffle_hash"), tile)
+    joined = left.repartition(shuffle_partitions(sized.sparkSession), *tile).join(right.hint("shuffle_hash"), tile)
     return joined.where(F.col("item_a") < F.col("item_b")).select(*key, "item_a", "item_b")
 
 
@@ -80,21 +108,22 @@ def pair_occurrences(groups: Groups, min_groups: int, scope: Sequence[str] = ())
     """
     key = list(groups.key)
     if groups.large is None:
-        return pair_up(groups.small, key)
+        return groups.small_pairs()
 
     largest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("group_size"), *key)
     ranked = groups.large.withColumn("_rank", F.row_number().over(largest_first))
     held = materialize(ranked.where(F.col("_rank") < min_groups).select(*key, "item"))
     large = groups.large.join(held.withColumn("_held", F.lit(True)), [*key, "item"], "left")
     remaining = materialize(large.where(F.isnull("_held")).select(*key, "item"))
-    met = materialize(pair_up(groups.small.unionByName(_with_sizes(remaining, key)), key))
+    met = materialize(groups.small_pairs().union(pair_up(_with_sizes(remaining, key), key)))
 
     candidates = materialize(distinct_rows(met, [*scope, "item_a", "item_b"]))
     probes = lookup(both_ways(candidates), held, [*scope, "item"], "inner")
     found = probes.join(large.withColumnRenamed("item", "partner"), [*key, "partner"])
     # If both items were held back from a group, both find the other there.
     once = found.where(F.isnull("_held") | (F.col("item") < F.col("partner")))
-    return met.union(once.select(*key, F.least("item", "partner"), F.greatest("item", "partner")))
+    ordered = once.select(*key, F.least("item", "partner"), F.greatest("item", "partner")).toDF(*met.columns)
+    return met.union(materialize(ordered))
 
 
 def count_partners(groups: Groups, small_pairs: DataFrame) -> DataFrame:
@@ -110,10 +139,10 @@ def count_partners(groups: Groups, small_pairs: DataFrame) -> DataFrame:
         return distinct_rows(small_pairs, ["item"], count_as="partners")
 
     key = list(groups.key)
-    fingerprint = F.struct(*(F.bit_xor(key_hash(F.lit(half), *key)).alias(f"half_{half}") for half in (1, 2)))
-    profiles = materialize(groups.large.groupBy("item").agg(fingerprint.alias("profile")))
+    large = groups.large.where(F.col("group_size") > 1)
+    profiles = materialize(large.groupBy("item").agg(F.struct(*map(F.bit_xor, fingerprint(*key))).alias("profile")))
     profile_sizes = distinct_rows(profiles, ["profile"], count_as="partners").withColumnRenamed("profile", "other")
-    present = lookup(groups.large, profiles, ["item"]).select(*key, F.col("profile").alias("item")).distinct()
+    present = lookup(large, profiles, ["item"]).select(*key, F.col("profile").alias("item")).distinct()
     meeting = distinct_rows(pair_up(_with_sizes(materialize(present), key), key), ["item_a", "item_b"])
     overlaps = materialize(both_ways(meeting).toDF("profile", "other").union(profile_sizes.select("other", "other")))
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.insert import record_rejects
-from starload.operators.integrity import REASON, conform_to_table, with_reasons
-from starload.operators.joins import lookup, shared_keys
+from starload.operators.integrity import REASON, refused_rows, screen_rows
+from starload.operators.joins import lookup, shared_keys, with_values_of
 from starload.operators.ordering import number_rows
 from starload.schema import TableSpec
 from starload.sources.folder import FolderTable
@@ -60,13 +60,14 @@ def replace_by_key(
     """
     spec = target.spec
     stored, previous_id = target.read(), target.greatest_id()
-    checked = materialize(with_reasons(offered, spec, parents))
-    record_rejects(checked.where(F.isnotnull(REASON)), rejects)
+    screened = materialize(screen_rows(offered, spec, parents))
+    record_rejects(refused_rows(screened), rejects)
 
-    accepted = conform_to_table(checked.where(F.isnull(REASON)), spec).select(*spec.value_names)
-    replaced_keys = materialize(shared_keys(accepted, stored, keys))
+    accepted = screened.where(F.isnull(REASON)).select(*spec.value_names)
+    touched = with_values_of(stored, accepted, spec.cluster_by) if spec.cluster_by in keys else stored
+    replaced_keys = materialize(shared_keys(accepted, touched, keys))
     kept = lookup(stored, replaced_keys, keys, "left_anti", null_safe=True)
-    target.replace(kept.unionByName(number_rows(accepted, spec.id_column, spec.value_names, after=previous_id)))
+    target.replace(kept.unionByName(number_rows(accepted, spec.id_column, spec.storage_order, after=previous_id)))
 
     table, is_added = target.read(), F.col(spec.id_column) > previous_id
     origins = replaced_keys.withColumn("origin", F.lit("replacement"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from starload.functions.amounts import parse_percentage, parse_price
 from starload.functions.calendar import calendar_attributes, mark_holidays, us_federal_holidays
 from starload.functions.text import flag_to_boolean, full_name
-from starload.operators.rows import dedupe_by_key, project_columns
+from starload.operators.rows import dedupe_by_key, distinct_rows, project_columns
 from starload.schema import (
+    CONTACT_DETAILS,
     CUSTOMER_DIM,
     DATE_DIM,
     PAYMENT_METHOD_DIM,
@@ -26,6 +27,16 @@ from starload.schema import (
     TableSpec,
 )
 
+# The staged columns that describe each dimension, its natural key first.
+SOURCE_COLUMNS = {
+    CUSTOMER_DIM: ("email", "first_name", "last_name", *CONTACT_DETAILS),
+    PRODUCT_DIM: ("product_name", "category", "price", "previous_price"),
+    DATE_DIM: ("purchase_date",),
+    STORE_DIM: ("store_name", "store_location", "store_type", "opening_date", "manager_name"),
+    PAYMENT_METHOD_DIM: ("payment_type", "provider"),
+    PROMOTION_DIM: ("promotion_name", "discount_percentage", "promotion_type", "is_active_promotion"),
+}
+
 # The dimension columns that are not plain copies of the staged column with their name.
 _DERIVED = {
     "customer_name": lambda: full_name("first_name", "last_name"),
@@ -52,7 +63,9 @@ def build_dimension(
         per: Staged columns that join the key, such as ``load_date`` for one candidate per delivery.
         holidays: The date dimension's holiday calendar; by default the federal one for 2021 to 2026.
     """
-    values = project_columns(staging, {**staged_values(dimension), **{name: name for name in per}})
+    # Sales mostly repeat a few versions of a dimension row, which are then parsed and compared only once.
+    versions = distinct_rows(staging, list(dict.fromkeys([*SOURCE_COLUMNS[dimension], *per])))
+    values = project_columns(versions, {**staged_values(dimension), **{name: name for name in per}})
     candidates = dedupe_by_key(values, [dimension.natural_key, *per])
     if dimension != DATE_DIM:
         return candidates

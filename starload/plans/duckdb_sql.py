@@ -115,7 +115,7 @@ def _load(batches: str, into_empty: bool = False, extend_dimensions: bool = True
         FROM priced),
     facts_new AS (
         SELECT * REPLACE ({_ROUNDED}), (SELECT coalesce(max(sales_id), 0) FROM sales_fact_before)
-                   + row_number() OVER (ORDER BY load_date, {SIX_IDS}, quantity_sold) AS sales_id
+                   + row_number() OVER (ORDER BY load_date, time_id, {SIX_IDS}, quantity_sold) AS sales_id
         FROM facts WHERE outcome = 'inserted')
     """
 
@@ -249,7 +249,7 @@ LEFT JOIN payment_method_dim USING (payment_type) LEFT JOIN promotion_dim USING
 
 PENDING_FACT_OUTCOMES = f"""
 SELECT {SIX_IDS}, quantity_sold, outcome, CASE WHEN outcome = 'inserted'
-    THEN {LAST_SALES_ID} + row_number() OVER (PARTITION BY outcome ORDER BY {_FACT_VALUES}) END AS sales_id
+    THEN {LAST_SALES_ID} + row_number() OVER (PARTITION BY outcome ORDER BY time_id, {_FACT_VALUES}) END AS sales_id
 FROM (SELECT *, CASE WHEN {has_ids_in("sales_fact", "p")} THEN 'known' WHEN {_IS_ORPHAN} THEN 'orphan'
                      WHEN {_OVERFLOWS} THEN 'overflow' ELSE 'inserted' END AS outcome
       FROM pending_facts p)

@@ -9,17 +9,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.operators.insert import Insertion, append_checked, drop_redelivered, insert_if_absent
-from starload.operators.integrity import with_reasons
+from starload.operators.insert import Insertion, append_screened, insert_if_absent
+from starload.operators.integrity import REASON, screen_rows
 from starload.operators.joins import lookup
 from starload.plans.dimensions import build_dimension
 from starload.plans.facts import STAGED_KEY, build_sales_fact
 from starload.plans.warehouse import Warehouse
 from starload.schema import DIMENSIONS, FACT_KEY, LOAD_DATE, SALES_FACT, STAGING, TableSpec
-from starload.session import map_concurrently
+from starload.session import map_concurrently, run_concurrently
 from starload.sources.csv_files import read_sales_csv
 from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.table import Table
@@ -48,7 +48,7 @@ def stage_batch(records: DataFrame, staging: Table) -> int:
     if records.isEmpty():
         logger.info("The delivery has no records")
         return 0
-    rows_before = staging.read().count()
+    rows_before = 0 if staging.is_empty() else staging.read().count()
     staging.append(records)
     row_count = staging.read().count() - rows_before
     logger.info("Staged %d records", row_count)
@@ -66,10 +66,17 @@ def load_dimension(
     target, key = warehouse.table(dimension), STAGED_KEY[dimension]
     unseen = lookup(staging, target.read().select(F.col(dimension.natural_key).alias(key)), [key], "left_anti")
     candidates = build_dimension(unseen, dimension, [LOAD_DATE.name] if warehouse.dated else [], holidays)
-    checked = with_reasons(candidates, target.spec)
+    screened = screen_rows(candidates, target.spec)
     if warehouse.dated:
-        checked = drop_redelivered(materialize(checked), [dimension.natural_key])
-    return append_checked(checked, target, warehouse.rejects(dimension))
+        screened = _until_first_accepted(screened, dimension.natural_key)
+    return append_screened(screened, target, warehouse.rejects(dimension))
+
+
+def _until_first_accepted(candidates: DataFrame, key: str) -> DataFrame:
+    """Drop the candidates that follow an accepted one. The window sees at most one row per load date."""
+    accepted_on = F.min(F.when(F.isnull(REASON), F.col(LOAD_DATE.name))).over(Window.partitionBy(key))
+    in_time = F.coalesce(F.col(LOAD_DATE.name) <= accepted_on, F.lit(True))
+    return candidates.withColumn("_in_time", in_time).where("_in_time").drop("_in_time")
 
 
 def load_facts(
@@ -95,21 +102,29 @@ def load_staged(
 
 
 def load_batch(
-    spark: SparkSession, source: str, location: str, holidays: DataFrame | None = None
+    spark: SparkSession,
+    source: str,
+    location: str,
+    holidays: DataFrame | None = None,
+    staging_location: str | None = None,
 ) -> list[TableAccount]:
     """One daily run, from the CSV files at ``source`` into the warehouse at ``location``.
 
-    The warehouse is created if it is missing. Returns the accounts of staging and of the seven tables.
+    The warehouse is created if it is missing. The staging table lies beside it, unless ``staging_location``
+    names another place. Returns the accounts of staging and of the seven tables.
     """
     warehouse = Warehouse(spark, location).create()
-    staging = warehouse.staging()
+    staging = Warehouse(spark, staging_location or location).staging()
     staging.truncate()
-    records = stage_batch(read_sales_csv(spark, source), staging)
+    delivery = read_sales_csv(spark, source)
+    records, before = run_concurrently(spark, lambda: stage_batch(delivery, staging), warehouse.sizes)
 
-    staged, before = staging.read(), warehouse.sizes()
+    staged = staging.read()
     with scratch_scope(spark):
-        insertions = load_staged(staged, warehouse, holidays)
-    offered, after = {**_distinct_key_counts(staged), SALES_FACT.name: records}, warehouse.sizes()
+        insertions, key_counts = run_concurrently(
+            spark, lambda: load_staged(staged, warehouse, holidays), lambda: _distinct_key_counts(staged)
+        )
+    offered, after = {**key_counts, SALES_FACT.name: records}, warehouse.sizes()
 
     def account(name: str, insertion: Insertion) -> TableAccount:
         rejected, inserted = insertion.rows_rejected, insertion.rows_inserted

@@ -5,22 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money_sum
-from starload.operators.rows import literal_rows
+from starload.operators.rows import literal_rows, union_all
 from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
-from starload.schema import (
-    MONEY_SUM,
-    PAYMENT_METHOD_DIM,
-    PROMOTION_DIM,
-    SALES_FACT,
-    STAGED_SALES,
-    STORE_DIM,
-    TableSpec,
-)
+from starload.schema import PAYMENT_METHOD_DIM, PROMOTION_DIM, SALES_FACT, STAGED_SALES, STAR, STORE_DIM, TableSpec
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
 from starload.sources.scratch import scratch_scope
@@ -71,23 +63,32 @@ def resume_stopped_load(spark: SparkSession, location: str, output: str | None =
     """
     staged = read_table(spark, location, STAGED_SALES)
     warehouse = Warehouse.copy_of(spark, location, output)
-    before, observations = warehouse.sizes(), []
+    observations = [_observe(warehouse, attempt=0)]
     for attempt, stops in enumerate(_ATTEMPTS, start=1):
         _attempt_load(attempt, staged, _DrilledWarehouse(spark, warehouse.location, stops))
-        after = warehouse.sizes()
-        total = warehouse.table(SALES_FACT).read().agg(money_sum("total_sales")).first()[0]
-        observations += [
-            {
-                "attempt": F.lit(attempt),
-                "table_name": name,
-                "rows_inserted": size - before[name],
-                "rows_after": size,
-                "total_sales": F.lit(total if name == SALES_FACT.name else None).cast(MONEY_SUM),
-            }
-            for name, size in after.items()
-        ]
-        before = after
-    return literal_rows(spark, observations)
+        observations.append(_observe(warehouse, attempt))
+
+    rows_before = F.lag("rows_after").over(Window.partitionBy("table_name").orderBy("attempt"))
+    return (
+        union_all(observations)
+        .groupBy("attempt", "table_name")
+        .agg(F.count("is_row").alias("rows_after"), money_sum("total_sales").alias("total_sales"))
+        .withColumn("rows_inserted", F.col("rows_after") - rows_before)
+        .where(F.col("attempt") > 0)
+        .select("attempt", "table_name", "rows_inserted", "rows_after", "total_sales")
+    )
+
+
+def _observe(warehouse: Warehouse, attempt: int) -> DataFrame:
+    """A row for each table and for each row that it holds now. Later writes to folders do not change this."""
+    every_table = literal_rows(warehouse.spark, ({"table_name": spec.name} for spec in STAR))
+    stored = (
+        warehouse.table(spec)
+        .read()
+        .selectExpr(f"'{spec.name}' AS table_name", "true AS is_row", *(["total_sales"] if spec == SALES_FACT else []))
+        for spec in STAR
+    )
+    return union_all([every_table, *stored]).withColumn("attempt", F.lit(attempt))
 
 
 def _attempt_load(attempt: int, staged: DataFrame, warehouse: Warehouse) -> None:

@@ -44,7 +44,7 @@ class Warehouse:
 
         def copy(spec: TableSpec) -> None:
             target = warehouse.table(spec)
-            if target.read().isEmpty():
+            if target.is_empty():
                 target.append(read_table(spark, source, spec).withColumn(LOAD_DATE.name, F.lit(None).cast("date")))
 
         map_concurrently(spark, copy, tables)

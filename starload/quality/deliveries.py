@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from starload.functions.amounts import parse_money, parse_quantity
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum_or_zero, or_zero
+from starload.functions.text import fingerprint
 from starload.operators.joins import lookup
 from starload.operators.rows import distinct_rows, literal_rows, union_all
 from starload.schema import PRODUCT_DIM, SALE_KEY, STAGED_SALES, STAGING, WIDE_MONEY_SUM
+from starload.session import map_concurrently
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
 
@@ -73,8 +75,8 @@ def delivery_quality_gate(
     verdicts = write_snapshot(delivery_verdicts(staged, max_bad_share), folder, "verdicts")
     # At most one date per calendar day. As literals they reach the scan, which skips the other deliveries.
     failed = F.col("load_date").isin([row.load_date for row in verdicts.where(~F.col("passed")).collect()])
-    write_snapshot(staged.where(~failed), folder, "accepted")
-    write_snapshot(staged.where(failed), folder, "quarantine")
+    shares = {"accepted": staged.where(~failed), "quarantine": staged.where(failed)}
+    map_concurrently(spark, lambda name: write_snapshot(shares[name], folder, name), shares)
     return verdicts
 
 
@@ -103,8 +105,8 @@ def repeated_sales_report(spark: SparkSession, location: str) -> DataFrame:
     groupings = {
         "rows": staged,
         "lines": distinct_rows(staged, ["line_id", "load_date"]),
-        "contents": staged.groupBy(*STAGING.names).agg(first_delivery),
-        "sale_keys": staged.groupBy(*SALE_KEY).agg(first_delivery),
+        "contents": staged.groupBy(*fingerprint(*STAGING.names)).agg(first_delivery),
+        "sale_keys": staged.groupBy(*fingerprint(*SALE_KEY)).agg(first_delivery),
     }
     credited = union_all(groups.select("load_date", F.lit(name).alias("level")) for name, groups in groupings.items())
     rows, lines, contents, sale_keys = (F.count_if(F.col("level") == name) for name in groupings)

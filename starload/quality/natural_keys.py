@@ -8,29 +8,21 @@ from pyspark.sql import functions as F
 from starload.functions.text import loose_key
 from starload.operators.joins import lookup
 from starload.operators.rows import distinct_rows, latest_by_key, union_all
-from starload.schema import CUSTOMER_DIM, PAYMENT_METHOD_DIM, STAGED_SALES, TEXT_DIMENSIONS
+from starload.plans.dimensions import SOURCE_COLUMNS
+from starload.schema import CONTACT_DETAILS, CUSTOMER_DIM, PAYMENT_METHOD_DIM, STAGED_SALES, TEXT_DIMENSIONS
 from starload.sources.locations import read_table
 
-_CONTACT_DETAILS = ("phone_number", "address", "city", "state", "country", "zip_code", "previous_city")
-
-# Each entity's natural key and the staged columns that describe it.
-_ENTITIES = {
-    "customer": ("email", ("first_name", "last_name", *_CONTACT_DETAILS)),
-    "product": ("product_name", ("category", "price", "previous_price")),
-    "store": ("store_name", ("store_location", "store_type", "opening_date", "manager_name")),
-    "payment": ("payment_type", ("provider",)),
-    "promotion": ("promotion_name", ("discount_percentage", "promotion_type", "is_active_promotion")),
-}
+_ENTITIES = dict(zip(("customer", "product", "store", "payment", "promotion"), TEXT_DIMENSIONS))
 
 
 def dimension_key_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """List the natural keys that are staged with several versions of their unparsed attributes."""
     staged = read_table(spark, location, STAGED_SALES)
     versions = union_all(
-        distinct_rows(staged.where(F.isnotnull(key)), [key, *attributes], count_as="rows").select(
-            F.lit(entity).alias("dimension"), F.col(key).alias("natural_key"), "rows"
+        distinct_rows(staged.where(F.isnotnull(spec.natural_key)), SOURCE_COLUMNS[spec], count_as="rows").select(
+            F.lit(entity).alias("dimension"), F.col(spec.natural_key).alias("natural_key"), "rows"
         )
-        for entity, (key, attributes) in _ENTITIES.items()
+        for entity, spec in _ENTITIES.items()
     )
     return (
         versions.groupBy("dimension", "natural_key")
@@ -82,7 +74,7 @@ def lookup_misses(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_dim_drift(spark: SparkSession, location: str) -> DataFrame:
     """List each contact detail in which a stored customer differs from their last delivered row."""
-    staged = read_table(spark, location, STAGED_SALES).select("email", "line_id", *_CONTACT_DETAILS)
+    staged = read_table(spark, location, STAGED_SALES).select("email", "line_id", *CONTACT_DETAILS)
     latest = latest_by_key(staged, ["email"], ["line_id"]).alias("staged")
     comparisons = (
         F.struct(
@@ -90,7 +82,7 @@ def customer_dim_drift(spark: SparkSession, location: str) -> DataFrame:
             F.col(f"stored.{name}").alias("stored_value"),
             F.col(f"staged.{name}").alias("staged_value"),
         )
-        for name in _CONTACT_DETAILS
+        for name in CONTACT_DETAILS
     )
     return (
         read_table(spark, location, CUSTOMER_DIM)

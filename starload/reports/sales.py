@@ -9,6 +9,7 @@ from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, money_sum_or_zero, or_zero, ratio
 from starload.schema import CUSTOMER_DIM, DATE_DIM, MEASURES, MONEY_SUM, SALES_FACT
 from starload.sources.locations import read_table
+from starload.sources.scratch import materialize
 from starload.star import dated_facts, facts_with
 
 # A holiday is compared with the days of the same weekday up to four weeks before and after it.
@@ -91,10 +92,10 @@ def payment_mix_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 def category_moving_sales(spark: SparkSession, location: str) -> DataFrame:
     """A gapless daily sales series per category, with 7-day, 28-day and year-to-date totals."""
-    facts = dated_facts(spark, location, "category")
-    daily = facts.groupBy("category", F.col("full_date").alias("sale_date")).agg(F.sum("total_sales").alias("sales"))
-    all_days = dated_facts(spark, location).agg(F.sequence(F.min("full_date"), F.max("full_date"))).scalar()
-    grid = facts.select("category").distinct().select("category", F.explode(all_days).alias("sale_date"))
+    facts = dated_facts(spark, location, "category").withColumnRenamed("full_date", "sale_date")
+    daily = materialize(facts.groupBy("category", "sale_date").agg(F.sum("total_sales").alias("sales")))
+    all_days = daily.agg(F.sequence(F.min("sale_date"), F.max("sale_date"))).scalar()
+    grid = daily.select("category").distinct().select("category", F.explode(all_days).alias("sale_date"))
 
     def total(window: WindowSpec) -> Column:
         return F.sum("day_sales").over(window).cast(MONEY_SUM)

@@ -22,13 +22,19 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One table. Each of ``parents`` is pointed to by the column that is named like its id."""
+    """One table.
+
+    Attributes:
+        parents: The tables that this one points to, each by the column that is named like its id.
+        cluster_by: An integer column by which each write is sorted, so that a scan can skip unwanted values.
+    """
 
     name: str
     columns: tuple[ColumnSpec, ...]
     id_column: str | None = None
     natural_key: str | None = None
     parents: tuple[TableSpec, ...] = ()
+    cluster_by: str | None = None
 
     @classmethod
     def of(cls, name: str, /, **types: str) -> TableSpec:
@@ -55,6 +61,12 @@ class TableSpec:
         """The descriptive columns: all but the id and the natural key."""
         return [name for name in self.value_names if name != self.natural_key]
 
+    @property
+    def storage_order(self) -> list[str]:
+        """The columns by which new rows are sorted and numbered. They tell all different rows apart."""
+        leading = [name for name in (LOAD_DATE.name, self.cluster_by) if name in self.names]
+        return list(dict.fromkeys(leading + ([self.natural_key] if self.natural_key else self.value_names)))
+
     @property
     def ddl(self) -> str:
         """The column list in Spark's DDL syntax."""
@@ -90,6 +102,8 @@ CUSTOMER_DIM = TableSpec(
     natural_key="email",
 )
 
+CONTACT_DETAILS = ("phone_number", "address", "city", "state", "country", "zip_code", "previous_city")
+
 PRODUCT_DIM = TableSpec(
     "product_dim",
     (
@@ -177,6 +191,7 @@ SALES_FACT = TableSpec(
     ),
     id_column="sales_id",
     parents=DIMENSIONS,
+    cluster_by="time_id",
 )
 
 STAR = (*DIMENSIONS, SALES_FACT)

@@ -14,8 +14,9 @@ from starload.star import dated_facts
 # 2**14 registers: at most 16 KB for a sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_KEY_BUCKETS = 8192
 
 
 def approx_distinct_customers(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -53,19 +54,15 @@ def approx_sale_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, location: str, min_share: float = 0.01) -> DataFrame:
     """Find the staged natural keys, null included, that hold at least ``min_share`` of the rows.
 
-    A frequent-items sketch names a bounded list of suspects that includes every such key. A second pass
-    counts only these, so the many other keys are never shuffled.
+    A first pass counts rows per hash bucket, a summary of fixed size. Only a bucket with that share can hold
+    such a key, so the second pass counts just the keys in these, and nearly all others are never shuffled.
     """
     columns = [dimension.natural_key for dimension in TEXT_DIMENSIONS]
-    staged = read_table(spark, location, STAGED_SALES).select(*columns)
-    suspects = dict(zip(columns, staged.freqItems(columns, support=min_share / 2).first()))
-    cells = (
-        F.when(
-            F.isnull(name) | F.col(name).isin([key for key in suspects[name] if key is not None]),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("natural_key")),
-        )
-        for name in columns
-    )
-    suspected = staged.select(F.inline(F.array(*cells))).where(F.isnotnull("column_name"))
-    counted = distinct_rows(suspected, suspected.columns, count_as="estimated_rows")
-    return counted.where(F.col("estimated_rows") / staged.agg(F.count("*")).scalar() >= min_share)
+    cells = read_table(spark, location, STAGED_SALES).unpivot([], columns, "column_name", "natural_key")
+    bucket = F.pmod(F.hash(*cells.columns), F.lit(_KEY_BUCKETS))
+    buckets = cells.groupBy(bucket.alias("bucket")).count()
+    staged_rows = (buckets.agg(F.sum("count")).scalar() / len(columns)).alias("staged_rows")
+    # At most 1 / min_share buckets for each column.
+    full = buckets.select("*", staged_rows).where(F.col("count") / F.col("staged_rows") >= min_share).collect()
+    suspects = distinct_rows(cells.where(bucket.isin([row.bucket for row in full])), cells.columns, "estimated_rows")
+    return suspects.where(F.col("estimated_rows") / full[0].staged_rows >= min_share) if full else suspects

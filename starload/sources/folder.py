@@ -15,7 +15,6 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.schema import TableSpec
 from starload.sources import filesystem
@@ -63,6 +62,12 @@ class FolderTable(Table):
         if self.current_folders():
             self.replace(self._no_rows())
 
+    def is_empty(self) -> bool:
+        return not self.current_folders() or super().is_empty()
+
+    def greatest_id(self) -> int:
+        return super().greatest_id() if self.current_folders() else 0
+
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has finished, even if it was replaced since."""
         return any(write.label == label and self._finished(write) for write in self._writes())
@@ -104,5 +109,5 @@ class FolderTable(Table):
         writer.parquet(f"{self.path}/{name}")
 
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(column.data_type).alias(column.name) for column in self.spec.columns)
-        return self.spark.range(0).select(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {column.data_type}) `{column.name}`" for column in self.spec.columns)
+        return self.spark.sql(f"SELECT {nulls} LIMIT 0")

@@ -36,6 +36,10 @@ class Table(ABC):
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.read().isEmpty()
+
     def greatest_id(self) -> int:
         """The greatest stored id, 0 if the table is empty."""
         return self.read().agg(F.max(self.spec.id_column)).first()[0] or 0

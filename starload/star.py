@@ -9,7 +9,6 @@ from starload.functions.measures import money_sum_or_zero
 from starload.operators.joins import lookup_all
 from starload.schema import DIMENSIONS, SALES_FACT
 from starload.sources.locations import read_table
-from starload.sources.scratch import materialize
 
 # A basket is what one customer bought in one store on one day.
 BASKET_KEY = ("customer_id", "time_id", "store_id")
@@ -52,7 +51,6 @@ def customer_totals(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def basket_items(spark: SparkSession, location: str) -> DataFrame:
-    """The distinct rows of a complete basket key and a product id, which is named ``item``."""
-    lines = read_table(spark, location, SALES_FACT).select(*BASKET_KEY, F.col("product_id").alias("item"))
-    return materialize(lines.dropna().distinct())
+def basket_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The basket key and the product id, named ``item``, of each fact that has all of them."""
+    return read_table(spark, location, SALES_FACT).select(*BASKET_KEY, F.col("product_id").alias("item")).dropna()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starload.functions.text import fingerprint
 from starload.plans.facts import with_natural_keys
 from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
@@ -55,10 +56,9 @@ def stream_csv_to_staging(spark: SparkSession, location: str, output: str | None
 def distinct_sales_writer(sales: DataFrame, path: str) -> DataStreamWriter:
     """Append each distinct sale, as all 30 source columns define it, to ``path`` once.
 
-    A resend may come any time later, so nothing expires. The state is a SHA-256 digest for each sale.
+    A resend may come any time later, so nothing expires. The state holds only the sales' fingerprints.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGING.names)), 256))
-    return parquet_writer(first_sightings(sales.select(*STAGING.names), digest), path)
+    return parquet_writer(first_sightings(sales.select(*STAGING.names), *fingerprint(*STAGING.names)), path)
 
 
 def stream_drop_resent_sales(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

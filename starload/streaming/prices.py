@@ -23,10 +23,12 @@ PRICE_CHANGES = TableSpec.of("price_changes", **_LINE, old_price=MONEY, new_pric
 
 
 def price_changes(lines: DataFrame, last_prices: DataFrame) -> DataFrame:
-    """The priced lines that differ from their product's preceding one, which may be in ``last_prices``."""
+    """The priced lines that differ from their product's preceding one, which may be in ``last_prices``.
+
+    A copy of a line follows that line and has its price, so it needs no weeding out.
+    """
     known = last_prices.join(lines.select("product_name").distinct(), "product_name", "left_semi")
-    history = lines.unionByName(known).distinct()
-    compared = previous_value(history, "price", ["line_id"], ["product_name"], "old_price")
+    compared = previous_value(lines.unionByName(known), "price", ["line_id"], ["product_name"], "old_price")
     return compared.where(F.col("price") != F.col("old_price")).withColumnRenamed("price", "new_price")
 
 

@@ -42,13 +42,14 @@ def batch_label(batch_no: int) -> str:
     return f"batch-{batch_no}"
 
 
-def first_sightings(stream: DataFrame, key: Column) -> DataFrame:
+def first_sightings(stream: DataFrame, *key: Column) -> DataFrame:
     """Pass on one row per key, however late its copies come.
 
     Copies are first dropped per input partition, so that a heap of them does not meet in one task.
     """
-    keyed = stream.withColumns({"_key": key, "_origin": F.spark_partition_id()})
-    return keyed.dropDuplicates(["_key", "_origin"]).dropDuplicates(["_key"]).select(*stream.columns)
+    parts = {f"_key_{part_no}": part for part_no, part in enumerate(key)}
+    keyed = stream.withColumns({**parts, "_origin": F.spark_partition_id()})
+    return keyed.dropDuplicates([*parts, "_origin"]).dropDuplicates(list(parts)).select(*stream.columns)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -16,7 +16,7 @@ from starload.schema import PRODUCT_DIM, STAGED_SALES, WIDE_MONEY_SUM, ColumnSpe
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
 from starload.sources.scratch import new_folder
-from starload.streaming.runner import batch_label, first_sightings, for_each_batch, replay_staged_sales
+from starload.streaming.runner import PENDING_BATCHES, batch_label, first_sightings, for_each_batch, replay_staged_sales
 
 CATEGORY_REVENUE = TableSpec.of(
     "category_revenue",
@@ -77,7 +77,8 @@ def stream_category_revenue(spark: SparkSession, location: str, output: str | No
 
 def weekly_store_sales_table(spark: SparkSession, folder: str) -> RunningTable:
     """The stored lines and units per store and week."""
-    return RunningTable.of_sums(FolderTable(spark, folder, WEEKLY_STORE_SALES), ["store_name", "week_start"])
+    table = FolderTable(spark, folder, WEEKLY_STORE_SALES)
+    return RunningTable.of_sums(table, ["store_name", "week_start"], PENDING_BATCHES)
 
 
 def weekly_store_sales_writer(sales: DataFrame, folder: str) -> DataStreamWriter:

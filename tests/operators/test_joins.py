@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.joins import fits_broadcast, hot_key_spread, lookup, new_rows
+from starload.operators.joins import fits_broadcast, hot_key_spreads, lookup, lookup_all, new_rows, with_values_of
 from tests.comparing import rows_of
 
 
@@ -34,8 +34,23 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(as_if_large, skewed, table):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert hot_key_spread(spark.range(5000), ["id"]) is None
-    assert hot_key_spread(spark.range(0), ["id"]) is None
+    assert hot_key_spreads(spark.range(5000), [("id",)]) == {}
+    assert hot_key_spreads(spark.range(0), [("id",)]) == {}
+
+
+def test_one_measurement_serves_several_lookups(as_if_large, skewed, table):
+    rows = skewed.withColumn("even", F.monotonically_increasing_id() % 400)
+    assert list(hot_key_spreads(rows, [("even",), ("key",)])) == [("key",)]
+    tables = {"key": table, "even": table.toDF("even", "other")}
+    expected = rows.join(tables["key"], "key", "left").join(tables["even"], "even", "left")
+    assert rows_of(lookup_all(rows, tables), *expected.columns) == rows_of(expected)
+
+
+def test_a_batch_narrows_a_large_table_unless_it_has_too_many_values(spark, as_if_large, table):
+    batch = spark.createDataFrame([(3,), (3,), (500,)], "key int")
+    assert rows_of(with_values_of(table, batch, "key")) == [(3, 3), (None, 399)]
+    assert rows_of(with_values_of(table, batch.limit(0), "key")) == [(None, 399)]
+    assert with_values_of(table, spark.range(300, 20_000).toDF("key"), "key").count() == 400
 
 
 def test_broadcast_limit_is_the_sessions(spark):

@@ -34,17 +34,24 @@ def test_partner_counts_are_exact_wherever_large_groups_begin(spark, small_group
         for item in items:
             expected[item].update(set(items) - {item})
     groups = split_groups(members_of(spark, GROUPS), ["key"], small_group)
-    small_pairs = both_ways(pair_up(groups.small, ["key"]).drop("key").distinct())
+    small_pairs = both_ways(groups.small_pairs().drop("key").distinct())
     assert dict(count_partners(groups, small_pairs).collect()) == {i: len(p) for i, p in expected.items() if p}
 
 
 def test_two_giant_groups_are_never_paired_up(spark):
     groups = split_groups(members_of(spark, [range(30_000), range(10_000, 40_000), [10_001, 10_002]]), ["key"])
     assert rows_of(pair_occurrences(groups, 3)) == [(key, 10_001, 10_002) for key in range(3)]
-    partners = count_partners(groups, both_ways(pair_up(groups.small, ["key"]).drop("key")))
+    partners = count_partners(groups, both_ways(groups.small_pairs().drop("key")))
     assert rows_of(partners.groupBy("partners").count()) == [(29_999, 20_000), (39_999, 20_000)]
 
 
+def test_repeated_members_count_once_in_small_and_large_groups(spark):
+    groups = split_groups(members_of(spark, [[7] * 9, [7, 8, 8, 8, 8], [9, 7, 7]]), ["key"], small_group=4)
+    assert groups.count() == 3
+    assert rows_of(groups.members(), "item", "group_size") == [(7, 1), (7, 2), (7, 2), (8, 2), (9, 2)]
+    assert rows_of(pair_occurrences(groups, 1)) == [(1, 7, 8), (2, 7, 9)]
+
+
 def test_tiles_give_each_pair_once(spark):
     sized = spark.range(2500).select(F.lit(0).alias("key"), F.col("id").alias("item"), F.lit(2500).alias("group_size"))
     count, total = pair_up(sized, ["key"]).agg(F.count("*"), F.sum(F.col("item_a") + F.col("item_b"))).first()
