@@ -43,7 +43,8 @@ def list_of(*labels: Column) -> Column:
 
 def key_hash(*keys: Column | str) -> Column:
     """A 64-bit hash of a compound key. Unlike plain ``xxhash64``, it tells (1, null) from (null, 1)."""
-    return F.xxhash64(*keys, *(F.isnull(key) for key in keys))
+    # Packed like this, a wide key is hashed in several generated methods, each short enough for the JIT compiler.
+    return F.xxhash64(F.struct(*keys), F.array(*map(F.isnull, keys)))
 
 
 def fingerprint(*values: Column | str) -> tuple[Column, Column]:

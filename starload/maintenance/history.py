@@ -75,7 +75,8 @@ def reprice_facts_as_of(spark: SparkSession, location: str) -> DataFrame:
         .select("product_id", F.col("purchase_date").alias("full_date"), "price")
     )
     prices = union_all([staged_prices, products.select("product_id", "price")])
-    return join_as_of(facts_with(spark, location, "full_date"), prices, "product_id", "full_date").select(
+    facts = facts_with(spark, location, "full_date").select("sales_id", "product_id", "full_date", "quantity_sold")
+    return join_as_of(facts, prices, "product_id", "full_date").select(
         "sales_id",
         "observed_on",
         F.col("price").alias("as_of_price"),

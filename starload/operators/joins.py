@@ -2,71 +2,24 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.rows import union_all
+from starload.operators.skew import SALT, Key, as_build_side, fits_broadcast, hot_key_spreads, once_per_salt, salted
 from starload.session import shuffle_partitions
 
-Key = tuple[str, ...]
-
-# Key frequencies are measured on this share of the rows. They decide where rows are joined, never which.
-_SAMPLED_SHARE = 0.02
-# A key is hot if it fills over half a shuffle partition. Below 0.1% of the rows, adaptive execution splits it.
-_PIECES_PER_PARTITION = 2
-_MAX_HOT_KEYS = 1000
 # The most values that are spelt out in a filter: 27 years of days.
 _MAX_LISTED_VALUES = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def hot_key_spreads(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
-    """For each of the keys that has hot values, an expression for the number of tasks that a row's value needs.
-
-    One pass serves all keys. A hot value gets the share of the shuffle partitions that it has of the rows.
-    """
-    # The casts make the expression agree on both sides of a join whose key types differ.
-    hashes = [F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)) for key in keys]
-    sampled = rows.sample(_SAMPLED_SHARE, seed=0).select(F.posexplode(F.array(*hashes)).alias("key_no", "value"))
-    counts = sampled.groupBy("key_no", "value").count()
-    share = F.col("count") * len(keys) / counts.agg(F.sum("count")).scalar()
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot = counts.where(share > 1 / min(pieces, _MAX_HOT_KEYS)).select("key_no", "value", F.ceil(share * pieces))
-
-    spreads = defaultdict(list)
-    for key_no, value, spread in hot.collect():
-        spreads[key_no] += [F.lit(value), F.lit(spread)]
-    return {
-        keys[key_no]: F.coalesce(F.try_element_at(F.create_map(*entries), hashes[key_no]), F.lit(1))
-        for key_no, entries in spreads.items()
-    }
-
-
-def _salted(rows: DataFrame, spread: Column) -> DataFrame:
-    return rows.withColumn("_salt", F.spark_partition_id() % spread)
-
-
-def _once_per_salt(table: DataFrame, spread: Column) -> DataFrame:
-    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-
-
-def _join(
-    rows: DataFrame, table: DataFrame, key: Key, spread: Column | None, how: str = "left", null_safe: bool = False
-) -> DataFrame:
-    if spread is not None:
-        rows, table, key = _salted(rows, spread), _once_per_salt(table, spread), (*key, "_salt")
+def _join(rows: DataFrame, table: DataFrame, key: Key, how: str = "left", null_safe: bool = False) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in key}
     matches = " AND ".join(f"`{ours}` {'<=>' if null_safe else '='} `{other}`" for ours, other in theirs.items())
-    return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop("_salt", *theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop(SALT, *theirs.values())
 
 
 def lookup(
@@ -81,8 +34,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has one row, or a few, for each key.
 
     If either side is within the broadcast limit, this is a plain join. Beyond it, the hot keys of ``rows``
-    are salted and only their table rows are repeated. The salt is the number of a row's input partition,
-    which a retried task reproduces, and which also parts rows that are exact copies.
+    are salted and only their table rows are repeated.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -90,17 +42,36 @@ def lookup(
         key_source: Rows with the same key frequencies as ``rows`` that are cheaper to scan.
     """
     key, measured = tuple(keys), rows if key_source is None else key_source
-    is_plain = fits_broadcast(table) or fits_broadcast(measured)
-    return _join(rows, table, key, None if is_plain else hot_key_spreads(measured, [key]).get(key), how, null_safe)
+    if fits_broadcast(table) or fits_broadcast(measured):
+        return _join(rows, table, key, how, null_safe)
+    table, spread = as_build_side(table), hot_key_spreads(measured, [key]).get(key)
+    if spread is None:
+        return _join(rows, table, key, how, null_safe)
+    return _join(salted(rows, spread), once_per_salt(table, spread), (*key, SALT), how, null_safe)
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it."""
+    """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it.
+
+    The rows cross each shuffle as narrow as they can: small tables that add no text are joined first, then
+    the large ones by how much text they add, and the other small ones last.
+    """
     shuffled = [(name,) for name, table in tables.items() if not fits_broadcast(table)]
     spreads = hot_key_spreads(rows, shuffled) if shuffled and not fits_broadcast(rows) else {}
-    for name, table in tables.items():
-        rows = _join(rows, table, (name,), spreads.get((name,)))
-    return rows
+
+    def turn(name: str) -> tuple[int, int]:
+        texts = sum(data_type == "string" for column, data_type in tables[name].dtypes if column != name)
+        return 1 if (name,) in shuffled else 2 if texts else 0, texts
+
+    # One hash of all keys feeds every salt, so that no key has to travel on after its own join.
+    joined = rows.withColumn("_keys", F.hash(*tables)) if spreads else rows
+    for name in sorted(tables, key=turn):
+        table = as_build_side(tables[name]) if (name,) in shuffled else tables[name]
+        if (spread := spreads.get((name,))) is None:
+            joined = _join(joined, table, (name,))
+        else:
+            joined = _join(salted(joined, spread, ["_keys"]), once_per_salt(table, spread), (name, SALT))
+    return joined.drop("_keys")
 
 
 @contextmanager
@@ -114,13 +85,13 @@ def repeated_lookup(
     """
     key = tuple(keys)
     if fits_broadcast(sized_like):
-        yield lambda table: _join(rows, table, key, None)
+        yield lambda table: _join(rows, table, key)
         return
-    spread, salted_key = hot_key_spreads(rows, [key]).get(key, F.lit(1)), (*key, "_salt")
-    placed = _salted(rows, spread).repartition(shuffle_partitions(rows.sparkSession), *salted_key)
+    spread, salted_key = hot_key_spreads(rows, [key]).get(key, F.lit(1)), (*key, SALT)
+    placed = salted(rows, spread).repartition(shuffle_partitions(rows.sparkSession), *salted_key)
     cached = placed.sortWithinPartitions(*salted_key).persist()
     try:
-        yield lambda table: _join(cached, _once_per_salt(table, spread), salted_key, None)
+        yield lambda table: _join(cached, once_per_salt(table, spread), salted_key)
     finally:
         cached.unpersist()
 
@@ -136,10 +107,10 @@ def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) ->
     seen = F.struct(F.col(day).alias("observed_on"), *values).alias("_seen")
     observed = observations.where(F.isnotnull(key)).select(key, day, seen)
     spread = hot_key_spreads(rows, [(key,)]).get((key,), F.lit(1))
-    in_date_order = Window.partitionBy(key, "_salt").orderBy(day, F.isnull("_seen"))
+    in_date_order = Window.partitionBy(key, SALT).orderBy(day, F.isnull("_seen"))
     latest = F.last("_seen", ignorenulls=True).over(in_date_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        union_all([_salted(rows, spread), _once_per_salt(observed, spread)])
+        union_all([salted(rows, spread), once_per_salt(observed, spread)])
         .withColumn("_latest", latest)
         .where(F.isnull("_seen"))
         .select(*rows.columns, "_latest.*")

@@ -12,9 +12,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.measures import or_zero
 from starload.functions.text import fingerprint
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.rows import distinct_rows
+from starload.operators.skew import as_build_side
 from starload.session import shuffle_partitions
 from starload.sources.scratch import materialize, materialize_and_measure
 
@@ -113,13 +115,14 @@ def pair_occurrences(groups: Groups, min_groups: int, scope: Sequence[str] = ())
     largest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("group_size"), *key)
     ranked = groups.large.withColumn("_rank", F.row_number().over(largest_first))
     held = materialize(ranked.where(F.col("_rank") < min_groups).select(*key, "item"))
-    large = groups.large.join(held.withColumn("_held", F.lit(True)), [*key, "item"], "left")
-    remaining = materialize(large.where(F.isnull("_held")).select(*key, "item"))
+    flagged = groups.large.drop("group_size").join(held.withColumn("_held", F.lit(True)), [*key, "item"], "left")
+    large = materialize(flagged)
+    remaining = large.where(F.isnull("_held")).drop("_held")
     met = materialize(groups.small_pairs().union(pair_up(_with_sizes(remaining, key), key)))
 
     candidates = materialize(distinct_rows(met, [*scope, "item_a", "item_b"]))
     probes = lookup(both_ways(candidates), held, [*scope, "item"], "inner")
-    found = probes.join(large.withColumnRenamed("item", "partner"), [*key, "partner"])
+    found = probes.join(as_build_side(large.withColumnRenamed("item", "partner")), [*key, "partner"])
     # If both items were held back from a group, both find the other there.
     once = found.where(F.isnull("_held") | (F.col("item") < F.col("partner")))
     ordered = once.select(*key, F.least("item", "partner"), F.greatest("item", "partner")).toDF(*met.columns)
@@ -138,16 +141,36 @@ def count_partners(groups: Groups, small_pairs: DataFrame) -> DataFrame:
     if groups.large is None:
         return distinct_rows(small_pairs, ["item"], count_as="partners")
 
-    key = list(groups.key)
     large = groups.large.where(F.col("group_size") > 1)
-    profiles = materialize(large.groupBy("item").agg(F.struct(*map(F.bit_xor, fingerprint(*key))).alias("profile")))
-    profile_sizes = distinct_rows(profiles, ["profile"], count_as="partners").withColumnRenamed("profile", "other")
-    present = lookup(large, profiles, ["item"]).select(*key, F.col("profile").alias("item")).distinct()
-    meeting = distinct_rows(pair_up(_with_sizes(materialize(present), key), key), ["item_a", "item_b"])
-    overlaps = materialize(both_ways(meeting).toDF("profile", "other").union(profile_sizes.select("other", "other")))
-
-    reach = lookup(overlaps, profile_sizes, ["other"]).groupBy("profile").agg(F.sum("partners").alias("reach"))
-    through_large = lookup(profiles, reach, ["profile"]).select("item", (F.col("reach") - 1).alias("partners"))
-    profiled = lookup_all(small_pairs, {"item": profiles, "partner": profiles.toDF("partner", "other")})
-    only_through_small = lookup(profiled, overlaps, ["profile", "other"], "left_anti").select("item", F.lit(1))
-    return through_large.union(only_through_small).groupBy("item").agg(F.sum("partners").alias("partners"))
+    profiles = _profiles(large, groups.key)
+    overlaps = _overlapping_profiles(large, groups.key, profiles)
+    ends = overlaps.selectExpr("stack(2, profile_a, size_b, profile_b, size_a) AS (profile, reach)")
+    reach = ends.groupBy("profile").agg(F.sum("reach").alias("reach"))
+    others = (or_zero("reach") + F.col("size") - 1).alias("partners")
+    through_large = lookup(profiles, reach, ["profile"]).select("item", others)
+
+    ours, theirs = profiles.select("item", "profile"), profiles.selectExpr("item AS partner", "profile AS other")
+    across_profiles = (
+        lookup_all(small_pairs, {"item": ours, "partner": theirs})
+        .where("(profile = other) IS NOT TRUE")
+        .selectExpr("item", "least(profile, other) AS profile_a", "greatest(profile, other) AS profile_b")
+    )
+    only_through_small = lookup(across_profiles, overlaps, ["profile_a", "profile_b"], "left_anti")
+    counted = through_large.union(only_through_small.select("item", F.lit(1)))
+    return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def _profiles(members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``item``'s ``profile``, the smallest item that is in the very same groups, and that profile's ``size``."""
+    signature = ["high", "low"]
+    signed = members.groupBy("item").agg(*map(F.bit_xor, fingerprint(*key))).toDF("item", *signature)
+    alike = signed.groupBy(*signature).agg(F.min("item").alias("profile"), F.count("*").alias("size"))
+    return materialize(lookup(signed, alike, signature).drop(*signature))
+
+
+def _overlapping_profiles(members: DataFrame, key: Sequence[str], profiles: DataFrame) -> DataFrame:
+    """The distinct pairs ``profile_a`` < ``profile_b`` that share a group, with ``size_a`` and ``size_b``."""
+    leaders = lookup(members, profiles.where("item = profile"), ["item"], "inner")
+    present = materialize(leaders.select(*key, F.struct("profile", "size").alias("item")))
+    pairs = pair_up(_with_sizes(present, key), key).select("item_a.*", "item_b.*")
+    return materialize(pairs.toDF("profile_a", "size_a", "profile_b", "size_b").distinct())

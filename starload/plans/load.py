@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from starload.operators.insert import Insertion, append_screened, insert_if_absent
 from starload.operators.integrity import REASON, screen_rows
-from starload.operators.joins import lookup
 from starload.plans.dimensions import build_dimension
 from starload.plans.facts import STAGED_KEY, build_sales_fact
 from starload.plans.warehouse import Warehouse
 from starload.schema import DIMENSIONS, FACT_KEY, LOAD_DATE, SALES_FACT, STAGING, TableSpec
 from starload.session import map_concurrently, run_concurrently
 from starload.sources.csv_files import read_sales_csv
-from starload.sources.scratch import materialize, scratch_scope
+from starload.sources.scratch import scratch_scope
 from starload.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -60,15 +59,15 @@ def load_dimension(
 ) -> Insertion:
     """Add the staged keys that a dimension lacks. If a key's candidate is refused, no other row replaces it.
 
-    Stored keys are dropped first, which spares most rows the choice of a candidate. In a dated warehouse a
-    key has one candidate per delivery, and the first that is accepted stays.
+    Only the candidates are compared with a large dimension, never the sales. A small one Spark moves down to
+    the scan by itself. In a dated warehouse a key has one candidate per delivery, and the first that is
+    accepted stays.
     """
-    target, key = warehouse.table(dimension), STAGED_KEY[dimension]
-    unseen = lookup(staging, target.read().select(F.col(dimension.natural_key).alias(key)), [key], "left_anti")
-    candidates = build_dimension(unseen, dimension, [LOAD_DATE.name] if warehouse.dated else [], holidays)
-    screened = screen_rows(candidates, target.spec)
+    target, key = warehouse.table(dimension), dimension.natural_key
+    candidates = build_dimension(staging, dimension, [LOAD_DATE.name] if warehouse.dated else [], holidays)
+    screened = screen_rows(candidates.join(target.read().select(key), key, "left_anti"), target.spec)
     if warehouse.dated:
-        screened = _until_first_accepted(screened, dimension.natural_key)
+        screened = _until_first_accepted(screened, key)
     return append_screened(screened, target, warehouse.rejects(dimension))
 
 

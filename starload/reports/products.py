@@ -61,7 +61,8 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
 
 def promotion_performance(spark: SparkSession, location: str) -> DataFrame:
     """Each promotion's reach and cost, and its quantities against those of the same products without one."""
-    facts = read_table(spark, location, SALES_FACT)
+    used = ("promotion_id", "product_id", "customer_id", "quantity_sold", "total_sales", "discount_amount")
+    facts = read_table(spark, location, SALES_FACT).select(*used)
     promoted, unpromoted = facts.where(F.isnotnull("promotion_id")), facts.where(F.isnull("promotion_id"))
     baselines = unpromoted.groupBy("product_id").agg(F.avg("quantity_sold").alias("baseline"))
     comparable = F.isnotnull("quantity_sold") & F.isnotnull("baseline")

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.joins import fits_broadcast, hot_key_spreads, lookup, lookup_all, new_rows, with_values_of
-from tests.comparing import rows_of
+from starload.operators.joins import join_as_of, lookup, lookup_all, new_rows, with_values_of
+from starload.operators.skew import as_build_side, fits_broadcast, hot_key_spreads
+from tests.comparing import in_any_order, plan_of, rows_of
 
 
 @pytest.fixture
@@ -33,6 +34,12 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(as_if_large, skewed, table):
     assert max(shares) < sum(shares) / 2
 
 
+def test_a_hot_key_from_a_single_partition_is_spread_evenly(spark, as_if_large, table):
+    rows = spark.range(24_000, numPartitions=1).withColumn("key", F.when(F.col("id") % 3 == 0, 7))
+    placed = lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in placed.collect()) < 24_000 / 4
+
+
 def test_even_keys_are_not_salted(spark):
     assert hot_key_spreads(spark.range(5000), [("id",)]) == {}
     assert hot_key_spreads(spark.range(0), [("id",)]) == {}
@@ -58,6 +65,28 @@ def test_broadcast_limit_is_the_sessions(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize(("size", "join"), [(10**3, "BroadcastHash"), (5 * 10**6, "ShuffledHash"), (10**9, "SortMerge")])
+def test_a_table_is_hashed_only_if_its_partitions_are_small(spark, size, join):
+    assert f"{join}Join" in plan_of(spark.range(10**10).join(as_build_side(spark.range(size)), "id"))
+
+
+def test_as_of_join_equals_searching_all_observations(spark, as_if_large):
+    rows = [(number, 7 if number % 3 else number % 5 or None, number % 11 or None) for number in range(900)]
+    observations = [(7, None, "a"), (7, 4, "b"), (7, 9, None), (1, 5, "c"), (None, 1, "d")]
+
+    def latest(key, day):
+        seen = [row[1:] for row in observations if key is not None and row[0] == key and (row[1] or 0) <= (day or 0)]
+        return seen[-1] if seen else (None, None)
+
+    joined = join_as_of(
+        spark.createDataFrame(rows, "number int, key int, day int"),
+        spark.createDataFrame(observations, "key int, day int, value string"),
+        "key",
+        "day",
+    )
+    assert rows_of(joined) == in_any_order((*row, *latest(*row[1:])) for row in rows)
+
+
 def test_new_rows_keep_repeats_and_can_treat_nulls_strictly(spark):
     incoming = spark.createDataFrame([(1, None), (1, 2), (3, 4), (3, 4)], "a int, b int")
     existing = spark.createDataFrame([(1, None), (1, 2), (1, 2)], "a int, b int")
