@@ -12,8 +12,10 @@ from datetime import date
 
 from starload.functions.calendar import HOLIDAYS_FROM, HOLIDAYS_THROUGH, us_federal_holidays
 from starload.jobs import JOBS, Job
+from starload.maintenance.retention import compact_warehouse
 from starload.plans.load import load_batch, load_staged
 from starload.plans.warehouse import Warehouse
+from starload.quality.monitoring import summarize_rejects
 from starload.schema import STAGED_SALES
 from starload.session import build_session
 from starload.sources.locations import read_table
@@ -26,7 +28,7 @@ _PARAMETER_READERS = {int: int, float: float, date: date.fromisoformat}
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     holidays = us_federal_holidays(spark, *arguments.holidays)
-    for account in load_batch(spark, arguments.source, arguments.warehouse, holidays):
+    for account in load_batch(spark, arguments.source, arguments.warehouse, holidays, arguments.staging):
         print(json.dumps(asdict(account)))
 
 
@@ -44,6 +46,17 @@ def _stage(arguments: argparse.Namespace) -> None:
     print(json.dumps({"staged_rows": staged.count()}))
 
 
+def _list_rejects(arguments: argparse.Namespace) -> None:
+    summary = summarize_rejects(Warehouse(build_session(arguments.master), arguments.warehouse))
+    for rule in sorted(summary.collect()):  # One row for each declared rule at most.
+        print(json.dumps(rule.asDict()))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    for folder in compact_warehouse(build_session(arguments.master), arguments.warehouse):
+        print(json.dumps({"obsolete_folder": folder}))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     parameters = _read_parameters(job, arguments.parameters)
@@ -81,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load one delivery of CSV files into a warehouse")
     load.add_argument("source", help="a CSV file, or a folder of them")
+    load.add_argument("--staging", help="another location than the warehouse for the staging table")
     load.set_defaults(command=_load)
 
     backfill = commands.add_parser("backfill", help="load a backlog of deliveries as if they had come day by day")
@@ -103,6 +117,14 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("folder", help="the folder for the staging table and its checkpoint")
     stage.set_defaults(command=_stage)
 
+    rejects = commands.add_parser("rejects", help="count the rows that a warehouse has refused, by rule")
+    rejects.add_argument("warehouse", help=_LOCATION_HELP)
+    rejects.set_defaults(command=_list_rejects)
+
+    compact = commands.add_parser("compact", help="merge the folders of many loads, and list those that can expire")
+    compact.add_argument("warehouse", help="a warehouse folder")
+    compact.set_defaults(command=_compact)
+
     run = commands.add_parser("run", help="run one job on the tables at a location")
     run.add_argument("job", choices=JOBS, metavar="job", help="one of the names that 'jobs' lists")
     run.add_argument("location", help=_LOCATION_HELP)

@@ -50,11 +50,38 @@ SELECT email, (row_number() OVER dates)::INT AS version_no, address, city, state
 FROM moves WINDOW dates AS (PARTITION BY email ORDER BY purchase_date)
 """
 
+SALES_BY_REGION_AT_SALE = """
+WITH daily AS (
+    SELECT email, purchase_date, [country, state] AS staged FROM staged_sales WHERE purchase_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY email, purchase_date ORDER BY line_id DESC) = 1),
+placed AS (
+    SELECT total_sales, coalesce(staged, [country, state]) AS region,
+           region IS DISTINCT FROM [country, state] AS has_moved
+    FROM (SELECT * FROM sales_fact LEFT JOIN customer_dim USING (customer_id) LEFT JOIN date_dim USING (time_id)) f
+    ASOF LEFT JOIN daily ON daily.email = f.email AND full_date >= purchase_date WHERE customer_id IS NOT NULL)
+SELECT region[1] AS country, region[2] AS state, count(*) AS fact_count,
+       coalesce(sum(total_sales), 0)::DECIMAL(20,2) AS total_sales, count(*) FILTER (has_moved) AS moved_facts,
+       coalesce(sum(total_sales) FILTER (has_moved), 0)::DECIMAL(20,2) AS moved_sales
+FROM placed GROUP BY ALL
+"""
+
+_DAILY_PRICES = f"""
+SELECT product_name, purchase_date AS observed_on, arg_max(parsed, line_id) AS observed_price
+FROM (SELECT *, {price("price")} AS parsed FROM staged_sales)
+WHERE parsed IS NOT NULL AND purchase_date IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL
+"""
+
+PRICE_HISTORY = f"""
+WITH changes AS (
+    SELECT * FROM ({_DAILY_PRICES})
+    QUALIFY observed_price IS DISTINCT FROM lag(observed_price) OVER (PARTITION BY product_name ORDER BY observed_on))
+SELECT product_name, (row_number() OVER dates)::INT AS version_no, observed_price AS price,
+       observed_on AS valid_from, lead(observed_on) OVER dates AS valid_to, valid_to IS NULL AS is_current
+FROM changes WINDOW dates AS (PARTITION BY product_name ORDER BY observed_on)
+"""
+
 REPRICED_FACTS = f"""
-WITH observations AS (
-    SELECT product_name, purchase_date AS observed_on, arg_max(parsed, line_id) AS observed_price
-    FROM (SELECT *, {price("price")} AS parsed FROM staged_sales)
-    WHERE parsed IS NOT NULL AND purchase_date IS NOT NULL GROUP BY ALL)
+WITH observations AS ({_DAILY_PRICES})
 SELECT sales_id, observed_on, coalesce(observed_price, price) AS as_of_price,
        (as_of_price::DECIMAL(21,2) * quantity_sold)::DECIMAL(21,2) AS repriced_total
 FROM (SELECT * FROM sales_fact LEFT JOIN product_dim USING (product_id) LEFT JOIN date_dim USING (time_id)) f
@@ -94,3 +121,14 @@ SELECT date_trunc('month', full_date)::DATE AS sale_month, store_id, count(*) AS
 FROM (SELECT * FROM sales_fact UNION ALL BY NAME SELECT * FROM pending_facts)
 LEFT JOIN date_dim USING (time_id) GROUP BY ALL
 """
+
+ANONYMIZED_CUSTOMERS = """
+WITH lapsed AS (
+    SELECT customer_id FROM sales_fact JOIN date_dim USING (time_id)
+    GROUP BY customer_id HAVING max(full_date) < DATE '2025-01-01')
+SELECT *, false AS is_erased FROM customer_dim ANTI JOIN lapsed USING (customer_id)
+UNION ALL BY NAME
+SELECT customer_id, '' AS customer_name, 'customer-' || customer_id || '@erased.invalid' AS email, state, country,
+       true AS is_erased
+FROM customer_dim SEMI JOIN lapsed USING (customer_id)
+"""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.amounts import parse_price
-from starload.functions.measures import sales_measures
+from starload.functions.measures import money_sum_or_zero, sales_measures
 from starload.operators.joins import join_as_of
 from starload.operators.rows import latest_by_key, union_all
-from starload.schema import PRODUCT_DIM, STAGED_SALES
+from starload.schema import CUSTOMER_DIM, PRODUCT_DIM, STAGED_SALES
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
 from starload.star import facts_with
@@ -38,17 +38,50 @@ def version_history(daily: DataFrame, key: str, day: str, attributes: Sequence[s
     ).withColumn("is_current", F.isnull("valid_to"))
 
 
+def _daily_addresses(spark: SparkSession, location: str, parts: Sequence[str]) -> DataFrame:
+    """The ``parts`` of the last address that was delivered for each ``email`` and ``purchase_date``."""
+    day = ["email", "purchase_date"]
+    rows = read_table(spark, location, STAGED_SALES).dropna(subset=day).select(*day, "line_id", *parts)
+    return latest_by_key(rows, day, ["line_id"])
+
+
 def customer_address_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Build each email's addresses as versions with validity ranges, by purchase date rather than arrival.
 
     A day's last delivered row gives that day's address. Writes the snapshot ``address_history``.
     """
-    day = ["email", "purchase_date"]
-    rows = read_table(spark, location, STAGED_SALES).dropna(subset=day).select(*day, "line_id", *_ADDRESS)
-    history = version_history(latest_by_key(rows, day, ["line_id"]), "email", "purchase_date", _ADDRESS)
+    history = version_history(_daily_addresses(spark, location, _ADDRESS), "email", "purchase_date", _ADDRESS)
     return write_snapshot(history, output or new_folder(spark, "history"), "address_history")
 
 
+def sales_by_region_at_sale(spark: SparkSession, location: str) -> DataFrame:
+    """Credit each customer's facts to the country and state where they lived on the day of the sale.
+
+    That is the last address staged for them by that day, else the stored one. ``moved_facts`` and
+    ``moved_sales`` are the part of a region's sales that reports on the stored addresses credit elsewhere.
+    """
+    region = ["country", "state"]
+    customers = read_table(spark, location, CUSTOMER_DIM)
+    has_moved = ~F.struct(*region).eqNullSafe(F.col("stored"))
+    staged_regions = (
+        _daily_addresses(spark, location, region)
+        .join(customers.select("email", "customer_id", F.struct(*region).alias("stored")), "email")
+        .select("customer_id", F.col("purchase_date").alias("full_date"), *region, has_moved.alias("has_moved"))
+    )
+    regions = union_all([staged_regions, customers.select("customer_id", *region)])
+    facts = facts_with(spark, location, "full_date").select("customer_id", "full_date", "total_sales")
+    return (
+        join_as_of(facts.where(F.isnotnull("customer_id")), regions, "customer_id", "full_date")
+        .groupBy(*region)
+        .agg(
+            F.count("*").alias("fact_count"),
+            money_sum_or_zero("total_sales").alias("total_sales"),
+            F.count_if("has_moved").alias("moved_facts"),
+            money_sum_or_zero(F.when(F.col("has_moved"), F.col("total_sales"))).alias("moved_sales"),
+        )
+    )
+
+
 def _daily_prices(spark: SparkSession, location: str) -> DataFrame:
     """The last readable ``price`` that was delivered for each ``product_name`` and ``purchase_date``."""
     day = ["product_name", "purchase_date"]

@@ -49,8 +49,8 @@ _IS_ORPHAN = " OR ".join(
     for d in DIMENSIONS
 )
 _FACT_VALUES = f"{SIX_IDS}, quantity_sold, total_sales, discount_amount, net_sales"
-_ONE_BATCH = "SELECT * REPLACE (DATE '2000-01-01' AS load_date) FROM staged_sales"
 
+ONE_BATCH = "SELECT * REPLACE (DATE '2000-01-01' AS load_date) FROM staged_sales"
 LAST_SALES_ID = "(SELECT coalesce(max(sales_id), 0) FROM sales_fact)"
 
 
@@ -60,7 +60,8 @@ def has_ids_in(table: str, row: str) -> str:
     return f"EXISTS (SELECT 1 FROM {table} other WHERE {same})"
 
 
-def _candidates(dimension: TableSpec, batches: str) -> str:
+def candidates_per_batch(dimension: TableSpec, batches: str) -> str:
+    """A query for the row that each natural key would become in each ``load_date`` of ``batches``."""
     return f"""
     SELECT * FROM (SELECT load_date, {_VALUES[dimension]} FROM {batches})
     QUALIFY row_number() OVER (
@@ -75,7 +76,7 @@ def _extended(dimension: TableSpec) -> str:
     {name}_new AS (
         SELECT (SELECT coalesce(max({id_column}), 0) FROM {name}_before)
                    + row_number() OVER (ORDER BY load_date, {key}) AS {id_column}, *
-        FROM (SELECT * FROM ({_candidates(dimension, "batches")})
+        FROM (SELECT * FROM ({candidates_per_batch(dimension, "batches")})
               WHERE {key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {name}_before)
                 AND {" AND ".join(limits)}
               QUALIFY load_date = min(load_date) OVER (PARTITION BY {key}))),
@@ -85,7 +86,7 @@ def _extended(dimension: TableSpec) -> str:
     """
 
 
-def _load(batches: str, into_empty: bool = False, extend_dimensions: bool = True) -> str:
+def load_clause(batches: str, into_empty: bool = False, extend_dimensions: bool = True) -> str:
     """A WITH clause that loads ``batches``, one per load date.
 
     It defines ``<dimension>_before``, ``_new`` and ``_after``, ``facts`` with an outcome, and ``facts_new``.
@@ -144,12 +145,12 @@ def _dimension_account(dimension: TableSpec) -> str:
     return f"""
     SELECT '{name}', (SELECT count(*) FROM {name}), count(*),
            count(*) FILTER ({key} IN (SELECT {key} FROM {name})), (SELECT count(*) FROM {name}_new)
-    FROM ({_candidates(dimension, "batches")})
+    FROM ({candidates_per_batch(dimension, "batches")})
     """
 
 
 DAILY_LOAD_ACCOUNTS = f"""
-{_load(f"SELECT *, DATE '2000-01-01' AS load_date FROM ({CSV_RECORDS})")},
+{load_clause(f"SELECT *, DATE '2000-01-01' AS load_date FROM ({CSV_RECORDS})")},
 accounts(table_name, rows_before, rows_offered, rows_known, rows_inserted) AS (
     SELECT 'staging', 0, count(*), 0, count(*) FROM batches
     UNION ALL {" UNION ALL ".join(map(_dimension_account, DIMENSIONS))}
@@ -162,17 +163,12 @@ FROM accounts
 """
 
 INITIAL_FACTS = f"""
-{_load(_ONE_BATCH, into_empty=True)}
+{load_clause(ONE_BATCH, into_empty=True)}
 SELECT {SALE_KEY}, quantity_sold, total_sales, discount_amount, net_sales FROM facts_new
 """
 
-BACKFILLED_FACTS = f"""
-{_load("SELECT * FROM staged_sales")}
-SELECT load_date, {SALE_KEY}, quantity_sold, total_sales, discount_amount, net_sales FROM facts_new
-"""
-
 BACKFILL_BY_DAY = f"""
-{_load("SELECT * FROM staged_sales")}
+{load_clause("SELECT * FROM staged_sales")}
 SELECT load_date, count(*) AS staged_rows,
     (SELECT count(*) FROM customer_dim_new WHERE load_date = f.load_date) AS customers_added,
     (SELECT count(*) FROM product_dim_new WHERE load_date = f.load_date) AS products_added,
@@ -193,7 +189,7 @@ def _loaded_by(dimension: TableSpec, attempt: int) -> str:
 
 
 RESTART_OBSERVATIONS = f"""
-{_load(_ONE_BATCH)},
+{load_clause(ONE_BATCH)},
 stored(table_name, since, total_sales) AS (
     SELECT 'sales_fact', 0, total_sales FROM sales_fact
     UNION ALL SELECT 'sales_fact', 3, total_sales FROM facts_new
@@ -207,7 +203,7 @@ LEFT JOIN stored USING (table_name) GROUP BY attempt, table_name
 
 
 def _extended_dimension(dimension: TableSpec) -> str:
-    return f"{_load(_ONE_BATCH)} SELECT * EXCLUDE (load_date) FROM {dimension.name}_after"
+    return f"{load_clause(ONE_BATCH)} SELECT * EXCLUDE (load_date) FROM {dimension.name}_after"
 
 
 EXTENDED_CUSTOMER_DIM = _extended_dimension(CUSTOMER_DIM)
@@ -219,7 +215,7 @@ EXTENDED_PROMOTION_DIM = _extended_dimension(PROMOTION_DIM)
 
 
 def _dimension_candidates(dimension: TableSpec) -> str:
-    return f"SELECT * EXCLUDE (load_date) FROM ({_candidates(dimension, f'({_ONE_BATCH})')})"
+    return f"SELECT * EXCLUDE (load_date) FROM ({candidates_per_batch(dimension, f'({ONE_BATCH})')})"
 
 
 CUSTOMER_CANDIDATES = _dimension_candidates(CUSTOMER_DIM)
@@ -230,14 +226,14 @@ PROMOTION_CANDIDATES = _dimension_candidates(PROMOTION_DIM)
 PAYMENT_CANDIDATES = "SELECT DISTINCT payment_type, provider FROM staged_sales"
 
 FACT_CANDIDATES = f"""
-{_load(_ONE_BATCH, extend_dimensions=False)}
+{load_clause(ONE_BATCH, extend_dimensions=False)}
 SELECT {SIX_IDS}, quantity_sold, total_sales::DECIMAL(21,2) AS total_sales,
        discount_amount::DECIMAL(20,8) AS discount_amount, net_sales::DECIMAL(28,8) AS net_sales
 FROM facts
 """
 
 APPENDED_STAGED_FACTS = f"""
-{_load(_ONE_BATCH, extend_dimensions=False)} SELECT sales_id, {_FACT_VALUES} FROM facts_new
+{load_clause(ONE_BATCH, extend_dimensions=False)} SELECT sales_id, {_FACT_VALUES} FROM facts_new
 """
 
 STAGED_DIMENSION_IDS = f"""

@@ -39,6 +39,7 @@ class Warehouse:
         """A working copy of some of the tables at ``source``, by default in a new shared folder.
 
         A table that has rows at ``location`` already is left as it is, so a second run continues the first.
+        The facts come after the dimensions that they point to.
         """
         warehouse = cls(spark, location or new_folder(spark, "warehouse"), dated).create(tables)
 
@@ -47,7 +48,8 @@ class Warehouse:
             if target.is_empty():
                 target.append(read_table(spark, source, spec).withColumn(LOAD_DATE.name, F.lit(None).cast("date")))
 
-        map_concurrently(spark, copy, tables)
+        map_concurrently(spark, copy, (spec for spec in tables if not spec.parents))
+        map_concurrently(spark, copy, (spec for spec in tables if spec.parents))
         return warehouse
 
     def create(self, tables: Sequence[TableSpec] = STAR) -> Warehouse:

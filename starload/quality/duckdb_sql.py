@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from starload.functions.duckdb_sql import CUSTOMER_NAME, QUANTITY, SALE_KEY, loose, money
-from starload.schema import DIMENSIONS, MEASURES, STAGING, TEXT_DIMENSIONS, ColumnSpec
+from starload.plans.duckdb_sql import ONE_BATCH, candidates_per_batch, load_clause
+from starload.schema import DIMENSIONS, MEASURES, STAGING, TEXT_DIMENSIONS, ColumnSpec, TableSpec
 
 _COLUMNS_BY_LENGTH_LIMIT = {
     20: "zip_code",
@@ -174,3 +175,77 @@ CUSTOMER_DRIFT = " UNION ".join(
           AND c.{name} IS DISTINCT FROM s.{name}"""
     for name in ("phone_number", "address", "city", "state", "country", "zip_code", "previous_city")
 )
+
+
+def _spellings(dimension: TableSpec) -> str:
+    key = dimension.natural_key
+    return f"""
+    SELECT {key}, coalesce(
+        (SELECT arg_min(d.{key}, {dimension.id_column}) FROM {dimension.name} d WHERE {loose(f"d.{key}")} = s.loose),
+        first({key}) OVER (PARTITION BY loose ORDER BY staged_rows DESC, {key})) AS new_{key}
+    FROM (SELECT {key}, {loose(key)} AS loose, count(*) AS staged_rows
+          FROM staged_sales ANTI JOIN {dimension.name} USING ({key}) GROUP BY ALL) s
+    """
+
+
+_TEXT_KEYS = [dimension.natural_key for dimension in TEXT_DIMENSIONS]
+
+STANDARDIZED_KEYS = f"""
+SELECT line_id, {", ".join(f"coalesce(new_{key}, s.{key}) AS {key}" for key in _TEXT_KEYS)}, nullif(concat_ws(',',
+    {", ".join(f"CASE WHEN new_{key} <> s.{key} THEN '{key}' END" for key in _TEXT_KEYS)}
+), '') AS respelt_columns
+FROM staged_sales s {" ".join(f"LEFT JOIN ({_spellings(d)}) USING ({d.natural_key})" for d in TEXT_DIMENSIONS)}
+"""
+
+VOLUME_VERDICTS = """
+WITH sizes AS (SELECT load_date, count(*) AS size FROM staged_sales GROUP BY ALL),
+days AS (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS day FROM sizes),
+compared AS (
+    SELECT day AS load_date, coalesce((SELECT size FROM sizes WHERE load_date = day), 0) AS staged_rows,
+           (SELECT CASE WHEN count(*) >= 3 THEN median(size) END FROM sizes
+            WHERE day - load_date IN (7, 14, 21, 28, 35, 42, 49, 56)) AS usual_rows
+    FROM days)
+SELECT *, CASE WHEN staged_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'unrated'
+               WHEN staged_rows * 1.5 < usual_rows THEN 'low' WHEN staged_rows > usual_rows * 1.5 THEN 'high'
+               ELSE 'normal' END AS verdict
+FROM compared
+"""
+
+MIX_DRIFT = """
+WITH shares AS (
+    SELECT *, rows / sum(rows) OVER (PARTITION BY column_name, load_month) AS share
+    FROM (SELECT column_name, date_trunc('month', load_date)::DATE AS load_month, [value] AS boxed, count(*) AS rows
+          FROM staged_sales UNPIVOT INCLUDE NULLS (
+              value FOR column_name IN (country, category, store_type, payment_type, provider, promotion_type))
+          GROUP BY ALL)),
+earlier AS (SELECT column_name, (load_month + INTERVAL 1 MONTH)::DATE AS load_month, boxed, share AS prior FROM shares),
+changes AS (
+    SELECT *, coalesce(share, 0) - coalesce(prior, 0) AS change
+    FROM shares FULL JOIN earlier USING (column_name, load_month, boxed))
+SELECT column_name, load_month, sum(abs(change)) / 2 AS drift,
+       first(boxed[1] ORDER BY change DESC, boxed[1] DESC) AS rising_value, max(change) AS rise
+FROM changes GROUP BY ALL HAVING count(share) > 0 AND count(prior) > 0
+"""
+
+
+def _breaches(dimension: TableSpec) -> str:
+    key = dimension.natural_key
+    rules = [f"CASE WHEN {key} IS NULL THEN ['{key}', 'not_null'] END"] + [
+        f"CASE WHEN length({c.name}) > {c.max_length} THEN ['{c.name}', 'too_long'] END"
+        for c in dimension.columns
+        if c.max_length
+    ]
+    return f"""SELECT '{dimension.name}', unnest([{", ".join(rules)}])
+        FROM ({candidates_per_batch(dimension, "batches")}) ANTI JOIN {dimension.name} USING ({key})"""
+
+
+REJECTS_BY_RULE = f"""
+{load_clause(ONE_BATCH)},
+breaches(table_name, breach) AS (
+    SELECT 'sales_fact', unnest([
+        {", ".join(f"CASE WHEN abs(round({name}, 2)) >= 1e8 THEN ['{name}', 'overflow'] END" for name in MEASURES)}])
+    FROM facts WHERE outcome = 'rejected'
+    UNION ALL {" UNION ALL ".join(map(_breaches, DIMENSIONS))})
+SELECT table_name, breach[1] AS column_name, breach[2] AS rule, count(*) AS rejected_rows
+FROM breaches WHERE breach IS NOT NULL GROUP BY ALL
+"""

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.text import loose_key
-from starload.operators.joins import lookup
+from starload.functions.text import list_of, loose_key
+from starload.operators.joins import lookup, lookup_all
 from starload.operators.rows import distinct_rows, latest_by_key, union_all
 from starload.plans.dimensions import SOURCE_COLUMNS
 from starload.schema import CONTACT_DETAILS, CUSTOMER_DIM, PAYMENT_METHOD_DIM, STAGED_SALES, TEXT_DIMENSIONS
-from starload.sources.locations import read_table
+from starload.sources.locations import read_table, write_snapshot
+from starload.sources.scratch import materialize, new_folder
 
 _ENTITIES = dict(zip(("customer", "product", "store", "payment", "promotion"), TEXT_DIMENSIONS))
+_KEY_COLUMNS = [spec.natural_key for spec in TEXT_DIMENSIONS]
+_NAMED_KEY = ["column_name", "natural_key"]
 
 
 def dimension_key_conflicts(spark: SparkSession, location: str) -> DataFrame:
@@ -48,30 +51,69 @@ def payment_provider_pairs(spark: SparkSession, location: str) -> DataFrame:
     return lookup(pairs, methods, ["payment_type"]).select(*pairs.columns, status.alias("status"))
 
 
-def lookup_misses(spark: SparkSession, location: str) -> DataFrame:
-    """List the staged keys that no dimension holds, and the stored rows that differ only in case or spacing."""
-    key = ["column_name", "natural_key"]
-    key_columns = [spec.natural_key for spec in TEXT_DIMENSIONS]
-    staged = (
-        read_table(spark, location, STAGED_SALES)
-        .unpivot("load_date", key_columns, *key)
-        .where(F.isnotnull("natural_key"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("staged_rows"), F.min("load_date").alias("first_load_date"))
-    )
-    stored = union_all(
+def _stored_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The ``column_name``, ``natural_key``, ``loose_key`` and ``id`` of each row of the dimensions keyed by text."""
+    return union_all(
         read_table(spark, location, spec)
-        .select(F.lit(spec.natural_key), spec.natural_key, spec.id_column)
-        .toDF(*key, "id")
+        .select(F.lit(spec.natural_key), spec.natural_key, loose_key(spec.natural_key), spec.id_column)
+        .toDF(*_NAMED_KEY, "loose_key", "id")
         for spec in TEXT_DIMENSIONS
     )
-    variants = stored.groupBy("column_name", loose_key("natural_key").alias("loose_key")).agg(
+
+
+def _unknown_keys(staged: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The staged keys that are not stored, with their ``staged_rows``, ``first_load_date`` and ``loose_key``."""
+    return (
+        staged.unpivot("load_date", _KEY_COLUMNS, *_NAMED_KEY)
+        .where(F.isnotnull("natural_key"))
+        .groupBy(*_NAMED_KEY)
+        .agg(F.count("*").alias("staged_rows"), F.min("load_date").alias("first_load_date"))
+        .join(stored_keys, _NAMED_KEY, "left_anti")
+        .withColumn("loose_key", loose_key("natural_key"))
+    )
+
+
+def lookup_misses(spark: SparkSession, location: str) -> DataFrame:
+    """List the staged keys that no dimension holds, and the stored rows that differ only in case or spacing."""
+    stored = _stored_keys(spark, location)
+    variants = stored.groupBy("column_name", "loose_key").agg(
         F.count("*").alias("loose_matches"), F.min("id").alias("suggested_id")
     )
-    misses = staged.join(stored, key, "left_anti").withColumn("loose_key", loose_key("natural_key"))
+    misses = _unknown_keys(read_table(spark, location, STAGED_SALES), stored)
     return misses.join(variants, ["column_name", "loose_key"], "left").drop("loose_key").fillna({"loose_matches": 0})
 
 
+def standardize_staged_keys(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Respell the staged keys that would become new dimension rows only through their case or outer spaces.
+
+    A key that is not stored takes the spelling of its stored variant with the smallest id, or else that of its
+    commonest staged variant. Writes the snapshot ``staged_sales``, ready to be loaded, and returns the keys of
+    each of its rows; ``respelt_columns`` names those that were changed.
+    """
+    staged, stored = read_table(spark, location, STAGED_SALES), _stored_keys(spark, location)
+    unknown = materialize(_unknown_keys(staged, stored))
+    precedence = F.struct(F.isnull("id"), "id", -F.col("staged_rows"), "natural_key")
+    spellings = (
+        union_all([stored, unknown])
+        .groupBy("column_name", "loose_key")
+        .agg(F.min_by("natural_key", precedence).alias("spelling"))
+    )
+    # Only the few keys that change are joined to the sales.
+    changes = materialize(lookup(unknown, spellings, ["column_name", "loose_key"]).where("spelling != natural_key"))
+    tables = {
+        name: changes.where(F.col("column_name") == name).select("natural_key", "spelling").toDF(name, f"new_{name}")
+        for name in _KEY_COLUMNS
+    }
+    respelt_columns = list_of(*(F.when(F.isnotnull(f"new_{name}"), name) for name in _KEY_COLUMNS))
+    standardized = (
+        lookup_all(staged, tables)
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in _KEY_COLUMNS})
+        .select(*staged.columns, respelt_columns.alias("respelt_columns"))
+    )
+    written = write_snapshot(standardized, output or new_folder(spark, "standardized"), STAGED_SALES.name)
+    return written.select("line_id", *_KEY_COLUMNS, "respelt_columns")
+
+
 def customer_dim_drift(spark: SparkSession, location: str) -> DataFrame:
     """List each contact detail in which a stored customer differs from their last delivered row."""
     staged = read_table(spark, location, STAGED_SALES).select("email", "line_id", *CONTACT_DETAILS)

@@ -40,15 +40,20 @@ def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
     return customers.withColumns({name: score(name) for name in rated})
 
 
-def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
-    """Group customers by the month of their first purchase, and count who buys in each month from then on."""
-    months = (
+def _customer_months(spark: SparkSession, location: str) -> DataFrame:
+    """Each customer's ``sales`` in each ``month`` in which they bought."""
+    return (
         dated_facts(spark, location)
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id", month_start("full_date").alias("month"))
-        .agg(F.sum("total_sales").alias("sales"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .agg(money_sum_or_zero("total_sales").alias("sales"))
     )
+
+
+def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Group customers by the month of their first purchase, and count who buys in each month from then on."""
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    months = _customer_months(spark, location).withColumn("cohort_month", first_month)
     cohort_size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return (
         months.groupBy("cohort_month", calendar_months_between("cohort_month", "month").alias("months_since"))
@@ -59,6 +64,41 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def monthly_sales_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Explain each month's change in sales by what its customers did.
+
+    The ``movement`` of a month's buyer is ``new``, ``returning`` after a pause, or ``growing``, ``steady`` or
+    ``shrinking`` against the month before. That month's other buyers are ``lapsed``, so the month after the
+    last sale holds only these. A month's ``sales_change`` adds up to its sales less those of the month before.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    months = _customer_months(spark, location).withColumns(
+        {
+            "months_since": calendar_months_between(F.lag("month").over(in_order), "month"),
+            "months_until": calendar_months_between("month", F.lead("month").over(in_order)),
+            "growth": F.col("sales") - F.lag("sales").over(in_order),
+        }
+    )
+    stayed, growth = F.col("months_since") == 1, F.col("growth")
+    trend = F.when(growth > 0, "growing").when(growth < 0, "shrinking").otherwise("steady")
+
+    def entry(month: Column, movement: Column, change: Column) -> Column:
+        return F.struct(month.alias("sale_month"), movement.alias("movement"), change.alias("change"))
+
+    bought = entry(
+        F.col("month"),
+        F.when(stayed, trend).when(F.isnull("months_since"), "new").otherwise("returning"),
+        F.when(stayed, growth).otherwise(F.col("sales")),
+    )
+    lapsed = entry(F.add_months("month", 1), F.lit("lapsed"), -F.col("sales"))
+    return (
+        months.select(F.inline(F.array(bought, F.when(~F.col("months_until").eqNullSafe(1), lapsed))))
+        .where(F.isnotnull("movement"))
+        .groupBy("sale_month", "movement")
+        .agg(F.count("*").alias("customers"), money_sum_or_zero("change").alias("sales_change"))
+    )
+
+
 def repurchase_intervals(spark: SparkSession, location: str) -> DataFrame:
     """The mean, exact median and longest gap between each customer's purchase days."""
     previous_day = F.lag("full_date").over(Window.partitionBy("customer_id").orderBy("full_date"))

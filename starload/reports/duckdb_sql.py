@@ -169,3 +169,17 @@ SELECT previous_city, city, count(DISTINCT customer_id) AS customers,
 FROM customer_dim c LEFT JOIN sales_fact USING (customer_id)
 WHERE previous_city <> city GROUP BY previous_city, city
 """
+
+MONTHLY_SALES_BRIDGE = """
+WITH months AS (
+    SELECT customer_id, date_trunc('month', full_date)::DATE AS sale_month, coalesce(sum(total_sales), 0) AS sales
+    FROM sales_fact JOIN date_dim USING (time_id) WHERE customer_id IS NOT NULL GROUP BY ALL),
+earlier AS (SELECT customer_id, (sale_month + INTERVAL 1 MONTH)::DATE AS sale_month, sales AS prior FROM months),
+firsts AS (SELECT customer_id, min(sale_month) AS first_month FROM months GROUP BY ALL)
+SELECT sale_month,
+       CASE WHEN sales IS NULL THEN 'lapsed' WHEN sale_month = first_month THEN 'new'
+            WHEN prior IS NULL THEN 'returning' WHEN sales > prior THEN 'growing'
+            WHEN sales < prior THEN 'shrinking' ELSE 'steady' END AS movement,
+       count(*) AS customers, sum(coalesce(sales, 0) - coalesce(prior, 0))::DECIMAL(20,2) AS sales_change
+FROM months FULL JOIN earlier USING (customer_id, sale_month) JOIN firsts USING (customer_id) GROUP BY ALL
+"""

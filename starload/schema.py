@@ -17,7 +17,7 @@ class ColumnSpec:
     data_type: str = "string"
     max_length: int | None = None
     required: bool = False
-    default: bool | int | str | None = None
+    default: bool | int | None = None
 
 
 @dataclass(frozen=True)

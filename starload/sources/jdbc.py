@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -172,7 +172,7 @@ def _fill(rows: DataFrame, connection: JdbcConnection, table: str) -> None:
             stored = connection.number(spark, f"SELECT COUNT(*) FROM {table}")
         finally:
             if stored != expected and connection.has_table(spark, table):
-                truncate_jdbc(spark, connection, table)
+                connection.execute(spark, f"DELETE FROM {table}")  # A referenced table cannot be truncated.
         if stored == expected:
             return
         logger.warning("%s received %d rows instead of %d; writing it again", table, stored, expected)
@@ -180,9 +180,10 @@ def _fill(rows: DataFrame, connection: JdbcConnection, table: str) -> None:
 
 
 class JdbcTable(Table):
-    """The table ``spec`` in a database, which generates its ids.
+    """The table ``spec`` in a database, which generates its ids and holds other writers to its rules too.
 
-    A table without an id gets a hidden ``row_no``, so that scans split evenly whatever the rows hold.
+    Foreign keys are declared to those parents that the database holds when the table is created. A table
+    without an id gets a hidden ``row_no``, so that scans split evenly whatever the rows hold.
     """
 
     generates_ids = True
@@ -194,11 +195,19 @@ class JdbcTable(Table):
 
     def create(self) -> JdbcTable:
         if not self.connection.has_table(self.spark, self.spec.name):
-            identity = f'"{self._identity}" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
-            columns = ", ".join([identity, *map(self._definition, self.spec.value_columns)])
-            self.connection.execute(self.spark, f"CREATE TABLE {self.spec.name} ({columns})")
+            parents = [parent for parent in self.spec.parents if self.connection.has_table(self.spark, parent.name)]
+            self.connection.execute(self.spark, self.create_statement(parents))
         return self
 
+    def create_statement(self, parents: Sequence[TableSpec] = ()) -> str:
+        """The SQL that declares the table, with foreign keys to ``parents``."""
+        parts = [
+            f'"{self._identity}" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY',
+            *map(self._definition, self.spec.value_columns),
+            *(f'FOREIGN KEY ("{parent.id_column}") REFERENCES {parent.name}' for parent in parents),
+        ]
+        return f"CREATE TABLE {self.spec.name} ({', '.join(parts)})"
+
     def read(self) -> DataFrame:
         return read_jdbc(self.spark, self.connection, self.spec.name, self._identity).select(*self.spec.names)
 
@@ -230,4 +239,11 @@ class JdbcTable(Table):
             data_type = "CLOB"
         else:
             data_type = f"VARCHAR({column.max_length})" if column.max_length else "TEXT"
-        return f'"{column.name}" {data_type}' + (" NOT NULL" if column.required else "")
+        parts = [f'"{column.name}"', data_type]
+        if column.default is not None:
+            parts.append(f"DEFAULT {str(column.default).upper()}")
+        if column.required:
+            parts.append("NOT NULL")
+        if column.name == self.spec.natural_key and data_type != "CLOB":
+            parts.append("UNIQUE")
+        return " ".join(parts)

@@ -1,6 +1,15 @@
 """What the streams end up with, stated as DuckDB SQL for the tests."""
 
-from starload.functions.duckdb_sql import QUANTITY, price
+from starload.functions.duckdb_sql import QUANTITY, SALE_KEY, price
+from starload.plans.duckdb_sql import CSV_RECORDS_BY_FILE, load_clause
+
+# However the files arrive, the stream stages what one read of them all gives.
+STAGED_FILE_RECORDS = CSV_RECORDS_BY_FILE
+
+FACTS_LOADED_BY_DAY = f"""
+{load_clause("SELECT * FROM staged_sales")}
+SELECT load_date, {SALE_KEY}, quantity_sold, total_sales, discount_amount, net_sales FROM facts_new
+"""
 
 DISTINCT_SALES = "SELECT DISTINCT * EXCLUDE (line_id, load_date) FROM staged_sales"
 

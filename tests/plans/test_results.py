@@ -45,3 +45,8 @@ CASES = job_cases(
 @pytest.mark.parametrize(("job", "query"), CASES)
 def test_result_matches_sql(spark, location, job, query):
     assert_matches_sql(job(spark, location), location, query)
+
+
+@pytest.mark.parametrize(("job", "query"), CASES)
+def test_empty_tables_are_no_error(spark, empty, job, query):
+    assert_matches_sql(job(spark, empty), empty, query)

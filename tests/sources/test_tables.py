@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starload.schema import ColumnSpec, TableSpec
+from starload.schema import DATE_DIM, PROMOTION_DIM, SALES_FACT, ColumnSpec, TableSpec
 from starload.sources import jdbc
 from starload.sources.folder import FolderTable
 from starload.sources.jdbc import JdbcConnection, JdbcTable, read_jdbc, write_jdbc
@@ -124,6 +124,24 @@ def test_a_task_that_commits_twice_doubles_nothing(spark, database, rows, monkey
     assert [table for table in tables if database.has_table(spark, table)] == ["notes"]
 
 
+def test_the_database_holds_other_writers_to_keys_and_defaults(spark, database):
+    dates, _ = (JdbcTable(spark, database, spec).create() for spec in (DATE_DIM, SALES_FACT))
+    add_day = """INSERT INTO date_dim ("full_date") VALUES ('2026-03-02')"""
+    database.execute(spark, add_day)
+    assert rows_of(dates.read(), "time_id", "is_holiday") == [(1, False)]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute(spark, add_day)
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute(spark, 'INSERT INTO sales_fact ("time_id") VALUES (2)')
+
+
+def test_a_server_gets_bounded_text_and_a_unique_natural_key(spark):
+    # The address is made up for the test, and never contacted.
+    statement = JdbcTable(spark, JdbcConnection("jdbc:postgresql://db.example/shop"), PROMOTION_DIM).create_statement()
+    assert '"promotion_name" VARCHAR(100) NOT NULL UNIQUE' in statement
+    assert '"is_active_promotion" BOOLEAN DEFAULT TRUE' in statement
+
+
 def test_database_errors_end_the_run(spark, database):
     with pytest.raises(Py4JJavaError, match="does not exist"):
         JdbcTable(spark, database, NOTES).truncate()

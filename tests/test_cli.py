@@ -5,7 +5,7 @@ import pytest
 
 from starload.cli import main
 from starload.jobs import JOBS
-from starload.schema import DATE_DIM
+from starload.schema import DATE_DIM, SALES_FACT, STAGING
 from starload.sources.locations import read_table
 from tests.comparing import rows_of
 from tests.tables import csv_line, sale, write_tables
@@ -29,6 +29,20 @@ def test_load_prints_its_accounts_and_takes_a_holiday_range(spark, tmp_path, cap
     assert rows_of(read_table(spark, warehouse, DATE_DIM), "is_holiday") == [(True,)]
 
 
+def test_a_warehouse_is_staged_elsewhere_reviewed_and_compacted(spark, tmp_path, capsys):
+    source, warehouse, staging = tmp_path / "sales.csv", str(tmp_path / "warehouse"), str(tmp_path / "elsewhere")
+    for row in (sale(), sale(store_name="s" * 51)):
+        source.write_text("header\n" + csv_line(row))
+        main(["load", str(source), warehouse, "--staging", staging])
+    assert rows_of(read_table(spark, staging, STAGING), "store_name") == [("s" * 51,)]
+
+    capsys.readouterr()
+    main(["rejects", warehouse])
+    assert list(printed_records(capsys)["store_dim"].values()) == ["store_dim", "store_name", "too_long", 1]
+    main(["compact", warehouse])
+    assert capsys.readouterr().out.count("/sales_fact/") == read_table(spark, warehouse, SALES_FACT).count() == 2
+
+
 def test_backfill_prints_what_it_added(spark, tmp_path, capsys):
     feed = write_tables(tmp_path / "feed", staged_sales=[sale(1), sale(2, email=None)])
     main(["backfill", feed, str(tmp_path / "warehouse")])

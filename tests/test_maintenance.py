@@ -4,9 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from starload.maintenance import corrections, derived_tables, history
+from starload.maintenance import corrections, derived_tables, history, retention
 from starload.maintenance import duckdb_sql as sql
+from starload.plans.load import load_staged
+from starload.plans.warehouse import Warehouse
 from starload.quality.constraints import warehouse_integrity_audit
+from starload.schema import STAGED_SALES, STAR
+from starload.sources.locations import read_table
 from tests.comparing import assert_matches_sql, in_any_order, job_cases, rows_of, sql_rows
 
 CASES = job_cases(
@@ -14,11 +18,14 @@ CASES = job_cases(
     (corrections.upsert_facts_by_key, sql.UPSERTED_FACTS),
     (corrections.merge_duplicate_customers, sql.MERGED_CUSTOMERS),
     (history.customer_address_history, sql.ADDRESS_HISTORY),
+    (history.sales_by_region_at_sale, sql.SALES_BY_REGION_AT_SALE),
+    (history.product_price_history, sql.PRICE_HISTORY),
     (history.reprice_facts_as_of, sql.REPRICED_FACTS),
     (history.restate_line_discounts, sql.LINE_DISCOUNTS),
     (derived_tables.export_wide_sales, sql.WIDE_SALES),
     (derived_tables.partition_sales_fact, sql.FACTS_BY_MONTH),
     (derived_tables.refresh_monthly_summary, sql.MONTHLY_STORE_SUMMARY),
+    (retention.anonymize_lapsed_customers, sql.ANONYMIZED_CUSTOMERS),
 )
 
 
@@ -27,6 +34,11 @@ def test_result_matches_sql(spark, location, job, query):
     assert_matches_sql(job(spark, location), location, query)
 
 
+@pytest.mark.parametrize(("job", "query"), CASES)
+def test_empty_tables_are_no_error(spark, empty, job, query):
+    assert_matches_sql(job(spark, empty), empty, query)
+
+
 def test_merging_customers_keeps_every_fact_and_leaves_no_orphan(spark, awkward, tmp_path):
     corrections.merge_duplicate_customers(spark, awkward, str(tmp_path))
     facts = "SELECT * EXCLUDE (customer_id), customer_id IS NULL FROM sales_fact ORDER BY sales_id"
@@ -70,3 +82,18 @@ def test_sample_is_a_repeatable_consistent_tenth(spark, typical, tmp_path):
     audit = warehouse_integrity_audit(spark, str(tmp_path)).collect()
     assert all(row.passed for row in audit)
     assert all(row.unused_rows == 0 for row in audit if row.table_name != "customer_dim")
+
+
+def test_compacting_keeps_all_rows_and_load_dates_and_deletes_nothing(spark, awkward, tmp_path):
+    warehouse = Warehouse.copy_of(spark, awkward, str(tmp_path), dated=True)
+    load_staged(read_table(spark, awkward, STAGED_SALES), warehouse)
+    tables = [warehouse.table(spec) for spec in STAR]
+    before = [rows_of(table.read()) for table in tables]
+    scattered = [folder for table in tables if len(folders := table.current_folders()) > 1 for folder in folders]
+
+    obsolete = retention.compact_warehouse(spark, str(tmp_path))
+    assert [rows_of(table.read()) for table in tables] == before
+    assert [len(table.current_folders()) for table in tables] == [1] * len(STAR)
+    assert scattered and sorted(obsolete) == sorted(scattered)
+    assert all(Path(folder).exists() for folder in obsolete)
+    assert retention.compact_warehouse(spark, str(tmp_path)) == obsolete

@@ -1,6 +1,8 @@
+from datetime import date, timedelta
+
 import pytest
 
-from starload.quality import constraints, deliveries, natural_keys
+from starload.quality import constraints, deliveries, monitoring, natural_keys
 from starload.quality import duckdb_sql as sql
 from tests.comparing import assert_matches_sql, in_any_order, job_cases, rows_of, sql_rows
 from tests.tables import numbered, sale, write_tables
@@ -19,6 +21,10 @@ CASES = job_cases(
     (natural_keys.payment_provider_pairs, sql.PAYMENT_PROVIDER_PAIRS),
     (natural_keys.lookup_misses, sql.LOOKUP_MISSES),
     (natural_keys.customer_dim_drift, sql.CUSTOMER_DRIFT),
+    (natural_keys.standardize_staged_keys, sql.STANDARDIZED_KEYS),
+    (monitoring.delivery_volume_anomalies, sql.VOLUME_VERDICTS),
+    (monitoring.delivery_mix_drift, sql.MIX_DRIFT),
+    (monitoring.load_reject_report, sql.REJECTS_BY_RULE),
 )
 
 
@@ -27,9 +33,9 @@ def test_result_matches_sql(spark, location, job, query):
     assert_matches_sql(job(spark, location), location, query)
 
 
-def test_profile_and_audit_keep_their_rows_for_empty_tables(spark, empty):
-    assert_matches_sql(deliveries.staging_column_profile(spark, empty), empty, sql.COLUMN_PROFILE)
-    assert_matches_sql(constraints.warehouse_integrity_audit(spark, empty), empty, sql.INTEGRITY_AUDIT)
+@pytest.mark.parametrize(("job", "query"), CASES)
+def test_empty_tables_are_no_error(spark, empty, job, query):
+    assert_matches_sql(job(spark, empty), empty, query)
 
 
 def test_audit_finds_each_kind_of_damage(spark, tmp_path):
@@ -54,3 +60,34 @@ def test_violating_rows_are_quarantined_whole_with_their_copies(spark, awkward,
     violating = f"SELECT * FROM staged_sales WHERE line_id IN (SELECT line_id FROM ({sql.DIMENSION_VIOLATIONS}))"
     quarantined = sql_rows(str(tmp_path), "SELECT * EXCLUDE (violations) FROM quarantine")
     assert in_any_order(quarantined) == in_any_order(sql_rows(awkward, violating))
+
+
+def test_variants_take_the_oldest_stored_spelling_or_else_the_commonest(spark, tmp_path):
+    stores = [{"store_id": 5, "store_name": "DEPOT"}, {"store_id": 2, "store_name": "Depot"}]
+    names = [" depot", "DEPOT", "kiosk", "kiosk", "Kiosk ", None]
+    sales = [sale(line_id, store_name=name) for line_id, name in enumerate(names)]
+    result = natural_keys.standardize_staged_keys(spark, write_tables(tmp_path, store_dim=stores, staged_sales=sales))
+    assert rows_of(result, "line_id", "store_name", "respelt_columns") == [
+        (0, "Depot", "store_name"),
+        (1, "DEPOT", None),
+        (2, "kiosk", None),
+        (3, "kiosk", None),
+        (4, "kiosk", "store_name"),
+        (5, None, None),
+    ]
+
+
+def test_cut_doubled_and_missing_deliveries_stand_out_but_quiet_sundays_do_not(spark, tmp_path):
+    monday = date(2026, 3, 2)
+    sizes = {day: 2 if day % 7 == 6 else 10 for day in range(42)} | {24: 3, 30: 20, 36: 0}
+    sales = [sale(day, load_date=monday + timedelta(day)) for day, size in sizes.items() for _ in range(size)]
+    verdicts = monitoring.delivery_volume_anomalies(spark, write_tables(tmp_path, staged_sales=sales))
+    unusual = {(row.load_date - monday).days: row.verdict for row in verdicts.collect() if row.verdict != "normal"}
+    assert unusual == dict.fromkeys(range(21), "unrated") | {24: "low", 30: "high", 36: "missing"}
+
+
+def test_a_column_that_is_no_longer_filled_drifts_towards_null(spark, tmp_path):
+    months = {3: ["Toys", "Toys", "Garden", None], 4: ["Toys", None, None, None], 6: ["Toys"]}
+    sales = [sale(load_date=date(2026, month, 9), category=name) for month, names in months.items() for name in names]
+    drift = monitoring.delivery_mix_drift(spark, write_tables(tmp_path, staged_sales=sales))
+    assert rows_of(drift.where("drift > 0")) == [("category", date(2026, 4, 1), 0.5, None, 0.5)]

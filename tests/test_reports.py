@@ -20,6 +20,7 @@ CASES = job_cases(
     (stores.basket_value_percentiles, sql.BASKET_VALUE_PERCENTILES),
     (customers.customer_rfm_scores, sql.RFM_SCORES),
     (customers.cohort_retention, sql.COHORT_RETENTION),
+    (customers.monthly_sales_bridge, sql.MONTHLY_SALES_BRIDGE),
     (customers.repurchase_intervals, sql.REPURCHASE_INTERVALS),
     (customers.customer_move_flows, sql.MOVE_FLOWS),
 )

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starload.plans import duckdb_sql as load_sql
 from starload.plans.warehouse import Warehouse
 from starload.schema import PRODUCT_DIM, SALES_FACT, STAGED_SALES
 from starload.sources.folder import FolderTable
@@ -17,8 +16,8 @@ from starload.streaming.runner import run_available
 from tests.comparing import assert_matches_sql, job_cases, rows_of, run_sql
 
 CASES = job_cases(
-    (ingest.stream_csv_to_staging, load_sql.CSV_RECORDS_BY_FILE),
-    (ingest.stream_warehouse_load, load_sql.BACKFILLED_FACTS),
+    (ingest.stream_csv_to_staging, sql.STAGED_FILE_RECORDS),
+    (ingest.stream_warehouse_load, sql.FACTS_LOADED_BY_DAY),
     (ingest.stream_drop_resent_sales, sql.DISTINCT_SALES),
     (totals.stream_category_revenue, sql.CATEGORY_REVENUE),
     (totals.stream_weekly_store_sales, sql.WEEKLY_STORE_SALES),
@@ -33,6 +32,11 @@ def test_result_matches_sql(spark, typical, job, query):
     assert_matches_sql(job(spark, typical), typical, query)
 
 
+@pytest.mark.parametrize(("job", "query"), CASES)
+def test_an_empty_feed_is_no_error(spark, empty, job, query):
+    assert_matches_sql(job(spark, empty), empty, query)
+
+
 @pytest.fixture
 def stream_with_crashes(spark, awkward, tmp_path, monkeypatch):
     """Stream the awkward sales in three batches. The second crashes after each write, before it is committed."""
@@ -103,7 +107,7 @@ def test_warehouse_stream_resumes_between_dimensions_and_facts(spark, awkward, t
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(FolderTable, "append", append_unless_new_facts)
         ingest.stream_warehouse_load(spark, awkward, str(tmp_path))
-    assert_matches_sql(ingest.stream_warehouse_load(spark, awkward, str(tmp_path)), awkward, load_sql.BACKFILLED_FACTS)
+    assert_matches_sql(ingest.stream_warehouse_load(spark, awkward, str(tmp_path)), awkward, sql.FACTS_LOADED_BY_DAY)
 
 
 @pytest.mark.parametrize(("job", "query"), [CASES[0], CASES[2]])
