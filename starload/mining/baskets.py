@@ -11,7 +11,7 @@ from starload.functions.measures import ratio
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.pairs import SMALL_GROUP, gather_groups, pair_occurrences, split_groups
 from starload.operators.rows import distinct_rows, union_all
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import materialize, materialize_and_count
 from starload.star import BASKET_KEY, basket_lines
 
 
@@ -48,9 +48,9 @@ def frequent_product_sets(
     for set_size in count(2):
         occurrences = pair_occurrences(groups, min_baskets, scope=["prefix"])
         counted = distinct_rows(occurrences, itemset, count_as="baskets").where(F.col("baskets") >= min_baskets)
-        frequent, totals = materialize_and_measure(counted, sets=F.count("*"))
+        frequent, set_count = materialize_and_count(counted)
         levels.append(frequent.withColumn("set_size", F.lit(set_size)))
-        if totals["sets"] <= set_size:  # Too few to be all the subsets of a larger set.
+        if set_count <= set_size:  # Too few to be all the subsets of a larger set.
             break
         members = lookup(occurrences, frequent, itemset, "left_semi").select(
             F.concat("prefix", "item_a", F.lit(",")).alias("prefix"), *BASKET_KEY, F.col("item_b").alias("item")

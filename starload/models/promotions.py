@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, ratio
-from starload.operators.joins import lookup_all
-from starload.schema import PROMOTION_DIM
+from starload.operators.joins import lookup, lookup_all
+from starload.schema import PRODUCT_DIM, PROMOTION_DIM, SALES_FACT
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize, materialize_and_measure
 from starload.star import facts_with
@@ -29,10 +29,14 @@ def discount_response_by_category(spark: SparkSession, location: str) -> DataFra
     """
     percentage = F.when(F.isnull("promotion_id"), 0).otherwise(F.col("discount_percentage"))
     varies = F.min("percentage") < F.max("percentage")
+    points = (
+        facts_with(spark, location, "discount_percentage")
+        .select("product_id", "quantity_sold", percentage.alias("percentage"))
+        .dropna()
+    )
+    products = read_table(spark, location, PRODUCT_DIM).select("product_id", "category")
     return (
-        facts_with(spark, location, "category", "discount_percentage")
-        .withColumn("percentage", percentage)
-        .dropna(subset=["product_id", "quantity_sold", "percentage"])
+        lookup(points, products, ["product_id"], "inner", key_source=read_table(spark, location, SALES_FACT))
         .groupBy("category")
         .agg(
             F.count("*").alias("fact_count"),

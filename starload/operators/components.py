@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup, lookup_all
 from starload.operators.pairs import both_ways
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import materialize, materialize_and_count
 
 
 def links_by_shared_key(keyed: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = {end: leaders.toDF(end, f"{end}_leader") for end in ("item_a", "item_b")}
         moved = lookup_all(links, ends).where(F.col("item_a_leader") != F.col("item_b_leader"))
         ordered = [choose("item_a_leader", "item_b_leader") for choose in (F.least, F.greatest)]
-        links, left = materialize_and_measure(moved.select(*ordered).toDF(*ends).distinct(), links=F.count("*"))
-        if not left["links"]:
+        links, links_left = materialize_and_count(moved.select(*ordered).toDF(*ends).distinct())
+        if not links_left:
             break
 
     roots = merges.pop()

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.integrity import REASON, refused_rows, screen_rows
-from starload.operators.joins import lookup, new_rows, with_values_of
+from starload.operators.joins import lookup, narrowed_to, new_rows, touched_by
 from starload.operators.ordering import number_and_count
 from starload.operators.rows import union_all
 from starload.schema import LOAD_DATE, TableSpec
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 from starload.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -87,18 +87,19 @@ def _accepted_first(spec: TableSpec) -> list[Column | str]:
     return [F.asc_nulls_last(F.when(F.isnull(REASON), F.col(first))), F.isnotnull(REASON), *others]
 
 
-def append_screened(screened: DataFrame, target: Table, rejects: Table) -> Insertion:
+def append_screened(screened: DataFrame, target: Table, rejects: Table, row_count: int | None = None) -> Insertion:
     """Append the rows that passed ``screen_rows`` under new ids, and record the others as rejects.
 
     Ids are gapless and follow the table's storage order, so the same rows always get the same ids. A table
-    that generates its own ids is left to do so.
+    that generates its own ids is left to do so. Give a rough ``row_count`` if the rows may be exact copies.
     """
     spec, previous_id = target.spec, target.greatest_id()
     outcomes = {"rows_inserted": F.count_if(F.isnull(REASON)), "rows_rejected": F.count(REASON)}
     if target.generates_ids:
         settled, counts = materialize_and_measure(screened, **outcomes)
     else:
-        settled, counts = number_and_count(screened, spec.id_column, _accepted_first(spec), previous_id, **outcomes)
+        order = _accepted_first(spec)
+        settled, counts = number_and_count(screened, spec.id_column, order, previous_id, row_count, **outcomes)
 
     insertion = Insertion(target, previous_id, **counts, rejected=refused_rows(settled))
     if insertion.rows_rejected:
@@ -123,13 +124,12 @@ def insert_if_absent(
     of the keys, only those of its parts are read that the batch touches.
     """
     spec = target.spec
-    screened = screen_rows(offered, spec, parents)
+    screened, row_count = materialize_and_count(screen_rows(offered, spec, parents))
     if target.is_empty() and LOAD_DATE not in spec.columns:
-        return replace(append_screened(screened, target, rejects), known=screened.select(*spec.value_names).limit(0))
-
-    screened, stored = materialize(screened), target.read().select(*keys)
-    if spec.cluster_by in keys:
-        stored = with_values_of(stored, screened, spec.cluster_by)
-    marked = _mark_known(screened, stored, keys)
-    insertion = append_screened(marked.where("NOT is_known").drop("is_known"), target, rejects)
+        marked = screened.withColumn("is_known", F.lit(False))
+    else:
+        stored = target.read().select(*keys)
+        is_touched = touched_by(screened, stored, spec.cluster_by) if spec.cluster_by in keys else F.lit(True)
+        marked = _mark_known(screened, narrowed_to(screened, stored.where(is_touched), keys), keys)
+    insertion = append_screened(marked.where("NOT is_known").drop("is_known"), target, rejects, row_count)
     return replace(insertion, known=marked.where("is_known").select(*spec.value_names))

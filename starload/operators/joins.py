@@ -22,6 +22,17 @@ def _join(rows: DataFrame, table: DataFrame, key: Key, how: str = "left", null_s
     return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop(SALT, *theirs.values())
 
 
+def narrowed_to(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` whose key occurs in ``batch``, null matching null.
+
+    Spark cannot broadcast the left side of an outer or anti join, and would shuffle a huge table for a small
+    batch. Instead, the keys of a batch within the broadcast limit filter the table as it is scanned.
+    """
+    if fits_broadcast(table) or not fits_broadcast(batch):
+        return table
+    return _join(table, batch.select(*keys).distinct(), tuple(keys), "left_semi", null_safe=True)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -33,7 +44,7 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or a few, for each key.
 
-    If either side is within the broadcast limit, this is a plain join. Beyond it, the hot keys of ``rows``
+    If either side is within the broadcast limit, the other is not shuffled. Beyond it, the hot keys of ``rows``
     are salted and only their table rows are repeated.
 
     Args:
@@ -43,7 +54,7 @@ def lookup(
     """
     key, measured = tuple(keys), rows if key_source is None else key_source
     if fits_broadcast(table) or fits_broadcast(measured):
-        return _join(rows, table, key, how, null_safe)
+        return _join(rows, narrowed_to(rows, table, key), key, how, null_safe)
     table, spread = as_build_side(table), hot_key_spreads(measured, [key]).get(key)
     if spread is None:
         return _join(rows, table, key, how, null_safe)
@@ -57,16 +68,20 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     the large ones by how much text they add, and the other small ones last.
     """
     shuffled = [(name,) for name, table in tables.items() if not fits_broadcast(table)]
-    spreads = hot_key_spreads(rows, shuffled) if shuffled and not fits_broadcast(rows) else {}
+    if shuffled and not fits_broadcast(rows):
+        spreads = hot_key_spreads(rows, shuffled)
+        large = {name: as_build_side(tables[name]) for (name,) in shuffled}
+    else:
+        spreads, large = {}, {name: narrowed_to(rows, tables[name], [name]) for (name,) in shuffled}
 
     def turn(name: str) -> tuple[int, int]:
         texts = sum(data_type == "string" for column, data_type in tables[name].dtypes if column != name)
-        return 1 if (name,) in shuffled else 2 if texts else 0, texts
+        return 1 if name in large else 2 if texts else 0, texts
 
     # One hash of all keys feeds every salt, so that no key has to travel on after its own join.
     joined = rows.withColumn("_keys", F.hash(*tables)) if spreads else rows
     for name in sorted(tables, key=turn):
-        table = as_build_side(tables[name]) if (name,) in shuffled else tables[name]
+        table = large.get(name, tables[name])
         if (spread := spreads.get((name,))) is None:
             joined = _join(joined, table, (name,))
         else:
@@ -106,7 +121,8 @@ def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) ->
     values = [name for name in observations.columns if name not in (key, day)]
     seen = F.struct(F.col(day).alias("observed_on"), *values).alias("_seen")
     observed = observations.where(F.isnotnull(key)).select(key, day, seen)
-    spread = hot_key_spreads(rows, [(key,)]).get((key,), F.lit(1))
+    # Each salt repeats all days of its key, so there are fewer of them than for a lookup.
+    spread = hot_key_spreads(rows, [(key,)], salts_per_partition=4).get((key,), F.lit(1))
     in_date_order = Window.partitionBy(key, SALT).orderBy(day, F.isnull("_seen"))
     latest = F.last("_seen", ignorenulls=True).over(in_date_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
@@ -117,19 +133,19 @@ def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) ->
     )
 
 
-def with_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Leave out stored rows whose integer ``column`` has a value that no row of ``batch`` has.
+def touched_by(batch: DataFrame, stored: DataFrame, column: str) -> Column:
+    """A condition that rules out the stored rows whose integer ``column`` has a value that ``batch`` lacks.
 
     The values are spelt out so that they reach the scan, which then skips the rest of a table that is kept in
-    their order. A small table, or a batch with too many values, keeps all rows.
+    their order. For a small table, or a batch with too many values, it rules out nothing.
     """
     if fits_broadcast(stored):
-        return stored
+        return F.lit(True)
     values = [value for (value,) in batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
     if len(values) > _MAX_LISTED_VALUES:
-        return stored
-    listed = ", ".join(f"{value:d}" for value in values if value is not None) or "NULL"
-    return stored.where(f"`{column}` IN ({listed}) OR `{column}` IS NULL")
+        return F.lit(True)
+    listed = ", ".join(f"{value:d}" for value in values if value is not None)
+    return F.isnull(column) | F.expr(f"`{column}` IN ({listed})") if listed else F.isnull(column)
 
 
 def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,7 +153,7 @@ def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     One aggregation over both sides shuffles each key once per task, however often either side repeats it.
     """
-    sides = left.select(*keys, F.lit(1).alias("_side")).union(right.select(*keys, F.lit(2)))
+    sides = left.select(*keys, F.lit(1).alias("_side")).union(narrowed_to(left, right, keys).select(*keys, F.lit(2)))
     seen = sides.groupBy(*keys).agg((F.min("_side") < F.max("_side")).alias("_on_both"))
     return seen.where("_on_both").select(*keys)
 

@@ -2,6 +2,9 @@
 
 A window over a whole table, or over a hot group, runs in one task. These operators instead cut the order
 into ranges of similar size, work within each range, and carry one summary row per range across the cuts.
+
+Adaptive execution sizes the ranges by their compressed bytes, so it would gather a heap of exact copies in one
+task again. Callers whose rows may repeat therefore give a ``row_count``, exact or rough, to size them by.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import or_zero
 from starload.operators.rows import union_all
+from starload.session import partitions_for
 from starload.sources.scratch import materialize
+from starload.sources.table import greatest
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -24,15 +29,16 @@ def _sort_order(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.asc_nulls_last(part) if isinstance(part, str) else part for part in order_by]
 
 
-def _cut_into_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, order: Sequence[Column], row_count: int | None = None) -> DataFrame:
     """Add ``_range``, which rises along the order, and ``_place``, a row's place in its range from 0.
 
     Ties are parted by their input partition, so even a heap of identical rows spreads out. Spark samples
     the bounds of the ranges anew for each query, so the result is stored before anything relies on it.
     """
+    range_count = [] if row_count is None else [partitions_for(rows.sparkSession, row_count)]
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*range_count, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
@@ -40,19 +46,26 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_place": place}))
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], after: int = 0, row_count: int | None = None
+) -> DataFrame:
     """Put a first column ``name`` that counts the rows from ``after + 1`` without gaps.
 
     Names in ``order_by`` sort ascending with nulls last. Tied rows get consecutive numbers.
     """
-    return number_and_count(rows, name, order_by, after)[0]
+    return number_and_count(rows, name, order_by, after, row_count)[0]
 
 
 def number_and_count(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], after: int = 0, **counts: Column
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    after: int = 0,
+    row_count: int | None = None,
+    **counts: Column,
 ) -> tuple[DataFrame, dict[str, int]]:
     """``number_rows``, which also takes named counts of the rows while it measures the ranges."""
-    ranged = _cut_into_ranges(rows, _sort_order(order_by))
+    ranged = _cut_into_ranges(rows, _sort_order(order_by), row_count)
     measured = ranged.groupBy("_range").agg(F.count("*"), *counts.values()).toDF("range_no", "size", *counts)
     ranges = measured.collect()  # One row per shuffle partition.
     sizes = {row.range_no: row.size for row in ranges}
@@ -69,8 +82,8 @@ def assign_surrogate_keys(
 
     If ``order_by`` tells all different rows apart, the ids do not depend on the input's order or layout.
     """
-    greatest = None if existing is None else existing.agg(F.max(id_column)).first()[0]
-    return number_rows(rows, id_column, order_by, after=greatest or 0)
+    last_id = None if existing is None else greatest(existing, id_column)
+    return number_rows(rows, id_column, order_by, after=last_id or 0, row_count=rows.count())
 
 
 def _opened_by(ranged: DataFrame, carried: DataFrame) -> DataFrame:
@@ -119,10 +132,15 @@ def exact_percentile(value: str, percent: int) -> Column:
 
 
 def previous_value(
-    rows: DataFrame, value: str, order_by: Sequence[Column | str], group_by: Sequence[str], name: str
+    rows: DataFrame,
+    value: str,
+    order_by: Sequence[Column | str],
+    group_by: Sequence[str],
+    name: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the preceding row of the same group, null for a group's first row."""
-    ranged = _cut_into_ranges(rows, _sort_order([*group_by, *order_by]))
+    ranged = _cut_into_ranges(rows, _sort_order([*group_by, *order_by]), row_count)
     part = [*group_by, "_range"]
 
     # This window sees one row per range of a group, and only a group that a cut runs through has several.

@@ -18,7 +18,7 @@ from starload.operators.joins import lookup, lookup_all
 from starload.operators.rows import distinct_rows
 from starload.operators.skew import as_build_side
 from starload.session import shuffle_partitions
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import materialize, materialize_and_count
 
 # Only the method changes at this size, never the result.
 SMALL_GROUP = 128
@@ -61,10 +61,9 @@ def gather_groups(members: DataFrame, key: Sequence[str]) -> Groups:
 
 def split_groups(members: DataFrame, key: Sequence[str], small_group: int = SMALL_GROUP) -> Groups:
     """Count the rows of each group, and gather only those groups that have at most ``small_group``."""
-    crowded, totals = materialize_and_measure(
-        distinct_rows(members, key, count_as="rows").where(F.col("rows") > small_group), groups=F.count("*")
-    )
-    if not totals["groups"]:
+    sizes = distinct_rows(members, key, count_as="rows")
+    crowded, crowded_count = materialize_and_count(sizes.where(F.col("rows") > small_group))
+    if not crowded_count:
         return gather_groups(members, key)
     large = _with_sizes(materialize(lookup(members, crowded, key, "left_semi").distinct()), key)
     return replace(gather_groups(lookup(members, crowded, key, "left_anti"), key), large=materialize(large))

@@ -18,8 +18,6 @@ SALT = "_salt"
 _SAMPLED_SHARE = 0.02
 # A key is hot if it fills over half a shuffle partition. Below 0.1% of the rows, adaptive execution splits it.
 _MAX_HOT_KEYS = 1000
-# Salts land in partitions at random, so they only even out if each partition gets several.
-_SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
@@ -34,10 +32,11 @@ def as_build_side(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash") if is_medium else table
 
 
-def hot_key_spreads(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+def hot_key_spreads(rows: DataFrame, keys: Sequence[Key], salts_per_partition: int = 16) -> dict[Key, Column]:
     """For each of the keys that has hot values, an expression for the number of salts that a row's value needs.
 
     One pass serves all keys. A hot value gets the share of the shuffle partitions that it has of the rows.
+    Salts land in partitions at random, so they only even out if there are several for each.
     """
     # The casts make the expression agree on both sides of a join whose key types differ.
     hashes = [F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)) for key in keys]
@@ -46,7 +45,7 @@ def hot_key_spreads(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
     share = F.col("count") * len(keys) / counts.agg(F.sum("count")).scalar()
     partitions = shuffle_partitions(rows.sparkSession)
     hot = counts.where(share > 1 / min(2 * partitions, _MAX_HOT_KEYS))
-    salts = F.ceil(share * partitions * _SALTS_PER_PARTITION)
+    salts = F.ceil(share * partitions * salts_per_partition)
 
     spreads = defaultdict(list)
     for key_no, value, spread in hot.select("key_no", "value", salts).collect():

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from starload.operators.insert import record_rejects
 from starload.operators.integrity import REASON, refused_rows, screen_rows
-from starload.operators.joins import lookup, shared_keys, with_values_of
+from starload.operators.joins import lookup, shared_keys, touched_by
 from starload.operators.ordering import number_rows
+from starload.operators.rows import union_all
 from starload.schema import TableSpec
-from starload.sources.folder import FolderTable
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import materialize, materialize_and_count
 from starload.sources.table import Table
 
 
-def merge_by_natural_key(offered: DataFrame, target: FolderTable) -> DataFrame:
+def merge_by_natural_key(offered: DataFrame, target: Table) -> DataFrame:
     """Merge valid rows, one per natural key, into a dimension; return the dimension with an ``action``.
 
     Non-null values overwrite those of a stored key, which keeps its id (``updated``, or ``unchanged`` if they
@@ -28,15 +28,14 @@ def merge_by_natural_key(offered: DataFrame, target: FolderTable) -> DataFrame:
     key, stored = spec.natural_key, target.read()
     before = stored.select(spec.id_column, key, F.struct(*spec.attributes).alias("_before"))
     merged = (F.coalesce(name, f"_before.{name}").alias(name) for name in spec.attributes)
-    changes, totals = materialize_and_measure(
+    changes, change_count = materialize_and_count(
         offered.join(before, key, "left")
         .withColumn("_after", F.struct(*merged))
         .where(~F.equal_null("_after", "_before"))
-        .select(spec.id_column, key, "_after.*"),
-        changed=F.count("*"),
+        .select(spec.id_column, key, "_after.*")
     )
     is_new = F.isnull(spec.id_column)
-    if totals["changed"]:
+    if change_count:
         unseen = changes.where(is_new).drop(spec.id_column)
         inserted = number_rows(unseen, spec.id_column, [key], after=target.greatest_id())
         untouched = stored.join(changes, key, "left_anti")
@@ -48,7 +47,7 @@ def merge_by_natural_key(offered: DataFrame, target: FolderTable) -> DataFrame:
 
 def replace_by_key(
     offered: DataFrame,
-    target: FolderTable,
+    target: Table,
     keys: Sequence[str],
     rejects: Table,
     parents: Mapping[TableSpec, DataFrame] | None = None,
@@ -56,18 +55,20 @@ def replace_by_key(
     """Put the valid offered rows in place of all stored rows with their keys, null matching null.
 
     Returns the table with an ``origin``: ``kept`` for an untouched row, ``replacement`` for an added row
-    whose key was stored, else ``new``. Added rows get new ids. Rejected rows remove nothing.
+    whose key was stored, else ``new``. Added rows get new ids. Rejected rows remove nothing. If the target is
+    clustered by one of the keys, the parts that the batch does not touch are carried over without a shuffle.
     """
     spec = target.spec
     stored, previous_id = target.read(), target.greatest_id()
-    screened = materialize(screen_rows(offered, spec, parents))
+    screened, row_count = materialize_and_count(screen_rows(offered, spec, parents))
     record_rejects(refused_rows(screened), rejects)
 
     accepted = screened.where(F.isnull(REASON)).select(*spec.value_names)
-    touched = with_values_of(stored, accepted, spec.cluster_by) if spec.cluster_by in keys else stored
-    replaced_keys = materialize(shared_keys(accepted, touched, keys))
-    kept = lookup(stored, replaced_keys, keys, "left_anti", null_safe=True)
-    target.replace(kept.unionByName(number_rows(accepted, spec.id_column, spec.storage_order, after=previous_id)))
+    is_touched = touched_by(accepted, stored, spec.cluster_by) if spec.cluster_by in keys else F.lit(True)
+    replaced_keys = materialize(shared_keys(accepted, stored.where(is_touched), keys))
+    kept = lookup(stored.where(is_touched), replaced_keys, keys, "left_anti", null_safe=True)
+    numbered = number_rows(accepted, spec.id_column, spec.storage_order, previous_id, row_count)
+    target.replace(union_all([stored.where(~is_touched), kept, numbered]))
 
     table, is_added = target.read(), F.col(spec.id_column) > previous_id
     origins = replaced_keys.withColumn("origin", F.lit("replacement"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.insert import Insertion, append_screened, insert_if_absent
 from starload.operators.integrity import REASON, screen_rows
+from starload.operators.joins import narrowed_to
 from starload.plans.dimensions import build_dimension
 from starload.plans.facts import STAGED_KEY, build_sales_fact
 from starload.plans.warehouse import Warehouse
@@ -65,7 +66,9 @@ def load_dimension(
     """
     target, key = warehouse.table(dimension), dimension.natural_key
     candidates = build_dimension(staging, dimension, [LOAD_DATE.name] if warehouse.dated else [], holidays)
-    screened = screen_rows(candidates.join(target.read().select(key), key, "left_anti"), target.spec)
+    staged_keys = staging.select(F.col(STAGED_KEY[dimension]).alias(key))
+    stored_keys = narrowed_to(staged_keys, target.read().select(key), [key])
+    screened = screen_rows(candidates.join(stored_keys, key, "left_anti"), target.spec)
     if warehouse.dated:
         screened = _until_first_accepted(screened, key)
     return append_screened(screened, target, warehouse.rejects(dimension))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -16,6 +17,9 @@ Result = TypeVar("Result")
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A task is worth starting for the smaller number of rows, and writes a file of a good size with the larger.
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 25_000, 5_000_000
+
 # No result depends on these, so jobs may equally run in a session that the caller has built.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """A number of partitions for so many narrow rows, which keeps all cores busy without making tiny tasks."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _FEWEST_TASK_ROWS)
+    return max(min(math.ceil(row_count / _MOST_TASK_ROWS), shuffle_partitions(spark)), busy_cores, 1)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run a handful of actions at once, so that their Spark jobs share the cluster, and return their results.
 

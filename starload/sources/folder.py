@@ -15,10 +15,11 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.schema import TableSpec
 from starload.sources import filesystem
-from starload.sources.table import Table
+from starload.sources.table import Table, greatest
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>full|more)(?:-(?P<label>{_LABEL.pattern}))?")
@@ -48,14 +49,12 @@ class FolderTable(Table):
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned DataFrame."""
-        folders = self.current_folders()
-        return self.spark.read.schema(self.spec.ddl).parquet(*folders) if folders else self._no_rows()
+        return self._read(self.current_folders())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, "more", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
         self._write(rows, "full", label)
 
     def truncate(self) -> None:
@@ -66,7 +65,13 @@ class FolderTable(Table):
         return not self.current_folders() or super().is_empty()
 
     def greatest_id(self) -> int:
-        return super().greatest_id() if self.current_folders() else 0
+        """The newest write nearly always has it. Parquet's statistics then rule out the others unread."""
+        folders, column = self.current_folders(), self.spec.id_column
+        if not folders:
+            return 0
+        newest = greatest(self._read(folders[:1]), column) if len(folders) > 1 else None
+        rows = self._read(folders)
+        return greatest(rows if newest is None else rows.where(F.col(column) >= newest), column) or 0
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has finished, even if it was replaced since."""
@@ -94,6 +99,9 @@ class FolderTable(Table):
             if match
         ]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.spec.ddl).parquet(*folders) if folders else self._no_rows()
+
     def _finished(self, write: _Write) -> bool:
         return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
 

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starload.sources import filesystem
 
@@ -51,13 +52,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take named aggregates of them in the same pass."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    stored, totals = materialize_and_measure(rows, count=F.count("*"))
+    return stored, totals["count"]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what ``materialize`` wrote within the block, so that a long-running job does not pile it up."""

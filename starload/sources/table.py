@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from starload.schema import TableSpec
 
 
+def greatest(rows: DataFrame, column: str) -> int | None:
+    """The greatest value of an integer column, None if it has none."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
+
+
 class Table(ABC):
     """A stored table with a declared shape. Only one job may write to it at a time."""
 
@@ -36,10 +42,14 @@ class Table(ABC):
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content. If the write fails, the old content stays."""
+        raise NotImplementedError(f"{self.spec.name} can only be replaced safely if it is kept in a folder")
+
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
         return self.read().isEmpty()
 
     def greatest_id(self) -> int:
         """The greatest stored id, 0 if the table is empty."""
-        return self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
+        return greatest(self.read(), self.spec.id_column) or 0

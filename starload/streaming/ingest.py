@@ -12,7 +12,7 @@ from starload.functions.text import fingerprint
 from starload.plans.facts import with_natural_keys
 from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
-from starload.schema import CSV_LINES, MEASURES, SALE_KEY, SALES_FACT, STAGING
+from starload.schema import CSV_LINES, LOAD_DATE, MEASURES, SALE_KEY, SALES_FACT, STAGING
 from starload.sources import filesystem
 from starload.sources.csv_files import restore_csv_files, stream_sales_csv
 from starload.sources.locations import read_table
@@ -25,6 +25,9 @@ from starload.streaming.runner import (
     split_in_two,
 )
 
+# The load ignores the totals that the source claims.
+_LOADED_COLUMNS = (LOAD_DATE.name, *(name for name in STAGING.names if name not in MEASURES))
+
 
 def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet folder. Spark's own log of its files makes that exactly once."""
@@ -77,14 +80,15 @@ def warehouse_writer(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamW
     """
     if not warehouse.dated:
         raise ValueError("A stream of deliveries needs a dated warehouse")
-    return for_each_batch(deliveries, lambda batch, _: load_staged(batch, warehouse), settle=True)
+    sales = deliveries.select(*_LOADED_COLUMNS)
+    return for_each_batch(sales, lambda batch, _: load_staged(batch, warehouse), settle=True)
 
 
 def stream_warehouse_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Replay the staged deliveries into a copy of the warehouse, and list the new facts by natural keys."""
     warehouse = Warehouse.copy_of(spark, location, output, dated=True)
     writer = partial(warehouse_writer, warehouse=warehouse)
-    replay_staged_sales(spark, location, warehouse.location, writer, arrival_order="load_date")
+    replay_staged_sales(spark, location, warehouse.location, writer, _LOADED_COLUMNS, LOAD_DATE.name)
     appended = warehouse.table(SALES_FACT).read().where(F.isnotnull("load_date"))
     readable = with_natural_keys(appended, warehouse.dimensions())
     return readable.select("load_date", *SALE_KEY, "quantity_sold", *MEASURES)

@@ -28,7 +28,9 @@ def price_changes(lines: DataFrame, last_prices: DataFrame) -> DataFrame:
     A copy of a line follows that line and has its price, so it needs no weeding out.
     """
     known = last_prices.join(lines.select("product_name").distinct(), "product_name", "left_semi")
-    compared = previous_value(lines.unionByName(known), "price", ["line_id"], ["product_name"], "old_price")
+    compared = previous_value(
+        lines.unionByName(known), "price", ["line_id"], ["product_name"], "old_price", row_count=lines.count()
+    )
     return compared.where(F.col("price") != F.col("old_price")).withColumnRenamed("price", "new_price")
 
 

@@ -19,7 +19,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
@@ -59,8 +58,9 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Plan as for tables that are too large to broadcast or to fit in one partition."""
+    monkeypatch.setattr("starload.session._MOST_TASK_ROWS", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.joins import join_as_of, lookup, lookup_all, new_rows, with_values_of
+from starload.operators.joins import join_as_of, lookup, lookup_all, new_rows, touched_by
 from starload.operators.skew import as_build_side, fits_broadcast, hot_key_spreads
 from tests.comparing import in_any_order, plan_of, rows_of
 
@@ -28,6 +30,17 @@ def test_salted_lookup_equals_a_plain_join(as_if_large, skewed, table, how, null
     assert rows_of(lookup(skewed, table, ["key"], how, null_safe=null_safe)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark, how):
+    large = spark.range(3_000_000).select(F.nullif("id", F.lit(0)).alias("key"), F.col("id").alias("value"))
+    batch = spark.sql("VALUES (5L), (5L), (-1L), (NULL) AS batch(key)")
+    found = lookup(batch, large, ["key"], how, null_safe=True)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(found))
+    assert rows_of(found) == ([(-1, None), (5, 5), (5, 5), (None, 0)] if how == "left" else [(-1,)])
+    assert rows_of(lookup_all(batch, {"key": large})) == [(-1, None), (5, 5), (5, 5), (None, None)]
+    assert rows_of(new_rows(batch, large, ["key"], null_safe=False)) == [(-1,), (None,)]
+
+
 def test_copies_of_a_hot_key_are_spread_over_tasks(as_if_large, skewed, table):
     placed = lookup(skewed, table, ["key"]).withColumn("task", F.spark_partition_id())
     shares = [row["count"] for row in placed.groupBy("key", "task").count().collect() if row.key == 7]
@@ -55,9 +68,10 @@ def test_one_measurement_serves_several_lookups(as_if_large, skewed, table):
 
 def test_a_batch_narrows_a_large_table_unless_it_has_too_many_values(spark, as_if_large, table):
     batch = spark.createDataFrame([(3,), (3,), (500,)], "key int")
-    assert rows_of(with_values_of(table, batch, "key")) == [(3, 3), (None, 399)]
-    assert rows_of(with_values_of(table, batch.limit(0), "key")) == [(None, 399)]
-    assert with_values_of(table, spark.range(300, 20_000).toDF("key"), "key").count() == 400
+    assert rows_of(table.where(touched_by(batch, table, "key"))) == [(3, 3), (None, 399)]
+    assert rows_of(table.where(touched_by(batch.limit(0), table, "key"))) == [(None, 399)]
+    assert table.where(~touched_by(batch.limit(0), table, "key")).count() == 399
+    assert table.where(touched_by(spark.range(300, 20_000).toDF("key"), table, "key")).count() == 400
 
 
 def test_broadcast_limit_is_the_sessions(spark):
@@ -65,7 +79,7 @@ def test_broadcast_limit_is_the_sessions(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
-@pytest.mark.parametrize(("size", "join"), [(10**3, "BroadcastHash"), (5 * 10**6, "ShuffledHash"), (10**9, "SortMerge")])
+@pytest.mark.parametrize(("size", "join"), [(9, "BroadcastHash"), (5 * 10**6, "ShuffledHash"), (10**9, "SortMerge")])
 def test_a_table_is_hashed_only_if_its_partitions_are_small(spark, size, join):
     assert f"{join}Join" in plan_of(spark.range(10**10).join(as_build_side(spark.range(size)), "id"))
 

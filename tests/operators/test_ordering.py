@@ -46,6 +46,13 @@ def test_identical_rows_get_gapless_numbers_in_several_tasks(spark):
     assert len(numbered.inputFiles()) >= 4
 
 
+def test_a_row_count_keeps_adaptive_execution_from_merging_copies(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    copies = spark.range(800, numPartitions=8).select(F.lit("same").alias("text"))
+    assert len(number_rows(copies, "number", ["text"]).inputFiles()) == 1
+    assert len(number_rows(copies, "number", ["text"], row_count=800).inputFiles()) >= 4
+
+
 @pytest.mark.parametrize("group_by", [[], ["group"]])
 def test_running_total_equals_a_window(rows, group_by):
     group = Window.partitionBy(*group_by)

@@ -41,6 +41,12 @@ def test_rows_come_back_unchanged_and_creating_again_keeps_them(table, rows):
     assert table.greatest_id() == 90
 
 
+def test_the_greatest_id_is_found_in_whichever_write_it_came(table, rows):
+    for condition, greatest in [("id = 2", 2), ("id = 90", 90), ("id = 3", 90), ("false", 90)]:
+        table.append(rows.where(condition))
+        assert table.greatest_id() == greatest
+
+
 def test_truncating_keeps_the_definition(table, rows):
     table.append(rows)
     table.truncate()
