@@ -12,7 +12,7 @@ from starload.maintenance import corrections, derived_tables, history, retention
 from starload.mining import baskets, centrality, duplicates, same_person
 from starload.models import categories, demand, promotions, recommendations, repeat_purchases, segments
 from starload.plans import load_jobs, previews, restart_drill, staging_jobs
-from starload.quality import constraints, deliveries, monitoring, natural_keys
+from starload.quality import before_loading, constraints, deliveries, monitoring, natural_keys
 from starload.reports import customers, products, sales, stores
 from starload.sketches import estimates, key_filter
 from starload.streaming import ingest, prices, shoppers, totals
@@ -21,7 +21,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(load_jobs, staging_jobs, restart_drill, previews),
-    *(constraints, deliveries, natural_keys, monitoring),
+    *(constraints, deliveries, natural_keys, before_loading, monitoring),
     *(corrections, history, derived_tables, retention),
     *(sales, products, stores, customers),
     *(baskets, centrality, duplicates, same_person),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money_sum
@@ -12,11 +12,22 @@ from starload.functions.text import loose_key
 from starload.operators.insert import record_rejects
 from starload.operators.integrity import REASON, with_reasons
 from starload.operators.joins import lookup
-from starload.operators.rows import latest_by_key, project_columns
+from starload.operators.rows import latest_by_key, project_columns, union_all
 from starload.operators.upsert import merge_by_natural_key, replace_by_key
 from starload.plans.dimensions import SOURCE_COLUMNS, staged_values
 from starload.plans.warehouse import Warehouse, read_dimensions
-from starload.schema import CUSTOMER_DIM, FACT_KEY, PENDING_FACTS, PRODUCT_DIM, SALES_FACT, STAGED_SALES
+from starload.schema import (
+    CUSTOMER_DIM,
+    FACT_KEY,
+    PENDING_FACTS,
+    PRODUCT_DIM,
+    SALES_FACT,
+    STAGED_SALES,
+    TEXT_DIMENSIONS,
+    ColumnSpec,
+    TableSpec,
+)
+from starload.session import map_concurrently
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import materialize, new_folder
 
@@ -39,6 +50,42 @@ def upsert_product_dim(spark: SparkSession, location: str, output: str | None =
     return merge_by_natural_key(latest, warehouse.table(PRODUCT_DIM))
 
 
+def fill_missing_attributes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Give the attributes that were loaded as null the last valid value delivered for them since.
+
+    No stored value is overwritten and no row is added. Returns one row for each value that was filled in.
+    """
+    warehouse = Warehouse.copy_of(spark, location, output, TEXT_DIMENSIONS)
+    staged = read_table(spark, location, STAGED_SALES)
+
+    def fill(spec: TableSpec) -> DataFrame:
+        table, key = warehouse.table(spec), spec.natural_key
+        incomplete = table.read().where(" OR ".join(f"{name} IS NULL" for name in spec.attributes))
+        gaps = (F.when(F.isnull(f"stored.{name}"), F.col(f"staged.{name}")).alias(name) for name in spec.attributes)
+        both = incomplete.alias("stored").join(_last_valid_values(staged, spec).alias("staged"), key)
+        fills = materialize(both.select(key, *gaps))
+        merge_by_natural_key(fills, table)
+        as_text = [F.col(name).cast("string").alias(name) for name in spec.attributes]
+        names = [F.lit(spec.name).alias("table_name"), F.col(key).alias("natural_key")]
+        return fills.unpivot(names, as_text, "column_name", "filled_value").where(F.isnotnull("filled_value"))
+
+    return union_all(map_concurrently(spark, fill, TEXT_DIMENSIONS))
+
+
+def _last_valid_values(staged: DataFrame, dimension: TableSpec) -> DataFrame:
+    """For each staged key, the last delivered value of each attribute that is not null and fits its column."""
+    values = staged_values(dimension)
+
+    def last_valid(column: ColumnSpec) -> Column:
+        value = values[column.name]
+        is_valid = F.isnotnull(value) if column.max_length is None else F.length(value) <= column.max_length
+        return F.max_by(value, F.when(is_valid, F.col("line_id"))).alias(column.name)
+
+    versions = staged.groupBy(*SOURCE_COLUMNS[dimension]).agg(F.max("line_id").alias("line_id"))
+    attributes = (column for column in dimension.columns if column.name in dimension.attributes)
+    return versions.groupBy(dimension.natural_key).agg(*map(last_valid, attributes))
+
+
 def upsert_facts_by_key(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Apply the pending facts as corrections: they replace all stored facts with the same six ids.
 

@@ -1,7 +1,8 @@
 """What the maintenance jobs return, stated as DuckDB SQL for the tests."""
 
 from starload.functions.duckdb_sql import SIX_IDS, loose, price
-from starload.plans.duckdb_sql import ACCEPTABLE_PENDING_FACTS, LAST_SALES_ID, has_ids_in
+from starload.plans.duckdb_sql import ACCEPTABLE_PENDING_FACTS, LAST_SALES_ID, STAGED_VALUES, has_ids_in
+from starload.schema import TEXT_DIMENSIONS
 
 UPSERTED_PRODUCTS = f"""
 WITH latest AS (
@@ -20,6 +21,17 @@ SELECT coalesce(product_id, (SELECT coalesce(max(product_id), 0) FROM product_di
 FROM product_dim d FULL JOIN latest l USING (product_name)
 """
 
+FILLED_ATTRIBUTES = " UNION ALL ".join(
+    f"""SELECT '{d.name}' AS table_name, {d.natural_key} AS natural_key, '{c.name}' AS column_name,
+            arg_max(s.{c.name}, line_id)::VARCHAR AS filled_value
+        FROM {d.name} JOIN (SELECT line_id, {STAGED_VALUES[d]} FROM staged_sales) s USING ({d.natural_key})
+        WHERE {d.name}.{c.name} IS NULL
+          AND {f"length(s.{c.name}) <= {c.max_length}" if c.max_length else f"s.{c.name} IS NOT NULL"} GROUP BY ALL"""
+    for d in TEXT_DIMENSIONS
+    for c in d.columns
+    if c.name in d.attributes
+)
+
 UPSERTED_FACTS = f"""
 WITH accepted AS ({ACCEPTABLE_PENDING_FACTS})
 SELECT *, 'kept' AS origin FROM sales_fact f WHERE NOT {has_ids_in("accepted", "f")}

@@ -25,6 +25,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def count_side_by_side(parts: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """One row per ``key``, with a column for each of the named parts that counts its rows."""
+    labelled = union_all(rows.select(key, F.lit(name).alias("_part")) for name, rows in parts.items())
+    return labelled.groupBy(key).agg(*(F.count_if(F.col("_part") == name).alias(name) for name in parts))
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
     """A handful of records as a DataFrame, without starting a Python worker. Integers become bigint."""
 

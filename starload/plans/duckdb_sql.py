@@ -29,7 +29,7 @@ from starload.schema import (
     TableSpec,
 )
 
-_VALUES = {
+STAGED_VALUES = {
     CUSTOMER_DIM: f"""{CUSTOMER_NAME} AS customer_name, email, phone_number, address, city, state, country,
         zip_code, previous_city""",
     PRODUCT_DIM: f"""product_name, category, {price("price")} AS price,
@@ -63,7 +63,7 @@ def has_ids_in(table: str, row: str) -> str:
 def candidates_per_batch(dimension: TableSpec, batches: str) -> str:
     """A query for the row that each natural key would become in each ``load_date`` of ``batches``."""
     return f"""
-    SELECT * FROM (SELECT load_date, {_VALUES[dimension]} FROM {batches})
+    SELECT * FROM (SELECT load_date, {STAGED_VALUES[dimension]} FROM {batches})
     QUALIFY row_number() OVER (
         PARTITION BY load_date, {dimension.natural_key} ORDER BY {", ".join(dimension.attributes)}) = 1
     """

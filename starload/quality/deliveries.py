@@ -12,7 +12,7 @@ from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum_or_zero, or_zero
 from starload.functions.text import fingerprint
 from starload.operators.joins import lookup
-from starload.operators.rows import distinct_rows, literal_rows, union_all
+from starload.operators.rows import count_side_by_side, distinct_rows, literal_rows, union_all
 from starload.schema import PRODUCT_DIM, SALE_KEY, STAGED_SALES, STAGING, WIDE_MONEY_SUM
 from starload.session import map_concurrently
 from starload.sources.locations import read_table, write_snapshot
@@ -108,9 +108,9 @@ def repeated_sales_report(spark: SparkSession, location: str) -> DataFrame:
         "contents": staged.groupBy(*fingerprint(*STAGING.names)).agg(first_delivery),
         "sale_keys": staged.groupBy(*fingerprint(*SALE_KEY)).agg(first_delivery),
     }
-    credited = union_all(groups.select("load_date", F.lit(name).alias("level")) for name, groups in groupings.items())
-    rows, lines, contents, sale_keys = (F.count_if(F.col("level") == name) for name in groupings)
-    return credited.groupBy("load_date").agg(
+    rows, lines, contents, sale_keys = map(F.col, groupings)
+    return count_side_by_side(groupings, "load_date").select(
+        "load_date",
         rows.alias("staged_rows"),
         (rows - lines).alias("retried_rows"),
         (lines - contents).alias("resent_lines"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starload.functions.duckdb_sql import CUSTOMER_NAME, QUANTITY, SALE_KEY, loose, money
+from starload.functions.duckdb_sql import CUSTOMER_NAME, QUANTITY, SALE_KEY, SIX_IDS, loose, money, price
 from starload.plans.duckdb_sql import ONE_BATCH, candidates_per_batch, load_clause
 from starload.schema import DIMENSIONS, MEASURES, STAGING, TEXT_DIMENSIONS, ColumnSpec, TableSpec
 
@@ -249,3 +249,22 @@ breaches(table_name, breach) AS (
 SELECT table_name, breach[1] AS column_name, breach[2] AS rule, count(*) AS rejected_rows
 FROM breaches WHERE breach IS NOT NULL GROUP BY ALL
 """
+
+PRICE_OUTLIERS = f"""
+WITH priced AS (SELECT product_name, {price("price")} AS price, load_date FROM staged_sales),
+medians AS (SELECT product_name, quantile_disc(price, 0.5) AS usual_price FROM priced GROUP BY ALL)
+SELECT product_name, price, count(*) AS staged_rows, min(load_date) AS first_load_date, usual_price
+FROM priced JOIN medians USING (product_name)
+WHERE price <= 0 OR price > usual_price * 3 OR price * 3 < usual_price GROUP BY ALL
+"""
+
+STAGED_AGAINST_FACTS = f"""
+{load_clause("SELECT * FROM staged_sales", extend_dimensions=False)},
+compared AS (
+    SELECT load_date, [{SIX_IDS}]::VARCHAR IN (SELECT [{SIX_IDS}]::VARCHAR FROM sales_fact) AS known,
+           [{SIX_IDS}, quantity_sold]::VARCHAR IN (SELECT [{SIX_IDS}, quantity_sold]::VARCHAR FROM sales_fact) AS same
+    FROM priced)
+SELECT load_date, count(*) AS staged_rows, count(*) FILTER (same) AS matching_rows,
+       count(*) FILTER (known AND NOT same) AS differing_rows, count(*) FILTER (NOT known) AS unloaded_rows
+FROM compared GROUP BY ALL
+"""

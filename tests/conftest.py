@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -19,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
@@ -72,6 +74,24 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def losing_executors(spark) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, at growing intervals, as when executors are lost."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_output() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.05
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(params=["typical", "awkward"])
 def location(request) -> str:
     """The typical tables with the usual plans, then the awkward ones with the plans for large tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starload.plans import duckdb_sql as sql
 from starload.plans.facts import with_natural_keys
 from starload.plans.load import load_batch, load_staged
-from starload.plans.load_jobs import jdbc_append_new_facts, load_store_dim
+from starload.plans.load_jobs import jdbc_append_new_facts, load_sales_fact, load_store_dim
 from starload.plans.previews import conform_pending_facts
 from starload.plans.restart_drill import resume_stopped_load
 from starload.plans.warehouse import Warehouse
@@ -102,6 +102,10 @@ def test_a_stopped_and_replayed_load_equals_an_unbroken_one(spark, awkward, tmp_
     assert contents(Warehouse(spark, str(tmp_path))) == contents(unbroken)
 
 
+def test_lost_executors_change_neither_facts_nor_ids(spark, typical, as_if_large, losing_executors):
+    assert_matches_sql(load_sales_fact(spark, typical), typical, sql.APPENDED_STAGED_FACTS)
+
+
 def test_a_second_run_of_a_job_continues_on_its_copy(spark, awkward, tmp_path):
     first = rows_of(load_store_dim(spark, awkward, str(tmp_path)))
     rejects = rows_of(Warehouse(spark, str(tmp_path)).rejects(STORE_DIM).read())

@@ -9,12 +9,14 @@ from starload.maintenance import duckdb_sql as sql
 from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
 from starload.quality.constraints import warehouse_integrity_audit
-from starload.schema import STAGED_SALES, STAR
+from starload.schema import STAGED_SALES, STAR, STORE_DIM
 from starload.sources.locations import read_table
 from tests.comparing import assert_matches_sql, in_any_order, job_cases, rows_of, sql_rows
+from tests.tables import sale, write_tables
 
 CASES = job_cases(
     (corrections.upsert_product_dim, sql.UPSERTED_PRODUCTS),
+    (corrections.fill_missing_attributes, sql.FILLED_ATTRIBUTES),
     (corrections.upsert_facts_by_key, sql.UPSERTED_FACTS),
     (corrections.merge_duplicate_customers, sql.MERGED_CUSTOMERS),
     (history.customer_address_history, sql.ADDRESS_HISTORY),
@@ -39,6 +41,16 @@ def test_empty_tables_are_no_error(spark, empty, job, query):
     assert_matches_sql(job(spark, empty), empty, query)
 
 
+def test_only_gaps_are_filled_and_only_once(spark, tmp_path):
+    stores = [{"store_id": 4, "store_name": "Web Shop", "store_type": "Online"}]
+    managers = ["Kim", "Lee", "m" * 51, None]
+    sales = [sale(line_id, store_type="Outlet", manager_name=name) for line_id, name in enumerate(managers)]
+    feed, output = write_tables(tmp_path / "feed", store_dim=stores, staged_sales=sales), str(tmp_path / "copy")
+    assert rows_of(corrections.fill_missing_attributes(spark, feed, output), "filled_value") == [("Lee",)]
+    assert rows_of(read_table(spark, output, STORE_DIM)) == [(4, "Web Shop", None, "Online", None, "Lee")]
+    assert corrections.fill_missing_attributes(spark, feed, output).isEmpty()
+
+
 def test_merging_customers_keeps_every_fact_and_leaves_no_orphan(spark, awkward, tmp_path):
     corrections.merge_duplicate_customers(spark, awkward, str(tmp_path))
     facts = "SELECT * EXCLUDE (customer_id), customer_id IS NULL FROM sales_fact ORDER BY sales_id"

@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from starload.quality import constraints, deliveries, monitoring, natural_keys
+from starload.quality import before_loading, constraints, deliveries, monitoring, natural_keys
 from starload.quality import duckdb_sql as sql
 from tests.comparing import assert_matches_sql, in_any_order, job_cases, rows_of, sql_rows
 from tests.tables import numbered, sale, write_tables
@@ -22,6 +22,8 @@ CASES = job_cases(
     (natural_keys.lookup_misses, sql.LOOKUP_MISSES),
     (natural_keys.customer_dim_drift, sql.CUSTOMER_DRIFT),
     (natural_keys.standardize_staged_keys, sql.STANDARDIZED_KEYS),
+    (before_loading.staged_price_outliers, sql.PRICE_OUTLIERS),
+    (before_loading.reconcile_staged_with_facts, sql.STAGED_AGAINST_FACTS),
     (monitoring.delivery_volume_anomalies, sql.VOLUME_VERDICTS),
     (monitoring.delivery_mix_drift, sql.MIX_DRIFT),
     (monitoring.load_reject_report, sql.REJECTS_BY_RULE),
