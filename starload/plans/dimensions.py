@@ -64,7 +64,9 @@ def build_dimension(
         holidays: The date dimension's holiday calendar; by default the federal one for 2021 to 2026.
     """
     # Sales mostly repeat a few versions of a dimension row, which are then parsed and compared only once.
-    versions = distinct_rows(staging, list(dict.fromkeys([*SOURCE_COLUMNS[dimension], *per])))
+    # Without the condition on their count, the optimizer would drop this step and sort all sales instead.
+    described = list(dict.fromkeys([*SOURCE_COLUMNS[dimension], *per]))
+    versions = distinct_rows(staging, described, count_as="_sales").where("_sales > 0")
     values = project_columns(versions, {**staged_values(dimension), **{name: name for name in per}})
     candidates = dedupe_by_key(values, [dimension.natural_key, *per])
     if dimension != DATE_DIM:

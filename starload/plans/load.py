@@ -7,6 +7,7 @@ replaying a finished one adds nothing. Any write error ends the run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from starload.operators.insert import Insertion, append_screened, insert_if_absent
 from starload.operators.integrity import REASON, screen_rows
 from starload.operators.joins import narrowed_to
+from starload.operators.skew import fits_broadcast
 from starload.plans.dimensions import build_dimension
 from starload.plans.facts import STAGED_KEY, build_sales_fact
 from starload.plans.warehouse import Warehouse
@@ -60,20 +62,27 @@ def load_dimension(
 ) -> Insertion:
     """Add the staged keys that a dimension lacks. If a key's candidate is refused, no other row replaces it.
 
-    Only the candidates are compared with a large dimension, never the sales. A small one Spark moves down to
-    the scan by itself. In a dated warehouse a key has one candidate per delivery, and the first that is
-    accepted stays.
+    In a dated warehouse a key has one candidate per delivery, and the first that is accepted stays.
     """
-    target, key = warehouse.table(dimension), dimension.natural_key
-    candidates = build_dimension(staging, dimension, [LOAD_DATE.name] if warehouse.dated else [], holidays)
-    staged_keys = staging.select(F.col(STAGED_KEY[dimension]).alias(key))
-    stored_keys = narrowed_to(staged_keys, target.read().select(key), [key])
-    screened = screen_rows(candidates.join(stored_keys, key, "left_anti"), target.spec)
+    target, per = warehouse.table(dimension), [LOAD_DATE.name] if warehouse.dated else []
+    screened = screen_rows(_unseen_candidates(staging, target.read(), dimension, per, holidays), target.spec)
     if warehouse.dated:
-        screened = _until_first_accepted(screened, key)
+        screened = _until_first_accepted(screened, dimension.natural_key)
     return append_screened(screened, target, warehouse.rejects(dimension))
 
 
+def _unseen_candidates(
+    staging: DataFrame, stored: DataFrame, dimension: TableSpec, per: Sequence[str], holidays: DataFrame | None
+) -> DataFrame:
+    """A small dimension weeds out the sales as they are scanned. A large one meets only their candidates."""
+    key, staged_key = dimension.natural_key, STAGED_KEY[dimension]
+    stored_keys = stored.select(F.col(key).alias(staged_key))
+    if fits_broadcast(stored_keys):
+        return build_dimension(staging.join(stored_keys, staged_key, "left_anti"), dimension, per, holidays)
+    known = narrowed_to(staging.select(staged_key), stored_keys, [staged_key]).toDF(key)
+    return build_dimension(staging, dimension, per, holidays).join(known, key, "left_anti")
+
+
 def _until_first_accepted(candidates: DataFrame, key: str) -> DataFrame:
     """Drop the candidates that follow an accepted one. The window sees at most one row per load date."""
     accepted_on = F.min(F.when(F.isnull(REASON), F.col(LOAD_DATE.name))).over(Window.partitionBy(key))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, money_sum_or_zero, or_zero, ratio
-from starload.schema import CUSTOMER_DIM, DATE_DIM, MEASURES, MONEY_SUM, SALES_FACT
+from starload.schema import CUSTOMER_DIM, DATE_DIM, MEASURES, MONEY_SUM, PRODUCT_DIM, SALES_FACT
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize
 from starload.star import dated_facts, facts_with
@@ -20,16 +20,28 @@ def net_sales_by_quarter_category(spark: SparkSession, location: str) -> DataFra
     """The main report: units and the three measures by year, quarter and product category.
 
     A sale without a promotion has no net; ``facts_without_net`` tells how many the net sum leaves out.
+    The facts are summed per product and quarter first, so only these sums meet the products.
     """
-    groups = ("cal_year", "cal_quarter", "category")
-    return (
-        facts_with(spark, location, *groups)
-        .groupBy(*groups)
+    quarter = ("cal_year", "cal_quarter")
+    sums = [money_sum(name).alias(name) for name in MEASURES]
+    per_product = (
+        facts_with(spark, location, *quarter)
+        .groupBy(*quarter, "product_id")
         .agg(
-            F.count("*").alias("fact_count"),
+            F.count("*").alias("facts"),
             F.sum("quantity_sold").alias("units"),
-            *(money_sum(name).alias(name) for name in MEASURES),
-            F.count_if(F.isnull("net_sales")).alias("facts_without_net"),
+            *sums,
+            F.count_if(F.isnull("net_sales")).alias("without_net"),
+        )
+    )
+    return (
+        per_product.join(read_table(spark, location, PRODUCT_DIM), "product_id", "left")
+        .groupBy(*quarter, "category")
+        .agg(
+            F.sum("facts").alias("fact_count"),
+            F.sum("units").alias("units"),
+            *sums,
+            F.sum("without_net").alias("facts_without_net"),
         )
     )
 

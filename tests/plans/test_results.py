@@ -4,7 +4,7 @@ import pytest
 
 from starload.plans import duckdb_sql as sql
 from starload.plans import load_jobs, previews, staging_jobs
-from tests.comparing import assert_matches_sql, job_cases
+from tests.comparing import assert_matches_sql, job_cases, plan_of
 
 CASES = job_cases(
     (load_jobs.daily_warehouse_load, sql.DAILY_LOAD_ACCOUNTS),
@@ -50,3 +50,8 @@ def test_result_matches_sql(spark, location, job, query):
 @pytest.mark.parametrize(("job", "query"), CASES)
 def test_empty_tables_are_no_error(spark, empty, job, query):
     assert_matches_sql(job(spark, empty), empty, query)
+
+
+def test_sales_are_reduced_to_versions_before_anything_is_sorted(spark, tiny):
+    below_last_sort = plan_of(previews.product_candidates(spark, tiny)).rpartition("Sort")[2]
+    assert "HashAggregate" in below_last_sort
