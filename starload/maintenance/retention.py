@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.schema import CUSTOMER_DIM, LOAD_DATE, STAR, TableSpec
+from starload.schema import CUSTOMER_DIM, LOAD_DATE, STAGING, STAR, TableSpec
 from starload.session import map_concurrently
+from starload.sources import filesystem
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
@@ -51,7 +52,8 @@ def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
     """Rewrite each table of the star in ``folder`` as a single write, the facts in the order of their days.
 
     Every load adds a folder that all later reads have to list, and scatters late facts. Nothing is deleted,
-    as a running query may still read the old files; the folders that no longer count are returned.
+    as a running query may still read the old files. Returns the folders that no longer count, including those
+    of earlier deliveries in staging.
     """
 
     def compact(spec: TableSpec) -> list[str]:
@@ -62,4 +64,6 @@ def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
             table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
         return table.obsolete_folders()
 
-    return [path for paths in map_concurrently(spark, compact, STAR) for path in paths]
+    obsolete = [path for paths in map_concurrently(spark, compact, STAR) for path in paths]
+    staging = FolderTable(spark, folder, STAGING)
+    return obsolete + (staging.obsolete_folders() if filesystem.exists(spark, staging.path) else [])

@@ -124,10 +124,10 @@ def load_batch(
     The warehouse is created if it is missing. The staging table lies beside it, unless ``staging_location``
     names another place. Returns the accounts of staging and of the seven tables.
     """
+    delivery = read_sales_csv(spark, source)  # A missing source fails here, before any table is touched.
     warehouse = Warehouse(spark, location).create()
     staging = Warehouse(spark, staging_location or location).staging()
     staging.truncate()
-    delivery = read_sales_csv(spark, source)
     records, before = run_concurrently(spark, lambda: stage_batch(delivery, staging), warehouse.sizes)
 
     staged = staging.read()

@@ -5,8 +5,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from starload.maintenance.retention import compact_warehouse
 from starload.plans import duckdb_sql as sql
 from starload.plans.facts import with_natural_keys
 from starload.plans.load import load_batch, load_staged
@@ -56,6 +58,21 @@ def test_two_daily_loads_in_each_kind_of_storage(spark, tmp_path, storage):
     assert rows_of(report, "units", "total_sales", "facts_without_net") == [(5, Decimal("50.25"), 1)]
 
 
+def test_a_missing_source_leaves_the_warehouse_alone(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_batch(spark, str(tmp_path / "mistyped"), str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_loading_goes_on_after_compaction_and_earlier_deliveries_can_expire(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    for store_name in ("Depot", "Kiosk", "Corner"):
+        load_batch(spark, deliver(tmp_path / store_name, sale(), sale(store_name=store_name)), location)
+        obsolete = compact_warehouse(spark, location)
+    assert rows_of(read_table(spark, location, SALES_FACT), "sales_id") == [(1,), (2,), (3,), (4,)]
+    assert f"{location}/staging/00000001-more" in obsolete
+
+
 def test_backfill_equals_loading_day_by_day(spark, tmp_path):
     huge = {"product_name": "Yacht", "price": "$99999999"}
     sales = [
