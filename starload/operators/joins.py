@@ -62,33 +62,40 @@ def lookup(
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it.
-
-    The rows cross each shuffle as narrow as they can: small tables that add no text are joined first, then
-    the large ones by how much text they add, and the other small ones last.
-    """
-    shuffled = [(name,) for name, table in tables.items() if not fits_broadcast(table)]
-    if shuffled and not fits_broadcast(rows):
-        spreads = hot_key_spreads(rows, shuffled)
-        large = {name: as_build_side(tables[name]) for (name,) in shuffled}
+    """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it."""
+    large = [name for name, table in tables.items() if not fits_broadcast(table)]
+    if large and not fits_broadcast(rows):
+        spreads = hot_key_spreads(rows, [(name,) for name in large])
+        prepared = {name: as_build_side(tables[name]) for name in large}
     else:
-        spreads, large = {}, {name: narrowed_to(rows, tables[name], [name]) for (name,) in shuffled}
-
-    def turn(name: str) -> tuple[int, int]:
-        texts = sum(data_type == "string" for column, data_type in tables[name].dtypes if column != name)
-        return 1 if name in large else 2 if texts else 0, texts
+        spreads = {}
+        prepared = {name: narrowed_to(rows, tables[name], [name]) for name in large}
 
     # One hash of all keys feeds every salt, so that no key has to travel on after its own join.
     joined = rows.withColumn("_keys", F.hash(*tables)) if spreads else rows
-    for name in sorted(tables, key=turn):
-        table = large.get(name, tables[name])
-        if (spread := spreads.get((name,))) is None:
+    for name in _join_order(tables, large):
+        table, spread = prepared.get(name, tables[name]), spreads.get((name,))
+        if spread is None:
             joined = _join(joined, table, (name,))
         else:
             joined = _join(salted(joined, spread, ["_keys"]), once_per_salt(table, spread), (name, SALT))
     return joined.drop("_keys")
 
 
+def _join_order(tables: Mapping[str, DataFrame], large: Sequence[str]) -> list[str]:
+    """An order in which the rows gain as little text as they can before each ``large`` table shuffles them."""
+    added_texts = {
+        key: sum(data_type == "string" for column, data_type in table.dtypes if column != key)
+        for key, table in tables.items()
+    }
+    small = [key for key in tables if key not in large]
+    return [
+        *(key for key in small if not added_texts[key]),
+        *sorted(large, key=added_texts.get),
+        *(key for key in small if added_texts[key]),
+    ]
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], sized_like: DataFrame
