@@ -66,6 +66,17 @@ def test_one_measurement_serves_several_lookups(as_if_large, skewed, table):
     assert rows_of(lookup_all(rows, tables), *expected.columns) == rows_of(expected)
 
 
+def test_text_from_a_small_table_is_added_only_after_the_shuffle(spark):
+    rows = spark.range(2_000_000).selectExpr("id AS named", "id AS large", "id AS numbered")
+    tables = {
+        "named": spark.range(9).selectExpr("id AS named", "string(id) AS text"),
+        "large": spark.range(10**9).toDF("large"),
+        "numbered": spark.range(9).selectExpr("id AS numbered", "id AS number"),
+    }
+    last_to_first = re.findall(r"Join \[(\w+)#", plan_of(lookup_all(rows, tables)))
+    assert last_to_first == ["named", "large", "numbered"]
+
+
 def test_a_batch_narrows_a_large_table_unless_it_has_too_many_values(spark, as_if_large, table):
     batch = spark.createDataFrame([(3,), (3,), (500,)], "key int")
     assert rows_of(table.where(touched_by(batch, table, "key"))) == [(3, 3), (None, 399)]

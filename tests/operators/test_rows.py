@@ -1,6 +1,13 @@
 import pytest
 
-from starload.operators.rows import dedupe_by_key, distinct_rows, latest_by_key, literal_rows, project_columns
+from starload.operators.rows import (
+    count_side_by_side,
+    dedupe_by_key,
+    distinct_rows,
+    latest_by_key,
+    literal_rows,
+    project_columns,
+)
 from tests.comparing import rows_of
 
 ROWS = [
@@ -43,3 +50,8 @@ def test_projection_renames_in_the_given_order(rows):
 def test_literal_rows_widen_integers(spark):
     made = literal_rows(spark, [{"name": "a", "size": 1, "flag": True}])
     assert made.dtypes == [("name", "string"), ("size", "bigint"), ("flag", "boolean")]
+
+
+def test_parts_are_counted_side_by_side_with_zeros_for_absent_keys(spark):
+    parts = {"first": spark.sql("VALUES 1, 1, NULL AS t(key)"), "second": spark.sql("VALUES 1, 2 AS t(key)")}
+    assert rows_of(count_side_by_side(parts, "key")) == [(1, 2, 1), (2, 0, 1), (None, 1, 0)]
