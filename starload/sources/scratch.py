@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from starload.sources import filesystem
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage, fixes values that a recomputation might change, and gives the planner a true
-    size. The files go when the enclosing ``scratch_scope`` ends, or else when the application does.
+    size. The files go with ``discard``, when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
@@ -49,7 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
         storage.deleteOnExit(path)
     else:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _remove(rows.sparkSession, _folder_of.pop(rows))
+
+
+def _remove(spark: SparkSession, made_folder: str) -> None:
+    storage, path = filesystem.resolve(spark, made_folder)
+    storage.delete(path, True)
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -75,5 +90,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            storage, path = filesystem.resolve(spark, folder)
-            storage.delete(path, True)
+            _remove(spark, folder)
