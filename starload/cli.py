@@ -9,11 +9,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from pathlib import Path
 
 from starload.functions.calendar import HOLIDAYS_FROM, HOLIDAYS_THROUGH, us_federal_holidays
 from starload.jobs import JOBS, Job
-from starload.maintenance.retention import compact_warehouse
+from starload.maintenance.compaction import TARGET_FILE_BYTES, compact_tables
+from starload.maintenance.repairs import withdraw
 from starload.plans.load import load_batch, load_staged
+from starload.plans.steps import STEPS, run_step
 from starload.plans.warehouse import Warehouse
 from starload.quality.monitoring import summarize_rejects
 from starload.schema import STAGED_SALES
@@ -27,11 +30,18 @@ _PARAMETER_READERS = {int: int, float: float, date: date.fromisoformat}
 
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    holidays = us_federal_holidays(spark, *arguments.holidays)
-    for account in load_batch(spark, arguments.source, arguments.warehouse, holidays, arguments.staging):
+    options = us_federal_holidays(spark, *arguments.holidays), arguments.staging, arguments.names
+    for account in load_batch(spark, arguments.source, arguments.warehouse, *options):
         print(json.dumps(asdict(account)))
 
 
+def _step(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    options = us_federal_holidays(spark, *arguments.holidays), arguments.staging, arguments.names
+    rows_added = run_step(spark, arguments.step, arguments.warehouse, arguments.source, *options)
+    print(json.dumps({"step": arguments.step, "rows_added": rows_added}))
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     staged, holidays = read_table(spark, arguments.feed, STAGED_SALES), us_federal_holidays(spark, *arguments.holidays)
@@ -41,6 +51,13 @@ def _backfill(arguments: argparse.Namespace) -> None:
         print(json.dumps({"table_name": table.name, **counts}))
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    warehouse = Warehouse(spark, arguments.warehouse, dated=True)
+    for day in withdraw(warehouse, read_table(spark, arguments.feed, STAGED_SALES), arguments.load_dates):
+        print(json.dumps({"load_date": day.isoformat(), "reloaded": day not in arguments.load_dates}))
+
+
 def _stage(arguments: argparse.Namespace) -> None:
     staged = stage_arrived_files(build_session(arguments.master), arguments.landing, arguments.folder)
     print(json.dumps({"staged_rows": staged.count()}))
@@ -53,8 +70,8 @@ def _list_rejects(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    for folder in compact_warehouse(build_session(arguments.master), arguments.warehouse):
-        print(json.dumps({"obsolete_folder": folder}))
+    for path in compact_tables(build_session(arguments.master), arguments.warehouse, arguments.target_bytes):
+        print(json.dumps({"obsolete_path": path}))
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -94,14 +111,26 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load one delivery of CSV files into a warehouse")
     load.add_argument("source", help="a CSV file, or a folder of them")
-    load.add_argument("--staging", help="another location than the warehouse for the staging table")
     load.set_defaults(command=_load)
 
+    step = commands.add_parser("step", help="run one step of a load; the tables load from the stored staging table")
+    step.add_argument("step", choices=STEPS)
+    step.add_argument("--source", help="the CSV file or folder for the step 'stage'")
+    step.set_defaults(command=_step)
+
+    for loader in (load, step):
+        loader.add_argument("--staging", help="another location than the warehouse for the staging table")
+        loader.add_argument(
+            "--names",
+            type=lambda path: json.loads(Path(path).read_text(encoding="utf-8")),
+            help='a JSON file with the names of an existing warehouse, such as {"date_dim.full_date": "Date"}',
+        )
+
     backfill = commands.add_parser("backfill", help="load a backlog of deliveries as if they had come day by day")
     backfill.add_argument("feed", help="the location of the table staged_sales")
     backfill.set_defaults(command=_backfill)
 
-    for loader in (load, backfill):
+    for loader in (load, step, backfill):
         loader.add_argument("warehouse", help=_LOCATION_HELP)
         loader.add_argument(
             "--holidays",
@@ -112,6 +141,12 @@ def _parser() -> argparse.ArgumentParser:
             help=f"the range in which new dates are flagged as holidays (default: {HOLIDAYS_FROM} {HOLIDAYS_THROUGH})",
         )
 
+    undo = commands.add_parser("withdraw", help="take backfilled deliveries out again, as if they had never come")
+    undo.add_argument("feed", help="the location of the table staged_sales, with all later deliveries")
+    undo.add_argument("warehouse", help="a warehouse folder")
+    undo.add_argument("load_dates", nargs="+", type=date.fromisoformat, metavar="load_date")
+    undo.set_defaults(command=_withdraw)
+
     stage = commands.add_parser("stage", help="stage the CSV files that have arrived since the last call")
     stage.add_argument("landing", help="the folder in which files arrive")
     stage.add_argument("folder", help="the folder for the staging table and its checkpoint")
@@ -121,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     rejects.add_argument("warehouse", help=_LOCATION_HELP)
     rejects.set_defaults(command=_list_rejects)
 
-    compact = commands.add_parser("compact", help="merge the folders of many loads, and list those that can expire")
+    compact = commands.add_parser("compact", help="merge the small files of many loads, and list those that can expire")
     compact.add_argument("warehouse", help="a warehouse folder")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the wanted size of a file")
     compact.set_defaults(command=_compact)
 
     run = commands.add_parser("run", help="run one job on the tables at a location")

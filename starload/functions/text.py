@@ -53,3 +53,9 @@ def fingerprint(*values: Column | str) -> tuple[Column, Column]:
     Among a trillion different rows, the chance that any two share a fingerprint is below one in 10**14.
     """
     return key_hash(F.lit(1), *values), key_hash(F.lit(2), *values)
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate that names a batch by its rows' values in these columns, whatever their order."""
+    total = F.sum(key_hash(*columns).cast("decimal(38,0)"))
+    return F.left(F.sha2(F.concat_ws(":", F.count("*"), total), 256), F.lit(16))

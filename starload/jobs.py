@@ -8,10 +8,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from starload.maintenance import corrections, derived_tables, history, retention
+from starload.maintenance import compaction, corrections, derived_tables, history, repairs, retention
 from starload.mining import baskets, centrality, duplicates, same_person
 from starload.models import categories, demand, promotions, recommendations, repeat_purchases, segments
-from starload.plans import load_jobs, previews, restart_drill, staging_jobs
+from starload.plans import load_jobs, previews, restart_drill, staging_jobs, steps
 from starload.quality import before_loading, constraints, deliveries, monitoring, natural_keys
 from starload.reports import customers, products, sales, stores
 from starload.sketches import estimates, key_filter
@@ -20,9 +20,9 @@ from starload.streaming import ingest, prices, shoppers, totals
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(load_jobs, staging_jobs, restart_drill, previews),
+    *(load_jobs, steps, staging_jobs, restart_drill, previews),
     *(constraints, deliveries, natural_keys, before_loading, monitoring),
-    *(corrections, history, derived_tables, retention),
+    *(corrections, repairs, history, derived_tables, retention, compaction),
     *(sales, products, stores, customers),
     *(baskets, centrality, duplicates, same_person),
     *(ingest, totals, shoppers, prices),

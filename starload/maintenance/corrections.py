@@ -40,7 +40,7 @@ def upsert_product_dim(spark: SparkSession, location: str, output: str | None =
 
     A missing or unreadable value never erases a stored one. Returns the dimension with each row's ``action``.
     """
-    warehouse = Warehouse.copy_of(spark, location, output, [PRODUCT_DIM])
+    warehouse = Warehouse.changeable_copy_of(spark, location, output, [PRODUCT_DIM])
     described = SOURCE_COLUMNS[PRODUCT_DIM]
     staged = read_table(spark, location, STAGED_SALES).select("line_id", "load_date", *described)
     checked = with_reasons(staged, _PRODUCT_TEXTS)
@@ -55,7 +55,7 @@ def fill_missing_attributes(spark: SparkSession, location: str, output: str | No
 
     No stored value is overwritten and no row is added. Returns one row for each value that was filled in.
     """
-    warehouse = Warehouse.copy_of(spark, location, output, TEXT_DIMENSIONS)
+    warehouse = Warehouse.changeable_copy_of(spark, location, output, TEXT_DIMENSIONS)
     staged = read_table(spark, location, STAGED_SALES)
 
     def fill(spec: TableSpec) -> DataFrame:
@@ -79,7 +79,9 @@ def _last_valid_values(staged: DataFrame, dimension: TableSpec) -> DataFrame:
     def last_valid(column: ColumnSpec) -> Column:
         value = values[column.name]
         is_valid = F.isnotnull(value) if column.max_length is None else F.length(value) <= column.max_length
-        return F.max_by(value, F.when(is_valid, F.col("line_id"))).alias(column.name)
+        # Cleaning turns a missing flag into false, so it is the staged value that must be there.
+        was_delivered = F.isnotnull(column.name) if column.name in staged.columns else F.lit(True)
+        return F.max_by(value, F.when(was_delivered & is_valid, F.col("line_id"))).alias(column.name)
 
     versions = staged.groupBy(*SOURCE_COLUMNS[dimension]).agg(F.max("line_id").alias("line_id"))
     attributes = (column for column in dimension.columns if column.name in dimension.attributes)
@@ -91,7 +93,7 @@ def upsert_facts_by_key(spark: SparkSession, location: str, output: str | None =
 
     Returns the fact table with each row's ``origin``.
     """
-    warehouse = Warehouse.copy_of(spark, location, output, [SALES_FACT])
+    warehouse = Warehouse.changeable_copy_of(spark, location, output, [SALES_FACT])
     return replace_by_key(
         read_table(spark, location, PENDING_FACTS),
         warehouse.table(SALES_FACT),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, or_zero
+from starload.functions.text import content_digest
 from starload.operators.joins import lookup
 from starload.operators.rows import distinct_rows
 from starload.operators.running_table import RunningTable
@@ -86,7 +87,8 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Fold the pending facts into a stored summary per month and store, without rereading the stored facts.
 
-    The first run also summarizes the stored facts. A ``batch_name`` that was folded in before is skipped.
+    The first run also summarizes the stored facts. A batch is skipped if the same rows were folded in before under
+    the same ``batch_name``, so only batches that are meant to count twice need names of their own.
     """
     months = read_table(spark, location, DATE_DIM).select("time_id", month_start("full_date").alias("sale_month"))
     keys = ["sale_month", "store_id"]
@@ -104,8 +106,10 @@ def refresh_monthly_summary(
         )
 
     summary = RunningTable.of_sums(FolderTable(spark, output or new_folder(spark, "summary"), MONTHLY_SUMMARY), keys)
-    summary.fold_in(summarize(SALES_FACT), "stored-facts")
-    summary.fold_in(summarize(PENDING_FACTS), f"batch-{batch_name}")
+    if not summary.table.has_write("stored-facts"):
+        summary.fold_in(summarize(SALES_FACT), "stored-facts")
+    digest = read_table(spark, location, PENDING_FACTS).agg(content_digest(*PENDING_FACTS.names)).first()[0]
+    summary.fold_in(summarize(PENDING_FACTS), f"batch-{batch_name}-{digest}")
     return summary.read()
 
 

@@ -1,8 +1,16 @@
 """What the maintenance jobs return, stated as DuckDB SQL for the tests."""
 
-from starload.functions.duckdb_sql import SIX_IDS, loose, price
-from starload.plans.duckdb_sql import ACCEPTABLE_PENDING_FACTS, LAST_SALES_ID, STAGED_VALUES, has_ids_in
-from starload.schema import TEXT_DIMENSIONS
+from starload.functions.duckdb_sql import SALE_KEY, SIX_IDS, loose, price
+from starload.plans.duckdb_sql import (
+    ACCEPTABLE_PENDING_FACTS,
+    LAST_SALES_ID,
+    ONE_BATCH,
+    STAGED_VALUES,
+    has_ids_in,
+    load_clause,
+)
+from starload.quality.duckdb_sql import DELIVERY_VERDICTS
+from starload.schema import MEASURES, STAR, TEXT_DIMENSIONS, TableSpec
 
 UPSERTED_PRODUCTS = f"""
 WITH latest AS (
@@ -24,12 +32,14 @@ FROM product_dim d FULL JOIN latest l USING (product_name)
 FILLED_ATTRIBUTES = " UNION ALL ".join(
     f"""SELECT '{d.name}' AS table_name, {d.natural_key} AS natural_key, '{c.name}' AS column_name,
             arg_max(s.{c.name}, line_id)::VARCHAR AS filled_value
-        FROM {d.name} JOIN (SELECT line_id, {STAGED_VALUES[d]} FROM staged_sales) s USING ({d.natural_key})
+        FROM {d.name} JOIN (
+            SELECT line_id, {STAGED_VALUES[d]} FROM staged_sales WHERE staged_sales.{c.name} IS NOT NULL
+        ) s USING ({d.natural_key})
         WHERE {d.name}.{c.name} IS NULL
           AND {f"length(s.{c.name}) <= {c.max_length}" if c.max_length else f"s.{c.name} IS NOT NULL"} GROUP BY ALL"""
     for d in TEXT_DIMENSIONS
     for c in d.columns
-    if c.name in d.attributes
+    if c.name in d.attributes and not c.required
 )
 
 UPSERTED_FACTS = f"""
@@ -137,10 +147,57 @@ LEFT JOIN date_dim USING (time_id) GROUP BY ALL
 ANONYMIZED_CUSTOMERS = """
 WITH lapsed AS (
     SELECT customer_id FROM sales_fact JOIN date_dim USING (time_id)
-    GROUP BY customer_id HAVING max(full_date) < DATE '2025-01-01')
+    GROUP BY customer_id HAVING max(full_date) < DATE '2025-01-01'
+    EXCEPT SELECT customer_id FROM customer_dim JOIN staged_sales USING (email) WHERE purchase_date >= '2025-01-01')
 SELECT *, false AS is_erased FROM customer_dim ANTI JOIN lapsed USING (customer_id)
 UNION ALL BY NAME
-SELECT customer_id, '' AS customer_name, 'customer-' || customer_id || '@erased.invalid' AS email, state, country,
+SELECT customer_id, '' AS customer_name, sha256(sha256(email)) || '@erased.invalid' AS email, state, country,
        true AS is_erased
 FROM customer_dim SEMI JOIN lapsed USING (customer_id)
 """
+
+_DESCRIPTION = f"{SALE_KEY}, quantity_sold, total_sales, discount_amount, net_sales"
+_KEYS = SALE_KEY.split(", ")
+
+RELINKED_FACTS = f"""
+WITH early AS ({load_clause(ONE_BATCH, extend_dimensions=False, carried="line_id")} FROM facts_new),
+late AS ({load_clause(ONE_BATCH, carried="line_id")} SELECT DISTINCT * FROM priced),
+judged AS (
+    SELECT line_id, early, late, CASE
+        WHEN {" AND ".join(f"early.{key} IS NOT DISTINCT FROM late.{key}" for key in _KEYS)} THEN 'unchanged'
+        WHEN {" OR ".join(f"abs(round(late.{name}, 2)) >= 100000000" for name in MEASURES)} THEN 'overflow'
+        ELSE 'relinked' END AS verdict
+    FROM early JOIN late USING (line_id))
+SELECT line_id, {", ".join(f"if(verdict = 'relinked', late.{key}, early.{key}) AS {key}" for key in _KEYS)},
+    early.quantity_sold AS quantity_sold,
+    {", ".join(f"if(verdict = 'relinked', round(late.{m}, 2), early.{m})::DECIMAL(10,2) AS {m}" for m in MEASURES)},
+    verdict AS outcome
+FROM judged
+"""
+
+_PASSING_DELIVERIES = f"FROM staged_sales WHERE load_date IN (SELECT load_date FROM ({DELIVERY_VERDICTS}) WHERE passed)"
+
+FACTS_CHANGED_BY_WITHDRAWAL = f"""
+SELECT load_date, {_DESCRIPTION}, count(*) FILTER (earlier) AS facts_before, count(*) - facts_before AS facts_after
+FROM (FROM ({load_clause("FROM staged_sales")} SELECT *, true AS earlier FROM facts_new)
+      UNION ALL FROM ({load_clause(_PASSING_DELIVERIES)} SELECT *, false FROM facts_new))
+GROUP BY load_date, {_DESCRIPTION} HAVING facts_before <> facts_after
+"""
+
+
+def _checksums(table: TableSpec) -> str:
+    def total(term: str, *types: str) -> str:
+        names = [column.name for column in table.columns if column.data_type in types]
+        return " + ".join(["0", *(f"coalesce(sum({term.format(name)}), 0)" for name in names)])
+
+    return f"""
+    SELECT '{table.name}' AS table_name, count(*) AS row_count,
+        {" + ".join(f"count(*) - count({name})" for name in table.names)} AS null_values,
+        ({total("length({})", "string")})::BIGINT AS text_length,
+        ({total("{}", "int", "bigint")})::DECIMAL(38,0) AS integer_sum,
+        ({total("{}", "decimal(10,2)", "decimal(5,2)")})::DECIMAL(38,2) AS decimal_sum
+    FROM {table.name}
+    """
+
+
+TABLE_CHECKSUMS = " UNION ALL ".join(map(_checksums, STAR))

@@ -1,4 +1,4 @@
-"""Keeping a long-lived warehouse in shape: forgetting lapsed customers, and merging the folders of many loads."""
+"""Forgetting the customers who have long stopped buying."""
 
 from __future__ import annotations
 
@@ -7,10 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.schema import CUSTOMER_DIM, LOAD_DATE, STAGING, STAR, TableSpec
-from starload.session import map_concurrently
-from starload.sources import filesystem
-from starload.sources.folder import FolderTable
+from starload.functions.erasure import placeholder_for
+from starload.schema import CUSTOMER_DIM, STAGED_SALES
 from starload.sources.locations import read_table, write_snapshot
 from starload.sources.scratch import new_folder
 from starload.star import dated_facts
@@ -22,11 +20,12 @@ _PERSONAL_DETAILS = ("phone_number", "address", "city", "zip_code", "previous_ci
 def anonymize_lapsed_customers(
     spark: SparkSession, location: str, output: str | None = None, active_from: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Erase the personal details of the customers whose last purchase was before ``active_from``.
+    """Erase the personal details of the customers whose last purchase, stored or staged, was before ``active_from``.
 
     They keep their id, state and country, so their facts still add up in every report, and get a placeholder
-    email that is unique. Without a dated purchase a customer's age is unknown, and they are left as they are.
-    Writes the snapshot ``customer_dim``, in which ``is_erased`` marks the erased rows.
+    email. That is a keyed hash by which loads still recognise them, so a replayed delivery neither restores them
+    nor doubles their sales; see ``functions.erasure``. Without a dated fact a customer's age is unknown, and they
+    are left as they are. Writes the snapshot ``customer_dim``, in which ``is_erased`` marks the erased rows.
     """
     lapsed = (
         dated_facts(spark, location)
@@ -34,36 +33,18 @@ def anonymize_lapsed_customers(
         .agg((F.max("full_date") < active_from).alias("is_erased"))
         .where("is_erased")
     )
+    staged = read_table(spark, location, STAGED_SALES).where(F.col("purchase_date") >= active_from)
+    still_buying = staged.select("email", F.lit(True).alias("still_buys")).distinct()
     erased = {
         "customer_name": F.lit(""),
-        "email": F.concat(F.lit("customer-"), "customer_id", F.lit("@erased.invalid")),
+        "email": placeholder_for(spark, "email"),
         **dict.fromkeys(_PERSONAL_DETAILS, F.lit(None)),
     }
     customers = (
         read_table(spark, location, CUSTOMER_DIM)
         .join(lapsed, "customer_id", "left")
-        .fillna({"is_erased": False})
+        .join(still_buying, "email", "left")
+        .select(*CUSTOMER_DIM.names, (F.isnotnull("is_erased") & F.isnull("still_buys")).alias("is_erased"))
         .withColumns({name: F.when(F.col("is_erased"), value).otherwise(F.col(name)) for name, value in erased.items()})
     )
     return write_snapshot(customers, output or new_folder(spark, "anonymized"), CUSTOMER_DIM.name)
-
-
-def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
-    """Rewrite each table of the star in ``folder`` as a single write, the facts in the order of their days.
-
-    Every load adds a folder that all later reads have to list, and scatters late facts. Nothing is deleted,
-    as a running query may still read the old files. Returns the folders that no longer count, including those
-    of earlier deliveries in staging.
-    """
-
-    def compact(spec: TableSpec) -> list[str]:
-        # Load dates are kept where a warehouse records them, and are null otherwise.
-        table = FolderTable(spark, folder, spec.with_column(LOAD_DATE))
-        if len(table.current_folders()) > 1:
-            order = [name for name in (spec.cluster_by, spec.id_column) if name]
-            table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
-        return table.obsolete_folders()
-
-    obsolete = [path for paths in map_concurrently(spark, compact, STAR) for path in paths]
-    staging = FolderTable(spark, folder, STAGING)
-    return obsolete + (staging.obsolete_folders() if filesystem.exists(spark, staging.path) else [])

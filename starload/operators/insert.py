@@ -7,19 +7,21 @@ a writer that was stopped anywhere can simply run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.integrity import REASON, refused_rows, screen_rows
-from starload.operators.joins import lookup, narrowed_to, new_rows, touched_by
-from starload.operators.ordering import number_and_count
+from starload.functions.text import content_digest
+from starload.operators.integrity import REASON, refuse_repeated_keys, refused_rows, screen_rows
+from starload.operators.joins import lookup, narrowed_to, new_rows
+from starload.operators.ordering import number_batch
 from starload.operators.rows import union_all
+from starload.operators.skew import fits_broadcast
 from starload.schema import LOAD_DATE, TableSpec
-from starload.sources.scratch import materialize, materialize_and_count, materialize_and_measure
-from starload.sources.table import Table
+from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.table import Table, Touched
 
 logger = logging.getLogger(__name__)
 
@@ -50,12 +52,25 @@ class Insertion:
         return self.target.read().where(F.col(self.target.spec.id_column) > self.previous_id)
 
 
-def record_rejects(refused: DataFrame, rejects: Table) -> None:
-    """Add rows with a ``reason`` to a rejects table, unless an earlier attempt has put them there."""
+def record_rejects(refused: DataFrame, rejects: Table, batch_id: Callable[[], str] | None = None) -> None:
+    """Add rows with a ``reason`` to a rejects table, unless an earlier attempt at their batch has put them there.
+
+    Rows with a ``load_date`` belong to the batch of that day. For others, ``batch_id`` is asked to name theirs.
+    """
     values = [name for name in refused.columns if name not in (REASON, LOAD_DATE.name)]
-    load_date = F.col(LOAD_DATE.name) if LOAD_DATE.name in refused.columns else F.lit(None).cast("date")
-    records = refused.select(load_date, REASON, F.to_json(F.struct(*values))).toDF(*rejects.spec.names)
-    rejects.append(records if rejects.is_empty() else new_rows(records, rejects.read(), records.columns))
+    is_dated = LOAD_DATE.name in refused.columns
+    load_date = F.col(LOAD_DATE.name) if is_dated else F.lit(None).cast("date")
+    batch = F.lit(None if is_dated else batch_id()).cast("string")
+    records = refused.select(load_date, REASON, F.to_json(F.struct(*values)), batch).toDF(*rejects.spec.names)
+    if not rejects.is_empty():
+        records = new_rows(records, rejects.read().where(F.col("batch_id").eqNullSafe(batch)), records.columns)
+    rejects.append(records)
+
+
+def touched_by(batch: DataFrame, target: Table, keys: Sequence[str]) -> Touched | None:
+    """The part of a large, clustered table in which a batch's keys may be stored. None stands for all of it."""
+    column = target.spec.cluster_by
+    return Touched.by(batch, column) if column in keys and not fits_broadcast(target.read()) else None
 
 
 def _mark_known(screened: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,35 +93,38 @@ def _mark_known(screened: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return marked.drop("_accepted_in")
 
 
-def _accepted_first(spec: TableSpec) -> list[Column | str]:
-    """The table's own order, with the refused rows at the end.
-
-    It leads with a real column rather than with a flag, because Spark sorts fastest by the leading one.
-    """
-    first, *others = spec.storage_order
-    return [F.asc_nulls_last(F.when(F.isnull(REASON), F.col(first))), F.isnotnull(REASON), *others]
+def _outcome_counts() -> dict[str, Column]:
+    return {"rows_inserted": F.count_if(F.isnull(REASON)), "rows_rejected": F.count(REASON)}
 
 
-def append_screened(screened: DataFrame, target: Table, rejects: Table, row_count: int | None = None) -> Insertion:
+def append_screened(screened: DataFrame, target: Table, rejects: Table, batch_id: Callable[[], str]) -> Insertion:
     """Append the rows that passed ``screen_rows`` under new ids, and record the others as rejects.
 
     Ids are gapless and follow the table's storage order, so the same rows always get the same ids. A table
-    that generates its own ids is left to do so. Give a rough ``row_count`` if the rows may be exact copies.
+    that generates its own ids is left to do so.
     """
-    spec, previous_id = target.spec, target.greatest_id()
-    outcomes = {"rows_inserted": F.count_if(F.isnull(REASON)), "rows_rejected": F.count(REASON)}
-    if target.generates_ids:
-        settled, counts = materialize_and_measure(screened, **outcomes)
-    else:
-        order = _accepted_first(spec)
-        settled, counts = number_and_count(screened, spec.id_column, order, previous_id, row_count, **outcomes)
-
-    insertion = Insertion(target, previous_id, **counts, rejected=refused_rows(settled))
-    if insertion.rows_rejected:
-        record_rejects(insertion.rejected, rejects)
-    if insertion.rows_inserted:
-        target.append(settled.where(F.isnull(REASON)))
-    logger.info("%s: inserted %d rows and rejected %d", spec.name, insertion.rows_inserted, insertion.rows_rejected)
+    settled, counts = materialize_and_measure(screened, **_outcome_counts())
+    return _append_counted(settled, target, rejects, batch_id, **counts)
+
+
+def _append_counted(
+    screened: DataFrame,
+    target: Table,
+    rejects: Table,
+    batch_id: Callable[[], str],
+    rows_inserted: int,
+    rows_rejected: int,
+) -> Insertion:
+    spec = target.spec
+    insertion = Insertion(target, target.greatest_id(), rows_inserted, rows_rejected, refused_rows(screened))
+    if rows_rejected:
+        record_rejects(insertion.rejected, rejects, batch_id)
+    if rows_inserted:
+        accepted = screened.where(F.isnull(REASON)).select(*spec.value_names)
+        if not target.generates_ids:
+            accepted = number_batch(accepted, spec.id_column, spec.storage_order, insertion.previous_id, rows_inserted)
+        target.append(accepted)
+    logger.info("%s: inserted %d rows and rejected %d", spec.name, rows_inserted, rows_rejected)
     return insertion
 
 
@@ -119,17 +137,26 @@ def insert_if_absent(
 ) -> Insertion:
     """Append the offered rows whose ``keys`` no stored row has, null matching null. Stored rows never change.
 
-    Rows of one batch that share a key do not block each other. If the target has a ``load_date`` column,
-    each load date is a batch of its own; otherwise all rows are one batch. If the target is clustered by one
-    of the keys, only those of its parts are read that the batch touches.
+    Rows of one batch that share their ``keys`` do not block each other, but a natural key is only ever stored
+    once: further rows for it are rejected. If the target has a ``load_date`` column, each load date is a batch of
+    its own; otherwise all rows are one batch. If the target is clustered by one of the keys, only those of its
+    parts are read that the batch touches.
     """
     spec = target.spec
-    screened, row_count = materialize_and_count(screen_rows(offered, spec, parents))
-    if target.is_empty() and LOAD_DATE not in spec.columns:
-        marked = screened.withColumn("is_known", F.lit(False))
-    else:
-        stored = target.read().select(*keys)
-        is_touched = touched_by(screened, stored, spec.cluster_by) if spec.cluster_by in keys else F.lit(True)
-        marked = _mark_known(screened, narrowed_to(screened, stored.where(is_touched), keys), keys)
-    insertion = append_screened(marked.where("NOT is_known").drop("is_known"), target, rejects, row_count)
+    digest = content_digest(*spec.value_names)
+    screened, counts = materialize_and_measure(screen_rows(offered, spec, parents), digest=digest, **_outcome_counts())
+    batch_id, marked = counts.pop("digest"), screened.withColumn("is_known", F.lit(False))
+    may_be_known = LOAD_DATE in spec.columns or not target.is_empty()
+    if may_be_known:
+        touched = touched_by(screened, target, keys)
+        stored = target.read_touched(touched) if touched else target.read()
+        marked = _mark_known(screened, narrowed_to(screened, stored.select(*keys), keys), keys)
+
+    unknown = marked.where("NOT is_known").drop("is_known")
+    if spec.natural_key:
+        judged = refuse_repeated_keys(unknown, spec, target.read())
+        unknown, counts = materialize_and_measure(judged, **_outcome_counts())
+    elif may_be_known:
+        counts = dict(zip(_outcome_counts(), unknown.agg(*_outcome_counts().values()).first()))
+    insertion = _append_counted(unknown, target, rejects, lambda: batch_id, **counts)
     return replace(insertion, known=marked.where("is_known").select(*spec.value_names))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import list_of
-from starload.operators.joins import lookup, lookup_all
+from starload.operators.joins import lookup, lookup_all, new_rows
+from starload.operators.rows import dedupe_by_key, union_all
 from starload.schema import ColumnSpec, TableSpec
 
 REASON = "reason"
@@ -89,15 +90,24 @@ def with_reasons(
 def screen_rows(rows: DataFrame, table: TableSpec, parents: Mapping[TableSpec, DataFrame] | None = None) -> DataFrame:
     """Fit rows to a table's value columns and give each its ``reason``, ready for a writer.
 
-    Only a refused row also keeps its values as they were offered, so the others travel in the table's own,
-    narrower types.
+    Only a row that is refused, or may yet be for its natural key, also keeps its values as they were offered. The
+    others travel in the table's own, narrower types.
     """
     fitted = (offer.fitted for offer in _offers(rows, table))
-    as_offered = F.when(F.isnotnull(REASON), F.struct(*rows.columns))
+    as_offered = F.when(F.isnotnull(REASON) | F.lit(bool(table.natural_key)), F.struct(*rows.columns))
     screened = with_reasons(rows, table, parents).select(*fitted, REASON, as_offered)
     return screened.toDF(*table.value_names, REASON, _OFFERED)
 
 
+def refuse_repeated_keys(screened: DataFrame, table: TableSpec, stored: DataFrame) -> DataFrame:
+    """Refuse under the rule ``unique`` all valid rows but the first of each natural key that is not ``stored``."""
+    key, valid = table.natural_key, screened.where(F.isnull(REASON))
+    firsts = dedupe_by_key(valid, [key], table.storage_order)
+    accepted = new_rows(firsts, stored, [key])
+    repeated = valid.exceptAll(accepted).withColumn(REASON, F.lit(f"{key}:unique"))
+    return union_all([accepted, repeated, screened.where(F.isnotnull(REASON))])
+
+
 def refused_rows(screened: DataFrame) -> DataFrame:
     """The rows that did not pass ``screen_rows``, as they were offered and with their ``reason``."""
     return screened.where(F.isnotnull(REASON)).select(f"{_OFFERED}.*", REASON)

@@ -12,9 +12,6 @@ from starload.operators.rows import union_all
 from starload.operators.skew import SALT, Key, as_build_side, fits_broadcast, hot_key_spreads, once_per_salt, salted
 from starload.session import shuffle_partitions
 
-# The most values that are spelt out in a filter: 27 years of days.
-_MAX_LISTED_VALUES = 10_000
-
 
 def _join(rows: DataFrame, table: DataFrame, key: Key, how: str = "left", null_safe: bool = False) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in key}
@@ -140,21 +137,6 @@ def join_as_of(rows: DataFrame, observations: DataFrame, key: str, day: str) ->
     )
 
 
-def touched_by(batch: DataFrame, stored: DataFrame, column: str) -> Column:
-    """A condition that rules out the stored rows whose integer ``column`` has a value that ``batch`` lacks.
-
-    The values are spelt out so that they reach the scan, which then skips the rest of a table that is kept in
-    their order. For a small table, or a batch with too many values, it rules out nothing.
-    """
-    if fits_broadcast(stored):
-        return F.lit(True)
-    values = [value for (value,) in batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
-    if len(values) > _MAX_LISTED_VALUES:
-        return F.lit(True)
-    listed = ", ".join(f"{value:d}" for value in values if value is not None)
-    return F.isnull(column) | F.expr(f"`{column}` IN ({listed})") if listed else F.isnull(column)
-
-
 def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys that occur on both sides, null matching null.
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import or_zero
 from starload.operators.rows import union_all
-from starload.session import partitions_for
+from starload.operators.skew import fits_broadcast
+from starload.session import fits_one_task, partitions_for
 from starload.sources.scratch import materialize
 from starload.sources.table import greatest
 
@@ -53,26 +54,26 @@ def number_rows(
 
     Names in ``order_by`` sort ascending with nulls last. Tied rows get consecutive numbers.
     """
-    return number_and_count(rows, name, order_by, after, row_count)[0]
-
-
-def number_and_count(
-    rows: DataFrame,
-    name: str,
-    order_by: Sequence[Column | str],
-    after: int = 0,
-    row_count: int | None = None,
-    **counts: Column,
-) -> tuple[DataFrame, dict[str, int]]:
-    """``number_rows``, which also takes named counts of the rows while it measures the ranges."""
     ranged = _cut_into_ranges(rows, _sort_order(order_by), row_count)
-    measured = ranged.groupBy("_range").agg(F.count("*"), *counts.values()).toDF("range_no", "size", *counts)
-    ranges = measured.collect()  # One row per shuffle partition.
-    sizes = {row.range_no: row.size for row in ranges}
+    sizes = dict(ranged.groupBy("_range").count().collect())  # One row per shuffle partition.
     starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=after + 1)
     number = F.expr(f"array({', '.join(map(str, starts))})[_range] + _place")
-    totals = {count: sum(row[count] for row in ranges) for count in counts}
-    return ranged.select(number.alias(name), *rows.columns), totals
+    return ranged.select(number.alias(name), *rows.columns)
+
+
+def number_batch(rows: DataFrame, name: str, order_by: Sequence[str], after: int, row_count: int) -> DataFrame:
+    """``number_rows`` for at most ``row_count`` rows that are read once. A small batch needs no job of its own."""
+    if not fits_one_task(row_count):
+        return number_rows(rows, name, order_by, after, row_count)
+    in_order = rows.coalesce(1).sortWithinPartitions(*_sort_order(order_by))
+    return in_order.select((F.monotonically_increasing_id() + after + 1).alias(name), *rows.columns)
+
+
+def clustered(rows: DataFrame, order_by: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Sort rows into ``parts`` ranges, by default of the size that Spark advises, whose files will not overlap."""
+    if parts == 1 or (parts is None and fits_broadcast(rows)):
+        return rows.coalesce(1).sortWithinPartitions(*order_by)
+    return rows.repartitionByRange(*([parts] if parts else []), *order_by).sortWithinPartitions(*order_by)
 
 
 def assign_surrogate_keys(

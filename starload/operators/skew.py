@@ -16,14 +16,22 @@ SALT = "_salt"
 
 # Key frequencies are measured on this share of the rows. They decide where rows are joined, never which.
 _SAMPLED_SHARE = 0.02
-# A key is hot if it fills over half a shuffle partition. Below 0.1% of the rows, adaptive execution splits it.
-_MAX_HOT_KEYS = 1000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether Spark's size estimate of ``rows``, cut into ``parts``, is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
+    return estimated_bytes(rows) <= limit * parts
+
+
+def unshuffled_if_small(rows: DataFrame) -> DataFrame:
+    """Put rows that are within the broadcast limit into one partition, where aggregating them needs no shuffle."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
 
 
 def as_build_side(table: DataFrame) -> DataFrame:
@@ -35,8 +43,9 @@ def as_build_side(table: DataFrame) -> DataFrame:
 def hot_key_spreads(rows: DataFrame, keys: Sequence[Key], salts_per_partition: int = 16) -> dict[Key, Column]:
     """For each of the keys that has hot values, an expression for the number of salts that a row's value needs.
 
-    One pass serves all keys. A hot value gets the share of the shuffle partitions that it has of the rows.
-    Salts land in partitions at random, so they only even out if there are several for each.
+    One pass serves all keys. A value is hot if it fills over half a shuffle partition, however many there are, and
+    gets about the share of them that it has of the rows. Salts land in partitions at random, so they only even
+    out if there are several for each. Their numbers are powers of two, so that a few set lookups find a value's.
     """
     # The casts make the expression agree on both sides of a join whose key types differ.
     hashes = [F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)) for key in keys]
@@ -44,15 +53,15 @@ def hot_key_spreads(rows: DataFrame, keys: Sequence[Key], salts_per_partition: i
     counts = sampled.groupBy("key_no", "value").count()
     share = F.col("count") * len(keys) / counts.agg(F.sum("count")).scalar()
     partitions = shuffle_partitions(rows.sparkSession)
-    hot = counts.where(share > 1 / min(2 * partitions, _MAX_HOT_KEYS))
-    salts = F.ceil(share * partitions * salts_per_partition)
+    hot = counts.where(share > 1 / (2 * partitions))
+    doublings = F.greatest(F.ceil(F.log2(share * partitions * salts_per_partition)), F.lit(0))
 
-    spreads = defaultdict(list)
-    for key_no, value, spread in hot.select("key_no", "value", salts).collect():
-        spreads[key_no] += [F.lit(value), F.lit(spread)]
+    tiers = defaultdict(lambda: defaultdict(list))
+    for key_no, value, power in hot.select("key_no", "value", doublings).collect():
+        tiers[key_no][1 << power].append(value)
     return {
-        keys[key_no]: F.coalesce(F.try_element_at(F.create_map(*entries), hashes[key_no]), F.lit(1))
-        for key_no, entries in spreads.items()
+        keys[key_no]: F.coalesce(*(F.when(hashes[key_no].isin(values), n) for n, values in by_salts.items()), F.lit(1))
+        for key_no, by_salts in tiers.items()
     }
 
 

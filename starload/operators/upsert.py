@@ -1,21 +1,41 @@
-"""Writers that change stored rows. Each builds the table's next version beside the current one, which stays
-in force until the new one is complete."""
+"""Writers that change stored rows. They write anew only the files that hold such rows, and the old ones stay in
+force until the new ones are complete. A table that is not kept in a folder is refused before anything is written."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.insert import record_rejects
+from starload.functions.text import content_digest
+from starload.operators.insert import record_rejects, touched_by
 from starload.operators.integrity import REASON, refused_rows, screen_rows
-from starload.operators.joins import lookup, shared_keys, touched_by
-from starload.operators.ordering import number_rows
-from starload.operators.rows import union_all
+from starload.operators.joins import lookup, shared_keys
+from starload.operators.ordering import clustered, number_batch
 from starload.schema import TableSpec
-from starload.sources.scratch import materialize, materialize_and_count
-from starload.sources.table import Table
+from starload.sources.folder import in_folder
+from starload.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from starload.sources.table import Table, Touched
+
+
+def exchange_rows(target: Table, old_keys: DataFrame, added: DataFrame, touched: Touched | None = None) -> None:
+    """In one step, remove the rows that match one of the distinct ``old_keys``, null matching null, and add others."""
+    table, keys = in_folder(target), old_keys.columns
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        kept = lookup(rows, old_keys, keys, "left_anti", null_safe=True)
+        return clustered(kept.unionByName(added), table.spec.file_order)
+
+    files = table.files_with(lambda rows: lookup(rows, old_keys, keys, "left_semi", null_safe=True), touched)
+    table.replace_files(files, rewrite)
+
+
+def delete_rows(target: Table, condition: Column) -> None:
+    """Remove the rows for which a condition is true. Nothing is written if there are none."""
+    table = in_folder(target)
+    if files := table.files_with(lambda rows: rows.where(condition)):
+        table.replace_files(files, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
 
 def merge_by_natural_key(offered: DataFrame, target: Table) -> DataFrame:
@@ -24,7 +44,7 @@ def merge_by_natural_key(offered: DataFrame, target: Table) -> DataFrame:
     Non-null values overwrite those of a stored key, which keeps its id (``updated``, or ``unchanged`` if they
     were the same). Unseen keys are ``inserted``. Nothing is written if nothing changes.
     """
-    spec = target.spec
+    spec = in_folder(target).spec
     key, stored = spec.natural_key, target.read()
     before = stored.select(spec.id_column, key, F.struct(*spec.attributes).alias("_before"))
     merged = (F.coalesce(name, f"_before.{name}").alias(name) for name in spec.attributes)
@@ -37,9 +57,8 @@ def merge_by_natural_key(offered: DataFrame, target: Table) -> DataFrame:
     is_new = F.isnull(spec.id_column)
     if change_count:
         unseen = changes.where(is_new).drop(spec.id_column)
-        inserted = number_rows(unseen, spec.id_column, [key], after=target.greatest_id())
-        untouched = stored.join(changes, key, "left_anti")
-        target.replace(untouched.unionByName(changes.where(~is_new)).unionByName(inserted))
+        inserted = number_batch(unseen, spec.id_column, [key], target.greatest_id(), change_count)
+        exchange_rows(target, changes.select(key), changes.where(~is_new).unionByName(materialize(inserted)))
 
     actions = changes.select(key, F.when(is_new, "inserted").otherwise("updated").alias("action"))
     return target.read().join(actions, key, "left").select(*spec.names, "action").fillna({"action": "unchanged"})
@@ -56,19 +75,23 @@ def replace_by_key(
 
     Returns the table with an ``origin``: ``kept`` for an untouched row, ``replacement`` for an added row
     whose key was stored, else ``new``. Added rows get new ids. Rejected rows remove nothing. If the target is
-    clustered by one of the keys, the parts that the batch does not touch are carried over without a shuffle.
+    clustered by one of the keys, only those of its parts are read that the batch touches.
     """
-    spec = target.spec
-    stored, previous_id = target.read(), target.greatest_id()
-    screened, row_count = materialize_and_count(screen_rows(offered, spec, parents))
-    record_rejects(refused_rows(screened), rejects)
+    spec, previous_id = in_folder(target).spec, target.greatest_id()
+    screened, totals = materialize_and_measure(
+        screen_rows(offered, spec, parents),
+        accepted=F.count_if(F.isnull(REASON)),
+        digest=content_digest(*spec.value_names),
+    )
+    record_rejects(refused_rows(screened), rejects, lambda: totals["digest"])
 
     accepted = screened.where(F.isnull(REASON)).select(*spec.value_names)
-    is_touched = touched_by(accepted, stored, spec.cluster_by) if spec.cluster_by in keys else F.lit(True)
-    replaced_keys = materialize(shared_keys(accepted, stored.where(is_touched), keys))
-    kept = lookup(stored.where(is_touched), replaced_keys, keys, "left_anti", null_safe=True)
-    numbered = number_rows(accepted, spec.id_column, spec.storage_order, previous_id, row_count)
-    target.replace(union_all([stored.where(~is_touched), kept, numbered]))
+    touched = touched_by(accepted, target, keys)
+    stored = target.read_touched(touched) if touched else target.read()
+    replaced_keys = materialize(shared_keys(accepted, stored, keys))
+    if totals["accepted"]:
+        numbered = number_batch(accepted, spec.id_column, spec.storage_order, previous_id, totals["accepted"])
+        exchange_rows(target, replaced_keys, materialize(numbered), touched)
 
     table, is_added = target.read(), F.col(spec.id_column) > previous_id
     origins = replaced_keys.withColumn("origin", F.lit("replacement"))

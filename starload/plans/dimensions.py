@@ -76,6 +76,13 @@ def build_dimension(
     return mark_holidays(calendar_attributes(candidates, "full_date"), "full_date", holidays)
 
 
+def distinct_versions(staging: DataFrame, dimension: TableSpec) -> DataFrame:
+    """All the different rows that the staged sales give for a dimension, not reduced to one for each key."""
+    if dimension == DATE_DIM:
+        return build_dimension(staging, dimension)
+    return project_columns(staging, staged_values(dimension)).distinct()
+
+
 def build_customer_dim(staging: DataFrame) -> DataFrame:
     """One customer per email, with the full name and the contact details."""
     return build_dimension(staging, CUSTOMER_DIM)

@@ -23,6 +23,7 @@ from starload.schema import (
     PAYMENT_METHOD_DIM,
     PRODUCT_DIM,
     PROMOTION_DIM,
+    SALES_FACT,
     STAGING,
     STAR,
     STORE_DIM,
@@ -86,10 +87,11 @@ def _extended(dimension: TableSpec) -> str:
     """
 
 
-def load_clause(batches: str, into_empty: bool = False, extend_dimensions: bool = True) -> str:
+def load_clause(batches: str, into_empty: bool = False, extend_dimensions: bool = True, carried: str = "") -> str:
     """A WITH clause that loads ``batches``, one per load date.
 
     It defines ``<dimension>_before``, ``_new`` and ``_after``, ``facts`` with an outcome, and ``facts_new``.
+    The facts keep the staged column ``carried``.
     """
     before = ", ".join(f"{t.name}_before AS (SELECT * FROM {t.name} WHERE NOT {into_empty})" for t in STAR)
     joins = " ".join(
@@ -100,13 +102,13 @@ def load_clause(batches: str, into_empty: bool = False, extend_dimensions: bool
     return f"""
     WITH batches AS ({batches}), {before}, {", ".join(map(_extended, DIMENSIONS))},
     priced AS (
-        SELECT b.load_date, {SIX_IDS}, customer_dim.email, product_dim.product_name,
+        SELECT b.load_date, {carried and f"b.{carried},"} {SIX_IDS}, customer_dim.email, product_dim.product_name,
                date_dim.full_date AS purchase_date, store_dim.store_name, payment_method_dim.payment_type,
                promotion_dim.promotion_name, b.quantity AS quantity_sold,
                product_dim.price::DECIMAL(21,2) * b.quantity AS total_sales,
                product_dim.price * promotion_dim.discount_percentage * 0.01 AS discount_amount,
                total_sales - discount_amount AS net_sales
-        FROM (SELECT load_date, {SALE_KEY}, {QUANTITY} AS quantity FROM batches) b {joins}),
+        FROM (SELECT load_date, {SALE_KEY}, {QUANTITY} AS quantity, {carried} FROM batches) b {joins}),
     facts AS (
         SELECT *, CASE
             WHEN {has_ids_in("sales_fact_before", "priced")} THEN 'known'
@@ -139,6 +141,8 @@ FROM (
 
 CSV_RECORDS = f"SELECT * EXCLUDE (file_name) FROM ({CSV_RECORDS_BY_FILE})"
 
+_CSV_LOAD = load_clause(f"SELECT *, DATE '2000-01-01' AS load_date FROM ({CSV_RECORDS})")
+
 
 def _dimension_account(dimension: TableSpec) -> str:
     name, key = dimension.name, dimension.natural_key
@@ -150,7 +154,7 @@ def _dimension_account(dimension: TableSpec) -> str:
 
 
 DAILY_LOAD_ACCOUNTS = f"""
-{load_clause(f"SELECT *, DATE '2000-01-01' AS load_date FROM ({CSV_RECORDS})")},
+{_CSV_LOAD},
 accounts(table_name, rows_before, rows_offered, rows_known, rows_inserted) AS (
     SELECT 'staging', 0, count(*), 0, count(*) FROM batches
     UNION ALL {" UNION ALL ".join(map(_dimension_account, DIMENSIONS))}
@@ -326,3 +330,54 @@ SELECT {SALE_KEY}, line_id, load_date, quantity_sold, price, total_sales,
        count(*) OVER (PARTITION BY {SALE_KEY}) - 1 AS rows_dropped
 FROM staged_sales QUALIFY row_number() OVER (PARTITION BY {SALE_KEY} ORDER BY line_id DESC) = 1
 """
+
+FACTS_AFTER_DAILY_LOAD = f"""
+{_CSV_LOAD}
+SELECT {SALE_KEY}, quantity_sold, total_sales, discount_amount, net_sales, true AS is_new FROM facts_new
+UNION ALL
+SELECT {", ".join(d.natural_key for d in DIMENSIONS)}, quantity_sold, total_sales, discount_amount, net_sales, false
+FROM sales_fact {" ".join(f"LEFT JOIN {d.name} USING ({d.id_column})" for d in DIMENSIONS)}
+"""
+
+
+def _stored_since(table: TableSpec, rows: str, step_no: int) -> str:
+    return f"SELECT '{table.name}', {step_no}, {' + '.join(f'({n} IS NULL)::INT' for n in table.names)} FROM {rows}"
+
+
+_IN_STEP_ORDER = (CUSTOMER_DIM, DATE_DIM, PRODUCT_DIM, STORE_DIM, PROMOTION_DIM, PAYMENT_METHOD_DIM)
+
+TABLES_AFTER_EACH_STEP = f"""
+{_CSV_LOAD},
+stored(table_name, since, gaps) AS (
+    {_stored_since(STAGING, "batches", 2)} UNION ALL {_stored_since(SALES_FACT, "facts_new", 9)}
+    UNION ALL {" UNION ALL ".join(_stored_since(t, t.name, 0) for t in STAR)}
+    UNION ALL {" UNION ALL ".join(_stored_since(t, f"{t.name}_new", n) for n, t in enumerate(_IN_STEP_ORDER, 3))})
+SELECT step_no, table_name, count(*) FILTER (since <= step_no) AS row_count,
+       coalesce(sum(gaps) FILTER (since <= step_no), 0)::BIGINT AS null_values
+FROM (SELECT *, unnest(range(1, 10))::INT AS step_no FROM unnest({[t.name for t in (STAGING, *STAR)]}) t(table_name))
+LEFT JOIN stored USING (table_name) GROUP BY step_no, table_name
+"""
+
+
+def _offered_versions(dimension: TableSpec) -> str:
+    name, key = dimension.name, dimension.natural_key
+    known_by = dimension.value_names if dimension == PAYMENT_METHOD_DIM else [key]
+    same = " AND ".join(f"d.{column} IS NOT DISTINCT FROM v.{column}" for column in known_by)
+    limits = (f"coalesce(length({c.name}), 0) <= {c.max_length}" for c in dimension.columns if c.max_length)
+    return f"""
+    SELECT '{name}' AS table_name, {key}::VARCHAR AS natural_key,
+        EXISTS (FROM {name} d WHERE {same}) AS is_known, {key} IS NOT NULL AND {" AND ".join(limits)} AS is_valid,
+        (SELECT count(*) FROM {name} d WHERE d.{key} = v.{key}) AS stored_before
+    FROM (SELECT DISTINCT {STAGED_VALUES[dimension]} FROM staged_sales) v
+    """
+
+
+UNIQUE_KEY_OUTCOMES = f"""
+SELECT table_name, natural_key, offered_rows, known_rows, offered_rows - known_rows - valid_rows AS invalid_rows,
+       valid_rows - inserted_rows AS duplicate_rows, inserted_rows, stored_before + inserted_rows AS stored_rows
+FROM (
+    SELECT table_name, natural_key, stored_before, count(*) AS offered_rows, count(*) FILTER (is_known) AS known_rows,
+           count(*) FILTER (is_valid AND NOT is_known) AS valid_rows,
+           least(valid_rows, 1 - stored_before) AS inserted_rows
+    FROM ({" UNION ALL ".join(map(_offered_versions, DIMENSIONS))}) GROUP BY table_name, natural_key, stored_before)
+"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +17,42 @@ from starload.schema import DIMENSIONS, FACT_KEY, LOAD_DATE, MEASURES, SALE_KEY,
 # The staged column that holds each dimension's natural key.
 STAGED_KEY = dict(zip(DIMENSIONS, SALE_KEY))
 
+# The number of the run that first took on the delivery of each day.
+Runs = Mapping[date, int]
+
 # The dimension attributes that measures are computed from.
 _PRICING = ("price", "discount_percentage")
 
 
-def lookup_dimension_keys(sales: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def _turn(runs: Runs) -> Column:
+    """A value by which deliveries count as loaded one after another: by run, and within a run by date.
+
+    Runs that continue in date order need not be told apart, so this is nearly always just the date.
+    """
+    in_turn = sorted(runs, key=lambda day: (runs[day], day))
+    setbacks = [place for place in range(1, len(in_turn)) if in_turn[place] < in_turn[place - 1]]
+    load_date, stretches = F.col(LOAD_DATE.name), pairwise([*setbacks, len(in_turn)])
+    late = [F.when(load_date.isin(in_turn[start:end]), start) for start, end in stretches]
+    return F.struct(F.coalesce(*late, F.lit(0)).alias("stretch"), load_date) if late else load_date
+
+
+def lookup_dimension_keys(
+    sales: DataFrame, dimensions: Mapping[TableSpec, DataFrame], runs: Runs | None = None
+) -> DataFrame:
     """Add each dimension's id, and put the stored ``price`` and ``discount_percentage`` in place of the sale's.
 
     Keys match exactly. A null or unknown key keeps the sale, with nulls for that dimension. So does a
-    dimension row whose ``load_date`` is after the sale's, since it was not there when the sale came.
+    dimension row that a later delivery brought, since it was not there when the sale came. A delivery is later if
+    it came in a later one of the ``runs``, or in the same one with a greater ``load_date``.
     """
-    tables, fetched, hidden = {}, [], {}
+    tables, fetched, hidden, turn = {}, [], {}, _turn(runs or {})
     for dimension, stored in dimensions.items():
         key = STAGED_KEY[dimension]
         taken = [dimension.id_column, *(name for name in _PRICING if name in dimension.names)]
         columns = [F.col(dimension.natural_key).alias(key), *taken]
         if LOAD_DATE.name in stored.columns:
-            columns.append(F.col(LOAD_DATE.name).alias(f"_{key}_since"))
-            too_early = F.col(LOAD_DATE.name) < F.col(f"_{key}_since")
+            columns.append(turn.alias(f"_{key}_since"))
+            too_early = turn < F.col(f"_{key}_since")
             hidden.update({name: F.when(too_early, None).otherwise(F.col(name)) for name in taken})
         tables[key] = stored.select(*columns)
         fetched += taken
@@ -41,7 +61,10 @@ def lookup_dimension_keys(sales: DataFrame, dimensions: Mapping[TableSpec, DataF
 
 
 def build_sales_fact(
-    staging: DataFrame, dimensions: Mapping[TableSpec, DataFrame], discount_basis: DiscountBasis = "unit"
+    staging: DataFrame,
+    dimensions: Mapping[TableSpec, DataFrame],
+    discount_basis: DiscountBasis = "unit",
+    runs: Runs | None = None,
 ) -> DataFrame:
     """One fact per staged row: the six ids, the quantity and three exact measures.
 
@@ -51,7 +74,7 @@ def build_sales_fact(
     dated = any(LOAD_DATE.name in stored.columns for stored in dimensions.values())
     carried = [LOAD_DATE.name] if dated else []
     sales = staging.select(*SALE_KEY, parse_quantity("quantity_sold").alias("quantity_sold"), *carried)
-    priced = sales_measures(lookup_dimension_keys(sales, dimensions), discount_basis)
+    priced = sales_measures(lookup_dimension_keys(sales, dimensions, runs), discount_basis)
     return priced.select(*FACT_KEY, "quantity_sold", *MEASURES, *carried)
 
 

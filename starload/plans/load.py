@@ -9,20 +9,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.functions.erasure import is_placeholder, placeholder_for
+from starload.functions.text import content_digest
 from starload.operators.insert import Insertion, append_screened, insert_if_absent
 from starload.operators.integrity import REASON, screen_rows
-from starload.operators.joins import narrowed_to
-from starload.operators.skew import fits_broadcast
+from starload.operators.joins import lookup, narrowed_to
+from starload.operators.skew import fits_broadcast, unshuffled_if_small
 from starload.plans.dimensions import build_dimension
-from starload.plans.facts import STAGED_KEY, build_sales_fact
+from starload.plans.facts import STAGED_KEY, Runs, build_sales_fact
 from starload.plans.warehouse import Warehouse
-from starload.schema import DIMENSIONS, FACT_KEY, LOAD_DATE, SALES_FACT, STAGING, TableSpec
+from starload.schema import CUSTOMER_DIM, DIMENSIONS, FACT_KEY, LOAD_DATE, SALE_KEY, SALES_FACT, STAGING, TableSpec
 from starload.session import map_concurrently, run_concurrently
 from starload.sources.csv_files import read_sales_csv
+from starload.sources.renamed import Names
 from starload.sources.scratch import scratch_scope
 from starload.sources.table import Table
 
@@ -42,6 +46,18 @@ class TableAccount:
     rows_after: int
 
 
+class _BatchId:
+    """Names a delivery by its sales, when the first table has to record a reject of it."""
+
+    def __init__(self, staging: DataFrame) -> None:
+        self._staging, self._lock, self._digest = staging, Lock(), None
+
+    def __call__(self) -> str:
+        with self._lock:
+            self._digest = self._digest or self._staging.agg(content_digest(*SALE_KEY, "quantity_sold")).first()[0]
+        return self._digest
+
+
 def stage_batch(records: DataFrame, staging: Table) -> int:
     """Append a delivery to the staging table and return its row count. An empty one writes nothing.
 
@@ -50,9 +66,9 @@ def stage_batch(records: DataFrame, staging: Table) -> int:
     if records.isEmpty():
         logger.info("The delivery has no records")
         return 0
-    rows_before = 0 if staging.is_empty() else staging.read().count()
+    rows_before = staging.row_count()
     staging.append(records)
-    row_count = staging.read().count() - rows_before
+    row_count = staging.row_count() - rows_before
     logger.info("Staged %d records", row_count)
     return row_count
 
@@ -64,11 +80,31 @@ def load_dimension(
 
     In a dated warehouse a key has one candidate per delivery, and the first that is accepted stays.
     """
+    staging = unshuffled_if_small(staging)
+    return _load_dimension(staging, warehouse, dimension, holidays, _BatchId(staging))
+
+
+def _load_dimension(
+    staging: DataFrame, warehouse: Warehouse, dimension: TableSpec, holidays: DataFrame | None, batch_id: _BatchId
+) -> Insertion:
     target, per = warehouse.table(dimension), [LOAD_DATE.name] if warehouse.dated else []
-    screened = screen_rows(_unseen_candidates(staging, target.read(), dimension, per, holidays), target.spec)
+    stored = target.read()
+    if dimension == CUSTOMER_DIM:
+        staging = respect_erasures(staging, stored)
+    screened = screen_rows(_unseen_candidates(staging, stored, dimension, per, holidays), target.spec)
     if warehouse.dated:
         screened = _until_first_accepted(screened, dimension.natural_key)
-    return append_screened(screened, target, warehouse.rejects(dimension))
+    return append_screened(screened, target, warehouse.rejects(dimension), batch_id)
+
+
+def respect_erasures(staging: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give the sales of erased customers their placeholder email, so that no delivery brings them back."""
+    erased = customers.where(is_placeholder("email")).selectExpr("email AS _placeholder", "email AS _stored_email")
+    if erased.isEmpty():
+        return staging
+    hashed = staging.withColumn("_placeholder", placeholder_for(staging.sparkSession, "email"))
+    found = lookup(hashed, erased, ["_placeholder"])
+    return found.withColumn("email", F.coalesce("_stored_email", "email")).select(*staging.columns)
 
 
 def _unseen_candidates(
@@ -91,10 +127,14 @@ def _until_first_accepted(candidates: DataFrame, key: str) -> DataFrame:
 
 
 def load_facts(
-    staging: DataFrame, warehouse: Warehouse, dimensions: dict[TableSpec, DataFrame] | None = None
+    staging: DataFrame,
+    warehouse: Warehouse,
+    dimensions: dict[TableSpec, DataFrame] | None = None,
+    runs: Runs | None = None,
 ) -> Insertion:
     """Append the staged sales whose six ids no stored fact has, looked up in the warehouse's dimensions."""
-    facts = build_sales_fact(staging, dimensions or warehouse.dimensions())
+    dimensions = dimensions or warehouse.dimensions()
+    facts = build_sales_fact(respect_erasures(staging, dimensions[CUSTOMER_DIM]), dimensions, runs=runs)
     return insert_if_absent(facts, warehouse.table(SALES_FACT), FACT_KEY, warehouse.rejects(SALES_FACT))
 
 
@@ -104,12 +144,31 @@ def load_staged(
     """Load staged rows: the six dimensions side by side, then the facts against the extended dimensions.
 
     The rows are one batch. A dated warehouse instead ends up as if each ``load_date`` had been loaded in
-    turn, though all of them are handled in one pass.
+    turn, though all of them are handled in one pass. A delivery that was missed finds all that earlier runs stored.
     """
+    gathered = unshuffled_if_small(staging)
+    runs, batch_id = _register_deliveries(gathered, warehouse) if warehouse.dated else None, _BatchId(gathered)
     insertions = map_concurrently(
-        staging.sparkSession, lambda dimension: load_dimension(staging, warehouse, dimension, holidays), DIMENSIONS
+        staging.sparkSession, lambda spec: _load_dimension(gathered, warehouse, spec, holidays, batch_id), DIMENSIONS
     )
-    return {**dict(zip(DIMENSIONS, insertions)), SALES_FACT: load_facts(staging, warehouse)}
+    return {**dict(zip(DIMENSIONS, insertions)), SALES_FACT: load_facts(staging, warehouse, runs=runs)}
+
+
+def _register_deliveries(staging: DataFrame, warehouse: Warehouse) -> Runs:
+    """Note which load dates this run takes on, before it writes anything else, so that a restart keeps their turn.
+
+    Returns the runs so far, or none if this is the first. There is at most one row for each calendar day.
+    """
+    log, days = warehouse.deliveries(), staging.select(LOAD_DATE.name).dropna().distinct()
+    if log.is_empty():
+        log.append(days.withColumn("run_no", F.lit(1)))
+        return {}
+    runs = dict(log.read().collect())
+    run_no, unseen = max(runs.values()) + 1, [day for (day,) in days.collect() if day not in runs]
+    if unseen:
+        one_row = staging.sparkSession.range(1, numPartitions=1)
+        log.append(one_row.select(F.explode(F.lit(unseen)), F.lit(run_no)).toDF(*log.spec.names))
+    return runs | dict.fromkeys(unseen, run_no)
 
 
 def load_batch(
@@ -118,14 +177,16 @@ def load_batch(
     location: str,
     holidays: DataFrame | None = None,
     staging_location: str | None = None,
+    names: Names | None = None,
 ) -> list[TableAccount]:
     """One daily run, from the CSV files at ``source`` into the warehouse at ``location``.
 
-    The warehouse is created if it is missing. The staging table lies beside it, unless ``staging_location``
-    names another place. Returns the accounts of staging and of the seven tables.
+    Missing tables are created, and existing ones extended in place, under their own ``names`` if given. The
+    staging table lies beside them, unless ``staging_location`` names another place. Returns the accounts of
+    staging and of the seven tables.
     """
     delivery = read_sales_csv(spark, source)  # A missing source fails here, before any table is touched.
-    warehouse = Warehouse(spark, location).create()
+    warehouse = Warehouse(spark, location, names=names).create()
     staging = Warehouse(spark, staging_location or location).staging()
     staging.truncate()
     records, before = run_concurrently(spark, lambda: stage_batch(delivery, staging), warehouse.sizes)
@@ -148,5 +209,5 @@ def load_batch(
 
 def _distinct_key_counts(staging: DataFrame) -> dict[str, int]:
     keys = staging.select(*(F.col(key).cast("string").alias(spec.name) for spec, key in STAGED_KEY.items()))
-    distinct = keys.unpivot([], keys.columns, "table_name", "natural_key").distinct()
-    return dict(distinct.groupBy("table_name").count().collect())
+    distinct = unshuffled_if_small(keys).select(F.posexplode(F.array("*"))).distinct()
+    return {keys.columns[place]: count for place, count in distinct.groupBy("pos").count().collect()}

@@ -16,7 +16,7 @@ from starload.functions.calendar import (
     us_federal_holidays,
 )
 from starload.functions.measures import or_zero
-from starload.functions.text import flag_to_boolean, full_name
+from starload.functions.text import content_digest, flag_to_boolean, full_name
 from starload.operators.insert import record_rejects
 from starload.operators.integrity import REASON, conform_to_table, with_reasons
 from starload.operators.joins import lookup, new_rows, shared_keys
@@ -153,5 +153,6 @@ def conform_pending_facts(spark: SparkSession, location: str, output: str | None
     """Fit the pending facts to the fact table's types; those that overflow also go to a rejects table."""
     pending = read_table(spark, location, PENDING_FACTS)
     rejects = Warehouse(spark, output or new_folder(spark, "warehouse")).rejects(SALES_FACT)
-    record_rejects(with_reasons(pending, SALES_FACT).where(F.isnotnull(REASON)), rejects)
+    refused = with_reasons(pending, SALES_FACT).where(F.isnotnull(REASON))
+    record_rejects(refused, rejects, lambda: pending.agg(content_digest(*pending.columns)).first()[0])
     return conform_to_table(pending, SALES_FACT)

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.rows import union_all
-from starload.schema import DIMENSIONS, LOAD_DATE, STAGING, STAR, TableSpec, rejects_of
+from starload.operators.ordering import clustered
+from starload.schema import DELIVERIES, DIMENSIONS, LOAD_DATE, STAGING, STAR, TableSpec, rejects_of
 from starload.session import map_concurrently
+from starload.sources.folder import in_folder
 from starload.sources.locations import open_table, read_table
+from starload.sources.renamed import Names, RenamedTable, renamed
 from starload.sources.scratch import new_folder
 from starload.sources.table import Table
 
@@ -20,12 +22,14 @@ class Warehouse:
 
     In a ``dated`` warehouse each row of the star also records the ``load_date`` that brought it. That is what
     lets many deliveries be loaded at once, or again after a stop, as if they had come one by one.
+    ``names`` tells how the tables and columns of the star are called, if another tool has created them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, dated: bool = False) -> None:
+    def __init__(self, spark: SparkSession, location: str, dated: bool = False, names: Names | None = None) -> None:
         self.spark = spark
         self.location = location
         self.dated = dated
+        self.names = names
 
     @classmethod
     def copy_of(
@@ -35,23 +39,40 @@ class Warehouse:
         location: str | None = None,
         tables: Sequence[TableSpec] = STAR,
         dated: bool = False,
+        names: Names | None = None,
     ) -> Warehouse:
         """A working copy of some of the tables at ``source``, by default in a new shared folder.
 
         A table that has rows at ``location`` already is left as it is, so a second run continues the first.
-        The facts come after the dimensions that they point to.
+        The facts come after the dimensions that they point to, and are put in the order of their days.
         """
-        warehouse = cls(spark, location or new_folder(spark, "warehouse"), dated).create(tables)
+        warehouse = cls(spark, location or new_folder(spark, "warehouse"), dated, names).create(tables)
 
         def copy(spec: TableSpec) -> None:
             target = warehouse.table(spec)
             if target.is_empty():
-                target.append(read_table(spark, source, spec).withColumn(LOAD_DATE.name, F.lit(None).cast("date")))
+                rows = read_table(spark, source, spec).withColumn(LOAD_DATE.name, F.lit(None).cast("date"))
+                is_sorted = spec.cluster_by and not target.generates_ids
+                target.append(clustered(rows, spec.file_order) if is_sorted else rows)
 
         map_concurrently(spark, copy, (spec for spec in tables if not spec.parents))
         map_concurrently(spark, copy, (spec for spec in tables if spec.parents))
         return warehouse
 
+    @classmethod
+    def changeable_copy_of(
+        cls,
+        spark: SparkSession,
+        source: str,
+        folder: str | None = None,
+        tables: Sequence[TableSpec] = STAR,
+        dated: bool = False,
+    ) -> Warehouse:
+        """``copy_of`` for a job that will change stored rows. Any place but a folder is refused before a write."""
+        if folder:
+            in_folder(open_table(spark, folder, tables[0]))
+        return cls.copy_of(spark, source, folder, tables, dated)
+
     def create(self, tables: Sequence[TableSpec] = STAR) -> Warehouse:
         """Create those of the tables that do not exist yet."""
         for spec in tables:
@@ -60,7 +81,10 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """One table of the star."""
-        return open_table(self.spark, self.location, spec.with_column(LOAD_DATE) if self.dated else spec)
+        spec = spec.with_column(LOAD_DATE) if self.dated else spec
+        if not self.names:
+            return open_table(self.spark, self.location, spec)
+        return RenamedTable(open_table(self.spark, self.location, renamed(spec, self.names)), spec)
 
     def rejects(self, spec: TableSpec) -> Table:
         """The rows that one table of the star has refused. It is created on first use."""
@@ -70,15 +94,17 @@ class Warehouse:
         """The uncleaned copy of the delivery that is being loaded. It is created on first use."""
         return open_table(self.spark, self.location, STAGING).create()
 
+    def deliveries(self) -> Table:
+        """The deliveries that dated loads have taken on. It is created on first use."""
+        return open_table(self.spark, self.location, DELIVERIES).create()
+
     def dimensions(self) -> dict[TableSpec, DataFrame]:
         """The six dimensions as they stand now."""
         return {spec: self.table(spec).read() for spec in DIMENSIONS}
 
     def sizes(self) -> dict[str, int]:
         """The number of rows that each table of the star holds now."""
-        rows = union_all(self.table(spec).read().select(F.lit(spec.name).alias("name")) for spec in STAR)
-        counts = dict(rows.groupBy("name").count().collect())
-        return {spec.name: counts.get(spec.name, 0) for spec in STAR}
+        return {spec.name: self.table(spec).row_count() for spec in STAR}
 
 
 def read_dimensions(spark: SparkSession, location: str) -> dict[TableSpec, DataFrame]:

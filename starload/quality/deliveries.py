@@ -21,6 +21,9 @@ from starload.sources.scratch import new_folder
 # The greatest lag, in days, of each band but the last.
 _LAG_BANDS = {"future": -1, "on_time": 1, "week": 7, "month": 30}
 
+# A delivery with a greater share of bad rows is broken.
+MAX_BAD_SHARE = 0.25
+
 
 def staging_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Profile each source column exactly: nulls, distinct values, commonest value, padding and length."""
@@ -65,7 +68,7 @@ def delivery_verdicts(staged: DataFrame, max_bad_share: float) -> DataFrame:
 
 
 def delivery_quality_gate(
-    spark: SparkSession, location: str, output: str | None = None, max_bad_share: float = 0.25
+    spark: SparkSession, location: str, output: str | None = None, max_bad_share: float = MAX_BAD_SHARE
 ) -> DataFrame:
     """Hold back broken deliveries, since an insert-only warehouse would keep their values for good.
 

@@ -67,6 +67,11 @@ class TableSpec:
         leading = [name for name in (LOAD_DATE.name, self.cluster_by) if name in self.names]
         return list(dict.fromkeys(leading + ([self.natural_key] if self.natural_key else self.value_names)))
 
+    @property
+    def file_order(self) -> list[str]:
+        """The columns by which stored rows are sorted when they are copied or rewritten."""
+        return [name for name in (self.cluster_by, self.id_column) if name]
+
     @property
     def ddl(self) -> str:
         """The column list in Spark's DDL syntax."""
@@ -247,7 +252,13 @@ PENDING_FACTS = TableSpec.of(
     net_sales="decimal(28,8)",
 )
 
+# The deliveries that a dated warehouse has taken on, each with the number of the run that first did.
+DELIVERIES = TableSpec.of("deliveries", load_date="date", run_no="int")
+
 
 def rejects_of(table: TableSpec) -> TableSpec:
-    """The table that keeps what ``table`` refused: why, and the offered row as JSON."""
-    return TableSpec.of(f"{table.name}_rejects", load_date="date", reason="string", record="string")
+    """The table that keeps what ``table`` refused: why, the offered row as JSON, and in which batch.
+
+    A batch is known by its ``load_date``, or without one by ``batch_id``, a digest of its content.
+    """
+    return TableSpec.of(f"{table.name}_rejects", load_date="date", reason="string", record="string", batch_id="string")

@@ -70,6 +70,16 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     return max(min(math.ceil(row_count / _MOST_TASK_ROWS), shuffle_partitions(spark)), busy_cores, 1)
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether one task sorts so many narrow rows sooner than they could be spread over several."""
+    return row_count <= _MOST_TASK_ROWS // 20
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream takes on at a time: ``spark.starload.stream.batchBytes``, or 1 GiB for each core."""
+    return int(spark.conf.get("spark.starload.stream.batchBytes", str(spark.sparkContext.defaultParallelism << 30)))
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run a handful of actions at once, so that their Spark jobs share the cluster, and return their results.
 

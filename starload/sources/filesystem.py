@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,3 +35,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not storage.exists(hadoop_path):
         raise FileNotFoundError(f"No such folder: {folder}")
     return sorted(entry.getPath().getName() for entry in storage.listStatus(hadoop_path))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    storage, hadoop_path = resolve(spark, path)
+    return storage.getFileStatus(hadoop_path).getLen()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    storage, hadoop_path = resolve(spark, path)
+    with closing(storage.open(hadoop_path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new, small JSON file, which appears whole or not at all."""
+    storage, hadoop_path = resolve(spark, path)
+    unfinished = hadoop_path.suffix(".unfinished")
+    with closing(storage.create(unfinished)) as stream:
+        stream.write(json.dumps(value).encode())
+    if not storage.rename(unfinished, hadoop_path):
+        raise OSError(f"Could not write {path}")

@@ -1,28 +1,38 @@
 """Parquet tables in plain folders, whose writes take effect wholly or not at all.
 
 Each write goes to a numbered subfolder of its own, and counts once Spark has put its ``_SUCCESS`` marker
-there. A table's rows are those of its latest ``full`` write and of the ``more`` writes after it::
+there. A table's rows are those of its latest ``full`` write and of the writes after it, less the files that a
+``patch`` among these has replaced. A plain snapshot beside the folder counts as the first full write::
 
-    sales_fact/00000001-full/
-    sales_fact/00000002-more-batch-0/
+    sales_fact.parquet
+    sales_fact/00000001-more/
+    sales_fact/00000002-patch/
 
-Nothing is overwritten, so a job can replace a table that it is reading, and a crash loses nothing.
+Nothing is overwritten, so a job can replace a table that it is reading, and a crash loses nothing. Each write
+notes the table's size and greatest id, and the days that its files cover, so that loads need not scan for them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.schema import TableSpec
 from starload.sources import filesystem
-from starload.sources.table import Table, greatest
+from starload.sources.table import Table, Touched
+
+FILE_NAME = "_file_name"
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>full|more)(?:-(?P<label>{_LABEL.pattern}))?")
+_WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>full|more|patch)(?:-(?P<label>{_LABEL.pattern}))?")
+_SUMMARY, _REPLACED = "_summary.json", "_replaced.json"
+# Up to so many files of one write share their bounds, which spares a pass over them.
+_FEW_FILES = 16
 
 
 class _Write(NamedTuple):
@@ -42,6 +52,7 @@ class FolderTable(Table):
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         super().__init__(spark, spec)
         self.path = f"{root.rstrip('/')}/{spec.name}"
+        self._own_folders: set[str] = set()
 
     def create(self) -> FolderTable:
         filesystem.make_folder(self.spark, self.path)
@@ -49,29 +60,46 @@ class FolderTable(Table):
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned DataFrame."""
-        return self._read(self.current_folders())
+        return self._read(self._current_paths())
+
+    def read_touched(self, touched: Touched) -> DataFrame:
+        """Files whose bounds rule them out are not even opened."""
+        return self._read(self._current_paths(touched)).where(touched.condition)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, "more", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the table's whole content. If the write fails, the old content stays."""
         self._write(rows, "full", label)
 
+    def files_with(self, pick: Callable[[DataFrame], DataFrame], touched: Touched | None = None) -> list[str]:
+        """The names of the files that hold any of the rows which ``pick`` leaves of the table."""
+        paths = self._current_paths(touched)
+        if not paths:
+            return []
+        rows = self._read(paths).withColumn(FILE_NAME, F.col("_metadata.file_name"))
+        picked = pick(rows if touched is None else rows.where(touched.condition))
+        return [unquote(name) for (name,) in picked.select(FILE_NAME).distinct().collect()]
+
+    def replace_files(self, names: Collection[str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Put what ``rewrite`` makes of the rows of these files in their place. All other files stay as they are."""
+        files = self._files_in(self._current_paths())
+        rows = rewrite(self._read([files[name] for name in names]))
+        self._write(rows, "full" if len(names) == len(files) else "patch", None, sorted(names))
+
     def truncate(self) -> None:
         if self.current_folders():
             self.replace(self._no_rows())
 
     def is_empty(self) -> bool:
-        return not self.current_folders() or super().is_empty()
+        return self.row_count() == 0
+
+    def row_count(self) -> int:
+        return self._totals()["row_count"]
 
     def greatest_id(self) -> int:
-        """The newest write nearly always has it. Parquet's statistics then rule out the others unread."""
-        folders, column = self.current_folders(), self.spec.id_column
-        if not folders:
-            return 0
-        newest = greatest(self._read(folders[:1]), column) if len(folders) > 1 else None
-        rows = self._read(folders)
-        return greatest(rows if newest is None else rows.where(F.col(column) >= newest), column) or 0
+        return self._totals()["greatest_id"]
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has finished, even if it was replaced since."""
@@ -79,43 +107,127 @@ class FolderTable(Table):
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows, newest first."""
-        folders = []
+        return [write.path for write in self._current_writes()]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file that holds the table's rows, by its name."""
+        files = self._files_in(self._current_paths())
+        return {name: filesystem.size_of(self.spark, path) for name, path in files.items()}
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders of replaced and failed writes, and the single files that were replaced. They may expire.
+
+        A snapshot is left to whoever wrote it.
+        """
+        current = [write for write in self._current_writes() if write.number]
+        folders = [write.path for write in self._writes() if write.number and write not in current]
+        replaced = self._replaced_names(current)
+        files = self._files_in([write.path for write in current]) if replaced else {}
+        return folders + [path for name, path in files.items() if name in replaced]
+
+    def remove_own_obsolete_folders(self) -> None:
+        """Remove the replaced folders that this very object wrote. Others may still have readers."""
+        for folder in self._own_folders - set(self.current_folders()):
+            storage, path = filesystem.resolve(self.spark, folder)
+            storage.delete(path, True)
+
+    def _writes(self) -> list[_Write]:
+        snapshot = f"{self.path}.parquet"
+        writes = [_Write(snapshot, 0, "full", None)] if filesystem.exists(self.spark, snapshot) else []
+        if writes and not filesystem.exists(self.spark, self.path):
+            return writes
+        matches = filter(None, map(_WRITE_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
+        return writes + [_Write(f"{self.path}/{m[0]}", int(m["number"]), m["kind"], m["label"]) for m in matches]
+
+    def _finished(self, write: _Write) -> bool:
+        return write.number == 0 or filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+
+    def _current_writes(self) -> list[_Write]:
+        writes = []
         for write in filter(self._finished, reversed(self._writes())):
-            folders.append(write.path)
+            writes.append(write)
             if write.kind == "full":
                 break
-        return folders
+        return writes
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, whose data files a retention job may expire."""
-        current = set(self.current_folders())
-        return [write.path for write in self._writes() if write.path not in current]
+    def _replaced_names(self, writes: Sequence[_Write]) -> set[str]:
+        patches = (write.path for write in writes if write.kind == "patch")
+        return {name for folder in patches for name in filesystem.read_json(self.spark, f"{folder}/{_REPLACED}")}
 
-    def _writes(self) -> list[_Write]:
-        matches = map(_WRITE_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [
-            _Write(f"{self.path}/{match[0]}", int(match["number"]), match["kind"], match["label"])
-            for match in matches
-            if match
-        ]
+    def _current_paths(self, touched: Touched | None = None) -> list[str]:
+        """The folders to read, or their files if some of these are replaced or not ``touched``."""
+        writes = self._current_writes()
+        folders, skipped = [write.path for write in writes], self._replaced_names(writes)
+        for write in writes if touched else []:
+            bounds = self._summary(write).get("bounds", {})
+            skipped.update(name for name, file_bounds in bounds.items() if not touched.overlaps(*file_bounds))
+        return [path for name, path in self._files_in(folders).items() if name not in skipped] if skipped else folders
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(*folders) if folders else self._no_rows()
+    def _files_in(self, paths: list[str]) -> dict[str, str]:
+        return {path.rpartition("/")[2]: path for path in map(unquote, self._read(paths).inputFiles())}
 
-    def _finished(self, write: _Write) -> bool:
-        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        nulls = ", ".join(f"CAST(NULL AS {column.data_type}) `{column.name}`" for column in self.spec.columns)
+        return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+
+    def _summary(self, write: _Write) -> dict:
+        """What a write has noted. A snapshot has no notes, and neither has a write that stopped just before them."""
+        path = f"{write.path}/{_SUMMARY}"
+        return filesystem.read_json(self.spark, path) if write.number and filesystem.exists(self.spark, path) else {}
+
+    def _totals(self) -> dict:
+        writes = self._current_writes()
+        if not writes:
+            return {"row_count": 0, "greatest_id": 0}
+        return self._summary(writes[0]) or self.read().selectExpr(*self._total_measures()).first().asDict()
+
+    def _total_measures(self) -> list[str]:
+        return ["count(*) AS row_count", f"coalesce(max({self.spec.id_column or 0}), 0) AS greatest_id"]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _bound_measures(self) -> list[str]:
+        day = self.spec.cluster_by
+        return [f"min({day}) AS low", f"max({day}) AS high", f"count(*) > count({day}) AS has_null"] if day else []
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, replaced: Sequence[str] = ()) -> None:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', not {label!r}")
         if label and self.has_write(label):
             return
         number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{kind}-{label}" if label else f"{number:08d}-{kind}"
-        typed = rows.selectExpr(*(f"CAST(`{c.name}` AS {c.data_type}) `{c.name}`" for c in self.spec.columns))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        folder = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
+        before = {"row_count": 0} if kind == "full" else self._totals()
+        if kind == "patch":
+            files = self._files_in(self._current_paths())
+            before["row_count"] -= self._read([files[name] for name in replaced]).count()
+            filesystem.write_json(self.spark, f"{folder}/{_REPLACED}", replaced)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = ", ".join(f"CAST(NULL AS {column.data_type}) `{column.name}`" for column in self.spec.columns)
-        return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        typed = rows.selectExpr(*(f"CAST(`{c.name}` AS {c.data_type}) `{c.name}`" for c in self.spec.columns))
+        observation = Observation()
+        writer = typed.observe(observation, *map(F.expr, self._total_measures() + self._bound_measures())).write
+        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._own_folders.add(folder)
+        self._summarize(folder, before, observation.get)
+
+    def _summarize(self, folder: str, before: dict, written: dict) -> None:
+        parts = [part for part in (before, written) if part["row_count"]]
+        summary = {
+            "row_count": sum(part["row_count"] for part in parts),
+            "greatest_id": max((part["greatest_id"] for part in parts), default=0),
+        }
+        if self.spec.cluster_by:
+            files = self._files_in([folder])
+            summary["bounds"] = dict.fromkeys(files, (written["low"], written["high"], written["has_null"]))
+            if len(files) > _FEW_FILES:
+                by_file = self._read([folder]).groupBy("_metadata.file_name").agg(*map(F.expr, self._bound_measures()))
+                summary["bounds"] |= {name: bounds for name, *bounds in by_file.collect()}
+        filesystem.write_json(self.spark, f"{folder}/{_SUMMARY}", summary)
+
+
+def in_folder(table: Table) -> FolderTable:
+    """The table itself, if its stored rows can be changed safely."""
+    if not isinstance(table, FolderTable):
+        raise ValueError(f"The rows of {table.spec.name} can only be changed if it is kept in a folder")
+    return table

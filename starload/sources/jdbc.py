@@ -87,11 +87,11 @@ class JdbcConnection:
             return result.getLong(1)
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
-        """Whether a table of this unquoted, possibly schema-qualified name exists."""
+        """Whether a table of this possibly quoted or schema-qualified name exists."""
         with self.open(spark) as link:
             metadata = link.getMetaData()
-            stored = table.upper() if metadata.storesUpperCaseIdentifiers() else table.lower()
-            schema, _, name = stored.rpartition(".")
+            fold = str.upper if metadata.storesUpperCaseIdentifiers() else str.lower
+            schema, _, name = (part.strip('"') if '"' in part else fold(part) for part in table.rpartition("."))
             with closing(metadata.getTables(None, schema or link.getSchema(), name, None)) as matches:
                 while matches.next():
                     if matches.getString("TABLE_NAME") == name:
@@ -139,7 +139,7 @@ def write_jdbc(rows: DataFrame, connection: JdbcConnection, table: str) -> None:
 def append_in_one_transaction(rows: DataFrame, connection: JdbcConnection, table: str) -> None:
     """Write rows to a transit table in parallel, then have the database move them over in one statement."""
     spark = rows.sparkSession
-    transit = f"{table}_{uuid.uuid4().hex[:12]}"
+    transit = "".join(table.rpartition(".")[:2]) + f"transit_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f'"{name}"' for name in rows.columns)
     try:
         _fill(rows, connection, transit)
@@ -225,6 +225,9 @@ class JdbcTable(Table):
     def truncate(self) -> None:
         truncate_jdbc(self.spark, self.connection, self.spec.name)
 
+    def row_count(self) -> int:
+        return self.connection.number(self.spark, f"SELECT COUNT(*) FROM {self.spec.name}")
+
     def greatest_id(self) -> int:
         return self.connection.number(self.spark, f'SELECT MAX("{self._identity}") FROM {self.spec.name}')
 

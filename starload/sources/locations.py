@@ -24,7 +24,7 @@ def open_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
 
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """Read a table. In a folder it may be a plain snapshot, ``<name>.parquet``, or one that loads keep."""
+    """Read a table. In a folder it may be a plain snapshot, ``<name>.parquet``, with whatever loads have added."""
     table = open_table(spark, location, spec)
     if isinstance(table, FolderTable) and not filesystem.exists(spark, table.path):
         return spark.read.schema(spec.ddl).parquet(f"{table.path}.parquet")

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.schema import TableSpec
 
+# The most values that are spelt out in a filter: 27 years of days.
+_MAX_LISTED_VALUES = 10_000
+
 
 def greatest(rows: DataFrame, column: str) -> int | None:
     """The greatest value of an integer column, None if it has none."""
@@ -16,6 +22,37 @@ def greatest(rows: DataFrame, column: str) -> int | None:
     return top[0] if top else None
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The values that a batch has in an integer column, sorted and without their lowest ``shift`` bits, and null."""
+
+    column: str
+    values: list[int]
+    shift: int = 0
+
+    @classmethod
+    def by(cls, batch: DataFrame, column: str) -> Touched:
+        """List a batch's values. Where they are too many, neighbours merge into ever wider ranges."""
+        for shift in count(0, 4):
+            listed = batch.select(F.shiftright(column, shift)).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
+            if len(listed) <= _MAX_LISTED_VALUES:
+                return cls(column, sorted(value for (value,) in listed), shift)
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row has one of the values. They are spelt out, so that they reach the scan."""
+        value = f"shiftright(`{self.column}`, {self.shift})" if self.shift else f"`{self.column}`"
+        is_listed = f"{value} IN ({', '.join(map(str, self.values))})" if self.values else "false"
+        return F.isnull(self.column) | F.expr(is_listed)
+
+    def overlaps(self, low: int | None, high: int | None, has_null: bool) -> bool:
+        """Whether rows within these bounds may have one of the values."""
+        if has_null or low is None:
+            return has_null
+        place = bisect_left(self.values, low >> self.shift)
+        return place < len(self.values) and self.values[place] <= high >> self.shift
+
+
 class Table(ABC):
     """A stored table with a declared shape. Only one job may write to it at a time."""
 
@@ -42,9 +79,13 @@ class Table(ABC):
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. If the write fails, the old content stays."""
-        raise NotImplementedError(f"{self.spec.name} can only be replaced safely if it is kept in a folder")
+    def read_touched(self, touched: Touched) -> DataFrame:
+        """The stored rows that have one of these values in the column by which the table is clustered."""
+        return self.read().where(touched.condition)
+
+    def row_count(self) -> int:
+        """The number of stored rows."""
+        return self.read().count()
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""

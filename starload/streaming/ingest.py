@@ -14,15 +14,15 @@ from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
 from starload.schema import CSV_LINES, LOAD_DATE, MEASURES, SALE_KEY, SALES_FACT, STAGING
 from starload.sources import filesystem
-from starload.sources.csv_files import restore_csv_files, stream_sales_csv
+from starload.sources.csv_files import restore_csv_files, restored_names, stream_sales_csv
 from starload.sources.locations import read_table
-from starload.sources.scratch import new_folder
+from starload.sources.scratch import materialize, new_folder
 from starload.streaming.runner import (
     first_sightings,
     for_each_batch,
     replay_staged_sales,
     run_available,
-    split_in_two,
+    split_into_waves,
 )
 
 # The load ignores the totals that the source claims.
@@ -34,25 +34,27 @@ def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def stage_arrived_files(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def stage_arrived_files(spark: SparkSession, landing: str, folder: str, names: DataFrame | None = None) -> DataFrame:
     """Stage the CSV files that have reached ``landing`` since the last call, and return the staging table.
 
     The table, in which each record has its ``file_name``, is kept in ``folder`` beside its checkpoint.
+    ``names`` is as for ``stream_sales_csv``.
     """
-    records, path = stream_sales_csv(spark, landing), f"{folder}/{STAGING.name}.parquet"
+    records, path = stream_sales_csv(spark, landing, names), f"{folder}/{STAGING.name}.parquet"
     run_available(parquet_writer(records, path), f"{folder}/checkpoint")
     return spark.read.schema(records.schema).parquet(path)
 
 
 def stream_csv_to_staging(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Let the archived CSV files arrive in two waves, staging each file once across the restart between."""
+    """Let the archived CSV files arrive in waves, staging each file once across the restarts between."""
     folder = output or new_folder(spark, "stream")
-    waves = split_in_two(read_table(spark, location, CSV_LINES), F.hash("file_name"))
-    for wave_no, wave in enumerate(waves):
+    lines = read_table(spark, location, CSV_LINES)
+    names = materialize(restored_names(lines))
+    for wave_no, wave in enumerate(split_into_waves(lines, F.hash("file_name"))):
         arrival = f"{folder}/landing/wave-{wave_no}"
         if not filesystem.exists(spark, f"{arrival}/_SUCCESS"):
             restore_csv_files(wave, arrival)
-        staged = stage_arrived_files(spark, f"{folder}/landing", folder)
+        staged = stage_arrived_files(spark, f"{folder}/landing", folder, names)
     return staged
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starload.operators.skew import estimated_bytes
 from starload.schema import STAGED_SALES
+from starload.session import micro_batch_bytes
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize, scratch_scope
@@ -45,11 +51,19 @@ def batch_label(batch_no: int) -> str:
 def first_sightings(stream: DataFrame, *key: Column) -> DataFrame:
     """Pass on one row per key, however late its copies come.
 
-    Copies are first dropped per input partition, so that a heap of them does not meet in one task.
+    The state has one entry for each key. Each task first drops the copies within its own batches of rows, which
+    needs no state, so that a heap of them does not meet in one task. Only the keys pass through Python for that.
     """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(*columns: pa.Array) -> pa.Array:
+        names, places = [str(number) for number in range(len(columns))], pa.array(range(len(columns[0])), pa.int64())
+        firsts = pa.table([*columns, places], [*names, "place"]).group_by(names).aggregate([("place", "min")])
+        return pc.is_in(places, firsts["place_min"])
+
     parts = {f"_key_{part_no}": part for part_no, part in enumerate(key)}
-    keyed = stream.withColumns({**parts, "_origin": F.spark_partition_id()})
-    return keyed.dropDuplicates([*parts, "_origin"]).dropDuplicates(list(parts)).select(*stream.columns)
+    thinned = stream.withColumns(parts).where(is_first_in_batch.asNondeterministic()(*parts))
+    return thinned.dropDuplicates(list(parts)).select(*stream.columns)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -57,10 +71,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def split_in_two(rows: DataFrame, position: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows up to about the median ``position``, and those after it."""
-    is_early = position <= rows.agg(F.percentile_approx(position, 0.5, 100)).first()[0]
-    return rows.where(is_early), rows.where(~is_early)
+def split_into_waves(rows: DataFrame, position: Column) -> list[DataFrame]:
+    """Cut rows by ascending ``position`` into two waves, or as many as keep each within about one micro-batch."""
+    count = max(math.ceil(estimated_bytes(rows) / micro_batch_bytes(rows.sparkSession)), 2)
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(position, shares, 50 * count)).first()[0] or [None]
+    inner = [(position > start) & (position <= end) for start, end in pairwise(cuts)]
+    return [rows.where(condition) for condition in (position <= cuts[0], *inner, position > cuts[-1])]
 
 
 def replay_staged_sales(
@@ -71,15 +88,15 @@ def replay_staged_sales(
     columns: Sequence[str] = tuple(STAGED_SALES.names),
     arrival_order: str = "line_id",
 ) -> None:
-    """Stream the staged backlog's ``columns`` through a writer, which is stopped and restarted halfway.
+    """Stream the staged backlog's ``columns`` through a writer, which is stopped and restarted after each wave.
 
-    The rows land in ``folder`` in two waves by ``arrival_order``. The checkpoint is kept there too, so a second
+    The rows land in ``folder`` in waves by ``arrival_order``. The checkpoint is kept there too, so a second
     call continues where the first one ended.
     """
     staged = read_table(spark, location, STAGED_SALES)
     spec = replace(STAGED_SALES, name="landing", columns=tuple(c for c in STAGED_SALES.columns if c.name in columns))
     landing = FolderTable(spark, folder, spec).create()
     arrivals = spark.readStream.schema(spec.ddl).option("recursiveFileLookup", "true").parquet(landing.path)
-    for wave_no, wave in enumerate(split_in_two(staged, F.col(arrival_order))):
+    for wave_no, wave in enumerate(split_into_waves(staged, F.col(arrival_order))):
         landing.append(wave, f"wave-{wave_no}")
         run_available(make_writer(arrivals), f"{folder}/checkpoint")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starload.session import build_session
+from tests.events import UNREAD_EVENTS, EventLog
 from tests.tables import awkward_tables, write_tables
 
 
@@ -22,6 +23,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "4g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -29,6 +35,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def events(spark) -> EventLog:
+    """What Spark runs from now on."""
+    return EventLog(spark)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """The smallest generated tables."""
@@ -93,8 +105,12 @@ def losing_executors(spark) -> Iterator[None]:
 
 
 @pytest.fixture(params=["typical", "awkward"])
-def location(request) -> str:
-    """The typical tables with the usual plans, then the awkward ones with the plans for large tables."""
+def location(request, events) -> Iterator[str]:
+    """The typical tables with the usual plans, then the awkward ones with the plans for large tables.
+
+    Afterwards, every plan that the test has run is checked, including those of writes and intermediate steps.
+    """
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param)
+    yield request.getfixturevalue(request.param)
+    assert events.unscalable_steps() == []

@@ -3,8 +3,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.joins import join_as_of, lookup, lookup_all, new_rows, touched_by
+from starload.operators.joins import join_as_of, lookup, lookup_all, new_rows
 from starload.operators.skew import as_build_side, fits_broadcast, hot_key_spreads
+from starload.session import setting
+from starload.sources.table import Touched
 from tests.comparing import in_any_order, plan_of, rows_of
 
 
@@ -77,12 +79,21 @@ def test_text_from_a_small_table_is_added_only_after_the_shuffle(spark):
     assert last_to_first == ["named", "large", "numbered"]
 
 
-def test_a_batch_narrows_a_large_table_unless_it_has_too_many_values(spark, as_if_large, table):
+def test_a_batch_narrows_a_table_however_many_values_it_has(spark, table):
     batch = spark.createDataFrame([(3,), (3,), (500,)], "key int")
-    assert rows_of(table.where(touched_by(batch, table, "key"))) == [(3, 3), (None, 399)]
-    assert rows_of(table.where(touched_by(batch.limit(0), table, "key"))) == [(None, 399)]
-    assert table.where(~touched_by(batch.limit(0), table, "key")).count() == 399
-    assert table.where(touched_by(spark.range(300, 20_000).toDF("key"), table, "key")).count() == 400
+    assert rows_of(table.where(Touched.by(batch, "key").condition)) == [(3, 3), (None, 399)]
+    assert rows_of(table.where(Touched.by(batch.limit(0), "key").condition)) == [(None, 399)]
+    assert table.where(~Touched.by(batch.limit(0), "key").condition).count() == 399
+    coarse = Touched.by(spark.range(300, 20_000).toDF("key"), "key")
+    assert rows_of(table.where(coarse.condition), "value") == [(value,) for value in range(288, 400)]
+    assert [coarse.overlaps(low, low + 100, False) for low in (0, 200, 20_000)] == [False, True, False]
+
+
+def test_warm_keys_are_salted_once_they_outweigh_a_task(spark):
+    warm = spark.range(6_000_000).selectExpr("id % 1500 AS key")
+    with setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        spread = hot_key_spreads(warm, [("key",)], salts_per_partition=4)[("key",)]
+    assert spark.range(1500).toDF("key").agg(F.min(spread)).first()[0] >= 4
 
 
 def test_broadcast_limit_is_the_sessions(spark):

@@ -2,12 +2,14 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.operators.insert import insert_if_absent
 from starload.operators.running_table import RunningTable
-from starload.operators.upsert import merge_by_natural_key, replace_by_key
+from starload.operators.upsert import delete_rows, merge_by_natural_key, replace_by_key
 from starload.schema import ColumnSpec, TableSpec, rejects_of
 from starload.sources.folder import FolderTable
+from starload.sources.locations import open_table
 from tests.comparing import rows_of
 
 NOTES = TableSpec("notes", (ColumnSpec("id", "bigint"), ColumnSpec("key"), ColumnSpec("text", max_length=3)), "id")
@@ -58,6 +60,36 @@ def test_replacing_by_key_spares_the_keys_of_rejected_rows(notes, rejects, offer
     assert rejects.read().count() == 3
 
 
+def test_a_natural_key_is_stored_once_whatever_is_offered(spark, tmp_path, notes, rejects, offered):
+    table = FolderTable(spark, str(tmp_path), replace(NOTES, natural_key="key"))
+    insertion = insert_if_absent(offered.dropna(), table, ["key", "text"], rejects)
+    assert rows_of(insertion.inserted) == [(8, "b", "new")]
+    assert rows_of(insertion.rejected.where("reason = 'key:unique'"), "key") == [("a",), ("b",)]
+    assert insert_if_absent(offered.dropna(), table, ["key", "text"], rejects).rows_inserted == 0
+
+
+def test_a_large_batch_gets_the_same_ids_as_a_small_one(as_if_large, notes, rejects, offered):
+    assert rows_of(insert_if_absent(offered, notes, ["key"], rejects).inserted) == [(8, "b", "new"), (9, "b", "new")]
+
+
+def test_corrections_and_deletions_leave_the_files_of_other_rows(spark, tmp_path, rejects):
+    table = FolderTable(spark, str(tmp_path), NOTES).create()
+    table.append(spark.range(40, numPartitions=4).selectExpr("id", "string(id) AS key", "'old' AS text"))
+    before = table.file_sizes().items()
+    replace_by_key(spark.sql("SELECT '15' AS key, 'new' AS text"), table, ["key"], rejects)
+    assert len(before & table.file_sizes().items()) == 3
+    delete_rows(table, F.col("id") < 5)
+    assert len(before & table.file_sizes().items()) == len(table.obsolete_paths()) == 2
+    assert rows_of(table.read(), "id") == [(number,) for number in range(5, 41) if number != 15]
+    assert (table.row_count(), table.greatest_id()) == (35, 40)
+
+
+def test_a_table_that_cannot_be_corrected_is_refused_before_any_write(spark, rejects, offered):
+    with pytest.raises(ValueError, match="folder"):
+        replace_by_key(offered, open_table(spark, "catalog:uncorrectable", NOTES).create(), ["key"], rejects)
+    assert rejects.current_folders() == []
+
+
 def test_merge_keeps_ids_ignores_nulls_and_writes_only_on_change(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), replace(NOTES, natural_key="key")).create()
     table.append(spark.createDataFrame([(1, "a", "old"), (2, "b", "old"), (4, "c", "old")], NOTES.ddl))

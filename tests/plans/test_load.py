@@ -1,6 +1,7 @@
 """What the loads promise about reruns, restarts and the order of deliveries."""
 
 import json
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -8,13 +9,21 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starload.maintenance.retention import compact_warehouse
+from starload.maintenance.compaction import compact_tables
 from starload.plans import duckdb_sql as sql
 from starload.plans.facts import with_natural_keys
 from starload.plans.load import load_batch, load_staged
-from starload.plans.load_jobs import jdbc_append_new_facts, load_sales_fact, load_store_dim
+from starload.plans.load_jobs import (
+    camel_case_names,
+    daily_warehouse_load,
+    jdbc_append_new_facts,
+    load_existing_warehouse,
+    load_sales_fact,
+    load_store_dim,
+)
 from starload.plans.previews import conform_pending_facts
 from starload.plans.restart_drill import resume_stopped_load
+from starload.plans.steps import run_step
 from starload.plans.warehouse import Warehouse
 from starload.reports.sales import net_sales_by_quarter_category
 from starload.schema import CUSTOMER_DIM, SALES_FACT, STAGED_SALES, STAR, STORE_DIM
@@ -53,11 +62,66 @@ def test_two_daily_loads_in_each_kind_of_storage(spark, tmp_path, storage):
     customers, facts = accounts["customer_dim"], accounts["sales_fact"]
     assert (customers.rows_known, customers.rows_rejected, customers.rows_inserted) == (1, 1, 1)
     assert (facts.rows_before, facts.rows_known, facts.rows_inserted, facts.rows_after) == (3, 3, 1, 4)
-    assert rows_of(Warehouse(spark, location).rejects(CUSTOMER_DIM).read(), "reason") == [("zip_code:too_long",)]
+    replayed = load_batch(spark, str(tmp_path / "first"), location)
+    assert [account.rows_inserted for account in replayed[1:]] == [0] * 7
+    rejects = Warehouse(spark, location).rejects(CUSTOMER_DIM).read()
+    assert rows_of(rejects, "reason") == [("zip_code:too_long",)] * 2 and len(set(rows_of(rejects, "batch_id"))) == 2
     report = net_sales_by_quarter_category(spark, location)
     assert rows_of(report, "units", "total_sales", "facts_without_net") == [(5, Decimal("50.25"), 1)]
 
 
+def test_a_warehouse_of_plain_snapshots_is_extended_in_place(spark, tiny, tmp_path):
+    for spec in STAR:
+        shutil.copy(f"{tiny}/{spec.name}.parquet", tmp_path)
+    stored, source = rows_of(read_table(spark, tiny, SALES_FACT)), deliver(tmp_path / "files", sale())
+    for inserted in (1, 0):
+        facts = load_batch(spark, source, str(tmp_path))[-1]
+        assert (facts.rows_inserted, facts.rows_after) == (inserted, len(stored) + 1)
+    *kept, added = rows_of(read_table(spark, str(tmp_path), SALES_FACT))
+    assert kept == stored and added[0] == stored[-1][0] + 1
+
+
+def test_a_daily_load_takes_few_jobs(spark, typical, events):
+    daily_warehouse_load(spark, typical)
+    assert events.job_count() <= 53
+
+
+def test_a_database_with_other_names_is_loaded_in_place(spark, awkward):
+    url = JdbcConnection.from_settings(spark).url
+    facts = rows_of(load_existing_warehouse(spark, awkward, url))
+    assert in_any_order(row[1:] for row in facts) == in_any_order(sql_rows(awkward, sql.FACTS_AFTER_DAILY_LOAD))
+    assert [row[-1] for row in facts] == sorted(row[-1] for row in facts)
+    assert rows_of(load_existing_warehouse(spark, awkward, url)) == [(*row[:-1], False) for row in facts]
+
+
+def test_a_table_that_another_tool_declared_keeps_its_own_types(spark, tmp_path):
+    database = JdbcConnection.from_settings(spark)
+    columns = '"PaymentMethodID" INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, "PaymentType" VARCHAR(50) UNIQUE'
+    database.execute(spark, f'CREATE TABLE "Payments" ({columns}, "Provider" VARCHAR(50))')
+    database.execute(spark, """INSERT INTO "Payments" ("PaymentType") VALUES ('card')""")
+    names = {**camel_case_names(), "payment_method_dim": '"Payments"'}
+    run_step(spark, "stage", str(tmp_path), deliver(tmp_path / "files", sale(), sale(payment_type="card")))
+    assert run_step(spark, "payment_method_dim", database.url, staging_location=str(tmp_path), names=names) == 1
+    assert database.number(spark, """SELECT "PaymentMethodID" FROM "Payments" WHERE "PaymentType" = 'cash'""") == 2
+
+
+def test_a_step_needs_the_staging_table_and_adds_nothing_when_repeated(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="staging"):
+        run_step(spark, "store_dim", str(tmp_path))
+    run_step(spark, "stage", str(tmp_path), deliver(tmp_path / "files", sale()))
+    assert [run_step(spark, "store_dim", str(tmp_path)) for _ in range(2)] == [1, 0]
+
+
+def test_a_missed_delivery_finds_what_earlier_runs_have_stored(spark, tmp_path):
+    sales = [sale(1, load_date=WEDNESDAY), sale(2, load_date=MONDAY, purchase_date=date(2026, 3, 1))]
+    staged = read_table(spark, write_tables(tmp_path / "feed", staged_sales=sales), STAGED_SALES)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), dated=True).create()
+    for backlog in (staged.where("line_id = 1"), staged, staged):
+        load_staged(backlog, warehouse)
+    facts = rows_of(warehouse.table(SALES_FACT).read(), "load_date", "customer_id", "store_id", "total_sales")
+    assert facts == [(day, 1, 1, Decimal("10.05")) for day in (MONDAY, WEDNESDAY)]
+
+
 def test_a_missing_source_leaves_the_warehouse_alone(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_batch(spark, str(tmp_path / "mistyped"), str(tmp_path / "warehouse"))
@@ -68,7 +132,7 @@ def test_loading_goes_on_after_compaction_and_earlier_deliveries_can_expire(spar
     location = str(tmp_path / "warehouse")
     for store_name in ("Depot", "Kiosk", "Corner"):
         load_batch(spark, deliver(tmp_path / store_name, sale(), sale(store_name=store_name)), location)
-        obsolete = compact_warehouse(spark, location)
+        obsolete = compact_tables(spark, location)
     assert rows_of(read_table(spark, location, SALES_FACT), "sales_id") == [(1,), (2,), (3,), (4,)]
     assert f"{location}/staging/00000001-more" in obsolete
 

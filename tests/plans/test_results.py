@@ -3,7 +3,7 @@
 import pytest
 
 from starload.plans import duckdb_sql as sql
-from starload.plans import load_jobs, previews, staging_jobs
+from starload.plans import load_jobs, previews, staging_jobs, steps
 from tests.comparing import assert_matches_sql, job_cases, plan_of
 
 CASES = job_cases(
@@ -39,6 +39,8 @@ CASES = job_cases(
     (previews.unseen_facts_strict_nulls, sql.UNSEEN_FACTS_STRICT_NULLS),
     (previews.number_pending_facts, sql.NUMBERED_PENDING_FACTS),
     (previews.conform_pending_facts, sql.CONFORMED_PENDING_FACTS),
+    (load_jobs.enforce_unique_keys, sql.UNIQUE_KEY_OUTCOMES),
+    (steps.run_load_steps, sql.TABLES_AFTER_EACH_STEP),
 )
 
 

@@ -1,6 +1,7 @@
 """What all three kinds of table promise, and what each adds."""
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from starload.sources import jdbc
 from starload.sources.folder import FolderTable
 from starload.sources.jdbc import JdbcConnection, JdbcTable, read_jdbc, write_jdbc
 from starload.sources.locations import open_table, read_table, write_snapshot
+from starload.sources.table import Touched
 from tests.comparing import in_any_order, rows_of
 
 NOTES = TableSpec("notes", (ColumnSpec("id", "bigint"), ColumnSpec("text")), "id")
@@ -75,7 +77,7 @@ def test_a_folder_without_its_marker_does_not_count(spark, tmp_path, rows):
     table.append(rows, "monday")
     table.append(rows, "monday")
     assert rows_of(table.read()) == in_any_order(ROWS * 2)
-    assert table.obsolete_folders() == [half_committed]
+    assert table.obsolete_paths() == [half_committed]
 
 
 def test_a_folder_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path, rows):
@@ -84,7 +86,35 @@ def test_a_folder_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path, ro
     before = table.read()
     table.replace(before.where("id < 3"))
     assert (rows_of(before), rows_of(read_table(spark, str(tmp_path), NOTES))) == (ROWS, ROWS[:2])
-    assert all(Path(folder).exists() for folder in table.obsolete_folders())
+    assert all(Path(folder).exists() for folder in table.obsolete_paths())
+
+
+def test_a_snapshot_is_the_first_write_of_its_table_and_is_never_listed_for_expiry(spark, tmp_path, rows):
+    write_snapshot(rows.where("id > 1"), str(tmp_path), NOTES.name)
+    table = FolderTable(spark, str(tmp_path), NOTES).create()
+    assert (table.row_count(), table.greatest_id()) == (3, 90)
+    table.append(rows.where("id = 1"))
+    assert rows_of(read_table(spark, str(tmp_path), NOTES)) == ROWS
+    table.truncate()
+    assert (table.is_empty(), table.obsolete_paths()) == (True, [f"{table.path}/00000001-more"])
+
+
+def test_size_and_greatest_id_need_no_scan_unless_their_note_is_missing(spark, tmp_path, rows, events):
+    table = FolderTable(spark, str(tmp_path), NOTES).create()
+    table.append(rows)
+    table.append(rows.limit(1))
+    jobs = events.job_count()
+    assert (table.row_count(), table.greatest_id(), events.job_count()) == (5, 90, jobs)
+    rows.selectExpr("id + 100 AS id", "text").write.parquet(f"{table.path}/00000003-more")
+    assert (table.row_count(), table.greatest_id()) == (9, 190)
+
+
+def test_only_the_files_of_touched_days_are_opened(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "odd 100% name"), replace(NOTES, cluster_by="id")).create()
+    table.append(spark.range(2000, numPartitions=20).withColumn("text", F.lit("history")))
+    table.append(spark.range(5000, 5010, numPartitions=1).withColumn("text", F.lit("recent")))
+    touched = table.read_touched(Touched("id", [150, 5003]))
+    assert (len(touched.inputFiles()), rows_of(touched)) == (2, [(150, "history"), (5003, "recent")])
 
 
 def test_a_label_cannot_leave_the_table_folder(spark, tmp_path, rows):

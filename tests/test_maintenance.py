@@ -1,15 +1,19 @@
 import math
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from starload.maintenance import corrections, derived_tables, history, retention
+from starload.functions.erasure import ERASURE_SECRET
+from starload.maintenance import compaction, corrections, derived_tables, history, repairs, retention
 from starload.maintenance import duckdb_sql as sql
 from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
 from starload.quality.constraints import warehouse_integrity_audit
-from starload.schema import STAGED_SALES, STAR, STORE_DIM
+from starload.schema import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, STAGED_SALES, STAR, STORE_DIM
+from starload.session import setting
+from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
 from tests.comparing import assert_matches_sql, in_any_order, job_cases, rows_of, sql_rows
 from tests.tables import sale, write_tables
@@ -28,6 +32,8 @@ CASES = job_cases(
     (derived_tables.partition_sales_fact, sql.FACTS_BY_MONTH),
     (derived_tables.refresh_monthly_summary, sql.MONTHLY_STORE_SUMMARY),
     (retention.anonymize_lapsed_customers, sql.ANONYMIZED_CUSTOMERS),
+    (repairs.relink_late_dimensions, sql.RELINKED_FACTS),
+    (repairs.withdraw_deliveries, sql.FACTS_CHANGED_BY_WITHDRAWAL),
 )
 
 
@@ -103,9 +109,82 @@ def test_compacting_keeps_all_rows_and_load_dates_and_deletes_nothing(spark, awk
     before = [rows_of(table.read()) for table in tables]
     scattered = [folder for table in tables if len(folders := table.current_folders()) > 1 for folder in folders]
 
-    obsolete = retention.compact_warehouse(spark, str(tmp_path))
+    obsolete = compaction.compact_tables(spark, str(tmp_path))
     assert [rows_of(table.read()) for table in tables] == before
     assert [len(table.current_folders()) for table in tables] == [1] * len(STAR)
     assert scattered and sorted(obsolete) == sorted(scattered)
     assert all(Path(folder).exists() for folder in obsolete)
-    assert retention.compact_warehouse(spark, str(tmp_path)) == obsolete
+    assert compaction.compact_tables(spark, str(tmp_path)) == obsolete
+
+
+def test_compacting_many_appends_keeps_the_checksums_and_removes_only_its_own_files(spark, awkward, tmp_path):
+    result = compaction.compact_warehouse(spark, awkward, str(tmp_path), appends=4)
+    assert_matches_sql(result.drop("files_before", "files_after"), awkward, sql.TABLE_CHECKSUMS)
+    assert all(row.files_before >= min(4, row.row_count) and row.files_after == 1 for row in result.collect())
+    files = set(tmp_path.rglob("*.parquet"))
+    compaction.compact_warehouse(spark, awkward, str(tmp_path), appends=4)
+    assert set(tmp_path.rglob("*.parquet")) == files and len(files) == len(STAR)
+
+
+def test_compacting_splits_large_files_and_leaves_good_ones(spark, typical, tmp_path):
+    table = FolderTable(spark, str(tmp_path), SALES_FACT).create()
+    facts = read_table(spark, typical, SALES_FACT)
+    table.append(facts)
+    compaction.compact_table(table, 60_000)
+    good = table.file_sizes()
+    assert len(good) > 1 and all(15_000 <= size <= 120_000 for size in good.values())
+    for _ in range(2):
+        table.append(facts.limit(1))
+    compaction.compact_table(table, 60_000)
+    assert len(table.file_sizes().keys() ^ good.keys()) == 1 and table.read().count() == facts.count() + 2
+
+
+def test_a_missing_flag_does_not_hide_an_earlier_one(spark, tmp_path):
+    promotions = [{"promotion_id": 1, "promotion_name": "Spring", "discount_percentage": Decimal(5)}]
+    feed = write_tables(tmp_path, promotion_dim=promotions, staged_sales=[sale(1), sale(2, is_active_promotion=None)])
+    assert rows_of(corrections.fill_missing_attributes(spark, feed), "filled_value") == [("true",)]
+
+
+def test_different_batches_are_folded_in_without_being_named(spark, tmp_path):
+    feeds = [write_tables(tmp_path / str(units), pending_facts=[{"quantity_sold": units}]) for units in (2, 5)]
+    for feed in (*feeds, feeds[0]):
+        summary = derived_tables.refresh_monthly_summary(spark, feed, str(tmp_path / "summary"))
+    assert rows_of(summary, "new_facts", "units") == [(2, 7)]
+
+
+def test_erasure_spares_staged_buyers_and_survives_a_replay(spark, tmp_path):
+    old = [sale(number, email=f"{number}@shop.example", purchase_date=date(2023, 5, 5)) for number in (1, 2)]
+    folder = write_tables(tmp_path, staged_sales=[*old, sale(3, email="2@shop.example")])
+    warehouse, loaded = Warehouse(spark, folder), read_table(spark, folder, STAGED_SALES).where("line_id < 3")
+    load_staged(loaded, warehouse)
+    with setting(spark, ERASURE_SECRET, "made up for the test"):
+        anonymized = retention.anonymize_lapsed_customers(spark, folder)
+        assert rows_of(anonymized, "customer_id", "is_erased") == [(1, True), (2, False)]
+        warehouse.table(CUSTOMER_DIM).replace(anonymized)
+        assert [done.rows_inserted for done in load_staged(loaded, warehouse).values()] == [0] * 7
+
+
+def test_late_dimension_rows_repair_their_facts_once_unless_a_measure_overflows(spark, tmp_path):
+    sales = [sale(1, quantity_sold="3"), sale(2, product_name="Yacht", price="$99999999", quantity_sold="2")]
+    feed, output = write_tables(tmp_path / "feed", staged_sales=sales), str(tmp_path / "copy")
+    for outcome in ("relinked", "unchanged"):
+        repaired = repairs.relink_late_dimensions(spark, feed, output)
+        assert rows_of(repaired, "line_id", "product_name", "total_sales", "outcome") == [
+            (1, "Kettle", Decimal("30.15"), outcome),
+            (2, None, None, "overflow"),
+        ]
+    assert rows_of(read_table(spark, output, SALES_FACT), "sales_id", "quantity_sold") == [(1, 2), (2, 3)]
+
+
+def test_a_withdrawn_delivery_gives_way_to_the_next_one_that_brought_its_rows(spark, tmp_path):
+    first, broken, last = (date(2026, 3, day) for day in (3, 4, 5))
+    sales = [sale(1, product_name="Mug"), sale(2, load_date=broken, price="N/A"), sale(3, load_date=last)]
+    feed = read_table(spark, write_tables(tmp_path / "feed", staged_sales=sales), STAGED_SALES)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), dated=True).create()
+    load_staged(feed, warehouse)
+    with pytest.raises(ValueError, match=str(last)):
+        repairs.withdraw(warehouse, feed.where("line_id < 3"), [broken])
+    assert [repairs.withdraw(warehouse, feed, [broken]) for _ in range(2)] == [[broken, last], []]
+    price = Decimal("10.05")
+    assert rows_of(warehouse.table(PRODUCT_DIM).read(), "load_date", "price") == [(first, price), (last, price)]
+    assert rows_of(warehouse.table(SALES_FACT).read(), "load_date", "total_sales") == [(first, price), (last, price)]

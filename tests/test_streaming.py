@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starload.plans.warehouse import Warehouse
+from starload.plans.staging_jobs import stage_sales_csv
 from starload.schema import PRODUCT_DIM, SALES_FACT, STAGED_SALES
+from starload.session import setting
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
 from starload.streaming import duckdb_sql as sql
 from starload.streaming import ingest, prices, shoppers, totals
-from starload.streaming.runner import run_available
+from starload.streaming.runner import first_sightings, run_available, split_into_waves
 from tests.comparing import assert_matches_sql, job_cases, rows_of, run_sql
+from tests.tables import write_tables
 
 CASES = job_cases(
     (ingest.stream_csv_to_staging, sql.STAGED_FILE_RECORDS),
@@ -128,3 +131,33 @@ def test_files_dropped_into_a_folder_are_staged_once_under_their_names(spark, tm
 def test_an_undated_warehouse_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="dated"):
         ingest.warehouse_writer(spark.readStream.format("rate").load(), Warehouse(spark, str(tmp_path)))
+
+
+def test_any_file_name_is_staged_in_a_batch_and_in_a_stream(spark, tmp_path):
+    name = "売上/%2F+日報 " * 20
+    location = write_tables(tmp_path, csv_lines=[{"file_name": name, "line_no": 2, "line_text": "Ana"}])
+    assert rows_of(stage_sales_csv(spark, location), "first_name") == [("Ana",)]
+    assert rows_of(ingest.stream_csv_to_staging(spark, location), "file_name", "first_name") == [(name, "Ana")]
+
+
+def test_a_backlog_is_taken_on_in_bounded_batches(spark, awkward, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for number in range(3):
+        (tmp_path / "landing" / f"{number}.csv").write_text("header\n" + "Ana\n" * 2000)
+    with setting(spark, "spark.starload.stream.batchBytes", "10000"):
+        assert ingest.stage_arrived_files(spark, str(tmp_path / "landing"), str(tmp_path)).count() == 6000
+        staged = read_table(spark, awkward, STAGED_SALES)
+        waves = [rows_of(wave, "line_id") for wave in split_into_waves(staged, staged.line_id)]
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
+    assert len(waves) > 2 and sum(waves, []) == rows_of(staged, "line_id")
+
+
+def test_a_heap_of_copies_is_thinned_before_the_shuffle_and_keeps_one_entry(spark, tmp_path, events):
+    heap = spark.range(40_000, numPartitions=4).selectExpr("if(id % 400 = 0, id, -1) AS key")
+    heap.write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(heap.schema).parquet(str(tmp_path / "landing"))
+    writer = ingest.parquet_writer(first_sightings(stream, stream.key), str(tmp_path / "distinct"))
+    query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [101]
+    assert events.most_rows_moved() < 200
