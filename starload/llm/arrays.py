@@ -105,7 +105,8 @@ class Groups:
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """Each group's total of its items' integers or flags."""
-        return np.add.reduceat(values[self._order], self._starts, dtype=np.int64)
+        totals = offsets_of(values[self._order])
+        return np.diff(totals[self._starts], append=totals[-1])
 
     def min(self, values: np.ndarray) -> np.ndarray:
         """Each group's least value."""

@@ -158,7 +158,7 @@ def as_replies(rows: DataFrame) -> DataFrame:
 
 def count_keys(groups: Groups) -> Records:
     """The question of how often the corpus holds each of these hashes."""
-    return {"key": groups.hashes, "count": groups.sizes.astype(np.int32)}
+    return {"key": groups.hashes, "count": groups.sizes}
 
 
 def total_counts(questions: Records) -> Records:

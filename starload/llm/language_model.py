@@ -36,6 +36,7 @@ _BOUNDARY = 0x6A09E667F3BCC908
 _USUAL_DISCOUNT = 0.75
 # A block's tokens are cut into lanes of this length, which the automaton reads side by side.
 _LANE_LENGTH = 64
+_PARCELS_AT_ONCE = 32
 
 
 def score_texts(docs: DataFrame, held_out: Column | None = None, order: int = 3) -> DataFrame:
@@ -54,7 +55,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, order: int = 3)
     corpus = Blocks.of(docs.withColumn("held_out", F.lit(False) if held_out is None else held_out.eqNullSafe(True)))
     counts: list[DataFrame] = []
     for length in range(order, 0, -1):
-        size = (1 if length == 1 else 4) * corpus.text_bytes
+        size = (1 if length == 1 else 3) * corpus.text_bytes
         counts.insert(0, corpus.ask(partial(_ask_for_counts, length), _add_up, *counts[:1], size=size))
     return corpus.extend(partial(_score, [_totals(replies) for replies in counts]), _RESULT, *counts)
 
@@ -131,7 +132,8 @@ def _totals(replies: DataFrame) -> _Totals:
 
     def subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([subtotal(unpack(batch.slice(row, 1))) for row in range(len(batch))])
+            pieces = (batch.slice(row, _PARCELS_AT_ONCE) for row in range(0, len(batch), _PARCELS_AT_ONCE))
+            yield pa.RecordBatch.from_pylist([subtotal(unpack(piece)) for piece in pieces])
 
     parts = replies.mapInArrow(subtotals, ", ".join(f"`{name}` long" for name in _Totals._fields))
     return _Totals(*(total or 0 for total in parts.agg(*map(F.sum, _Totals._fields)).first()))

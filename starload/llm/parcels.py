@@ -30,7 +30,7 @@ _FAN_OUT_BITS = 9
 def compress(table: pa.Table | pa.RecordBatch) -> bytes:
     """Serialize a table."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 2), use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write(table)
     return sink.getvalue().to_pybytes()
@@ -50,31 +50,49 @@ def parcel_rows(addresses: np.ndarray, sender: int, contents: Iterable[bytes]) -
 def pack(records: Records, by: str, bits: int, sender: int) -> pa.Table:
     """Make one parcel for each value of the leading ``bits`` of the column ``by``, keeping the records' order."""
     addresses = records[by].view(np.uint64) & ((1 << 64) - (1 << 64 - bits))
-    table = pa.table({name: _to_arrow(column) for name, column in records.items()})
+    columns = {name: _narrowed(column) for name, column in records.items()}
     if (addresses[1:] < addresses[:-1]).any():
         order = np.argsort(addresses, kind="stable")
-        addresses, table = addresses[order], table.take(order)
+        addresses, columns = addresses[order], {name: column[order] for name, column in columns.items()}
     starts = run_starts(addresses)
-    contents = [compress(table[start:end]) for start, end in pairwise([*starts, len(table)])]
+    contents = [
+        compress(pa.record_batch([_to_arrow(column[start:end]) for column in columns.values()], list(columns)))
+        for start, end in pairwise([*starts, len(addresses)])
+    ]
     return parcel_rows(addresses[starts], sender, contents)
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch) -> Records:
-    """The records of one or more parcels, in the order of their senders."""
+    """The records of one or more parcels, in the order of their senders. Signed integers come back with 64 bits."""
     contents = list(parcels["content"])
-    order = np.argsort(parcels["sender"].to_numpy().view(np.uint64))
-    batch = pa.concat_batches([decompress(contents[number]) for number in order])
-    return {name: _to_numpy(column) for name, column in zip(batch.schema.names, batch.columns)}
+    batches = [decompress(contents[number]) for number in np.argsort(parcels["sender"].to_numpy().view(np.uint64))]
+    records = {}
+    for number, name in enumerate(batches[0].schema.names):
+        parts = [_to_numpy(batch.column(number)) for batch in batches]
+        records[name] = np.concatenate(parts, dtype=np.int64 if parts[0].dtype.kind == "i" else None)
+    return records
+
+
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    if column.dtype.kind != "i" or not len(column):
+        return column
+    return column.astype(np.min_scalar_type(min(int(column.min()), -int(column.max()) - 1)), copy=False)
 
 
 def _to_arrow(column: np.ndarray) -> pa.Array:
-    return pa.array(column) if column.ndim == 1 else pa.FixedSizeListArray.from_arrays(column.ravel(), column.shape[1])
+    """Hashes are laid out byte by byte, since the leading bytes of sorted ones then form runs that compress."""
+    if column.ndim > 1:
+        return pa.FixedSizeListArray.from_arrays(column.ravel(), column.shape[1])
+    if column.dtype == np.uint64:
+        column = np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T.ravel().view(np.uint64)
+    return pa.array(column)
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_fixed_size_list(column.type):
         return column.flatten().to_numpy().reshape(-1, column.type.list_size)
-    return column.to_numpy(zero_copy_only=False)
+    values = column.to_numpy(zero_copy_only=False)
+    return values.view(np.uint8).reshape(8, -1).T.ravel().view(np.uint64) if values.dtype == np.uint64 else values
 
 
 class Route(NamedTuple):

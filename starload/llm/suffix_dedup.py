@@ -150,13 +150,13 @@ def _rank_pairs(questions: Records) -> Records:
     """Number the sorted pairs, counting on from the bucket's lowest key so that no two buckets share a rank."""
     pairs = Groups(questions["key"], questions["left"])
     ranks = questions["bucket"] + pairs.spread(np.arange(1, len(pairs) + 1, dtype=np.uint64))
-    return {"rank": np.where(_repeats(pairs, questions), ranks, _UNIQUE).view(np.int64)}
+    return {"rank": np.where(_repeats(pairs, questions), ranks, _UNIQUE)}
 
 
 def _rerank(length: int, block: Block, replies: Records) -> Columns:
     pairs = _Pairs(block, length, length)
     ranks = np.full(len(pairs.text.items), _UNIQUE)
-    ranks[pairs.places] = pairs.groups.spread(replies["rank"])
+    ranks[pairs.places] = pairs.groups.spread(replies["rank"].view(np.int64))
     return {"ranks": pa.ListArray.from_arrays(pairs.text.offsets, ranks)}
 
 
