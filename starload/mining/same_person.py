@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.edits import with_edit_gaps
-from starload.functions.text import full_name, loose_key, phone_key
+from starload.functions.text import fingerprint, full_name, loose_key, phone_key
 from starload.operators.components import connected_components, links_by_shared_key
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
-from starload.operators.rows import latest_by_key
+from starload.operators.rows import union_all
 from starload.schema import CUSTOMER_DIM, STAGED_SALES
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize
@@ -28,6 +28,10 @@ _RULES = (
     (("name", "zip"), "street"),
 )
 
+_KEY_TYPE = "struct<block: bigint, spelling: bigint>"
+# Two names under one email are taken for the same if so few edits part them.
+_MOST_TYPOS = 2
+
 # Words of an address and their usual short forms.
 _ABBREVIATIONS = {"apartment": "apt", "avenue": "ave", "court": "ct", "lane": "ln", "road": "rd", "street": "st"}
 
@@ -42,40 +46,67 @@ _BASE_LETTERS = {
 def fuzzy_customer_matching(spark: SparkSession, location: str) -> DataFrame:
     """List the stored and staged accounts that seem to be the same person as some other account.
 
-    An email is known by its stored details and by those last delivered. Names must always be near-equal, so
-    relatives who share a phone or an address stay apart. Matches chain: ``person_email`` is the smallest email
-    of a person's ``accounts``. ``customer_id`` is null for an email that is not stored yet.
+    An email is known by its stored details and by every version that was ever delivered. Names must always be
+    near-equal, so relatives who share a phone or an address stay apart. Matches chain, but not through an email
+    that ``is_shared`` under unrelated names: each of its versions stands alone, and it is listed with every person
+    who has used it.
+
+    ``person_no`` tells the people apart, and ``person_email`` is the smallest of a person's ``accounts``, shared
+    ones last. The details are the stored ones if these are the person's, and otherwise the last delivered, in
+    which case ``customer_id`` is null.
     """
-    details = F.struct(*_DETAILS)
-    stored = read_table(spark, location, CUSTOMER_DIM).select("email", "customer_id", details.alias("stored"))
+    stored = read_table(spark, location, CUSTOMER_DIM).select("email", *_DETAILS, "customer_id")
     delivered = (
         read_table(spark, location, STAGED_SALES)
         .withColumn("customer_name", full_name("first_name", "last_name"))
-        .select("email", "line_id", details.alias("delivered"))
+        .select("email", *_DETAILS, "line_id")
     )
-    known = stored.join(latest_by_key(delivered, ["email"], ["line_id"]), "email", "full")
-    accounts = number_rows(known.where(F.trim("email") != ""), "item", ["email"])
-    records = accounts.select("item", "email", F.inline(F.array_distinct(F.array("stored", "delivered"))))
-
-    people = materialize(connected_components(match_accounts(records)))
-    first_emails = accounts.selectExpr("item AS component", "email AS person_email")
-    return (
-        lookup(people, first_emails, ["component"])
-        .join(accounts.withColumn("details", F.coalesce("stored", "delivered")), "item")
-        .select("person_email", F.col("component_size").alias("accounts"), "email", "customer_id", "details.*")
+    versions = materialize(
+        union_all([stored, delivered])
+        .where(F.trim("email") != "")
+        .groupBy("email", *_DETAILS)
+        .agg(F.max("customer_id").alias("customer_id"), F.max("line_id").alias("line_id"))
     )
+    judged = lookup(versions, _shared_emails(versions), ["email"]).fillna({"is_shared": False})
+    records = number_rows(judged, "item", ["is_shared", "email", *_DETAILS])
+
+    chosen = F.max_by(F.struct("customer_id", *_DETAILS), F.struct("customer_id", "line_id"))
+    accounts = materialize(
+        connected_components(match_accounts(records))
+        .join(records, "item")
+        .groupBy(F.col("component").alias("person_no"), "email", "is_shared")
+        .agg(chosen.alias("details"))
+    )
+    first_email = F.min_by("email", F.struct("is_shared", "email"))
+    people = accounts.groupBy("person_no").agg(first_email.alias("person_email"), F.count("*").alias("accounts"))
+    listed = lookup(accounts, people.where("accounts > 1"), ["person_no"], "inner")
+    return listed.select("person_email", "accounts", "email", "details.*", "is_shared", "person_no")
+
+
+def _shared_emails(versions: DataFrame) -> DataFrame:
+    """The emails with a name that is neither part of their longest one nor a misspelling of it."""
+    names = materialize(versions.select("email", _sorted_name().alias("name")).where("name != ''").distinct())
+    longest = names.groupBy("email").agg(F.max_by("name", F.struct(F.length("name"), "name")).alias("longest"))
+    is_part = F.size(F.array_except(F.split("name", " "), F.split("longest", " "))) == 0
+    is_misspelt = F.levenshtein("name", "longest", _MOST_TYPOS) >= 0
+    strangers = lookup(names, longest, ["email"]).where(~is_part & ~is_misspelt)
+    return materialize(strangers.select("email", F.lit(True).alias("is_shared")).distinct())
+
+
+def _sorted_name() -> Column:
+    return F.array_join(F.sort_array(F.split(_plain_words("customer_name"), " ")), " ")
 
 
 def match_accounts(records: DataFrame) -> DataFrame:
-    """Links between account numbers, ``item``, enough to connect all records that match by some rule.
+    """Links between the numbers, ``item``, of the records that match by some rule or have one unshared email.
 
     Records that agree in a rule's equal fields and in one gap of its near field all match one another. So each
     is linked to just one of them, and no pairs are compared, however many share a phone or a name.
     """
     fields = records.select(
         "item",
-        loose_key("email").alias("mailbox"),
-        F.array_join(F.sort_array(F.split(_plain_words("customer_name"), " ")), " ").alias("name"),
+        F.when(~F.col("is_shared"), loose_key("email")).alias("mailbox"),
+        _sorted_name().alias("name"),
         phone_key("phone_number").alias("phone"),
         _abbreviated(_plain_words("address")).alias("street"),
         _plain_words("zip_code").alias("zip"),
@@ -95,7 +126,8 @@ def match_accounts(records: DataFrame) -> DataFrame:
     varied = lookup(blocked, spellings.where("varied"), ["block"], "left_semi")
     gaps = with_edit_gaps(varied.groupBy("block", "near").agg(F.min("item").alias("item")), F.col("near"))
     similar = gaps.select("item", F.struct("block", F.xxhash64("head", "tail").alias("spelling")).alias("key"))
-    return links_by_shared_key(materialize(alike.union(similar)))
+    same_account = records.where("NOT is_shared").select("item", F.struct(*fingerprint("email")).cast(_KEY_TYPE))
+    return links_by_shared_key(materialize(alike.union(similar).union(same_account)))
 
 
 def _plain_words(text: str) -> Column:

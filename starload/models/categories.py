@@ -40,7 +40,10 @@ def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
     sightings = distinct_rows(_clues(examples), ["clue", "category"], count_as="seen")
     surprise = F.log1p(F.col("seen") / (_SMOOTHING * F.col("prior")))
     evidence = F.when(F.col("clue") == _BLANK_CLUE, 0.0).otherwise(surprise)
-    model = lookup(sightings, priors, ["category"]).select("clue", "category", "prior", evidence.alias("evidence"))
+    # Without evidence no other category can beat the commonest, so only that one is tried for every product.
+    commonest = priors.agg(F.min_by("category", F.struct(-F.col("prior"), "category"))).scalar()
+    telling = sightings.where((F.col("clue") != _BLANK_CLUE) | (F.col("category") == commonest))
+    model = lookup(telling, priors, ["category"]).select("clue", "category", "prior", evidence.alias("evidence"))
 
     # Rounding keeps the order of summation from deciding a tie, which goes to the smaller category.
     doubt = F.round(-F.log(F.max("prior")) - F.sum("evidence"), 9)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, ratio
 from starload.operators.joins import lookup, lookup_all
+from starload.operators.skew import unshuffled_if_small
 from starload.schema import PRODUCT_DIM, PROMOTION_DIM, SALES_FACT
 from starload.sources.locations import read_table
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import discard, materialize_and_measure
 from starload.star import facts_with
 
 # What, besides a promotion, may explain the quantity of a line.
 _CONFOUNDERS = ("sale_month", "kind_of_day", "store_id", "product_id", "customer_id")
 # Each effect starts out as if this many average lines had been seen, which keeps rare ones near 1.
 _PRIOR_LINES = 10
+_MAX_SWEEPS = 500
 
 
 def discount_response_by_category(spark: SparkSession, location: str) -> DataFrame:
@@ -46,7 +48,7 @@ def discount_response_by_category(spark: SparkSession, location: str) -> DataFra
     )
 
 
-def promotion_causal_uplift(spark: SparkSession, location: str, sweeps: int = 2) -> DataFrame:
+def promotion_causal_uplift(spark: SparkSession, location: str, tolerance: float = 1e-4) -> DataFrame:
     """Estimate the units and sales that each promotion added to the lines on which it was used.
 
     The lines without a promotion teach how month, weekday or holiday, store, product and customer scale the
@@ -56,19 +58,24 @@ def promotion_causal_uplift(spark: SparkSession, location: str, sweeps: int = 2)
     The estimate is causal as far as these five explain who gets a promotion. Visits that a promotion brought
     about are not counted, as the facts do not show who saw it and stayed away. ``standard_error``, that of
     ``extra_units``, covers the spread of the promoted lines but not the uncertainty of the baseline.
+
+    The fit goes on until no factor's effects move by more than ``tolerance`` on average. ``fact_count`` and
+    ``discount_amount`` cover all of a promotion's facts. One with a null or negative quantity adds no units.
     """
     kind_of_day = F.when(F.col("is_holiday"), 0).otherwise(F.dayofweek("full_date"))
-    lines = (
-        facts_with(spark, location, "full_date", "is_holiday", "price")
-        .where(F.col("quantity_sold") >= 0)
-        .withColumns({"sale_month": month_start("full_date"), "kind_of_day": kind_of_day})
-    )
-    controls, overall = materialize_and_measure(
-        lines.where(F.isnull("promotion_id")).select(*_CONFOUNDERS, "quantity_sold"), mean=F.avg("quantity_sold")
+    quantity = F.when(F.col("quantity_sold") >= 0, F.col("quantity_sold"))
+    lines = facts_with(spark, location, "full_date", "is_holiday", "price").withColumns(
+        {"sale_month": month_start("full_date"), "kind_of_day": kind_of_day, "quantity_sold": quantity}
     )
-    effects = _fit_effects(controls, _CONFOUNDERS, overall["mean"], sweeps) if overall["mean"] else {}
-
-    baseline = _expected_quantity(overall["mean"], effects)
+    # Hashed, a missing value becomes a level like any other.
+    lines = lines.withColumns({name: F.xxhash64(name) for name in _CONFOUNDERS})
+    unpromoted = lines.where("promotion_id IS NULL AND quantity_sold >= 0").select(*_CONFOUNDERS, "quantity_sold")
+    controls, overall = materialize_and_measure(unpromoted, mean=F.avg("quantity_sold"))
+    level, effects = overall["mean"], {}
+    if level:
+        level, effects = _fit_effects(unshuffled_if_small(controls), _CONFOUNDERS, level, tolerance)
+
+    baseline = F.when(F.isnotnull("quantity_sold"), _expected_quantity(level, effects))
     extra = F.col("quantity_sold") - baseline
     uplift = (
         lookup_all(lines.where(F.isnotnull("promotion_id")), effects)
@@ -88,18 +95,38 @@ def promotion_causal_uplift(spark: SparkSession, location: str, sweeps: int = 2)
     return promotions.join(uplift, "promotion_id")
 
 
-def _expected_quantity(mean: float | None, effects: Mapping[str, DataFrame]) -> Column:
+def _expected_quantity(level: float | None, effects: Iterable[str]) -> Column:
     factors = (F.coalesce(f"{name}_effect", F.lit(1.0)) for name in effects)
-    return math.prod(factors, start=F.lit(mean).cast("double"))
-
-
-def _fit_effects(controls: DataFrame, factors: Sequence[str], mean: float, sweeps: int) -> dict[str, DataFrame]:
-    """One table of multipliers for each factor, each refitted in turn to what the others leave unexplained."""
-    effects: dict[str, DataFrame] = {}
-    prior = _PRIOR_LINES * mean
-    for factor in list(factors) * sweeps:
-        others = {name: table for name, table in effects.items() if name != factor}
-        effect = (F.sum("quantity_sold") + prior) / (F.sum(_expected_quantity(mean, others)) + prior)
-        refitted = lookup_all(controls, others).groupBy(factor).agg(effect.alias(f"{factor}_effect"))
-        effects[factor] = materialize(refitted)
-    return effects
+    return math.prod(factors, start=F.lit(level).cast("double"))
+
+
+def _fit_effects(
+    controls: DataFrame, factors: Sequence[str], mean: float, tolerance: float
+) -> tuple[float, dict[str, DataFrame]]:
+    """The usual quantity, and one table of multipliers for each factor.
+
+    Each factor is refitted in turn to what the others leave unexplained. Its multipliers are then scaled to average
+    1, as they do in the end. Otherwise the factors would pass the overall level back and forth for many sweeps.
+    """
+    level, prior, stored, effects = mean, _PRIOR_LINES * mean, {}, {}
+    for _ in range(_MAX_SWEEPS):
+        moves = []
+        for factor in factors:
+            name, expected = f"{factor}_effect", _expected_quantity(level, (f for f in effects if f != factor))
+            groups = lookup_all(controls, effects).groupBy(factor)
+            before = (F.max(name) if factor in effects else F.lit(1.0)).alias("before")
+            sums = groups.agg(F.sum("quantity_sold").alias("units"), F.sum(expected).alias("expected"), before)
+            refitted, fit = materialize_and_measure(
+                sums.withColumn(name, (F.col("units") + prior) / (F.col("expected") + prior)),
+                average=F.avg(name),
+                shortfall=F.expr(f"sum(units) / sum(expected * {name})"),
+                move=F.expr(f"sum(expected * abs({name} - before)) / sum(units)"),
+            )
+            if factor in stored:
+                discard(stored[factor])
+            stored[factor], level = refitted, level * fit["average"] * fit["shortfall"]
+            effects[factor] = refitted.select(factor, (F.col(name) / fit["average"]).alias(name))
+            moves.append(fit["move"])
+        if max(moves) <= tolerance:
+            return level, effects
+    raise RuntimeError(f"The effects did not converge in {_MAX_SWEEPS} sweeps")

@@ -16,7 +16,7 @@ from starload.operators.joins import lookup, lookup_all
 from starload.operators.ordering import number_rows, running_total
 from starload.operators.rows import distinct_rows
 from starload.session import map_concurrently
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import discard, materialize, materialize_and_measure
 from starload.star import dated_facts
 
 # The general taste weighs in each group's ranking like this many purchases.
@@ -25,18 +25,18 @@ _RANKS_PER_ROW = 1024
 
 
 def product_recommendations(
-    spark: SparkSession, location: str, cutoff: date = date(2026, 9, 1), places: int = 10, sweeps: int = 2
+    spark: SparkSession, location: str, cutoff: date = date(2026, 9, 1), places: int = 10, tolerance: float = 1e-3
 ) -> DataFrame:
     """Recommend to each customer the best products that they had not bought before ``cutoff``.
 
     Only earlier facts are used. ``score`` is the product's smoothed share of the purchases in the customer's
-    taste group.
+    taste group. The groups are refined until a sweep raises their modularity by less than ``tolerance``.
     """
     facts = dated_facts(spark, location).where(F.col("full_date") < cutoff).select("customer_id", "product_id").dropna()
     purchases, totals = materialize_and_measure(
         distinct_rows(facts, facts.columns, count_as="lines"), lines=or_zero(F.sum("lines"))
     )
-    groups = taste_groups(purchases, totals["lines"], sweeps)
+    groups = taste_groups(purchases, totals["lines"], tolerance)
     candidates = _candidates(purchases, groups, totals["lines"], places)
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -49,27 +49,36 @@ def product_recommendations(
     )
 
 
-def taste_groups(purchases: DataFrame, all_lines: int, sweeps: int) -> DataFrame:
-    """Each customer's ``taste``. All start with their own, which products and customers then pass on in turn."""
+def taste_groups(purchases: DataFrame, all_lines: int, tolerance: float) -> DataFrame:
+    """Each customer's ``taste``. All start with their own, which products and customers then pass on in turn.
+
+    Modularity is the share of the purchases that stay within a group, beyond what chance would give. No turn lowers
+    it and it cannot pass 1, so its gains are bound to fall below any positive ``tolerance``.
+    """
 
     def volumes(key: str) -> DataFrame:
         return materialize(purchases.groupBy(key).agg(F.sum("lines").alias("volume")))
 
     customers, products = map_concurrently(purchases.sparkSession, volumes, ["customer_id", "product_id"])
-    customers = customers.withColumn("taste", F.col("customer_id"))
-    for _ in range(sweeps):
-        products = _adopt_tastes(purchases, products, customers, all_lines)
-        customers = _adopt_tastes(purchases, customers, products, all_lines)
-    return customers
-
-
-def _adopt_tastes(purchases: DataFrame, adopters: DataFrame, others: DataFrame, all_lines: int) -> DataFrame:
+    grouped, modularity, earlier = customers.withColumn("taste", F.col("customer_id")), 0.0, []
+    while True:
+        grouped_products, _ = _adopt_tastes(purchases, products, grouped, all_lines)
+        grouped, reached = _adopt_tastes(purchases, customers, grouped_products, all_lines)
+        discard(grouped_products, *earlier)
+        if reached - modularity <= tolerance:
+            return grouped
+        modularity, earlier = reached, [grouped]
+
+
+def _adopt_tastes(
+    purchases: DataFrame, adopters: DataFrame, others: DataFrame, all_lines: int
+) -> tuple[DataFrame, float]:
     """Give each adopter the taste with which it shares the most purchases beyond what chance would give.
 
-    Both sides have their id as the first column, and their ``volume`` of purchases.
+    Both sides have their id as the first column, and their ``volume`` of purchases. Also returns the modularity.
     """
     adopter, other = adopters.columns[0], others.columns[0]
-    ties = (
+    ties = materialize(
         lookup(purchases, others.select(other, "taste"), [other])
         .groupBy(adopter, "taste")
         .agg(F.sum("lines").alias("lines"))
@@ -79,11 +88,14 @@ def _adopt_tastes(purchases: DataFrame, adopters: DataFrame, others: DataFrame,
         adopter: adopters.select(adopter, "volume"),
     }
     surplus = F.col("lines") - F.try_divide("taste_volume", F.lit(all_lines)) * F.col("volume")
-    return materialize(
-        lookup_all(materialize(ties), volumes)
+    adopted, totals = materialize_and_measure(
+        lookup_all(ties, volumes)
         .groupBy(adopter, "volume")
-        .agg(F.max_by("taste", F.struct(surplus, "taste")).alias("taste"))
+        .agg(F.max_by("taste", F.struct(surplus, "taste")).alias("taste"), F.max(surplus).alias("surplus")),
+        surplus=or_zero(F.sum("surplus")),
     )
+    discard(ties)
+    return adopted, totals["surplus"] / max(all_lines, 1)
 
 
 def _candidates(purchases: DataFrame, groups: DataFrame, all_lines: int, places: int) -> DataFrame:

@@ -112,6 +112,28 @@ def test_one_person_is_found_across_typos_but_relatives_and_namesakes_stay_apart
     ]
 
 
+def test_an_earlier_address_matches_and_a_shared_email_joins_nobody(spark, tmp_path):
+    # These people, phone numbers and addresses are made up for the test.
+    ben = {"first_name": "Ben", "last_name": "Okoro", "phone_number": "555-0102"}
+    staged = [
+        sale(1, email="ana@x.example", address="1 Old Road", zip_code="100"),
+        sale(2, email="ana@x.example", address="77 New Quay", zip_code="200", phone_number="555-0101"),
+        sale(3, email="voss@x.example", address="1 Old Rd", zip_code="100"),
+        sale(4, email="all@x.example", **ben),
+        sale(5, email="ben@x.example", **ben),
+    ]
+    stored = [{"customer_id": 7, "email": "all@x.example", "customer_name": "Ana Voss", "phone_number": "555-0101"}]
+    location = write_tables(tmp_path, customer_dim=stored, staged_sales=staged)
+    people = same_person.fuzzy_customer_matching(spark, location)
+    assert rows_of(people, "person_email", "email", "customer_id", "is_shared") == [
+        ("ana@x.example", "all@x.example", 7, True),
+        ("ana@x.example", "ana@x.example", None, False),
+        ("ana@x.example", "voss@x.example", None, False),
+        ("ben@x.example", "all@x.example", None, True),
+        ("ben@x.example", "ben@x.example", None, False),
+    ]
+
+
 def test_nothing_is_mined_from_empty_tables(spark, empty):
     for job in (baskets.frequent_product_sets, centrality.product_copurchase_rank, duplicates.customer_households):
         assert job(spark, empty).isEmpty()

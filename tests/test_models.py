@@ -153,6 +153,9 @@ def test_uplift_finds_a_planted_effect_and_not_a_lucky_placement(spark, tmp_path
     placebo, real = promotion_causal_uplift(spark, location).orderBy("promotion_id").collect()
     assert (placebo.lift, real.lift) == (pytest.approx(1, abs=0.05), pytest.approx(1.5, abs=0.05))
     assert real.extra_sales == pytest.approx(3 * real.extra_units)
+    assert placebo.fact_count == 1 + sum(fact["promotion_id"] == 1 for fact in facts)
+    stricter = promotion_causal_uplift(spark, location, tolerance=1e-6).where("promotion_id = 2").first()
+    assert real.extra_units == pytest.approx(stricter.extra_units, rel=1e-3)
 
 
 @pytest.mark.parametrize(
