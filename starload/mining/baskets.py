@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.measures import ratio
 from starload.operators.joins import lookup, lookup_all
-from starload.operators.pairs import SMALL_GROUP, gather_groups, pair_occurrences, split_groups
+from starload.operators.pairs import SMALL_GROUP, gather_groups, shared_groups, split_groups
 from starload.operators.rows import distinct_rows, union_all
 from starload.sources.scratch import materialize, materialize_and_count
 from starload.star import BASKET_KEY, basket_lines
@@ -20,8 +20,7 @@ def basket_product_pairs(
 ) -> DataFrame:
     """The product pairs that share at least ``min_baskets`` baskets, with both confidences and their lift."""
     baskets = split_groups(basket_lines(spark, location), BASKET_KEY, small_basket)
-    counted = distinct_rows(pair_occurrences(baskets, min_baskets), ["item_a", "item_b"], count_as="baskets")
-    pairs = materialize(counted.where(F.col("baskets") >= min_baskets))
+    pairs = materialize(shared_groups(baskets, min_baskets).counts.withColumnRenamed("groups", "baskets"))
 
     support = distinct_rows(baskets.members(), ["item"], count_as="baskets")
     supports = {f"item_{end}": support.toDF(f"item_{end}", f"baskets_{end}") for end in "ab"}
@@ -46,9 +45,8 @@ def frequent_product_sets(
     key, itemset, levels = ["prefix", *BASKET_KEY], ["prefix", "item_a", "item_b"], []
     groups = split_groups(basket_lines(spark, location).withColumn("prefix", F.lit("")), key, small_basket)
     for set_size in count(2):
-        occurrences = pair_occurrences(groups, min_baskets, scope=["prefix"])
-        counted = distinct_rows(occurrences, itemset, count_as="baskets").where(F.col("baskets") >= min_baskets)
-        frequent, set_count = materialize_and_count(counted)
+        counts, occurrences = shared_groups(groups, min_baskets, scope=["prefix"])
+        frequent, set_count = materialize_and_count(counts.withColumnRenamed("groups", "baskets"))
         levels.append(frequent.withColumn("set_size", F.lit(set_size)))
         if set_count <= set_size:  # Too few to be all the subsets of a larger set.
             break

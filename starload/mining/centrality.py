@@ -13,7 +13,7 @@ from starload.operators.joins import repeated_lookup
 from starload.operators.pairs import SMALL_GROUP, Groups, both_ways, count_partners, split_groups
 from starload.operators.rows import distinct_rows, union_all
 from starload.session import map_concurrently
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import discard, materialize, materialize_and_measure
 from starload.star import BASKET_KEY, basket_lines
 
 Spread = Callable[[DataFrame], DataFrame]
@@ -63,9 +63,13 @@ def _weights_times(edges: DataFrame, baskets: Groups, items: DataFrame) -> Itera
         by_item = lookups.enter_context(repeated_lookup(baskets.large, ["item"], items))
         by_basket = lookups.enter_context(repeated_lookup(baskets.large, baskets.key, large_baskets))
 
+        sums: list[DataFrame] = []
+
         def also_through_large_baskets(vector: DataFrame) -> DataFrame:
+            discard(*sums)
             own = by_item(vector)
-            pooled = by_basket(materialize(own.groupBy(*baskets.key).agg(F.sum("value").alias("value"))))
+            sums[:] = [materialize(own.groupBy(*baskets.key).agg(F.sum("value").alias("value")))]
+            pooled = by_basket(*sums)
             return along_edges(vector).union(pooled.select("item", "value")).union(own.selectExpr("item", "-value"))
 
         yield also_through_large_baskets
@@ -87,10 +91,12 @@ def _solve(degrees: DataFrame, spread: Spread, damping: float) -> tuple[DataFram
         "overlap": F.sum(residual * image / degree),
         "image_norm": F.sum(image * image / degree),
     }
-    goal = None
+    goal, earlier = None, []
     for _ in range(_MAX_STEPS):
         terms = union_all([state, spread(state.selectExpr("item", "direction AS value"))])
         state, sums = materialize_and_measure(terms.groupBy("item").agg(*carried, applied), **inner_products)
+        discard(*earlier)
+        earlier = [state]
         goal = sums["error"] * _TOLERANCE**2 if goal is None else goal
         if sums["error"] <= goal:
             return state, sums["items"]

@@ -1,20 +1,21 @@
 """Pairs of items that share a group, exactly, and without paying for the square of a huge group.
 
 The operators take *members*: rows of a group's key columns and an ``item``. A small group is gathered into one
-row, which yields a bounded number of pairs. Large groups are not paired up but probed or counted instead.
+row, which yields a bounded number of pairs. Large groups are probed, or counted in bitmaps, instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.measures import or_zero
 from starload.functions.text import fingerprint
 from starload.operators.joins import lookup, lookup_all
+from starload.operators.ordering import number_rows
 from starload.operators.rows import distinct_rows
 from starload.operators.skew import as_build_side
 from starload.session import shuffle_partitions
@@ -23,6 +24,7 @@ from starload.sources.scratch import materialize, materialize_and_count
 # Only the method changes at this size, never the result.
 SMALL_GROUP = 128
 _TILE_ROWS = 1024
+_BIT = ("word_no", "bit")
 
 
 @dataclass(frozen=True)
@@ -73,19 +75,30 @@ def _with_sizes(members: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(members, distinct_rows(members, key, count_as="group_size"), key, "inner")
 
 
-def pair_up(sized: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` of each group, for groups of any size whose pairs all count.
+def _join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], left_item: str, right_item: str) -> DataFrame:
+    """Join each row of a group with each of its rows on the other side. Both sides have its ``group_size``.
 
     A group is cut into tiles that are spread over the cluster, so no task gets more than a tile's square.
     """
     tiles = F.ceil(F.col("group_size") / _TILE_ROWS)
-    own_tile, every_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = sized.select(*key, F.col("item").alias("item_a"), own_tile.alias("_a"), every_tile.alias("_b"))
-    right = sized.select(*key, F.col("item").alias("item_b"), every_tile.alias("_a"), own_tile.alias("_b"))
+    every_tile, tile = F.explode(F.sequence(F.lit(0), tiles - 1)), [*key, "_a", "_b"]
+    left = left.withColumns({"_a": F.pmod(F.xxhash64(left_item), tiles), "_b": every_tile}).drop("group_size")
+    right = right.withColumns({"_a": every_tile, "_b": F.pmod(F.xxhash64(right_item), tiles)}).drop("group_size")
     # The join multiplies its input, so its tasks must not be merged for being small.
-    tile = [*key, "_a", "_b"]
-    joined = left.repartition(shuffle_partitions(sized.sparkSession), *tile).join(right.hint("shuffle_hash"), tile)
-    return joined.where(F.col("item_a") < F.col("item_b")).select(*key, "item_a", "item_b")
+    return left.repartition(shuffle_partitions(left.sparkSession), *tile).join(right.hint("merge"), tile)
+
+
+def pair_up(sized: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` of each group. Further columns of the members get the same suffixes."""
+    own = [name for name in sized.columns if name not in (*key, "group_size")]
+    left, right = (sized.withColumnsRenamed({name: f"{name}_{end}" for name in own}) for end in "ab")
+    return _join_in_tiles(left, right, key, "item_a", "item_b").where("item_a < item_b").drop("_a", "_b")
+
+
+def _as_bit(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Give each row one ``bit`` of a 64-bit word, and that word's ``word_no``. Neighbours in the order share words."""
+    numbered = number_rows(rows, "_number", order_by, after=-1)
+    return numbered.selectExpr(*rows.columns, "_number div 64 AS word_no", "shiftleft(1L, int(_number % 64)) AS bit")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -97,42 +110,81 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("*", F.inline(F.array(*ends))).drop("item_a", "item_b")
 
 
-def pair_occurrences(groups: Groups, min_groups: int, scope: Sequence[str] = ()) -> DataFrame:
-    """Each group in which a pair occurs, for at least all pairs that occur in ``min_groups`` of one ``scope``.
+class SharedGroups(NamedTuple):
+    """For at least all frequent pairs ``item_a`` < ``item_b``, the groups that have both.
+
+    Attributes:
+        counts: One row for each pair that is frequent, with its number of ``groups``.
+        occurrences: One row for each pair and group, with the group's key.
+    """
+
+    counts: DataFrame
+    occurrences: DataFrame
+
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item is held back from its largest
-    ``min_groups - 1`` groups. A frequent pair still meets in the smallest group that it shares, and only the
-    pairs that meet are then looked up in the groups which they were held back from.
+def shared_groups(groups: Groups, min_groups: int, scope: Sequence[str] = ()) -> SharedGroups:
+    """Find the pairs that occur in ``min_groups`` groups of one ``scope``.
+
+    Large groups use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item is held back from its largest
+    ``min_groups - 1`` groups, and so a rare one from all. A frequent pair still meets in the smallest group that it
+    shares, and only the pairs that meet are then looked up in the groups which they were held back from.
 
     Args:
         scope: Those of the groups' key columns within which pairs are counted.
     """
-    key = list(groups.key)
+    key, pair = list(groups.key), [*scope, "item_a", "item_b"]
+
+    def frequent(weighted: DataFrame) -> DataFrame:
+        return weighted.groupBy(*pair).agg(F.sum("groups").alias("groups")).where(F.col("groups") >= min_groups)
+
+    def once_each(occurrences: DataFrame) -> DataFrame:
+        return occurrences.select(*pair, F.lit(1).alias("groups"))
+
+    small_pairs = groups.small_pairs()
     if groups.large is None:
-        return groups.small_pairs()
+        return SharedGroups(frequent(once_each(small_pairs)), small_pairs)
 
     largest_first = Window.partitionBy(*scope, "item").orderBy(F.desc("group_size"), *key)
     ranked = groups.large.withColumn("_rank", F.row_number().over(largest_first))
     held = materialize(ranked.where(F.col("_rank") < min_groups).select(*key, "item"))
     flagged = groups.large.drop("group_size").join(held.withColumn("_held", F.lit(True)), [*key, "item"], "left")
     large = materialize(flagged)
-    remaining = large.where(F.isnull("_held")).drop("_held")
-    met = materialize(groups.small_pairs().union(pair_up(_with_sizes(remaining, key), key)))
+    group_bits = _as_bit(distinct_rows(large, key), list(dict.fromkeys([*scope, *key])))
+    met = _meetings(large.where(F.isnull("_held")).drop("_held"), key, scope, group_bits)
+    in_met = once_each(small_pairs).union(met.select(*pair, F.bit_count("shared")))
 
-    candidates = materialize(distinct_rows(met, [*scope, "item_a", "item_b"]))
-    probes = lookup(both_ways(candidates), held, [*scope, "item"], "inner")
+    probes = lookup(both_ways(materialize(distinct_rows(in_met, pair))), held, [*scope, "item"], "inner")
     found = probes.join(as_build_side(large.withColumnRenamed("item", "partner")), [*key, "partner"])
     # If both items were held back from a group, both find the other there.
     once = found.where(F.isnull("_held") | (F.col("item") < F.col("partner")))
-    ordered = once.select(*key, F.least("item", "partner"), F.greatest("item", "partner")).toDF(*met.columns)
-    return met.union(materialize(ordered))
+    ordered = once.select(*key, F.least("item", "partner"), F.greatest("item", "partner"))
+    probed = materialize(ordered.toDF(*small_pairs.columns))
+
+    set_bits = F.expr("filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (bit & shared) != 0)")
+    spelt_out = lookup(met.select("word_no", "item_a", "item_b", F.explode(set_bits).alias("bit")), group_bits, _BIT)
+    occurrences = small_pairs.union(spelt_out.select(*small_pairs.columns)).union(probed)
+    return SharedGroups(frequent(in_met.union(once_each(probed))), occurrences)
+
+
+def _meetings(members: DataFrame, key: Sequence[str], scope: Sequence[str], group_bits: DataFrame) -> DataFrame:
+    """One row for each pair and each word of 64 groups in which it meets, with the bits that are ``shared``.
+
+    An item carries the bitmap of its groups, so a pair leaves only the first group of a word that it shares.
+    """
+    placed, word = lookup(members, group_bits, key, "inner"), [*scope, "item", "word_no"]
+    mapped = placed.join(placed.groupBy(*word).agg(F.bit_or("bit").alias("bits")), word)
+    pairs = pair_up(_with_sizes(materialize(mapped.select(*scope, *_BIT, "item", "bits")), _BIT), [*scope, *_BIT])
+    shared = F.col("bits_a").bitwiseAND(F.col("bits_b"))
+    lower_bits = F.when(F.col("bit") > 0, F.col("bit") - 1).otherwise(F.bitwise_not("bit"))
+    firsts = pairs.where(shared.bitwiseAND(lower_bits) == 0)
+    return materialize(firsts.select(*scope, "word_no", "item_a", "item_b", shared.alias("shared")))
 
 
 def count_partners(groups: Groups, small_pairs: DataFrame) -> DataFrame:
     """For each ``item``, the exact number of distinct ``partners`` with which it shares a group.
 
-    Items that are in the same large groups have the same partners there. So only such profiles are paired,
-    and the items of a profile are counted wholesale.
+    A large group is a bitmap of its items, and an item reaches the union of its groups' bitmaps. Items that are in
+    the same large groups reach the same ones, so that union is formed once for each such profile.
 
     Args:
         small_pairs: The distinct rows of ``item`` and ``partner`` from the small groups, both ways.
@@ -141,35 +193,30 @@ def count_partners(groups: Groups, small_pairs: DataFrame) -> DataFrame:
         return distinct_rows(small_pairs, ["item"], count_as="partners")
 
     large = groups.large.where(F.col("group_size") > 1)
-    profiles = _profiles(large, groups.key)
-    overlaps = _overlapping_profiles(large, groups.key, profiles)
-    ends = overlaps.selectExpr("stack(2, profile_a, size_b, profile_b, size_a) AS (profile, reach)")
-    reach = ends.groupBy("profile").agg(F.sum("reach").alias("reach"))
-    others = (or_zero("reach") + F.col("size") - 1).alias("partners")
-    through_large = lookup(profiles, reach, ["profile"]).select("item", others)
-
-    ours, theirs = profiles.select("item", "profile"), profiles.selectExpr("item AS partner", "profile AS other")
-    across_profiles = (
-        lookup_all(small_pairs, {"item": ours, "partner": theirs})
-        .where("(profile = other) IS NOT TRUE")
-        .selectExpr("item", "least(profile, other) AS profile_a", "greatest(profile, other) AS profile_b")
-    )
-    only_through_small = lookup(across_profiles, overlaps, ["profile_a", "profile_b"], "left_anti")
-    counted = through_large.union(only_through_small.select("item", F.lit(1)))
+    items = _as_bit(_profiles(large, groups.key), ["largest_group", "profile", "item"]).drop("largest_group")
+    reach = _reach(large, groups.key, items)
+    others = reach.groupBy("profile").agg((F.sum(F.bit_count("bits")) - 1).alias("partners"))
+    through_large = lookup(items, others, ["profile"]).select("item", "partners")
+
+    ends = {"item": items.select("item", "profile"), "partner": items.selectExpr("item AS partner", *_BIT)}
+    placed = lookup(lookup_all(small_pairs, ends), reach, ["profile", "word_no"])
+    counted = through_large.union(placed.where("coalesce(bits & bit, 0) = 0").select("item", F.lit(1)))
     return counted.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def _profiles(members: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each ``item``'s ``profile``, the smallest item that is in the very same groups, and that profile's ``size``."""
-    signature = ["high", "low"]
-    signed = members.groupBy("item").agg(*map(F.bit_xor, fingerprint(*key))).toDF("item", *signature)
-    alike = signed.groupBy(*signature).agg(F.min("item").alias("profile"), F.count("*").alias("size"))
-    return materialize(lookup(signed, alike, signature).drop(*signature))
-
-
-def _overlapping_profiles(members: DataFrame, key: Sequence[str], profiles: DataFrame) -> DataFrame:
-    """The distinct pairs ``profile_a`` < ``profile_b`` that share a group, with ``size_a`` and ``size_b``."""
-    leaders = lookup(members, profiles.where("item = profile"), ["item"], "inner")
-    present = materialize(leaders.select(*key, F.struct("profile", "size").alias("item")))
-    pairs = pair_up(_with_sizes(present, key), key).select("item_a.*", "item_b.*")
-    return materialize(pairs.toDF("profile_a", "size_a", "profile_b", "size_b").distinct())
+    """Each ``item``'s ``largest_group``, and its ``profile``: the smallest item that is in the very same groups."""
+    signature, largest = ["high", "low"], F.max(F.struct("group_size", *key))
+    signed = members.groupBy("item").agg(largest, *map(F.bit_xor, fingerprint(*key)))
+    signed = materialize(signed.toDF("item", "largest_group", *signature))
+    alike = signed.groupBy(*signature).agg(F.min("item").alias("profile"))
+    return lookup(signed, alike, signature).drop(*signature)
+
+
+def _reach(members: DataFrame, key: Sequence[str], items: DataFrame) -> DataFrame:
+    """For each ``profile`` and ``word_no``, the ``bits`` of the items that it shares a group with."""
+    placed = materialize(lookup(members, items, ["item"], "inner"))
+    bitmaps = placed.groupBy(*key, "group_size", "word_no").agg(F.bit_or("bit").alias("bits"))
+    leaders = placed.where("item = profile").select(*key, "group_size", "profile")
+    joined = _join_in_tiles(leaders, bitmaps, key, "profile", "word_no")
+    return materialize(joined.groupBy("profile", "word_no").agg(F.bit_or("bits").alias("bits")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.operators.components import connected_components, links_by_shared_key
-from starload.operators.pairs import both_ways, count_partners, pair_occurrences, pair_up, split_groups
+from starload.operators.pairs import both_ways, count_partners, pair_up, shared_groups, split_groups
 from tests.comparing import rows_of
 
 _DICE = random.Random(3)
@@ -21,7 +21,8 @@ def members_of(spark, groups):
 @pytest.mark.parametrize(("small_group", "min_groups"), [(1, 3), (4, 1), (4, 4), (100, 3)])
 def test_frequent_pairs_are_exact_wherever_large_groups_begin(spark, small_group, min_groups):
     expected = Counter(pair for items in GROUPS for pair in combinations(items, 2))
-    occurrences = pair_occurrences(split_groups(members_of(spark, GROUPS), ["key"], small_group), min_groups)
+    counts, occurrences = shared_groups(split_groups(members_of(spark, GROUPS), ["key"], small_group), min_groups)
+    assert rows_of(counts) == sorted((*pair, count) for pair, count in expected.items() if count >= min_groups)
     found = Counter(rows_of(occurrences, "item_a", "item_b"))
     assert found <= expected
     assert all(found[pair] == count for pair, count in expected.items() if count >= min_groups)
@@ -40,16 +41,34 @@ def test_partner_counts_are_exact_wherever_large_groups_begin(spark, small_group
 
 def test_two_giant_groups_are_never_paired_up(spark):
     groups = split_groups(members_of(spark, [range(30_000), range(10_000, 40_000), [10_001, 10_002]]), ["key"])
-    assert rows_of(pair_occurrences(groups, 3)) == [(key, 10_001, 10_002) for key in range(3)]
+    assert rows_of(shared_groups(groups, 3).occurrences) == [(key, 10_001, 10_002) for key in range(3)]
     partners = count_partners(groups, both_ways(groups.small_pairs().drop("key")))
     assert rows_of(partners.groupBy("partners").count()) == [(29_999, 20_000), (39_999, 20_000)]
 
 
+def test_overlapping_large_groups_move_each_pair_once_in_64_groups(spark, events):
+    dice = random.Random(4)
+    baskets = [sorted(dice.sample(range(200), 150)) for _ in range(70)]
+    expected = Counter(pair for items in baskets for pair in combinations(items, 2))
+    counts = shared_groups(split_groups(members_of(spark, baskets), ["key"]), 3).counts
+    assert rows_of(counts) == sorted((*pair, count) for pair, count in expected.items())
+    assert events.most_rows_moved() < expected.total() / 8
+
+
+def test_partners_in_overlapping_large_groups_are_counted_without_their_pairs(spark, events):
+    dice = random.Random(4)
+    baskets = [set(dice.sample(range(3000), 800)) for _ in range(20)]
+    expected = {item: len(set().union(*(b for b in baskets if item in b))) - 1 for item in set().union(*baskets)}
+    groups = split_groups(members_of(spark, baskets), ["key"])
+    assert dict(count_partners(groups, both_ways(groups.small_pairs().drop("key"))).collect()) == expected
+    assert events.most_rows_moved() < sum(expected.values()) / 8
+
+
 def test_repeated_members_count_once_in_small_and_large_groups(spark):
     groups = split_groups(members_of(spark, [[7] * 9, [7, 8, 8, 8, 8], [9, 7, 7]]), ["key"], small_group=4)
     assert groups.count() == 3
     assert rows_of(groups.members(), "item", "group_size") == [(7, 1), (7, 2), (7, 2), (8, 2), (9, 2)]
-    assert rows_of(pair_occurrences(groups, 1)) == [(1, 7, 8), (2, 7, 9)]
+    assert rows_of(shared_groups(groups, 1).occurrences) == [(1, 7, 8), (2, 7, 9)]
 
 
 def test_tiles_give_each_pair_once(spark):
