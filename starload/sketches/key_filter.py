@@ -13,15 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.text import key_hash
+from starload.operators.joins import narrowed_to
 from starload.operators.rows import distinct_rows
-from starload.schema import FACT_KEY, PENDING_FACTS, SALES_FACT
-from starload.sources.locations import read_table, write_snapshot
+from starload.schema import FACT_KEY, PENDING_FACTS, SALES_FACT, TableSpec
+from starload.sources.folder import FolderTable
+from starload.sources.locations import read_table
 from starload.sources.scratch import new_folder
 
-# Two bytes for each key, which lets about 0.4% of unknown keys pass as known.
-_KEYS_PER_WORD = 4
+# Two bytes for each key, which lets about 0.4% of unknown keys pass as known. The fullest filter lets 1.6% pass.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 6
 _BITS_PER_KEY = 6
 
+# Each write also tells how many facts the filter covers by then, and the greatest of their ids.
+FACT_KEY_FILTER = TableSpec.of(
+    "fact_key_filter", word_no="bigint", bits="bigint", word_count="bigint", fact_count="bigint", last_id="bigint"
+)
+
 
 def _word_no(keys: Sequence[str], word_count: int) -> Column:
     return F.pmod(key_hash(*keys), F.lit(word_count))
@@ -37,9 +44,12 @@ def _bit_pattern(keys: Sequence[str]) -> Column:
     return reduce(lambda pattern, bit: pattern.bitwiseOR(bit), bits)
 
 
-def build_key_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The filter of the rows' keys: ``word_no`` and ``bits`` of each word in use, and the ``word_count``."""
-    word_count = rows.count() // _KEYS_PER_WORD + 1
+def build_key_filter(rows: DataFrame, keys: Sequence[str], word_count: int | None = None) -> DataFrame:
+    """The filter of the rows' keys: ``word_no`` and ``bits`` of each word in use, and the ``word_count``.
+
+    Filters with the same word count can simply be stacked.
+    """
+    word_count = word_count or rows.count() // _KEYS_PER_WORD + 1
     return (
         rows.groupBy(_word_no(keys, word_count).alias("word_no"))
         .agg(F.bit_or(_bit_pattern(keys)).alias("bits"))
@@ -51,16 +61,37 @@ def probe_key_filter(rows: DataFrame, keys: Sequence[str], key_filter: DataFrame
     """Add ``maybe_known`` to rows with distinct keys. It is false only for keys that the filter never saw."""
     word_count = (key_filter.select("word_count").first() or [1])[0]
     probes = rows.withColumns({"word_no": _word_no(keys, word_count), "pattern": _bit_pattern(keys)})
+    words = narrowed_to(probes, key_filter, ["word_no"]).groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
     has_all_bits = F.col("bits").bitwiseAND(F.col("pattern")).eqNullSafe(F.col("pattern"))
-    return probes.join(key_filter, "word_no", "left").select(*rows.columns, has_all_bits.alias("maybe_known"))
+    return probes.join(words, "word_no", "left").select(*rows.columns, has_all_bits.alias("maybe_known"))
+
+
+def update_fact_filter(table: FolderTable, facts: DataFrame) -> None:
+    """Add to a stored filter the facts whose ids are above those that it has seen.
+
+    Parquet's statistics rule out the others unread. Only when the facts have grown by half since the filter was
+    sized, so that it would let too many keys pass, is it built anew from all of them.
+    """
+    word_count, fact_count, last_id = table.read().agg(*map(F.max, ("word_count", "fact_count", "last_id"))).first()
+    unseen = facts if last_id is None else facts.where(F.col("sales_id") > last_id)
+    unseen_count, last_id = unseen.agg(F.count("*"), F.max("sales_id")).first()
+    if not unseen_count:
+        return
+    fact_count = (fact_count or 0) + unseen_count
+    progress = {"fact_count": F.lit(fact_count), "last_id": F.lit(last_id)}
+    if word_count and fact_count <= _MOST_KEYS_PER_WORD * word_count:
+        table.append(build_key_filter(unseen, FACT_KEY, word_count).withColumns(progress))
+    else:
+        table.replace(build_key_filter(facts, FACT_KEY, fact_count // _KEYS_PER_WORD + 1).withColumns(progress))
 
 
 def screen_known_facts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Tell which of the pending facts' keys are certainly new, from a compact summary of the stored keys.
 
-    The summary is the snapshot ``fact_key_filter`` in ``output``; later batches can be probed against it.
+    The summary is the table ``fact_key_filter`` in the folder ``output``. Later calls reuse it, and add only the
+    facts that were stored since.
     """
-    key_filter = build_key_filter(read_table(spark, location, SALES_FACT), FACT_KEY)
-    stored_filter = write_snapshot(key_filter, output or new_folder(spark, "sketches"), "fact_key_filter")
+    table = FolderTable(spark, output or new_folder(spark, "sketches"), FACT_KEY_FILTER).create()
+    update_fact_filter(table, read_table(spark, location, SALES_FACT))
     offered = distinct_rows(read_table(spark, location, PENDING_FACTS), FACT_KEY, count_as="offered_rows")
-    return probe_key_filter(offered, FACT_KEY, stored_filter)
+    return probe_key_filter(offered, FACT_KEY, table.read())

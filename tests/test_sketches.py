@@ -5,6 +5,7 @@ import pytest
 from starload.sketches import duckdb_sql as sql
 from starload.sketches import estimates, key_filter
 from tests.comparing import assert_matches_sql, in_any_order, rows_of, sql_rows
+from tests.tables import numbered, write_tables
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -49,3 +50,14 @@ def test_key_filter_misses_no_known_key_and_passes_few_unknown_ones(spark, table
 def test_an_empty_filter_knows_nothing(spark):
     no_keys = key_filter.build_key_filter(spark.range(0), ["id"])
     assert rows_of(key_filter.probe_key_filter(spark.range(2), ["id"], no_keys)) == [(0, False), (1, False)]
+
+
+def test_the_stored_filter_is_extended_and_only_rebuilt_when_it_is_full(spark, tmp_path):
+    pending = [{"store_id": store} for store in (0, 110, 399)]
+    for run, (stored, known) in enumerate([(100, 1), (100, 1), (120, 2), (400, 3)]):
+        facts = numbered([{"store_id": store} for store in range(stored)])
+        feed = write_tables(tmp_path / str(run), sales_fact=facts, pending_facts=pending)
+        screened = key_filter.screen_known_facts(spark, feed, str(tmp_path))
+        assert [flag for _, flag in rows_of(screened, "store_id", "maybe_known")] == [n < known for n in range(3)]
+    writes = sorted(folder.name for folder in (tmp_path / "fact_key_filter").iterdir())
+    assert writes == ["00000001-full", "00000002-more", "00000003-full"]
