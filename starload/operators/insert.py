@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.measures import or_zero
 from starload.functions.text import content_digest
 from starload.operators.integrity import REASON, refuse_repeated_keys, refused_rows, screen_rows
 from starload.operators.joins import lookup, narrowed_to, new_rows
@@ -20,7 +21,7 @@ from starload.operators.ordering import number_batch
 from starload.operators.rows import union_all
 from starload.operators.skew import fits_broadcast
 from starload.schema import LOAD_DATE, TableSpec
-from starload.sources.scratch import materialize, materialize_and_measure
+from starload.sources.scratch import materialize_and_count, materialize_and_measure
 from starload.sources.table import Table, Touched
 
 logger = logging.getLogger(__name__)
@@ -73,24 +74,42 @@ def touched_by(batch: DataFrame, target: Table, keys: Sequence[str]) -> Touched
     return Touched.by(batch, column) if column in keys and not fits_broadcast(target.read()) else None
 
 
-def _mark_known(screened: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_known``: whether a row's key is ``stored``, or was accepted on an earlier ``load_date``.
+def _batch_no(screened: DataFrame) -> Column:
+    return F.unix_date(LOAD_DATE.name) if LOAD_DATE.name in screened.columns else F.lit(0)
+
+
+def _split_off_known(
+    screened: DataFrame, counts: dict[str, int], target: Table, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The rows whose key is stored or was accepted on an earlier ``load_date``, the others, and the others' counts.
 
     Null matches null. One aggregation over both sides finds the few keys that block any row, and only these
-    are joined back. ``screened`` is read twice, so it should be materialized.
+    are joined back. ``screened`` is read several times, so it should be materialized.
     """
-    batch = F.unix_date(LOAD_DATE.name) if LOAD_DATE.name in screened.columns else F.lit(0)
-    sightings = screened.select(*keys, batch.alias("_batch"), F.when(F.isnull(REASON), batch).alias("_accepted_in"))
-    blocking = (
+    is_dated = LOAD_DATE.name in screened.columns
+    if not is_dated and target.is_empty():
+        return screened.limit(0), screened, counts
+    touched, batch = touched_by(screened, target, keys), F.unix_date(LOAD_DATE.name) if is_dated else F.lit(0)
+    stored = narrowed_to(screened, (target.read_touched(touched) if touched else target.read()).select(*keys), keys)
+    sightings = screened.withColumns({"_batch": batch, "_accepted_in": F.when(F.isnull(REASON), batch)})
+    blocking, blocked = materialize_and_measure(
         union_all([sightings, stored.withColumn("_accepted_in", F.lit(_BEFORE_ALL_BATCHES))])
         .groupBy(*keys)
-        .agg(F.min("_accepted_in").alias("_accepted_in"), F.max("_batch").alias("_last_batch"))
-        .where("_accepted_in < _last_batch")
-        .drop("_last_batch")
+        .agg(F.min("_accepted_in"), F.max("_batch"), F.count("_batch"), F.count(REASON))
+        .toDF(*keys, "_accepted_in", "_last_batch", "_offered", "_refused")
+        .where("_accepted_in < _last_batch"),
+        rows_inserted=or_zero(F.sum(F.col("_offered") - F.col("_refused"))),
+        rows_rejected=or_zero(F.sum("_refused")),
     )
-    is_known = F.coalesce(batch > F.col("_accepted_in"), F.lit(False))
-    marked = lookup(screened, materialize(blocking), keys, null_safe=True).withColumn("is_known", is_known)
-    return marked.drop("_accepted_in")
+    if not any(blocked.values()):
+        return screened.limit(0), screened, counts
+
+    marked = lookup(screened, blocking.select(*keys, "_accepted_in"), keys, null_safe=True)
+    is_known = (batch > F.col("_accepted_in")).eqNullSafe(True)
+    known, others = (marked.where(side).drop("_accepted_in") for side in (is_known, ~is_known))
+    if is_dated:  # Here a key may block only some of its rows.
+        return known, others, dict(zip(counts, others.agg(*map(_outcome_counts().get, counts)).first()))
+    return known, others, {name: counts[name] - blocked[name] for name in counts}
 
 
 def _outcome_counts() -> dict[str, Column]:
@@ -145,18 +164,10 @@ def insert_if_absent(
     spec = target.spec
     digest = content_digest(*spec.value_names)
     screened, counts = materialize_and_measure(screen_rows(offered, spec, parents), digest=digest, **_outcome_counts())
-    batch_id, marked = counts.pop("digest"), screened.withColumn("is_known", F.lit(False))
-    may_be_known = LOAD_DATE in spec.columns or not target.is_empty()
-    if may_be_known:
-        touched = touched_by(screened, target, keys)
-        stored = target.read_touched(touched) if touched else target.read()
-        marked = _mark_known(screened, narrowed_to(screened, stored.select(*keys), keys), keys)
-
-    unknown = marked.where("NOT is_known").drop("is_known")
+    batch_id = counts.pop("digest")
+    known, unknown, counts = _split_off_known(screened, counts, target, keys)
     if spec.natural_key:
         judged = refuse_repeated_keys(unknown, spec, target.read())
         unknown, counts = materialize_and_measure(judged, **_outcome_counts())
-    elif may_be_known:
-        counts = dict(zip(_outcome_counts(), unknown.agg(*_outcome_counts().values()).first()))
     insertion = _append_counted(unknown, target, rejects, lambda: batch_id, **counts)
-    return replace(insertion, known=marked.where("is_known").select(*spec.value_names))
+    return replace(insertion, known=known.select(*spec.value_names))

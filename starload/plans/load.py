@@ -80,18 +80,17 @@ def load_dimension(
 
     In a dated warehouse a key has one candidate per delivery, and the first that is accepted stays.
     """
-    staging = unshuffled_if_small(staging)
-    return _load_dimension(staging, warehouse, dimension, holidays, _BatchId(staging))
+    sales = gathered = unshuffled_if_small(staging)
+    if dimension == CUSTOMER_DIM:
+        sales = respect_erasures(gathered, warehouse.table(CUSTOMER_DIM).read())
+    return _load_dimension(sales, warehouse, dimension, holidays, _BatchId(gathered))
 
 
 def _load_dimension(
     staging: DataFrame, warehouse: Warehouse, dimension: TableSpec, holidays: DataFrame | None, batch_id: _BatchId
 ) -> Insertion:
     target, per = warehouse.table(dimension), [LOAD_DATE.name] if warehouse.dated else []
-    stored = target.read()
-    if dimension == CUSTOMER_DIM:
-        staging = respect_erasures(staging, stored)
-    screened = screen_rows(_unseen_candidates(staging, stored, dimension, per, holidays), target.spec)
+    screened = screen_rows(_unseen_candidates(staging, target.read(), dimension, per, holidays), target.spec)
     if warehouse.dated:
         screened = _until_first_accepted(screened, dimension.natural_key)
     return append_screened(screened, target, warehouse.rejects(dimension), batch_id)
@@ -127,14 +126,14 @@ def _until_first_accepted(candidates: DataFrame, key: str) -> DataFrame:
 
 
 def load_facts(
-    staging: DataFrame,
-    warehouse: Warehouse,
-    dimensions: dict[TableSpec, DataFrame] | None = None,
-    runs: Runs | None = None,
+    staging: DataFrame, warehouse: Warehouse, dimensions: dict[TableSpec, DataFrame] | None = None
 ) -> Insertion:
     """Append the staged sales whose six ids no stored fact has, looked up in the warehouse's dimensions."""
     dimensions = dimensions or warehouse.dimensions()
-    facts = build_sales_fact(respect_erasures(staging, dimensions[CUSTOMER_DIM]), dimensions, runs=runs)
+    return _append_facts(build_sales_fact(respect_erasures(staging, dimensions[CUSTOMER_DIM]), dimensions), warehouse)
+
+
+def _append_facts(facts: DataFrame, warehouse: Warehouse) -> Insertion:
     return insert_if_absent(facts, warehouse.table(SALES_FACT), FACT_KEY, warehouse.rejects(SALES_FACT))
 
 
@@ -146,12 +145,14 @@ def load_staged(
     The rows are one batch. A dated warehouse instead ends up as if each ``load_date`` had been loaded in
     turn, though all of them are handled in one pass. A delivery that was missed finds all that earlier runs stored.
     """
-    gathered = unshuffled_if_small(staging)
-    runs, batch_id = _register_deliveries(gathered, warehouse) if warehouse.dated else None, _BatchId(gathered)
+    sales = respect_erasures(staging, warehouse.table(CUSTOMER_DIM).read())
+    gathered, batch_id = unshuffled_if_small(sales), _BatchId(unshuffled_if_small(staging))
+    runs = _register_deliveries(gathered, warehouse) if warehouse.dated else None
     insertions = map_concurrently(
         staging.sparkSession, lambda spec: _load_dimension(gathered, warehouse, spec, holidays, batch_id), DIMENSIONS
     )
-    return {**dict(zip(DIMENSIONS, insertions)), SALES_FACT: load_facts(staging, warehouse, runs=runs)}
+    facts = build_sales_fact(sales, warehouse.dimensions(), runs=runs)
+    return {**dict(zip(DIMENSIONS, insertions)), SALES_FACT: _append_facts(facts, warehouse)}
 
 
 def _register_deliveries(staging: DataFrame, warehouse: Warehouse) -> Runs:

@@ -107,7 +107,7 @@ def test_compacting_keeps_all_rows_and_load_dates_and_deletes_nothing(spark, awk
     load_staged(read_table(spark, awkward, STAGED_SALES), warehouse)
     tables = [warehouse.table(spec) for spec in STAR]
     before = [rows_of(table.read()) for table in tables]
-    scattered = [folder for table in tables if len(folders := table.current_folders()) > 1 for folder in folders]
+    scattered = [folder for table in tables if len(table.file_sizes()) > 1 for folder in table.current_folders()]
 
     obsolete = compaction.compact_tables(spark, str(tmp_path))
     assert [rows_of(table.read()) for table in tables] == before

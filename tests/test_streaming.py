@@ -159,5 +159,5 @@ def test_a_heap_of_copies_is_thinned_before_the_shuffle_and_keeps_one_entry(spar
     writer = ingest.parquet_writer(first_sightings(stream, stream.key), str(tmp_path / "distinct"))
     query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
     query.awaitTermination()
-    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [101]
+    assert [state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]] == [101]
     assert events.most_rows_moved() < 200
