@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.frames import let, store, unwrapped, words, wrapped
+from starload.llm.frames import let, may_be_among_lowest, store, store_and_measure, unwrapped, words, wrapped
 from starload.sources.scratch import discard
 
 _MOST_DOMAINS = 1000
@@ -62,13 +62,15 @@ def fit_domain_classifier(
     equally, and each takes the words that are most significantly commoner in it than elsewhere. Labels with a null
     or without a document are ignored, and repeated rows count once.
     """
-    usable = labels.select("doc_id", "domain").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = store(usable.orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples))
+    present = labels.select("doc_id", "domain").dropna().distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    (usable, totals), draw = store_and_measure(present, count=F.count("*")), F.xxhash64("doc_id")
+    likely = usable.where(may_be_among_lowest(draw, max_examples, totals["count"]))
+    sample = store(likely.orderBy(draw, "domain").limit(max_examples))
     sizes = dict(sorted(sample.groupBy("domain").count().collect()))
     if len(sizes) > _MOST_DOMAINS:
         raise ValueError(f"The labels name more than {_MOST_DOMAINS} domains")
     counts = _telling_terms(docs, sample, sizes, max_terms // len(sizes)) if sizes else {}
-    discard(sample)
+    discard(usable, sample)
 
     examples = sum(sizes.values())
     intercepts, weights = {}, {}

@@ -6,14 +6,17 @@ _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqr
 REPEATED_BYTES = """
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(doc_id, 9223372036854775807) AS seniority,
-        regexp_extract_all(hex(coalesce(text, '')), '..') AS bytes
+        hex(coalesce(text, '')) AS digits
     FROM documents),
-windows AS (
-    SELECT row_no, seniority, unnest(range(1, len(bytes) - 48)) AS place,
-        unnest([md5_number(array_to_string(bytes[i:i + 49], '')) FOR i IN range(1, len(bytes) - 48)]) AS content
-    FROM texts),
-later AS (SELECT row_no, place FROM windows QUALIFY seniority > min(seniority) OVER (PARTITION BY content)),
-singles AS (SELECT row_no, unnest(range(1, len(bytes) + 1)) AS place, unnest(bytes) AS byte FROM texts),
+pieces AS MATERIALIZED (
+    SELECT row_no, seniority, skipped, substr(digits, 2 * skipped + 1, 2 * (100 + 49)) AS piece
+    FROM (SELECT *, unnest(range(0, strlen(digits) // 2, 100)) AS skipped FROM texts)),
+singles AS MATERIALIZED (
+    SELECT row_no, seniority, skipped + i AS place, substr(piece, 2 * i + 1, 100) AS content, content[:2] AS byte
+    FROM (SELECT *, unnest(range(least(strlen(piece) // 2, 100))) AS i FROM pieces)),
+later AS (
+    SELECT row_no, place FROM singles WHERE strlen(content) = 100
+    QUALIFY seniority > min(seniority) OVER (PARTITION BY content)),
 judged AS (
     SELECT singles.*, coalesce(singles.place < later.place + 50, false) AS removed,
         removed AND NOT lag(removed, 1, false) OVER (PARTITION BY singles.row_no ORDER BY singles.place) AS opens

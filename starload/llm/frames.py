@@ -38,6 +38,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def may_be_among_lowest(draw: Column, wanted: int, row_count: Column | int) -> Column:
+    """A sieve on the hashes of so many rows that leaves few to rank, yet all but surely the ``wanted`` lowest."""
+    return (draw / 2.0**64 + 0.5) * row_count <= 2 * wanted + 100
+
+
 def store(rows: DataFrame) -> DataFrame:
     """``materialize``, which also frees the step's shuffle files, since they may be as large as the corpus."""
     with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):

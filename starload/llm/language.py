@@ -13,11 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import Groups, offsets_of, ranges, scramble
-from starload.llm.frames import Columns, batch_bytes, bounded_batches, extend_batches
+from starload.llm.frames import Columns, batch_bytes, bounded_batches, extend_batches, may_be_among_lowest
 from starload.llm.texts import Sequences, code_points, fold_characters, hash_spans, runs_of
 from starload.session import shuffle_partitions
 
@@ -41,16 +41,17 @@ def learn_languages(docs: DataFrame, sample_docs: int = 20_000, sample_chars: in
     """Count the words and n-grams of a sample of the documents by their ``lang``.
 
     The languages share ``sample_docs`` and ``sample_chars`` equally, each overstepping by at most one text, which
-    bounds the model. The sample depends on the texts alone. Rows without a language or a letter teach nothing,
+    bounds the model. Texts are chosen by their hash. Rows without a language or a letter teach nothing,
     and equal texts count once.
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    languages = sorted(lang for (lang,) in labelled.select("lang").distinct().take(_MOST_LANGUAGES + 1))
+    sizes = dict(labelled.groupBy("lang").count().take(_MOST_LANGUAGES + 1))
+    languages = sorted(sizes)
     if len(languages) > _MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {_MOST_LANGUAGES} values")
     if not languages:
         return LanguageProfiles((), np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
-    sample = _sample(labelled, sample_docs // len(languages) + 1, sample_chars // len(languages) + 1)
+    sample = _sample(labelled, sizes, sample_docs // len(languages) + 1, sample_chars // len(languages) + 1)
     count_features = partial(_count_features, batch_bytes(docs.sparkSession))
     counted = sample.mapInArrow(count_features, "lang string, level long, feature long, count double")
     counts = counted.groupBy("lang", "level", "feature").agg(F.sum("count").alias("count")).toArrow()
@@ -80,12 +81,17 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return extend_batches(docs, predict, "lang_pred string, score double")
 
 
-def _sample(labelled: DataFrame, most_docs: int, most_chars: int) -> DataFrame:
-    """Each language's texts with the lowest hashes. Only hashes are ranked, and each task sends just its lowest."""
+def _by_language(values: Iterable[tuple[str, int]]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values for part in entry))[F.col("lang")]
+
+
+def _sample(labelled: DataFrame, sizes: dict[str, int], most_docs: int, most_chars: int) -> DataFrame:
+    """Each language's texts with the lowest hashes."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
     by_draw = Window.partitionBy("lang").orderBy("draw")
     cutoffs = (
-        drawn.select("lang", "draw", F.length("text").alias("chars"))
+        drawn.where(may_be_among_lowest(F.col("draw"), most_docs, _by_language(sizes.items())))
+        .select("lang", "draw", F.length("text").alias("chars"))
         .distinct()
         .withColumn("rank", F.row_number().over(by_draw))
         .where(F.col("rank") <= most_docs)
@@ -95,8 +101,7 @@ def _sample(labelled: DataFrame, most_docs: int, most_chars: int) -> DataFrame:
         .agg(F.max("draw"))
         .collect()
     )
-    cutoff = F.create_map(*(F.lit(value) for row in cutoffs for value in row))[F.col("lang")]
-    chosen = drawn.where(F.col("draw") <= cutoff)
+    chosen = drawn.where(F.col("draw") <= _by_language(cutoffs))
     return chosen.repartition(shuffle_partitions(labelled.sparkSession), "draw").distinct().drop("draw")
 
 

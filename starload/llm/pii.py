@@ -78,7 +78,7 @@ def _parse(mentions: DataFrame) -> DataFrame:
 
 
 def _draw_surrogate(key: str, draw: int) -> Column:
-    # Plans and logs show literals, so they get a hash of the key, which is of no use outside this operator.
+    # Plans show literals, so they get a hash of the key. It still reproduces the surrogates, so guard their logs.
     secret = F.lit(hashlib.sha256(f"surrogates:{key}".encode()).hexdigest())
     seed = F.sha2(F.concat(secret, F.sha2(F.concat_ws(":", secret, F.lit(draw), "kind", "identity"), 256)), 256)
     slack = F.lit(draw // _DRAWS_PER_SLACK)

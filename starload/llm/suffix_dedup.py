@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starload.llm.arrays import Groups, hash_pairs, inside_spans
+from starload.llm.arrays import Groups, hash_pairs, inside_spans, ranges
 from starload.llm.blocks import Block, Blocks, as_replies
 from starload.llm.copies import Copies, doc_ids, find_copies
 from starload.llm.frames import Columns, store
@@ -32,6 +32,8 @@ _SPAN = "block long, start long, end long"
 
 # So many bytes make a first rank by themselves, and leave room for the rank that marks a position as unique.
 _FIRST_LENGTH, _UNIQUE = 7, 0
+# Longer passages are cut into overlapping pieces, so that no task has to rank all of a huge document.
+_PIECE_STRINGS = 1 << 16
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -95,11 +97,15 @@ def _cut_out_passages(min_bytes: int, block: Block, copies: Records, replies: Re
     text, anchors = utf8_bytes(block.rows["text"]), _anchors(min_bytes, block, copies)
     shared = anchors.where(Groups(anchors.hashes).spread(replies["shared"]))
     rows, starts, ends = text.merged(shared.first_window, shared.last_window + min_bytes)
+    pieces = (ends - starts - min_bytes) // _PIECE_STRINGS + 1
+    rows, starts, ends = (np.repeat(column, pieces) for column in (rows, starts, ends))
+    starts += ranges(np.zeros_like(pieces), pieces) * _PIECE_STRINGS
+    ends = np.minimum(ends, starts + _PIECE_STRINGS + min_bytes - 1)
     return {
         "block": np.full(len(rows), block.address),
         "start": starts,
         "doc_id": doc_ids(block)[rows],
-        "text": as_binary(text.items[inside_spans(starts, ends, len(text.items))], ends - starts),
+        "text": as_binary(text.items[ranges(starts, ends)], ends - starts),
         "lowest_anchor": np.minimum.reduceat(shared.hashes, np.searchsorted(shared.places, starts)).view(np.int64),
     }
 

@@ -27,7 +27,8 @@ def outcomes(spark, documents, length):
 
 
 @pytest.mark.parametrize("length", [50, 15])
-def test_odd_documents_equal_brute_force(spark, small_batches, length):
+def test_odd_documents_equal_brute_force(spark, small_batches, monkeypatch, length):
+    monkeypatch.setattr("starload.llm.suffix_dedup._PIECE_STRINGS", 700)
     documents = odd_documents()
     assert outcomes(spark, documents, length) == list(brute_force(documents, length))
 
