@@ -77,7 +77,9 @@ def fit_domain_classifier(
     for domain, size in sizes.items():
         # Each domain's rate of a term is smoothed by one example's worth of the overall rate.
         rates = [(seen.get(domain, 0) + sum(seen.values()) / (examples + 1)) / (size + 1) for seen in counts.values()]
-        intercepts[domain] = math.log(size / examples) + sum(math.log1p(-rate) for rate in rates)
+        # Terms come in bunches, so a text without any is taken to be no rarer than the examples can show.
+        without_terms = max(sum(math.log1p(-rate) for rate in rates), -math.log(size + 1))
+        intercepts[domain] = math.log(size / examples) + without_terms
         weights[domain] = [math.log(rate) - math.log1p(-rate) for rate in rates]
     return DomainClassifier(list(counts), intercepts, weights)
 

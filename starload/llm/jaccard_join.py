@@ -171,8 +171,8 @@ class _Tile:
             links[seeker] += copies[partners].sum()
             links[partners] += copies[seeker]
             joined = np.zeros(self._count, bool)
-            joined[roots[partners]] = True
-            roots[joined[roots]] = roots[seeker]
+            joined[roots[partners]] = joined[roots[seeker]] = True
+            roots[joined[roots]] = joined.argmax()
         ids, first_ids = self._sets["text_id"], self._sets["first_id"]
         rows = pa.table({"text_id": ids, "first_id": first_ids, "root": ids.take(roots), "links": links})
         return rows.filter(links > 0)

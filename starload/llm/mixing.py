@@ -6,7 +6,7 @@ Residuals are weighted by the inverse of the domains' overlaps, which makes a sm
 large one.
 
 A rate's gradient is the product of its posterior with one short vector. Rates are therefore never stored: each
-step is one aggregation that replays the earlier vectors, and only one sum per domain returns from it.
+step aggregates over a replay of the earlier vectors, and only a few sums per domain return from it.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from starload.llm.frames import store, unwrapped, wrapped
 
-# Each step tries these multiples of the length that is always safe, since rates at a bound no longer move.
-_STEP_LENGTHS = (1, 2, 4, 16, 64)
+# Rates at a bound may not move, so each step is tried with these weights on their overlaps. With 1 it always helps.
+_PINNED_WEIGHTS = (1, 0.25, 0.05, 0.01, 1e-4)
+# A step that lowers the loss by a smaller share shows that the targets are out of reach.
+_LEAST_GAIN = 0.01
 
 
 def mix_to_targets(
@@ -37,8 +39,7 @@ def mix_to_targets(
 
     ``classified`` has ``n_tokens`` and a map ``posterior`` from domains to probabilities. ``targets`` gives each
     domain's weight in ``total_tokens``, by default as many as there are. Steps end when the domains are within
-    ``tolerance`` of that total, or a step closes less than that share of what is missing because no rates can
-    meet the targets.
+    ``tolerance`` of that total, or hardly come any closer because no rates can meet the targets.
 
     A target that no document can serve is left out, and the others grow. Domains without a target are not steered.
     Nulls count as 0, so a document without tokens or posterior changes nothing. Rows that are equal in id and
@@ -63,29 +64,34 @@ def _fit_rates(
     rows: DataFrame, weights: np.ndarray, total_tokens: float | None, max_rate: float, tolerance: float
 ) -> Column:
     tokens, domains = F.col("tokens"), len(weights)
-    sums = _sums_by_domain(rows, [tokens, *(tokens * F.col("shares")[i] for i in range(domains))], domains)
+    by_domain = [tokens * F.col("shares")[domain] for domain in range(domains)]
+    sums = _sums_by_domain(rows, [tokens, *by_domain], domains)
     available, masses, overlaps = sums[0, -1], sums[0, :-1], sums[1:, :-1]
     weights = np.where(masses > 0, weights, 0)
     if not weights.any():
         return F.lit(min(1.0, max_rate))
     total = available if total_tokens is None else total_tokens
-    goal, metric = total * weights / weights.sum(), np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
+    goal, metric = total * weights / weights.sum(), _inverse(overlaps)
 
     start, steps = min(total / available, max_rate), []
-    residual = start * masses - goal
-    while np.abs(residual).max() > tolerance * max(total, 1):
-        trials = [length * metric @ residual for length in _STEP_LENGTHS]
+    residual, gain = start * masses - goal, 1.0
+    while gain >= _LEAST_GAIN and np.abs(overlaps @ metric @ residual).max() > tolerance * max(total, 1):
         so_far = rows.withColumn("rate", _descend(F.lit(start), steps, max_rate))
+        pinned = _sums_by_domain(so_far.where(F.col("rate").isin(0, max_rate)), by_domain, domains)[:, :-1]
+        trials = [_inverse(overlaps - (1 - weight) * pinned) @ residual for weight in _PINNED_WEIGHTS]
         reached = [tokens * _descend(F.col("rate"), [step], max_rate) for step in trials]
         residuals = _sums_by_domain(so_far, reached, domains)[:, :-1] - goal
         losses = [missing @ metric @ missing for missing in residuals]
-        if min(losses) >= (1 - tolerance) * (residual @ metric @ residual) - tolerance**4 * available:
-            break
         steps.append(trials[np.argmin(losses)])
-        residual = residuals[np.argmin(losses)]
+        residual, gain = residuals[np.argmin(losses)], 1 - min(losses) / (residual @ metric @ residual)
     return _descend(F.lit(start), steps, max_rate)
 
 
+def _inverse(overlaps: np.ndarray) -> np.ndarray:
+    """Directions in which the posteriors do not tell the domains apart are left alone."""
+    return np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
+
+
 def _descend(rate: Column, steps: Sequence[np.ndarray], max_rate: float) -> Column:
     """The rate after these steps against the gradient, projected back into its bounds after each."""
 
