@@ -14,8 +14,8 @@ from starload.llm.frames import let, may_be_among_lowest, store, store_and_measu
 from starload.sources.scratch import discard
 
 _MOST_DOMAINS = 1000
-# A term that so few examples have is no evidence.
-_FEWEST_EXAMPLES = 3
+# A term is only evidence from so many examples on, and from this log likelihood ratio against mere chance.
+_FEWEST_EXAMPLES, _LEAST_SIGNIFICANCE = 3, 9
 # Stands among a text's words if they repeat far more than in prose. It has a space, so no word can equal it.
 _FEW_DISTINCT_WORDS = "few distinct words"
 
@@ -102,7 +102,7 @@ def _telling_terms(
     chosen = (
         terms.where(F.col("total") >= _FEWEST_EXAMPLES)
         .select("*", F.explode("seen").alias("domain", "count"))
-        .where((F.col("count") > 4 * expected) & (significance > math.log(sum(sizes.values()))))
+        .where((F.col("count") > 4 * expected) & (significance > _LEAST_SIGNIFICANCE))
         .withColumn("rank", F.row_number().over(Window.partitionBy("domain").orderBy(significance.desc(), "term")))
         .where(F.col("rank") <= terms_per_domain)
     )
