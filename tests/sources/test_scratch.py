@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.session import map_concurrently
-from starload.sources.scratch import materialize, materialize_and_measure, scratch_scope, shared_folder
+from starload.sources.scratch import discard, materialize, materialize_and_measure, scratch_scope, shared_folder
 
 
 def folder_of(rows) -> Path:
@@ -19,6 +19,16 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert totals == {"total": 10}
 
 
+def test_only_a_materialized_result_can_be_discarded(spark):
+    stored = materialize(spark.range(1))
+    folder = folder_of(stored)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(stored)
+    assert not folder.exists()
+
+
 def test_a_scope_removes_only_what_was_made_in_it(spark):
     outside = folder_of(materialize(spark.range(1)))
     with scratch_scope(spark):
