@@ -6,6 +6,7 @@ last return the columns that they were given, whatever these are called. An empt
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import wraps
 
@@ -18,7 +19,8 @@ from starload.llm.jaccard_join import link_similar
 from starload.llm.jobs import DOMAIN_TARGETS, SHARD_COUNT, SHARD_DIMENSIONS, read_corpus_table, read_domain_labels
 from starload.llm.language import identify_languages, learn_languages
 from starload.llm.mixing import mix_to_targets, repeat_by_copies
-from starload.llm.sharding import assign_shards
+from starload.llm.sharding import assign_shards, write_shards
+from starload.session import build_session
 from starload.sources.locations import write_snapshot
 from starload.sources.scratch import new_folder, scratch_scope
 
@@ -99,3 +101,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         with scratch_scope(spark):
             docs = write_snapshot(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder with the tables documents, benchmark and labels")
+    parser.add_argument("shards", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.tables), arguments.shards)
+
+
+if __name__ == "__main__":
+    main()

@@ -33,6 +33,11 @@ def test_odd_documents_equal_brute_force(spark, small_batches, monkeypatch, leng
     assert outcomes(spark, documents, length) == list(brute_force(documents, length))
 
 
+def test_lost_executors_change_nothing(spark, small_batches, losing_executors):
+    documents = odd_documents()
+    assert outcomes(spark, documents, 20) == list(brute_force(documents, 20))
+
+
 def test_strings_are_judged_on_the_input_and_never_cross_documents(spark):
     documents = [(1, "abcd"), (2, "efgh"), (3, "cdef"), (4, "-abcdx-efgh"), (5, "bcdx!"), (6, "wxyzwxyz")]
     assert [outcome[1:] for outcome in outcomes(spark, documents, 4)] == [
