@@ -53,8 +53,8 @@ def _backfill(arguments: argparse.Namespace) -> None:
 
 def _withdraw(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    warehouse = Warehouse(spark, arguments.warehouse, dated=True)
-    for day in withdraw(warehouse, read_table(spark, arguments.feed, STAGED_SALES), arguments.load_dates):
+    feed, holidays = read_table(spark, arguments.feed, STAGED_SALES), us_federal_holidays(spark, *arguments.holidays)
+    for day in withdraw(Warehouse(spark, arguments.warehouse, dated=True), feed, arguments.load_dates, holidays):
         print(json.dumps({"load_date": day.isoformat(), "reloaded": day not in arguments.load_dates}))
 
 
@@ -130,7 +130,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("feed", help="the location of the table staged_sales")
     backfill.set_defaults(command=_backfill)
 
-    for loader in (load, step, backfill):
+    undo = commands.add_parser("withdraw", help="take backfilled deliveries out again, as if they had never come")
+    undo.add_argument("feed", help="the location of the table staged_sales, with all later deliveries")
+    undo.set_defaults(command=_withdraw)
+
+    for loader in (load, step, backfill, undo):
         loader.add_argument("warehouse", help=_LOCATION_HELP)
         loader.add_argument(
             "--holidays",
@@ -140,12 +144,7 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("FROM", "THROUGH"),
             help=f"the range in which new dates are flagged as holidays (default: {HOLIDAYS_FROM} {HOLIDAYS_THROUGH})",
         )
-
-    undo = commands.add_parser("withdraw", help="take backfilled deliveries out again, as if they had never come")
-    undo.add_argument("feed", help="the location of the table staged_sales, with all later deliveries")
-    undo.add_argument("warehouse", help="a warehouse folder")
     undo.add_argument("load_dates", nargs="+", type=date.fromisoformat, metavar="load_date")
-    undo.set_defaults(command=_withdraw)
 
     stage = commands.add_parser("stage", help="stage the CSV files that have arrived since the last call")
     stage.add_argument("landing", help="the folder in which files arrive")

@@ -108,7 +108,9 @@ def relink_late_dimensions(spark: SparkSession, location: str, output: str | Non
     return judged.select("line_id", *SALE_KEY, "quantity_sold", *MEASURES, "outcome")
 
 
-def withdraw(warehouse: Warehouse, feed: DataFrame, load_dates: Collection[date]) -> list[date]:
+def withdraw(
+    warehouse: Warehouse, feed: DataFrame, load_dates: Collection[date], holidays: DataFrame | None = None
+) -> list[date]:
     """Take deliveries out of a dated warehouse as if they had never come, and return the days that this affects.
 
     Later deliveries may have relied on their rows, or been skipped because of them. So these are taken out too,
@@ -131,7 +133,7 @@ def withdraw(warehouse: Warehouse, feed: DataFrame, load_dates: Collection[date]
     delete_rows(warehouse.table(SALES_FACT), is_affected)
     others = [*map(warehouse.table, DIMENSIONS), *map(warehouse.rejects, STAR)]
     map_concurrently(warehouse.spark, lambda table: delete_rows(table, is_affected), others)
-    load_staged(reloaded, warehouse)
+    load_staged(reloaded, warehouse, holidays)
     delete_rows(log, load_date.isin(list(load_dates)))
     return affected
 

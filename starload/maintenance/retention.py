@@ -25,7 +25,8 @@ def anonymize_lapsed_customers(
     They keep their id, state and country, so their facts still add up in every report, and get a placeholder
     email. That is a keyed hash by which loads still recognise them, so a replayed delivery neither restores them
     nor doubles their sales; see ``functions.erasure``. Without a dated fact a customer's age is unknown, and they
-    are left as they are. Writes the snapshot ``customer_dim``, in which ``is_erased`` marks the erased rows.
+    are left as they are. Writes the snapshot ``customer_dim``, in which ``is_erased`` marks the erased rows. To put
+    it into force, ``replace`` the warehouse's table by it and expire that table's older files.
     """
     lapsed = (
         dated_facts(spark, location)

@@ -26,8 +26,7 @@ from starload.schema import TableSpec
 from starload.sources import filesystem
 from starload.sources.table import Table, Touched
 
-FILE_NAME = "_file_name"
-
+_FILE_NAME = "_file_name"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>full|more|patch)(?:-(?P<label>{_LABEL.pattern}))?")
 _SUMMARY, _REPLACED = "_summary.json", "_replaced.json"
@@ -78,9 +77,9 @@ class FolderTable(Table):
         paths = self._current_paths(touched)
         if not paths:
             return []
-        rows = self._read(paths).withColumn(FILE_NAME, F.col("_metadata.file_name"))
+        rows = self._read(paths).withColumn(_FILE_NAME, F.col("_metadata.file_name"))
         picked = pick(rows if touched is None else rows.where(touched.condition))
-        return [unquote(name) for (name,) in picked.select(FILE_NAME).distinct().collect()]
+        return [unquote(name) for (name,) in picked.select(_FILE_NAME).distinct().collect()]
 
     def replace_files(self, names: Collection[str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Put what ``rewrite`` makes of the rows of these files in their place. All other files stay as they are."""
@@ -164,7 +163,11 @@ class FolderTable(Table):
         return [path for name, path in self._files_in(folders).items() if name not in skipped] if skipped else folders
 
     def _files_in(self, paths: list[str]) -> dict[str, str]:
-        return {path.rpartition("/")[2]: path for path in map(unquote, self._read(paths).inputFiles())}
+        files = [unquote(uri) for uri in self._read(paths).inputFiles()]
+        by_name = {path.rpartition("/")[2]: path for path in files}
+        if len(by_name) < len(files):
+            raise ValueError(f"The files of {self.spec.name} must have different names")
+        return by_name
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self._no_rows()
@@ -207,7 +210,8 @@ class FolderTable(Table):
         typed = rows.selectExpr(*(f"CAST(`{c.name}` AS {c.data_type}) `{c.name}`" for c in self.spec.columns))
         observation = Observation()
         writer = typed.observe(observation, *map(F.expr, self._total_measures() + self._bound_measures())).write
-        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, mode="append" if kind == "patch" else "error")
         self._own_folders.add(folder)
         self._summarize(folder, before, observation.get)
 

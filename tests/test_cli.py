@@ -43,11 +43,23 @@ def test_a_warehouse_is_staged_elsewhere_reviewed_and_compacted(spark, tmp_path,
     assert capsys.readouterr().out.count("/sales_fact/") == read_table(spark, warehouse, SALES_FACT).count() == 2
 
 
-def test_backfill_prints_what_it_added(spark, tmp_path, capsys):
+def test_backfill_prints_what_it_added_and_can_be_withdrawn(spark, tmp_path, capsys):
     feed = write_tables(tmp_path / "feed", staged_sales=[sale(1), sale(2, email=None)])
     main(["backfill", feed, str(tmp_path / "warehouse")])
     records = printed_records(capsys)
     assert (records["customer_dim"]["rows_rejected"], records["sales_fact"]["rows_inserted"]) == (1, 2)
+    main(["withdraw", feed, str(tmp_path / "warehouse"), "2026-03-03"])
+    assert json.loads(capsys.readouterr().out) == {"load_date": "2026-03-03", "reloaded": False}
+    assert read_table(spark, str(tmp_path / "warehouse"), SALES_FACT).isEmpty()
+
+
+def test_a_step_loads_one_table_from_staging_under_its_own_name(spark, tmp_path, capsys):
+    (tmp_path / "sales.csv").write_text("header\n" + csv_line(sale()))
+    (tmp_path / "names.json").write_text(json.dumps({"store_dim": "Shops", "store_dim.store_name": "Shop"}))
+    main(["step", "stage", str(tmp_path), "--source", str(tmp_path / "sales.csv")])
+    main(["step", "store_dim", str(tmp_path), "--names", str(tmp_path / "names.json")])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"step": "store_dim", "rows_added": 1}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/Shops/*"), "Shop") == [("Web Shop",)]
 
 
 def test_run_passes_typed_parameters_and_saves_the_result(spark, tiny, tmp_path):

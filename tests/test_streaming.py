@@ -16,6 +16,7 @@ from starload.streaming import duckdb_sql as sql
 from starload.streaming import ingest, prices, shoppers, totals
 from starload.streaming.runner import first_sightings, run_available, split_into_waves
 from tests.comparing import assert_matches_sql, job_cases, rows_of, run_sql
+from tests.events import EventLog
 from tests.tables import write_tables
 
 CASES = job_cases(
@@ -152,10 +153,10 @@ def test_a_backlog_is_taken_on_in_bounded_batches(spark, awkward, tmp_path):
     assert len(waves) > 2 and sum(waves, []) == rows_of(staged, "line_id")
 
 
-def test_a_heap_of_copies_is_thinned_before_the_shuffle_and_keeps_one_entry(spark, tmp_path, events):
+def test_a_heap_of_copies_is_thinned_before_the_shuffle_and_keeps_one_entry(spark, tmp_path):
     heap = spark.range(40_000, numPartitions=4).selectExpr("if(id % 400 = 0, id, -1) AS key")
     heap.write.parquet(str(tmp_path / "landing"))
-    stream = spark.readStream.schema(heap.schema).parquet(str(tmp_path / "landing"))
+    events, stream = EventLog(spark), spark.readStream.schema(heap.schema).parquet(str(tmp_path / "landing"))
     writer = ingest.parquet_writer(first_sightings(stream, stream.key), str(tmp_path / "distinct"))
     query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
     query.awaitTermination()
