@@ -37,6 +37,8 @@ _MEMBER = """block long, row long, text_id long, first_id long, leads boolean, c
 
 # A home is cut into parts of about so many shingles. A tile joins two parts, or one with itself.
 _PART_SHINGLES = 400_000
+# Even a tiny set counts as so many, because the number of sets in a tile costs its square.
+_LEAST_SET_WEIGHT = 200
 
 
 def link_similar(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -124,7 +126,8 @@ def _visits(sets: DataFrame) -> DataFrame:
     visits = store(housed.groupBy("text_id", "shared_count", "home").agg(F.collect_list("shingle").alias("at_home")))
     discard(homes)
 
-    loads = visits.groupBy("home").agg(F.ceil(F.sum("shared_count") / _PART_SHINGLES).alias("parts"))
+    weight = F.greatest("shared_count", F.lit(_LEAST_SET_WEIGHT))
+    loads = visits.groupBy("home").agg(F.ceil(F.sum(weight) / _PART_SHINGLES).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
     paired = lookup(visits, store(loads.where("parts > 1")), ["home"]).select(
         "*",

@@ -32,7 +32,7 @@ def test_odd_documents_equal_brute_force(spark, small_batches):
 
 
 def test_tiles_of_crowded_homes_count_each_link_once(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("starload.llm.jaccard_join._PART_SHINGLES", 400)
+    monkeypatch.setattr("starload.llm.jaccard_join._PART_SHINGLES", 8000)
     rng = random.Random(4)
     documents = [(number, " ".join(rng.sample("abcdefghijklmnop", rng.randint(1, 15)))) for number in range(250)]
     assert_equals_brute_force(spark, documents, 1, 75)
