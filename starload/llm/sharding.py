@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.frames import store_and_measure, unwrapped, wrapped
+from starload.llm.frames import unwrapped, wrapped
 from starload.operators.ordering import number_rows, running_total
 from starload.session import map_concurrently
-from starload.sources.scratch import discard, scratch_scope
+from starload.sources.scratch import scratch_scope
 
 _INDEX_BITS = 63
 
@@ -27,25 +27,23 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     Each of the columns ``dimensions`` is quantised into 2 ** ``bits`` cells by its exact quantiles, which keeps its
     order whatever its type and skew. The shards are runs of the curve whose row counts differ by at most one.
+    The input is scanned several times, so store it first if it is costly to compute.
 
     Nulls fall into the lowest cell. Ties are ordered by ``doc_id`` and may be cut, so a hot value spans several
     shards. Repeated rows each get a slot. With fewer rows than shards, some shards stay empty. Texts are not read.
     """
     if shards < 1 or bits < 1 or not 0 < bits * len(dimensions) <= _INDEX_BITS:
         raise ValueError(f"Expected a positive number of shards, and from 1 to {_INDEX_BITS} bits in all dimensions")
-    rows, totals = store_and_measure(wrapped(docs), count=F.count("*"))
-    count, values = totals["count"], [F.col("given")[name] for name in dimensions]
     with scratch_scope(docs.sparkSession):
-        columns = [rows.select(value.alias("value")) for value in values]
+        columns = [docs.select(F.col(name).alias("value")) for name in dimensions]
         quantiles = map_concurrently(docs.sparkSession, lambda column: _quantiles(column, 1 << bits), columns)
 
     @F.arrow_udf("long")
     def curve_index(*batch: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(np.stack([_cells(*pair) for pair in zip(batch, quantiles)]), bits))
 
-    placed = rows.select("given", curve_index(*values).alias("curve_index"), F.col("given.doc_id").alias("tie"))
+    placed, count = wrapped(docs, curve_index=curve_index(*dimensions), tie=F.col("doc_id")), docs.count()
     numbered = number_rows(placed, "number", ["curve_index", "tie"], after=-1, row_count=count)
-    discard(rows)
     shard = F.expr(f"int(number * {shards} div {max(count, 1)})")
     slot = F.expr(f"number - (shard * {count}L + {shards - 1}) div {shards}")
     cut = numbered.withColumn("shard", shard)
