@@ -36,9 +36,11 @@ from starload.llm.frames import (
 )
 from starload.llm.parcels import PARCEL, Records, Route, bits_for, compress, decompress, forward, parcel_rows, unpack
 from starload.operators.rows import union_all
+from starload.session import setting
 
 # One task answers so many bytes of questions at a time, as a multiple of the text in a block.
 _BUCKET_SIZE = 6
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Block(NamedTuple):
@@ -73,7 +75,8 @@ class Blocks:
                 yield from sized.to_batches()
 
         sealed = docs.mapInArrow(seal, f"{PARCEL}, rows long, bytes long")
-        stored, totals = store_and_measure(sealed, count=F.count("*"), rows=F.sum("rows"), bytes=F.sum("bytes"))
+        with setting(docs.sparkSession, _ARROW_BATCH_BYTES, str(block_bytes)):
+            stored, totals = store_and_measure(sealed, count=F.count("*"), rows=F.sum("rows"), bytes=F.sum("bytes"))
         return cls(stored, docs.schema, totals["count"], totals["rows"] or 0, totals["bytes"] or 0)
 
     def ask(
@@ -88,7 +91,8 @@ class Blocks:
                 It may also return other records, and name the ``block`` for each.
             size: About how many bytes all the questions have, which decides the number of buckets.
         """
-        bits = bits_for(math.ceil(size / (_BUCKET_SIZE * batch_bytes(self.stored.sparkSession))))
+        block_bytes = batch_bytes(self.stored.sparkSession)
+        bits = bits_for(math.ceil(size / (_BUCKET_SIZE * block_bytes)))
         there = Route.between(self.count, 1 << bits, "key", bits)
         back = Route.between(1 << bits, self.count, "block", 64)
 
@@ -102,7 +106,8 @@ class Blocks:
             return back.start({"block": records["block"], **answer(records)}, bucket)
 
         questions = forward(self._apply(send, PARCEL, replies), there)
-        return store(forward(questions.groupBy("address").applyInArrow(reply, PARCEL), back))
+        with setting(self.stored.sparkSession, _ARROW_BATCH_BYTES, str(block_bytes)):
+            return store(forward(questions.groupBy("address").applyInArrow(reply, PARCEL), back))
 
     def select(self, compute: Callable[..., Columns], schema: StructType | str, *replies: DataFrame) -> DataFrame:
         """The rows that ``compute`` derives from the blocks."""

@@ -239,7 +239,7 @@ def _align(regions: np.ndarray, text: Sequences, index: _Index, rule: MatchRule)
         return np.hstack([_align(half, text, index, rule) for half in np.array_split(regions, 2, axis=1)])
     rows, items, passage_starts, diagonals = regions
     lengths, width = np.minimum(index.lengths[items], rule.passage_chars), 2 * rule.band_step
-    longest, corners, lanes = lengths.max(initial=0), passage_starts + diagonals, np.arange(width)
+    longest, corners, lanes = lengths.max(initial=0), passage_starts + diagonals, np.arange(width, dtype=np.int32)
     row_starts, row_ends = text.offsets[rows], text.offsets[rows + 1]
     places = corners[:, None] + np.arange(longest + width)
     in_row = (places >= row_starts[:, None]) & (places < row_ends[:, None])

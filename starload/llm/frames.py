@@ -8,13 +8,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starload.llm.arrays import run_starts
-from starload.llm.texts import utf8_bytes
+from starload.llm.arrays import offsets_of, run_starts
 from starload.session import setting
 from starload.sources.scratch import materialize, materialize_and_measure
 
@@ -69,16 +69,17 @@ def unwrapped(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """The session's ``BATCH_BYTES``. A Python worker needs about 60 times as much memory."""
+    """The session's ``BATCH_BYTES``. A Python worker needs about 50 times as much memory."""
     return int(spark.conf.get(BATCH_BYTES, str(4 << 20)))
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches of documents so that each holds at most ``text_bytes`` before its last text."""
     for batch in batches:
-        cuts = run_starts(utf8_bytes(batch["text"]).offsets[:-1] // text_bytes)
-        for start, end in pairwise([*cuts, len(batch)]):
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for start, end in pairwise([*run_starts(offsets_of(sizes)[:-1] // text_bytes), len(batch)]):
             yield batch[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def extended_schema(schema: StructType, added: str) -> StructType:
@@ -93,10 +94,10 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns))
 
 
-def extend_batches(docs: DataFrame, compute: Callable[[pa.Array], Columns], added: str) -> DataFrame:
+def extend_batches(docs: DataFrame, compute: Callable[[pa.Array], Columns], added: str, text_bytes: int) -> DataFrame:
     """Add the columns ``added``, which ``compute`` derives from a batch of texts, without a shuffle."""
     schema = extended_schema(docs.schema, added)
-    arrow_schema, text_bytes = to_arrow_schema(schema), batch_bytes(docs.sparkSession)
+    arrow_schema = to_arrow_schema(schema)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, text_bytes):

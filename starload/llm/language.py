@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def predict(texts: pa.Array) -> Columns:
         return _predict(texts, LanguageProfiles(*shared.value))
 
-    return extend_batches(docs, predict, "lang_pred string, score double")
+    return extend_batches(docs, predict, "lang_pred string, score double", batch_bytes(docs.sparkSession) // 3 + 1)
 
 
 def _by_language(values: Iterable[tuple[str, int]]) -> Column:
