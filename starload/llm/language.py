@@ -45,13 +45,14 @@ def learn_languages(docs: DataFrame, sample_docs: int = 20_000, sample_chars: in
     and equal texts count once.
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = dict(labelled.groupBy("lang").count().take(_MOST_LANGUAGES + 1))
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(_MOST_LANGUAGES + 1))
     languages = sorted(sizes)
     if len(languages) > _MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {_MOST_LANGUAGES} values")
     if not languages:
         return LanguageProfiles((), np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
-    sample = _sample(labelled, sizes, sample_docs // len(languages) + 1, sample_chars // len(languages) + 1)
+    sample = _sample(drawn, sizes, sample_docs // len(languages) + 1, sample_chars // len(languages) + 1)
     count_features = partial(_count_features, batch_bytes(docs.sparkSession))
     counted = sample.mapInArrow(count_features, "lang string, level long, feature long, count double")
     counts = counted.groupBy("lang", "level", "feature").agg(F.sum("count").alias("count")).toArrow()
@@ -85,9 +86,8 @@ def _by_language(values: Iterable[tuple[str, int]]) -> Column:
     return F.create_map(*(F.lit(part) for entry in values for part in entry))[F.col("lang")]
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], most_docs: int, most_chars: int) -> DataFrame:
-    """Each language's texts with the lowest hashes."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+def _sample(drawn: DataFrame, sizes: dict[str, int], most_docs: int, most_chars: int) -> DataFrame:
+    """Each language's texts with the lowest ``draw``, given about how many different texts it has."""
     by_draw = Window.partitionBy("lang").orderBy("draw")
     cutoffs = (
         drawn.where(may_be_among_lowest(F.col("draw"), most_docs, _by_language(sizes.items())))
@@ -102,7 +102,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], most_docs: int, most_cha
         .collect()
     )
     chosen = drawn.where(F.col("draw") <= _by_language(cutoffs))
-    return chosen.repartition(shuffle_partitions(labelled.sparkSession), "draw").distinct().drop("draw")
+    return chosen.repartition(shuffle_partitions(drawn.sparkSession), "draw").distinct().drop("draw")
 
 
 class _Words:

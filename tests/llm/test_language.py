@@ -56,9 +56,10 @@ def test_odd_documents_are_read_whole(spark, profiles):
     assert all(0 <= score <= 1 for _, score in found) and found[-1][0] == "bb"
 
 
-def test_the_sample_bounds_the_model_and_ignores_the_layout(spark, profiles):
+def test_the_sample_bounds_the_model_and_ignores_copies_and_the_layout(spark, profiles):
     docs = labelled(spark, 20)
-    small, shuffled = (learn_languages(rows, sample_chars=600) for rows in (docs, docs.union(docs).repartition(5)))
+    heaps = docs.selectExpr("lang", "text", "explode(sequence(1, 500))").repartition(5)
+    small, shuffled = (learn_languages(rows, sample_docs=30, sample_chars=600) for rows in (docs, heaps))
     assert len(small.features) < len(profiles.features)
     assert (small.log_frequencies == shuffled.log_frequencies).all()
 
