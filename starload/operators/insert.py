@@ -1,7 +1,8 @@
 """The insert-only table writer: skip what is stored, set aside what breaks a rule, number and add the rest.
 
-Refused rows are recorded before the accepted ones are added, and both steps skip what they find stored, so
-a writer that was stopped anywhere can simply run again.
+Both recording the refused rows and adding the accepted ones skip what they find stored, so a writer that was
+stopped anywhere can simply run again. Where an added row could hide a refused one from that second run, the
+refused rows are recorded first.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from starload.operators.ordering import number_batch
 from starload.operators.rows import union_all
 from starload.operators.skew import fits_broadcast
 from starload.schema import LOAD_DATE, TableSpec
+from starload.session import run_concurrently
 from starload.sources.scratch import materialize_and_measure
 from starload.sources.table import Table, Touched
 
@@ -116,10 +118,10 @@ def append_screened(screened: DataFrame, target: Table, rejects: Table, batch_id
     """Append the rows that passed ``screen_rows`` under new ids, and record the others as rejects.
 
     Ids are gapless and follow the table's storage order, so the same rows always get the same ids. A table
-    that generates its own ids is left to do so.
+    that generates its own ids is left to do so. There must be at most one row for each key and load date.
     """
     settled, counts = materialize_and_measure(screened, **_outcome_counts())
-    return _append_counted(settled, target, rejects, batch_id, **counts)
+    return _append_counted(settled, target, rejects, batch_id, LOAD_DATE in target.spec.columns, **counts)
 
 
 def _append_counted(
@@ -127,18 +129,30 @@ def _append_counted(
     target: Table,
     rejects: Table,
     batch_id: Callable[[], str],
+    rejects_first: bool,
     rows_inserted: int,
     rows_rejected: int,
 ) -> Insertion:
     spec = target.spec
     insertion = Insertion(target, target.greatest_id(), rows_inserted, rows_rejected, refused_rows(screened))
-    if rows_rejected:
-        record_rejects(insertion.rejected, rejects, batch_id)
-    if rows_inserted:
+
+    def record() -> None:
+        if rows_rejected:
+            record_rejects(insertion.rejected, rejects, batch_id)
+
+    def append() -> None:
+        if not rows_inserted:
+            return
         accepted = screened.where(F.isnull(REASON)).select(*spec.value_names)
         if not target.generates_ids:
             accepted = number_batch(accepted, spec.id_column, spec.storage_order, insertion.previous_id, rows_inserted)
         target.append(accepted)
+
+    if rejects_first:
+        record()
+        append()
+    else:
+        run_concurrently(target.spark, record, append)
     logger.info("%s: inserted %d rows and rejected %d", spec.name, rows_inserted, rows_rejected)
     return insertion
 
@@ -165,5 +179,5 @@ def insert_if_absent(
     if spec.natural_key:
         judged = refuse_repeated_keys(unknown, spec, target.read())
         unknown, counts = materialize_and_measure(judged, **_outcome_counts())
-    insertion = _append_counted(unknown, target, rejects, lambda: batch_id, **counts)
+    insertion = _append_counted(unknown, target, rejects, lambda: batch_id, rejects_first=True, **counts)
     return replace(insertion, known=known.select(*spec.value_names))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from starload.plans.dimensions import build_dimension
 from starload.plans.facts import STAGED_KEY, Runs, build_sales_fact
 from starload.plans.warehouse import Warehouse
 from starload.schema import CUSTOMER_DIM, DIMENSIONS, FACT_KEY, LOAD_DATE, SALE_KEY, SALES_FACT, STAGING, TableSpec
-from starload.session import map_concurrently, run_concurrently
+from starload.session import run_concurrently
 from starload.sources.csv_files import read_sales_csv
 from starload.sources.renamed import Names
 from starload.sources.scratch import scratch_scope
@@ -50,13 +51,18 @@ class _BatchId:
     """Names a delivery by its sales, when the first table has to record a reject of it."""
 
     def __init__(self, staging: DataFrame) -> None:
-        self._staging, self._lock, self._digest = staging, Lock(), None
+        self._staging, self._lock, self._digest = unshuffled_if_small(staging), Lock(), None
 
     def __call__(self) -> str:
         with self._lock:
             self._digest = self._digest or self._staging.agg(content_digest(*SALE_KEY, "quantity_sold")).first()[0]
         return self._digest
 
+    def prepare(self, warehouse: Warehouse) -> None:
+        """Take the digest ahead of need if that costs little. A dated warehouse never needs it."""
+        if not warehouse.dated and fits_broadcast(self._staging):
+            self()
+
 
 def stage_batch(records: DataFrame, staging: Table) -> int:
     """Append a delivery to the staging table and return its row count. An empty one writes nothing.
@@ -80,10 +86,16 @@ def load_dimension(
 
     In a dated warehouse a key has one candidate per delivery, and the first that is accepted stays.
     """
-    sales = gathered = unshuffled_if_small(staging)
-    if dimension == CUSTOMER_DIM:
-        sales = respect_erasures(gathered, warehouse.table(CUSTOMER_DIM).read())
-    return _load_dimension(sales, warehouse, dimension, holidays, _BatchId(gathered))
+    sales = respect_erasures(staging, warehouse.table(dimension).read()) if dimension == CUSTOMER_DIM else staging
+    return _load_dimensions(sales, warehouse, [dimension], holidays, _BatchId(staging))[dimension]
+
+
+def _load_dimensions(
+    sales: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec], holidays: DataFrame | None, batch_id: _BatchId
+) -> dict[TableSpec, Insertion]:
+    gathered = unshuffled_if_small(sales)
+    loads = (partial(_load_dimension, gathered, warehouse, spec, holidays, batch_id) for spec in specs)
+    return dict(zip(specs, run_concurrently(sales.sparkSession, *loads, partial(batch_id.prepare, warehouse))))
 
 
 def _load_dimension(
@@ -146,13 +158,10 @@ def load_staged(
     turn, though all of them are handled in one pass. A delivery that was missed finds all that earlier runs stored.
     """
     sales = respect_erasures(staging, warehouse.table(CUSTOMER_DIM).read())
-    gathered, batch_id = unshuffled_if_small(sales), _BatchId(unshuffled_if_small(staging))
-    runs = _register_deliveries(gathered, warehouse) if warehouse.dated else None
-    insertions = map_concurrently(
-        staging.sparkSession, lambda spec: _load_dimension(gathered, warehouse, spec, holidays, batch_id), DIMENSIONS
-    )
+    runs = _register_deliveries(unshuffled_if_small(staging), warehouse) if warehouse.dated else None
+    insertions = _load_dimensions(sales, warehouse, DIMENSIONS, holidays, _BatchId(staging))
     facts = build_sales_fact(sales, warehouse.dimensions(), runs=runs)
-    return {**dict(zip(DIMENSIONS, insertions)), SALES_FACT: _append_facts(facts, warehouse)}
+    return {**insertions, SALES_FACT: _append_facts(facts, warehouse)}
 
 
 def _register_deliveries(staging: DataFrame, warehouse: Warehouse) -> Runs:

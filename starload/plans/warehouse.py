@@ -44,7 +44,7 @@ class Warehouse:
         """A working copy of some of the tables at ``source``, by default in a new shared folder.
 
         A table that has rows at ``location`` already is left as it is, so a second run continues the first.
-        The facts come after the dimensions that they point to, and are put in the order of their days.
+        A database gets the facts after the dimensions that they point to, and files get them in order of their days.
         """
         warehouse = cls(spark, location or new_folder(spark, "warehouse"), dated, names).create(tables)
 
@@ -55,8 +55,9 @@ class Warehouse:
                 is_sorted = spec.cluster_by and not target.generates_ids
                 target.append(clustered(rows, spec.file_order) if is_sorted else rows)
 
-        map_concurrently(spark, copy, (spec for spec in tables if not spec.parents))
-        map_concurrently(spark, copy, (spec for spec in tables if spec.parents))
+        last = [spec for spec in tables if spec.parents and warehouse.table(spec).generates_ids]
+        map_concurrently(spark, copy, (spec for spec in tables if spec not in last))
+        map_concurrently(spark, copy, last)
         return warehouse
 
     @classmethod

@@ -222,7 +222,7 @@ class FolderTable(Table):
             "greatest_id": max((part["greatest_id"] for part in parts), default=0),
         }
         if self.spec.cluster_by:
-            files = self._files_in([folder])
+            files = [name for name in filesystem.list_names(self.spark, folder) if name.startswith("part-")]
             summary["bounds"] = dict.fromkeys(files, (written["low"], written["high"], written["has_null"]))
             if len(files) > _FEW_FILES:
                 by_file = self._read([folder]).groupBy("_metadata.file_name").agg(*map(F.expr, self._bound_measures()))
