@@ -24,7 +24,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # The setting for how many bytes of text a task works on at a time, beside at most one more document.
 BATCH_BYTES = "spark.starload.text.batchBytes"
+_USUAL_BATCH_BYTES = str(4 << 20)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,8 +71,14 @@ def unwrapped(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """The session's ``BATCH_BYTES``. A Python worker needs about 50 times as much memory."""
-    return int(spark.conf.get(BATCH_BYTES, str(4 << 20)))
+    """The session's ``BATCH_BYTES``. A Python worker needs about 50 times as much memory.
+
+    Unless the session has chosen a size for Spark's own Arrow batches, this lowers theirs from 64 MB as well. That
+    lasts, because Spark reads the setting only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _USUAL_BATCH_BYTES)
+    return int(spark.conf.get(BATCH_BYTES, _USUAL_BATCH_BYTES))
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -79,7 +87,9 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Itera
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in pairwise([*run_starts(offsets_of(sizes)[:-1] // text_bytes), len(batch)]):
             yield batch[start:end]
-        pa.default_memory_pool().release_unused()
+    # The worker lives on after its task, and should not hold on to its peak memory meanwhile.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def extended_schema(schema: StructType, added: str) -> StructType:

@@ -61,6 +61,7 @@ def test_a_route_gains_a_step_for_every_512_fold(receivers, steps):
 def test_blocks_are_bounded_and_measured(spark, small_batches):
     corpus = Blocks.of(as_frame(spark, [(number, "x" * 1000) for number in range(120)]))
     assert corpus.row_count == 120 and corpus.count >= 20 and corpus.text_bytes >= 120_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(4 << 20)
 
 
 def test_replies_keep_their_order_over_routes_of_several_steps(spark, small_batches, monkeypatch):
