@@ -34,7 +34,18 @@ from starload.llm.frames import (
     store,
     store_and_measure,
 )
-from starload.llm.parcels import PARCEL, Records, Route, bits_for, compress, decompress, forward, parcel_rows, unpack
+from starload.llm.parcels import (
+    PARCEL,
+    Records,
+    Route,
+    bits_for,
+    compress,
+    decompress,
+    forward,
+    pack,
+    parcel_rows,
+    unpack,
+)
 from starload.operators.rows import union_all
 
 # One task answers so many bytes of questions at a time, as a multiple of the text in a block.
@@ -150,10 +161,10 @@ class Blocks:
 def as_replies(rows: DataFrame) -> DataFrame:
     """Store rows of non-null numbers as replies to the ``block`` that each names, in no particular order."""
 
-    def seal(group: pa.Table) -> pa.Table:
-        return _sealed(group["block"][0].as_py(), group.combine_chunks())
+    def reply(group: pa.Table) -> pa.Table:
+        return pack({name: group[name].to_numpy() for name in group.column_names}, "block", 64, sender=0)
 
-    return store(rows.groupBy("block").applyInArrow(seal, PARCEL))
+    return store(rows.groupBy("block").applyInArrow(reply, PARCEL))
 
 
 def count_keys(groups: Groups) -> Records:

@@ -80,19 +80,21 @@ def _narrowed(column: np.ndarray) -> np.ndarray:
 
 
 def _to_arrow(column: np.ndarray) -> pa.Array:
-    """Hashes are laid out byte by byte, since the leading bytes of sorted ones then form runs that compress."""
+    """Numbers are laid out byte by byte, since the leading bytes of small or sorted ones then compress well."""
     if column.ndim > 1:
         return pa.FixedSizeListArray.from_arrays(column.ravel(), column.shape[1])
-    if column.dtype == np.uint64:
-        column = np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T.ravel().view(np.uint64)
-    return pa.array(column)
+    return pa.array(_transposed(column, (len(column), column.itemsize)))
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_fixed_size_list(column.type):
         return column.flatten().to_numpy().reshape(-1, column.type.list_size)
     values = column.to_numpy(zero_copy_only=False)
-    return values.view(np.uint8).reshape(8, -1).T.ravel().view(np.uint64) if values.dtype == np.uint64 else values
+    return _transposed(values, (values.itemsize, len(values)))
+
+
+def _transposed(values: np.ndarray, byte_shape: tuple[int, int]) -> np.ndarray:
+    return np.ascontiguousarray(values).view(np.uint8).reshape(byte_shape).T.ravel().view(values.dtype)
 
 
 class Route(NamedTuple):
