@@ -85,32 +85,48 @@ class Groups:
 
     def __init__(self, hashes: np.ndarray, check: np.ndarray | None = None) -> None:
         # Sorting values is much faster than sorting indices, so each index rides in the low bits of its hash.
-        bits = len(hashes).bit_length()
-        tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        tagged = hashes & ~low_bits
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
         tagged.sort()
-        order = (tagged & ((1 << bits) - 1)).view(np.int64)
-        ordered = hashes[order]
+        tagged &= low_bits
+        order = tagged.view(np.int64)
+        ordered = hashes.take(order)
         if (ordered[1:] < ordered[:-1]).any():
             mended = np.argsort(ordered, kind="stable")
             order, ordered = order[mended], ordered[mended]
         starts = run_starts(ordered)
-        if check is not None and len(run_starts(ordered, check[order])) > len(starts):
+        if check is not None and len(run_starts(ordered, check.take(order))) > len(starts):
             order = np.lexsort((check, hashes))
             starts = run_starts(ordered, check[order])
-        self._order, self._starts = order, starts
-        self.hashes, self.firsts, self.sizes = ordered[starts], order[starts], np.diff(starts, append=len(hashes))
+        self._order, self._ordered, self._starts = order, ordered, starts
 
     def __len__(self) -> int:
         return len(self._starts)
 
+    @property
+    def hashes(self) -> np.ndarray:
+        """Each group's hash."""
+        return self._ordered.take(self._starts)
+
+    @property
+    def firsts(self) -> np.ndarray:
+        """The place of each group's first item."""
+        return self._order.take(self._starts)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """Each group's number of items."""
+        return np.diff(self._starts, append=len(self._order))
+
     def sum(self, values: np.ndarray) -> np.ndarray:
         """Each group's total of its items' integers or flags."""
-        totals = offsets_of(values[self._order])
-        return np.diff(totals[self._starts], append=totals[-1])
+        totals = offsets_of(values.take(self._order))
+        return np.diff(totals.take(self._starts), append=totals[-1])
 
     def min(self, values: np.ndarray) -> np.ndarray:
         """Each group's least value."""
-        return np.minimum.reduceat(values[self._order], self._starts)
+        return np.minimum.reduceat(values.take(self._order), self._starts)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """Give each item the value of its group."""

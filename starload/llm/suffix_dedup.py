@@ -119,11 +119,11 @@ class _Pairs:
             ranks = flatten_lists(block.rows["ranks"]).items.view(np.uint64)
         else:
             ranks = packed_bytes(self.text.items, length) + 1
-        places = self.text.window_starts(length + offset)
-        left, right = ranks[places], ranks[places + offset]
-        is_open = (left != _UNIQUE) & (right != _UNIQUE)
-        self.places, self._left = places[is_open], left[is_open]
-        self.groups = Groups(hash_pairs(self._left, right[is_open]), self._left)
+        fits = inside_spans(self.text.offsets[:-1], self.text.offsets[1:] - length - offset + 1, len(ranks))
+        may_repeat = ranks != _UNIQUE
+        self.places = np.flatnonzero(fits & may_repeat & np.roll(may_repeat, -offset))
+        self._left = ranks.take(self.places)
+        self.groups = Groups(hash_pairs(self._left, ranks[offset:].take(self.places)), self._left)
 
     def distinct(self) -> Records:
         """Each pair once, as a hash and a left rank, which together determine it."""
