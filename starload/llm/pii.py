@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.frames import let, store, store_and_measure, unwrapped, wrapped
-from starload.llm.pii_kinds import KINDS, Kind, swap_given_names
+from starload.llm.pii_kinds import KINDS, PERSON, Kind, swap_given_names
 from starload.operators.joins import lookup
 from starload.operators.rows import union_all
 from starload.sources.scratch import discard
@@ -22,6 +22,9 @@ from starload.sources.scratch import discard
 _WITHIN_WORD = r"[\p{LC}\p{N}]"
 _ANY_KIND = "|".join(f"(?:{kind.lead})(?:{kind.value})(?:{kind.tail})" for kind in KINDS)
 MENTION = rf"(?<!{_WITHIN_WORD})(?:{_ANY_KIND})(?!{_WITHIN_WORD})"
+# A word that may be part of a name. It ends with its letters, so that it never hides the start of a mention.
+_NAME_PART = r"\p{Lu}(?:\p{LC}++|(?=['-]\p{Lu}))"
+_MENTION_OR_NAME_PART = rf"(?<!{_WITHIN_WORD})(?:{_ANY_KIND}|{_NAME_PART})(?!{_WITHIN_WORD})"
 
 # After so many collisions in a row, a surrogate may depart one step further from its format.
 _DRAWS_PER_SLACK = 6
@@ -33,7 +36,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` gives the same surrogates, except where an entity collides with one that only one of two
     corpora has. Keep it secret: it lets its holder test guesses about the originals. People are recognised by a
-    title or a listed given name before a family name, not by a lone name.
+    title or a listed given name before a family name. A text that names someone in this way has the parts of that
+    name replaced wherever else they stand in it, each as a further mention. Other lone names stay.
 
     A text without mentions stays as it is, null and empty ones included. Ids play no part, and repeated rows get
     the same text. Of two entities that draw one surrogate, the one that sorts first keeps it. Texts of any length
@@ -41,22 +45,58 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("The key must not be empty")
-    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(MENTION), 0)
-    rows = store(wrapped(docs, row=F.monotonically_increasing_id(), mentions=found))
-    mentions = store(_parse(rows.select("row", F.posexplode("mentions").alias("place", "mention"))))
+    rows = store(_find_mentions(docs))
+    parsed = store(_parse(rows.select("row", F.posexplode("mentions").alias("place", "mention"))))
+    mentions, lone_words = parsed.where(F.isnotnull("kind")), parsed.where(F.isnull("kind"))
     surrogates = _assign_surrogates(mentions.select("kind", "identity").distinct(), key)
 
     restyled = _by_kind(lambda kind: kind.spelling.restyle(F.col("value"), F.col("surrogate")))
     replacement = F.concat(swap_given_names(F.col("lead"), key), restyled, "tail").alias("replacement")
-    edits = lookup(mentions, surrogates, ["kind", "identity"]).select("row", "place", "kind", replacement)
+    edits = lookup(mentions, surrogates, ["kind", "identity"]).select("row", "place", "mention", "kind", replacement)
+    edits = edits.unionByName(_follow_full_names(lone_words.select("row", "place", "mention"), edits))
     in_order = F.sort_array(F.collect_list(F.struct("place", "kind", "replacement")))
     edits_by_row = store(edits.groupBy("row").agg(in_order.alias("edits")))
-    discard(mentions, surrogates)
+    discard(parsed, surrogates)
 
-    pieces = F.zip_with(F.split("given.text", MENTION), "edits.replacement", lambda gap, new: F.concat_ws("", gap, new))
+    narrow_gaps = F.when(F.col("names_people"), F.split("given.text", _MENTION_OR_NAME_PART))
+    gaps = narrow_gaps.otherwise(F.split("given.text", MENTION))
+    pieces = F.zip_with(gaps, "edits.replacement", lambda gap, new: F.concat_ws("", gap, new))
     changed = rows.where(F.size("mentions") > 0).join(edits_by_row, "row")
     untouched = unwrapped(rows.where(F.size("mentions") == 0), text=F.col("given.text"), kinds=F.col("mentions"))
-    return unwrapped(changed, text=F.array_join(pieces, ""), kinds=F.col("edits.kind")).union(untouched)
+    return unwrapped(changed, text=F.array_join(pieces, ""), kinds=F.array_compact("edits.kind")).union(untouched)
+
+
+def _find_mentions(docs: DataFrame) -> DataFrame:
+    """Number the rows and list their ``mentions``. If a text ``names_people``, its capitalised words are among them."""
+
+    def matches(pattern: str) -> Column:
+        return F.regexp_extract_all(F.coalesce("given.text", F.lit("")), F.lit(pattern), 0)
+
+    widened = F.when(F.col("names_people"), matches(_MENTION_OR_NAME_PART)).otherwise(F.col("mentions"))
+    return (
+        wrapped(docs, row=F.monotonically_increasing_id())
+        .withColumn("mentions", matches(MENTION))
+        .withColumn("names_people", F.exists("mentions", lambda mention: mention.rlike(_whole(PERSON))))
+        .withColumn("mentions", widened)
+    )
+
+
+def _follow_full_names(lone_words: DataFrame, edits: DataFrame) -> DataFrame:
+    """Replace each word as it was within a full name of its text. Other words stay, and get no ``kind``."""
+    old_and_new = (F.regexp_extract_all(name, F.lit(_NAME_PART), 0).alias(name) for name in ("mention", "replacement"))
+    name_parts = (
+        edits.where(F.col("kind") == PERSON.name)
+        .select("row", "kind", F.inline(F.arrays_zip(*old_and_new)))
+        .where("mention != replacement")
+        .groupBy("row", "mention", "kind")
+        .agg(F.min("replacement").alias("replacement"))
+    )
+    followed = lone_words.join(name_parts, ["row", "mention"], "left")
+    return followed.withColumn("replacement", F.coalesce("replacement", "mention"))
+
+
+def _whole(kind: Kind) -> str:
+    return f"^({kind.lead})({kind.value})({kind.tail})$"
 
 
 def _by_kind(expression: Callable[[Kind], Column]) -> Column:
@@ -66,15 +106,12 @@ def _by_kind(expression: Callable[[Kind], Column]) -> Column:
 def _parse(mentions: DataFrame) -> DataFrame:
     """Split each ``mention`` into its lead, value and tail, and add its ``kind`` and the ``identity`` of its value."""
 
-    def whole(kind: Kind) -> str:
-        return f"^({kind.lead})({kind.value})({kind.tail})$"
-
     def part(number: int) -> Column:
-        return _by_kind(lambda kind: F.regexp_extract("mention", whole(kind), number))
+        return _by_kind(lambda kind: F.regexp_extract("mention", _whole(kind), number))
 
-    kind_name = F.coalesce(*(F.when(F.col("mention").rlike(whole(kind)), kind.name) for kind in KINDS))
+    kind_name = F.coalesce(*(F.when(F.col("mention").rlike(_whole(kind)), kind.name) for kind in KINDS))
     parts = mentions.withColumn("kind", kind_name).withColumns({"lead": part(1), "value": part(2), "tail": part(3)})
-    return parts.withColumn("identity", _by_kind(lambda kind: kind.spelling.identity(F.col("value")))).drop("mention")
+    return parts.withColumn("identity", _by_kind(lambda kind: kind.spelling.identity(F.col("value"))))
 
 
 def _draw_surrogate(key: str, draw: int) -> Column:

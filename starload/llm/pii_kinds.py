@@ -26,6 +26,8 @@ GIVEN_NAMES = {
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
 # Endings of family names that show the gender.
 _GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης η"
+# Words that end the name of a street.
+_STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace"
 
 # The consonants and vowels of each script that has capitals, by a pattern for its letters.
 _SOUNDS = {
@@ -102,6 +104,20 @@ def _card_number(digits: Column, seed: Column, slack: Column) -> Column:
     return let(body, lambda b: F.concat(b, F.pmod(_luhn_sum(digits) - _luhn_sum(F.concat(b, F.lit("0"))), F.lit(10))))
 
 
+def _bank_account(iban: Column, seed: Column, slack: Column) -> Column:
+    """The country stays, and the check digits are right by ISO 13616."""
+
+    def remainder(before: Column, char: Column) -> Column:
+        return F.concat(before.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    def checked(account: Column) -> Column:
+        check = 98 - F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), remainder)
+        return F.format_string("%s%02d%s", country, check, account)
+
+    country = F.left(iban, F.lit(2))
+    return let(_same_shape(F.substr(iban, F.lit(5)), seed, slack), checked)
+
+
 def _ip_address(address: Column, seed: Column, slack: Column) -> Column:
     """Each number keeps its width. With slack it may have any."""
 
@@ -122,6 +138,12 @@ def _family_name(name: Column, seed: Column, slack: Column) -> Column:
     return _each_char(_lengthened(name, slack), sound)
 
 
+def _street_address(address: Column, seed: Column, slack: Column) -> Column:
+    """A house number of the same width, and a street name that can be spoken."""
+    number, street = (F.regexp_extract(address, r"^(\d+)(.*)", part) for part in (1, 2))
+    return F.concat(F.regexp_replace(_same_shape(number, seed, slack), "^0", "1"), _family_name(street, seed, slack))
+
+
 @dataclass(frozen=True)
 class Spelling:
     """Which differences between two mentions do not matter, and how a surrogate takes them on."""
@@ -146,9 +168,14 @@ def _with_case_of(value: Column, lower: Column) -> Column:
     return _each_char(lower, lambda char, place: _in_case_of(F.substr(value, place + 1, F.lit(1)), char))
 
 
+def _grouped_like(value: Column, unspaced: Column) -> Column:
+    return F.when(value.contains(" "), F.regexp_replace(unspaced, "(.{4})(?!$)", "$1 ")).otherwise(unspaced)
+
+
 _EXACT = Spelling(lambda value: value, lambda value, surrogate: surrogate)
 _ANY_CASE = Spelling(F.lower, _with_case_of)
 _ANY_PUNCTUATION = Spelling(_digits, _with_punctuation_of)
+_ANY_GROUPING = Spelling(lambda value: F.replace(value, F.lit(" ")), _grouped_like)
 
 
 @dataclass(frozen=True)
@@ -167,6 +194,15 @@ class Kind:
     invent: Callable[[Column, Column, Column], Column] = _same_shape
 
 
+PERSON = Kind(
+    "person",
+    r"(?:\p{Lu}\p{Ll}{0,30}+['-]|Ma?c)?\p{Lu}\p{Ll}{1,30}?",
+    lead=r"(?=\p{Lu}\p{Ll}{1,12}+\.? \p{Lu})"
+    rf"(?:(?:{_any_of([_TITLES])}\.?|{_any_of(GIVEN_NAMES.values())}) ){{1,3}}",
+    tail=f"{_any_of([_GENDERED_ENDINGS])}?",
+    invent=_family_name,
+)
+
 # Where two kinds match at the same place, the earlier one wins.
 KINDS = (
     Kind(
@@ -181,6 +217,12 @@ KINDS = (
         spelling=_ANY_PUNCTUATION,
         invent=_card_number,
     ),
+    Kind(
+        "bank_account",
+        r"[A-Z]{2}\d{2}(?:[A-Z\d]{4}\d{7}[A-Z\d]{0,19}+| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)",
+        spelling=_ANY_GROUPING,
+        invent=_bank_account,
+    ),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", invent=_ip_address),
     Kind("ipv6", r"(?:[0-9a-fA-F]{1,4}+:){7}[0-9a-fA-F]{1,4}+", spelling=_ANY_CASE),
     Kind("national_id", r"\d{3}-\d{2}-\d{4}", spelling=_ANY_PUNCTUATION),
@@ -198,13 +240,12 @@ KINDS = (
         lead=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[:=] ?["']?""",
     ),
     Kind(
-        "person",
-        r"(?:\p{Lu}\p{Ll}{0,30}+['-]|Ma?c)?\p{Lu}\p{Ll}{1,30}?",
-        lead=r"(?=\p{Lu}\p{Ll}{1,12}+\.? \p{Lu})"
-        rf"(?:(?:{_any_of([_TITLES])}\.?|{_any_of(GIVEN_NAMES.values())}) ){{1,3}}",
-        tail=f"{_any_of([_GENDERED_ENDINGS])}?",
-        invent=_family_name,
+        "street_address",
+        r"[1-9]\d{0,4}+(?: \p{Lu}\p{Ll}{1,30}+){1,3}",
+        tail=f" {_any_of([_STREET_TYPES])}",
+        invent=_street_address,
     ),
+    PERSON,
 )
 
 
