@@ -100,15 +100,14 @@ class Blocks:
             size: About how many bytes all the questions have, which decides the number of buckets.
         """
         bits = bits_for(math.ceil(size / (_BUCKET_SIZE * batch_bytes(self.stored.sparkSession))))
-        there = Route.between(self.count, 1 << bits, "key", bits)
+        there = Route.between(self.count, 1 << bits, "key", bits, origin="block")
         back = Route.between(1 << bits, self.count, "block", 64)
 
         def send(block: Block, *known: Records) -> pa.Table:
-            records = question(block, *known)
-            return there.start({**records, "block": np.full(len(records["key"]), block.address)}, block.address)
+            return there.start(question(block, *known), block.address)
 
         def reply(parcels: pa.Table) -> pa.Table:
-            records, bucket = unpack(parcels), np.int64(parcels["address"][0].as_py())
+            records, bucket = unpack(parcels, there.origin), np.int64(parcels["address"][0].as_py())
             records["bucket"] = np.broadcast_to(bucket.view(np.uint64), len(records["key"]))
             return back.start({"block": records["block"], **answer(records)}, bucket)
 

@@ -48,9 +48,12 @@ def parcel_rows(addresses: np.ndarray, sender: int, contents: Iterable[bytes]) -
 
 
 def pack(records: Records, by: str, bits: int, sender: int) -> pa.Table:
-    """Make one parcel for each value of the leading ``bits`` of the column ``by``, keeping the records' order."""
+    """Make one parcel for each value of the leading ``bits`` of the column ``by``, keeping the records' order.
+
+    With all 64 bits, that column would only repeat the address, and is left out.
+    """
     addresses = records[by].view(np.uint64) & ((1 << 64) - (1 << 64 - bits))
-    columns = {name: _narrowed(column) for name, column in records.items()}
+    columns = {name: _narrowed(column) for name, column in records.items() if name != by or bits < 64}
     if (addresses[1:] < addresses[:-1]).any():
         order = np.argsort(addresses, kind="stable")
         addresses, columns = addresses[order], {name: column[order] for name, column in columns.items()}
@@ -62,14 +65,20 @@ def pack(records: Records, by: str, bits: int, sender: int) -> pa.Table:
     return parcel_rows(addresses[starts], sender, contents)
 
 
-def unpack(parcels: pa.Table | pa.RecordBatch) -> Records:
-    """The records of one or more parcels, in the order of their senders. Signed integers come back with 64 bits."""
-    contents = list(parcels["content"])
-    batches = [decompress(contents[number]) for number in np.argsort(parcels["sender"].to_numpy().view(np.uint64))]
+def unpack(parcels: pa.Table | pa.RecordBatch, origin: str | None = None) -> Records:
+    """The records of one or more parcels, in the order of their senders. Signed integers come back with 64 bits.
+
+    Records that do not have the column ``origin`` yet get their sender in it.
+    """
+    contents, senders = list(parcels["content"]), parcels["sender"].to_numpy()
+    order = np.argsort(senders.view(np.uint64))
+    batches = [decompress(contents[number]) for number in order]
     records = {}
     for number, name in enumerate(batches[0].schema.names):
         parts = [_to_numpy(batch.column(number)) for batch in batches]
         records[name] = np.concatenate(parts, dtype=np.int64 if parts[0].dtype.kind == "i" else None)
+    if origin and origin not in records:
+        records[origin] = np.repeat(senders[order], [len(batch) for batch in batches])
     return records
 
 
@@ -83,35 +92,42 @@ def _to_arrow(column: np.ndarray) -> pa.Array:
     """Numbers are laid out byte by byte, since the leading bytes of small or sorted ones then compress well."""
     if column.ndim > 1:
         return pa.FixedSizeListArray.from_arrays(column.ravel(), column.shape[1])
-    return pa.array(_transposed(column, (len(column), column.itemsize)))
+    if column.dtype == bool:
+        data = np.packbits(column, bitorder="little")
+    else:
+        data = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T.ravel()
+    return pa.Array.from_buffers(pa.from_numpy_dtype(column.dtype), len(column), [None, pa.py_buffer(data)])
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
     if pa.types.is_fixed_size_list(column.type):
         return column.flatten().to_numpy().reshape(-1, column.type.list_size)
-    values = column.to_numpy(zero_copy_only=False)
-    return _transposed(values, (values.itemsize, len(values)))
-
-
-def _transposed(values: np.ndarray, byte_shape: tuple[int, int]) -> np.ndarray:
-    return np.ascontiguousarray(values).view(np.uint8).reshape(byte_shape).T.ravel().view(values.dtype)
+    data = np.frombuffer(column.buffers()[1], np.uint8)
+    if pa.types.is_boolean(column.type):
+        return np.unpackbits(data, count=len(column), bitorder="little").view(bool)
+    values = np.empty(len(column), column.type.to_pandas_dtype())
+    for byte, plane in enumerate(data[: values.nbytes].reshape(values.itemsize, len(values))):
+        values.view(np.uint8)[byte :: values.itemsize] = plane
+    return values
 
 
 class Route(NamedTuple):
     """The shuffles that group records by the leading bits of the column ``by``: first ``steps[0]``, then more.
 
     With few receivers there is one. With many, each further one takes the next bits, as a radix sort does.
+    If the receivers need to know each record's first sender, ``origin`` names the column for it.
     """
 
     by: str
     steps: tuple[int, ...]
     sender_bits: int
+    origin: str | None
 
     @classmethod
-    def between(cls, senders: int, receivers: int, by: str, address_bits: int) -> Route:
+    def between(cls, senders: int, receivers: int, by: str, address_bits: int, origin: str | None = None) -> Route:
         """The route from so many senders to so many receivers, whose addresses have ``address_bits``."""
         early_steps = range(_FAN_OUT_BITS, bits_for(receivers), _FAN_OUT_BITS)
-        return cls(by, (*early_steps, address_bits), bits_for(senders))
+        return cls(by, (*early_steps, address_bits), bits_for(senders), origin)
 
     def start(self, records: Records, sender: int) -> pa.Table:
         """Pack a sender's records for the first shuffle."""
@@ -121,13 +137,13 @@ class Route(NamedTuple):
 def forward(parcels: DataFrame, route: Route) -> DataFrame:
     """Repack the parcels that have started on a route until they bear their final address."""
     for sorted_bits, bits in pairwise(route.steps):
-        parcels = _repack(parcels, route.by, bits, max(route.sender_bits - sorted_bits, 1))
+        parcels = _repack(parcels, route, bits, max(route.sender_bits - sorted_bits, 1))
     return parcels
 
 
-def _repack(parcels: DataFrame, by: str, bits: int, sender_bits: int) -> DataFrame:
+def _repack(parcels: DataFrame, route: Route, bits: int, sender_bits: int) -> DataFrame:
     def repack(group: pa.Table) -> pa.Table:
-        return pack(unpack(group), by, bits, group["sender"].to_numpy().min())
+        return pack(unpack(group, route.origin), route.by, bits, group["sender"].to_numpy().min())
 
     neighbours = parcels.withColumn("senders", F.shiftrightunsigned("sender", 64 - sender_bits))
     return neighbours.groupBy("address", "senders").applyInArrow(repack, PARCEL)

@@ -9,7 +9,7 @@ import pytest
 from starload.llm.arrays import Groups, inside_spans, merge_spans
 from starload.llm.blocks import Blocks
 from starload.llm.jaccard_join import link_similar
-from starload.llm.parcels import Route
+from starload.llm.parcels import Route, pack, unpack
 from starload.llm.texts import Sequences, winnow, word_hashes
 from tests.llm.corpora import as_frame, in_order, odd_documents, prose, words_of
 
@@ -58,6 +58,22 @@ def test_a_route_gains_a_step_for_every_512_fold(receivers, steps):
     assert Route.between(10, receivers, "block", 64).steps == steps
 
 
+def test_parcels_keep_every_value_and_tell_where_it_came_from():
+    records = {
+        "key": np.array([1, 2**63, 2**64 - 1], np.uint64),
+        "narrow": np.array([-300, 0, 7]),
+        "wide": np.array([-(2**63), 5, 2**63 - 1]),
+        "flag": np.array([True, False, True]),
+        "pairs": np.arange(6, dtype=np.uint64).reshape(3, 2),
+    }
+    sent = pa.concat_tables([pack(records, "key", 0, sender) for sender in (9, 4)])
+    received = unpack(pack(unpack(sent, "origin"), "key", 0, sender=1), "origin")
+    assert received.pop("origin").tolist() == [4, 4, 4, 9, 9, 9]
+    assert {name: column.tolist() for name, column in received.items()} == {
+        name: column.tolist() * 2 for name, column in records.items()
+    }
+
+
 def test_blocks_are_bounded_and_measured(spark, small_batches):
     corpus = Blocks.of(as_frame(spark, [(number, "x" * 1000) for number in range(120)]))
     assert corpus.row_count == 120 and corpus.count >= 20 and corpus.text_bytes >= 120_000
