@@ -10,8 +10,8 @@ import pyarrow as pa
 
 from starload.llm.arrays import hash_windows, merge_spans, offsets_of, ranges, run_starts, scramble
 
-# So many windows are winnowed at a time, which keeps the work within the processor's cache.
-_WINNOWED_AT_ONCE = 1 << 15
+# So many windows are winnowed, and so many spans hashed, at a time. This keeps the work within the processor's cache.
+_WINNOWED_AT_ONCE, _HASHED_AT_ONCE = 1 << 15, 1 << 14
 
 
 class Sequences(NamedTuple):
@@ -79,19 +79,30 @@ def packed_bytes(data: np.ndarray, width: int = 8) -> np.ndarray:
 
 def hash_spans(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the whole content of each span, none of which is empty."""
-    chunks = packed_bytes(items.view(np.uint8))
-    starts, ends = starts * items.itemsize, ends * items.itemsize
+    chunks, hashes = packed_bytes(items.view(np.uint8)), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _HASHED_AT_ONCE):
+        piece = slice(first, first + _HASHED_AT_ONCE)
+        hashes[piece] = _hash_chunks(chunks, starts[piece] * items.itemsize, ends[piece] * items.itemsize)
+    return hashes
+
+
+def _hash_chunks(chunks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Add up the hashes of each span's chunks of 8 bytes. Few words have more than two, so those go first."""
 
     def chunk_at(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
         return chunks[places] << (8 * np.maximum(places + 8 - limits, 0)).view(np.uint64)
 
+    def later_chunks(spans: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        return scramble(chunk_at(starts[spans] + 8 * numbers, ends[spans]) ^ scramble(numbers))
+
     sizes = ends - starts
     hashes = scramble(chunk_at(starts, ends)) + sizes.view(np.uint64)
     long = np.flatnonzero(sizes > 8)
-    counts = (sizes[long] - 1) // 8
-    spans, numbers = np.repeat(long, counts), ranges(np.ones_like(counts), counts + 1)
-    later_chunks = scramble(chunk_at(starts[spans] + 8 * numbers, ends[spans]) ^ scramble(numbers))
-    hashes[long] += np.add.reduceat(later_chunks, offsets_of(counts)[:-1])
+    hashes[long] += later_chunks(long, np.array([1]))
+    longer = np.flatnonzero(sizes > 16)
+    counts = (sizes[longer] - 9) // 8
+    rest = later_chunks(np.repeat(longer, counts), ranges(np.full_like(counts, 2), counts + 2))
+    hashes[longer] += np.add.reduceat(rest, offsets_of(counts)[:-1])
     return hashes
 
 
@@ -99,10 +110,9 @@ def runs_of(wanted: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     """The starts and ends of the maximal runs of wanted items within each row."""
     padded = np.concatenate([[False], wanted, [False]])
     before, after = padded[:-1], padded[1:]
-    parted = before != after
-    parted[offsets] = True
-    edges = np.flatnonzero(parted)
-    return edges[after[edges]], edges[before[edges]]
+    opens, closes = after > before, before > after
+    opens[offsets], closes[offsets] = after[offsets], before[offsets]
+    return np.flatnonzero(opens), np.flatnonzero(closes)
 
 
 def word_spans(text: Sequences) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +123,7 @@ def word_spans(text: Sequences) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> Sequences:
     """The words of each text as 64-bit hashes. ``fold_case`` takes A to Z for a to z."""
     text = utf8_bytes(texts)
-    data = text.items | (text.items - ord("A") < 26).view(np.uint8) << 5 if fold_case else text.items
+    data = text.items | (text.items - ord("A") < 26).view(np.uint8) * 0x20 if fold_case else text.items
     starts, ends = word_spans(text)
     return Sequences(hash_spans(data, starts, ends), np.searchsorted(starts, text.offsets))
 
