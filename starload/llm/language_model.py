@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Groups, hash_windows, offsets_of, owners, ranges
+from starload.llm.arrays import Groups, hash_windows, offsets_of, ranges
 from starload.llm.blocks import Block, Blocks
 from starload.llm.frames import Columns
 from starload.llm.parcels import Records, unpack
@@ -66,15 +66,20 @@ class _Tokens:
     def __init__(self, block: Block) -> None:
         words = word_hashes(block.rows["text"], fold_case=True)
         self.offsets = offsets_of(words.lengths + 2)
-        self.hashes = np.full(self.offsets[-1], _BOUNDARY, np.uint64)
-        self.hashes[ranges(self.offsets[:-1] + 1, self.offsets[1:] - 1)] = words.items
+        self.hashes = np.insert(words.items, np.repeat(words.offsets, 2)[1:-1], _BOUNDARY)
         self.trains = np.repeat(~block.rows["held_out"].to_numpy(zero_copy_only=False), words.lengths + 2)
         self.trains[self.offsets[:-1]] = False
 
-    def grams(self, length: int) -> tuple[np.ndarray, Groups]:
-        """The places at which n-grams of this length end, and their groups."""
-        starts = ranges(self.offsets[:-1], self.offsets[1:] - length + 1)
-        return starts + length - 1, Groups(hash_windows(self.hashes, length)[starts])
+    def too_early(self, length: int) -> np.ndarray:
+        """The places at the start of each text, at which no n-gram of this length can end."""
+        return ranges(self.offsets[:-1], np.minimum(self.offsets[:-1] + length - 1, self.offsets[1:]))
+
+    def grams(self, length: int) -> Groups:
+        """The places, grouped by the n-gram that ends there. Those ``too_early`` form a group that never counts."""
+        keys = np.empty_like(self.hashes)
+        keys[length - 1 :] = hash_windows(self.hashes, length)
+        keys[self.too_early(length)] = 0
+        return Groups(keys)
 
 
 def _ask_for_counts(length: int, block: Block, longer: Records | None = None) -> Records:
@@ -85,19 +90,21 @@ def _ask_for_counts(length: int, block: Block, longer: Records | None = None) ->
     ``mass`` the sum of their counts.
     """
     tokens = _Tokens(block)
-    ends, grams = tokens.grams(length)
-    shares = {"count": tokens.trains}
-    if longer is not None:
-        longer_ends, longer_grams = tokens.grams(length + 1)
-        credited = longer_ends[longer_grams.firsts[longer["credited"]]]
+    grams = tokens.grams(length)
+    if longer is None:
+        shares = {"count": tokens.trains.copy()}
+        shares["count"][tokens.too_early(length)] = False
+    else:
+        own = np.flatnonzero(longer["credited"])
+        credited = tokens.grams(length + 1).firsts.take(own)
         count, mass = np.zeros_like(tokens.trains), np.zeros(len(tokens.hashes), np.int64)
         openings = (tokens.offsets[:-1] + length - 1)[np.diff(tokens.offsets) >= length]
         count[credited], count[openings] = True, tokens.trains[openings]
-        mass[credited - 1] = longer["count"][longer["credited"]]
+        mass[credited - 1] = longer["count"].take(own)
         shares = {"count": count, "followers": mass > 0, "mass": mass}
     if length == 1:
         shares["occurrences"] = tokens.trains
-    return {"key": grams.hashes, **{name: grams.sum(share[ends]) for name, share in shares.items()}}
+    return {"key": grams.hashes, **{name: grams.sum(share) for name, share in shares.items()}}
 
 
 def _add_up(shares: Records) -> Records:
@@ -148,28 +155,28 @@ class _Automaton:
     def __init__(self, tokens: _Tokens, totals: Sequence[_Totals], counts: Sequence[Records]) -> None:
         arcs, failures = [], []
         # These describe the n-grams that are one token shorter than the current ones, at first the empty one.
-        number_at = np.zeros(len(tokens.hashes), np.int64)
+        number_at = np.zeros(len(tokens.hashes), np.int32)
         first_state, fallback = 0, np.zeros(1, np.int64)
         mass, followers = np.array([totals[0].mass]), np.array([totals[0].distinct])
         probability = 1 / (followers + 1)
         for length, (figures, total) in enumerate(zip(counts, totals), 1):
-            ends, grams = tokens.grams(length)
-            places = ends[grams.firsts]
-            history, suffix = number_at[places - 1], number_at[places]
+            grams = tokens.grams(length)
+            places = grams.firsts
+            history, suffix = (number_at.take(ends).astype(np.int64) for ends in (places - 1, places))
             is_highest = length == len(counts)
             if length == 1 or not is_highest:
-                number_at[ends] = grams.spread(np.arange(len(grams)))
+                number_at = grams.spread(np.arange(len(grams), dtype=np.int32))
             if length == 1:
-                self.words, self._word_count = number_at.copy(), len(grams)
+                self.words, self._word_count = number_at, len(grams)
 
             backoff = np.divide(total.discount * followers, mass, out=np.ones(len(mass)), where=mass > 0)
-            own_share = np.maximum(figures["count"] - total.discount, 0) / np.maximum(mass, 1)[history]
-            probability = own_share + backoff[history] * probability[suffix]
+            own_share = np.maximum(figures["count"] - total.discount, 0) / np.maximum(mass, 1).take(history)
+            probability = own_share + backoff.take(history) * probability.take(suffix)
             next_state = first_state + len(mass)
             targets = first_state + suffix if is_highest else next_state + np.arange(len(grams))
-            labels = self._label(first_state + history, self.words[places])
-            seen = (figures["count"] > 0) | (length == 1)
-            arcs.append((labels[seen], targets[seen], np.log10(probability[seen])))
+            labels = self._label(first_state + history, self.words.take(places))
+            seen = np.flatnonzero((figures["count"] > 0) | (length == 1))
+            arcs.append((labels.take(seen), targets.take(seen), np.log10(probability.take(seen))))
             failures.append((fallback, np.log10(backoff)))
             if not is_highest:
                 first_state, fallback = next_state, first_state + suffix
@@ -189,7 +196,7 @@ class _Automaton:
             weights[stuck] += self._backoffs[states[stuck]]
             states[stuck] = self._fallbacks[states[stuck]]
             arcs[stuck] = self._arcs.get_indexer(self._label(states[stuck], words[stuck]))
-        return self._targets[arcs], weights + self._weights[arcs]
+        return self._targets.take(arcs), weights + self._weights.take(arcs)
 
     def read(self, words: np.ndarray, memory: int) -> np.ndarray:
         """The weight of each word, reading from left to right. The end of a text leads to the start of the next.
@@ -208,11 +215,12 @@ def _score(totals: Sequence[_Totals], block: Block, *counts: Records) -> Columns
     tokens = _Tokens(block)
     automaton = _Automaton(tokens, totals, counts)
     words, lengths = np.delete(automaton.words, tokens.offsets[:-1]), np.diff(tokens.offsets) - 1
-    rows, occurrences, unigrams = owners(offsets_of(lengths)), counts[0]["occurrences"][words], totals[0]
+    starts, occurrences, unigrams = offsets_of(lengths)[:-1], counts[0]["occurrences"], totals[0]
+    base_weights = np.log10((occurrences + 1) / (unigrams.occurrences + unigrams.distinct + 1))
     return {
         "n_tokens": lengths,
-        "n_known": np.bincount(rows[occurrences > 0], minlength=len(lengths)),
+        "n_known": np.add.reduceat((occurrences > 0).take(words), starts, dtype=np.int64),
         "train_tokens": np.full(len(lengths), unigrams.occurrences),
-        "base_score": np.bincount(rows, np.log10((occurrences + 1) / (unigrams.occurrences + unigrams.distinct + 1))),
-        "score": np.bincount(rows, automaton.read(words, len(counts) - 1)),
+        "base_score": np.add.reduceat(base_weights.take(words), starts),
+        "score": np.add.reduceat(automaton.read(words, len(counts) - 1), starts),
     }
