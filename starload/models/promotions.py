@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from starload.functions.calendar import month_start
 from starload.functions.measures import money_sum, ratio
-from starload.operators.joins import lookup, lookup_all
-from starload.operators.skew import unshuffled_if_small
+from starload.operators.joins import lookup, lookup_all, shuffled_lookup
+from starload.operators.skew import hot_key_spreads
 from starload.schema import PRODUCT_DIM, PROMOTION_DIM, SALES_FACT
 from starload.sources.locations import read_table
-from starload.sources.scratch import discard, materialize_and_measure
+from starload.sources.scratch import discard, materialize, materialize_and_measure
 from starload.star import facts_with
 
 # What, besides a promotion, may explain the quantity of a line.
 _CONFOUNDERS = ("sale_month", "kind_of_day", "store_id", "product_id", "customer_id")
+# The calendar bounds the levels of these. Those of the others grow with the business.
+_CALENDAR_FACTORS = ("sale_month", "kind_of_day")
 # Each effect starts out as if this many average lines had been seen, which keeps rare ones near 1.
 _PRIOR_LINES = 10
 _MAX_SWEEPS = 500
@@ -73,7 +75,7 @@ def promotion_causal_uplift(spark: SparkSession, location: str, tolerance: float
     controls, overall = materialize_and_measure(unpromoted, mean=F.avg("quantity_sold"))
     level, effects = overall["mean"], {}
     if level:
-        level, effects = _fit_effects(unshuffled_if_small(controls), _CONFOUNDERS, level, tolerance)
+        level, effects = _fit_effects(controls, _CONFOUNDERS, level, tolerance)
 
     baseline = F.when(F.isnotnull("quantity_sold"), _expected_quantity(level, effects))
     extra = F.col("quantity_sold") - baseline
@@ -107,13 +109,18 @@ def _fit_effects(
 
     Each factor is refitted in turn to what the others leave unexplained. Its multipliers are then scaled to average
     1, as they do in the end. Otherwise the factors would pass the overall level back and forth for many sweeps.
+
+    The lines carry their current multipliers, so a step joins only the table that it has refitted, and no table
+    that grows with the business is broadcast.
     """
+    growing = [(factor,) for factor in factors if factor not in _CALENDAR_FACTORS]
+    lines, stored_lines, spreads = controls, [], hot_key_spreads(controls, growing)
     level, prior, stored, effects = mean, _PRIOR_LINES * mean, {}, {}
     for _ in range(_MAX_SWEEPS):
         moves = []
         for factor in factors:
             name, expected = f"{factor}_effect", _expected_quantity(level, (f for f in effects if f != factor))
-            groups = lookup_all(controls, effects).groupBy(factor)
+            groups = lines.groupBy(factor)
             before = (F.max(name) if factor in effects else F.lit(1.0)).alias("before")
             sums = groups.agg(F.sum("quantity_sold").alias("units"), F.sum(expected).alias("expected"), before)
             refitted, fit = materialize_and_measure(
@@ -127,6 +134,14 @@ def _fit_effects(
             stored[factor], level = refitted, level * fit["average"] * fit["shortfall"]
             effects[factor] = refitted.select(factor, (F.col(name) / fit["average"]).alias(name))
             moves.append(fit["move"])
+            if factor in _CALENDAR_FACTORS:
+                lines = lines.drop(name).join(F.broadcast(effects[factor]), factor)
+            else:
+                key = (factor,)
+                lines = materialize(shuffled_lookup(lines.drop(name), effects[factor], key, spreads.get(key)))
+                discard(*stored_lines)
+                stored_lines = [lines]
         if max(moves) <= tolerance:
+            discard(*stored_lines)
             return level, effects
     raise RuntimeError(f"The effects did not converge in {_MAX_SWEEPS} sweeps")

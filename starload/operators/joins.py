@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.rows import union_all
@@ -93,6 +93,18 @@ def _join_order(tables: Mapping[str, DataFrame], large: Sequence[str]) -> list[s
     ]
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, key: Key, spread: Column | None = None) -> DataFrame:
+    """Left-join ``rows`` to a table that is never broadcast, such as one that each step of an iteration makes anew.
+
+    ``spread`` is what ``hot_key_spreads`` has found for the key, so that one measurement serves all steps.
+    """
+    fits_in_parts = fits_broadcast(table, shuffle_partitions(rows.sparkSession))
+    table = table.hint("shuffle_hash" if fits_in_parts else "merge")
+    if spread is None:
+        return _join(rows, table, key)
+    return _join(salted(rows, spread), once_per_salt(table, spread), (*key, SALT))
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], sized_like: DataFrame

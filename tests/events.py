@@ -34,10 +34,18 @@ class EventLog:
         metrics = (metric for stage in self._events("StageCompleted") for metric in stage["Stage Info"]["Accumulables"])
         return max(metric["Value"] for metric in metrics if metric.get("Name", "").endswith("recordsWritten"))
 
+    def rows_broadcast(self) -> int:
+        """The rows that were read for broadcasts, all of these together."""
+        stages = (stage for stage in self._stages() if "BroadcastExchange" in str(stage["RDD Info"]))
+        return sum(_total(stage, "recordsRead") for stage in stages)
+
     def unscalable_steps(self) -> list[str]:
         """The cross joins, row-wise Python steps and windows over all rows in any plan."""
         return [step for event in self._events("SQLExecutionStart") for step in _unscalable(event["sparkPlanInfo"])]
 
+    def _stages(self) -> Iterator[dict]:
+        return (event["Stage Info"] for event in self._events("StageCompleted"))
+
     def _events(self, kind: str) -> Iterator[dict]:
         self._bus.waitUntilEmpty()
         with self._path.open("rb") as log:
@@ -45,6 +53,10 @@ class EventLog:
             yield from (json.loads(line) for line in log if f'SparkListener{kind}"'.encode() in line[:100])
 
 
+def _total(stage: dict, name: str) -> int:
+    return sum(metric["Value"] for metric in stage["Accumulables"] if metric.get("Name", "").endswith(name))
+
+
 def _unscalable(node: dict, parent: str = "") -> Iterator[str]:
     sorts_all_rows = parent == "Sort" and node["simpleString"].startswith("Exchange SinglePartition")
     if sorts_all_rows or node["nodeName"] in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):

@@ -173,3 +173,13 @@ def test_awkward_tables_give_rows_and_empty_ones_none(spark, awkward, empty, job
     assert rows or job is product_recommendations  # There, everyone has bought everything.
     assert all(np.isfinite(value) for row in rows for value in row if isinstance(value, float))
     assert job(spark, empty).isEmpty()
+
+
+def test_uplift_does_not_broadcast_the_customers_effects_in_every_step(spark, tmp_path, events):
+    customers = 2100
+    facts = [{"customer_id": customer, "quantity_sold": 1 + customer % 3} for customer in range(customers)]
+    facts.append({"customer_id": 1, "promotion_id": 1, "quantity_sold": 5})
+    location = write_tables(tmp_path, sales_fact=numbered(facts), promotion_dim=[{"promotion_id": 1}])
+    (uplift,) = promotion_causal_uplift(spark, location).collect()
+    assert uplift.extra_units == pytest.approx(3)
+    assert events.rows_broadcast() < 2 * customers
