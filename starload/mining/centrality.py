@@ -36,7 +36,7 @@ def product_copurchase_rank(
     degrees = baskets.members().groupBy("item").agg(F.sum(F.col("group_size") - 1.0).alias("degree"))
     edges, degrees = map_concurrently(spark, materialize, [both_ways(pairs), degrees.where(F.col("degree") > 0)])
 
-    with _weights_times(edges, baskets, degrees) as spread:
+    with _weights_times(edges, baskets) as spread:
         solution, product_count = _solve(degrees, spread, damping)
     score = F.col("degree") * F.col("x") * (1 - damping) / product_count
     return solution.join(count_partners(baskets, edges), "item").select(
@@ -45,13 +45,13 @@ def product_copurchase_rank(
 
 
 @contextmanager
-def _weights_times(edges: DataFrame, baskets: Groups, items: DataFrame) -> Iterator[Spread]:
+def _weights_times(edges: DataFrame, baskets: Groups) -> Iterator[Spread]:
     """A function from a vector of ``item`` and ``value`` to the terms of W times it, as ``item`` and ``inflow``.
 
     A large basket has no edges. It hands each of its products the sum of all its values less their own.
     """
     with ExitStack() as lookups:
-        by_partner = lookups.enter_context(repeated_lookup(edges, ["partner"], items))
+        by_partner = lookups.enter_context(repeated_lookup(edges, ["partner"]))
 
         def along_edges(vector: DataFrame) -> DataFrame:
             return by_partner(vector.toDF("partner", "value")).selectExpr("item", "weight * value AS inflow")
@@ -59,9 +59,8 @@ def _weights_times(edges: DataFrame, baskets: Groups, items: DataFrame) -> Itera
         if baskets.large is None:
             yield along_edges
             return
-        large_baskets = materialize(distinct_rows(baskets.large, baskets.key))
-        by_item = lookups.enter_context(repeated_lookup(baskets.large, ["item"], items))
-        by_basket = lookups.enter_context(repeated_lookup(baskets.large, baskets.key, large_baskets))
+        by_item = lookups.enter_context(repeated_lookup(baskets.large, ["item"]))
+        by_basket = lookups.enter_context(repeated_lookup(baskets.large, baskets.key))
 
         sums: list[DataFrame] = []
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.rows import union_all
 from starload.operators.skew import SALT, Key, as_build_side, fits_broadcast, hot_key_spreads, once_per_salt, salted
-from starload.session import shuffle_partitions
+from starload.session import partitions_for, shuffle_partitions
 
 
 def _join(rows: DataFrame, table: DataFrame, key: Key, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -106,23 +106,18 @@ def shuffled_lookup(rows: DataFrame, table: DataFrame, key: Key, spread: Column
 
 
 @contextmanager
-def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that left-joins ``rows`` to one table after another, as the steps of an iteration do.
 
-    If a table like ``sized_like`` is beyond the broadcast limit, the rows are salted and shuffled once and stay
-    cached in that layout, so that each step moves only its table.
+    The rows are salted and shuffled once and stay cached in that layout, so that each step moves only its table.
+    Not even a small table is broadcast, since the broadcasts of all steps would add up in one process.
     """
     key = tuple(keys)
-    if fits_broadcast(sized_like):
-        yield lambda table: _join(rows, table, key)
-        return
     spread, salted_key = hot_key_spreads(rows, [key]).get(key, F.lit(1)), (*key, SALT)
-    placed = salted(rows, spread).repartition(shuffle_partitions(rows.sparkSession), *salted_key)
+    placed = salted(rows, spread).repartition(partitions_for(rows.sparkSession, rows.count()), *salted_key)
     cached = placed.sortWithinPartitions(*salted_key).persist()
     try:
-        yield lambda table: _join(cached, once_per_salt(table, spread), salted_key)
+        yield lambda table: _join(cached, once_per_salt(table, spread).hint("merge"), salted_key)
     finally:
         cached.unpersist()
 

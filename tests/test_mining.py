@@ -137,3 +137,16 @@ def test_an_earlier_address_matches_and_a_shared_email_joins_nobody(spark, tmp_p
 def test_nothing_is_mined_from_empty_tables(spark, empty):
     for job in (baskets.frequent_product_sets, centrality.product_copurchase_rank, duplicates.customer_households):
         assert job(spark, empty).isEmpty()
+
+
+def test_rank_does_not_broadcast_the_scores_in_every_step(spark, tmp_path, events):
+    products = 600
+    chains_of_six = [(product, product + 1) for product in range(products) if product % 6 != 5]
+    facts = [
+        {"customer_id": customer, "time_id": 1, "store_id": 1, "product_id": product}
+        for customer, basket in enumerate(chains_of_six)
+        for product in basket
+    ]
+    ranks = centrality.product_copurchase_rank(spark, write_tables(tmp_path, sales_fact=numbered(facts))).collect()
+    assert (len(ranks), sum(rank.score for rank in ranks)) == (products, pytest.approx(1))
+    assert events.rows_broadcast() < 2 * products
