@@ -62,8 +62,8 @@ def load_facts_early(staging: DataFrame, warehouse: Warehouse) -> None:
     dimensions = warehouse.dimensions()
     quantity = parse_quantity("quantity_sold").alias("quantity_sold")
     sales = respect_erasures(staging, dimensions[CUSTOMER_DIM]).select("line_id", *SALE_KEY, quantity)
-    facts = sales_measures(lookup_dimension_keys(sales, dimensions)).withColumn("unresolved", _unresolved_keys())
-    offered = facts.select(*TRACEABLE_FACTS.value_names)
+    facts = sales_measures(lookup_dimension_keys(sales, dimensions, clear_found=True))
+    offered = facts.withColumn("unresolved", _unresolved_keys()).select(*TRACEABLE_FACTS.value_names)
     insert_if_absent(offered, warehouse.table(TRACEABLE_FACTS), FACT_KEY, warehouse.rejects(SALES_FACT))
 
 
@@ -74,10 +74,11 @@ def relink_facts(facts: Table, dimensions: Mapping[TableSpec, DataFrame]) -> Dat
     measure would not fit, in which case the fact stays as it was. No fact is added or removed.
     """
     stored_ids = F.struct(*FACT_KEY).alias("stored_ids")
-    waiting = facts.read().where(F.isnotnull("unresolved"))
-    sales = waiting.select("sales_id", "line_id", "quantity_sold", stored_ids, "unresolved.*")
+    is_waiting = F.isnotnull("unresolved")
+    sales = facts.read().where(is_waiting).select("sales_id", "line_id", "quantity_sold", stored_ids, "unresolved.*")
     ids = {name: F.coalesce(f"stored_ids.{name}", name) for name in FACT_KEY}
-    found = lookup_dimension_keys(sales, dimensions).withColumns(ids).drop("price", "discount_percentage")
+    identified = lookup_dimension_keys(sales, dimensions, clear_found=True)
+    found = identified.withColumns(ids).drop("price", "discount_percentage")
     pricing = {
         "product_id": dimensions[PRODUCT_DIM].select("product_id", "price"),
         "promotion_id": dimensions[PROMOTION_DIM].select("promotion_id", "discount_percentage"),
@@ -87,7 +88,7 @@ def relink_facts(facts: Table, dimensions: Mapping[TableSpec, DataFrame]) -> Dat
     repairs, counts = materialize_and_measure(checked, fitting=F.count_if(F.isnull(REASON)))
     if counts["fitting"]:
         repaired = repairs.where(F.isnull(REASON)).withColumns({name: F.col(name).cast(MONEY) for name in MEASURES})
-        exchange_rows(facts, repaired.select("sales_id"), repaired.drop(REASON))
+        exchange_rows(facts, repaired.select("sales_id"), repaired.drop(REASON), among=is_waiting)
     return repairs.select("sales_id", F.when(F.isnull(REASON), "relinked").otherwise("overflow").alias("outcome"))
 
 
@@ -103,9 +104,20 @@ def relink_late_dimensions(spark: SparkSession, location: str, output: str | Non
     map_concurrently(spark, lambda dimension: load_dimension(staged, warehouse, dimension), DIMENSIONS)
     dimensions = warehouse.dimensions()
     outcomes = relink_facts(facts, dimensions)
-    appended = with_natural_keys(facts.read().where(F.isnotnull("line_id")), dimensions)
-    judged = appended.join(outcomes, "sales_id", "left").fillna({"outcome": "unchanged"})
-    return judged.select("line_id", *SALE_KEY, "quantity_sold", *MEASURES, "outcome")
+    appended = facts.read().where(F.isnotnull("line_id"))
+    # The outcomes are joined while the facts are still narrow, before their ids become texts.
+    described = with_natural_keys(_with_outcomes(appended, outcomes), dimensions, appended)
+    return described.select("line_id", *SALE_KEY, "quantity_sold", *MEASURES, "outcome")
+
+
+def _with_outcomes(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add each fact's ``outcome``. A load gives gapless ids, so as bitmaps over these the outcomes are few rows."""
+    word_no, bit = F.shiftright("sales_id", 6).alias("word_no"), F.expr("shiftleft(1L, int(sales_id & 63))")
+    kinds = ("relinked", "overflow")
+    words = (F.bit_or(F.when(F.col("outcome") == kind, bit)).alias(kind) for kind in kinds)
+    bitmaps = materialize(outcomes.groupBy(word_no).agg(*words))
+    outcome = F.coalesce(*(F.when(F.col(kind).bitwiseAND(bit) != 0, kind) for kind in kinds), F.lit("unchanged"))
+    return facts.select("*", word_no).join(bitmaps, "word_no", "left").select(*facts.columns, outcome.alias("outcome"))
 
 
 def withdraw(

@@ -58,11 +58,21 @@ def lookup(
     return _join(salted(rows, spread), once_per_salt(table, spread), (*key, SALT), how, null_safe)
 
 
-def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it."""
+def lookup_all(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    kept_keys: Mapping[str, Column] | None = None,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join ``rows`` to several tables, each on the one column under which ``tables`` lists it.
+
+    ``kept_keys`` tells what to keep of a key right after its join, so that later shuffles carry no more of it.
+    ``key_source`` is as for ``lookup``.
+    """
+    measured = rows if key_source is None else key_source
     large = [name for name, table in tables.items() if not fits_broadcast(table)]
-    if large and not fits_broadcast(rows):
-        spreads = hot_key_spreads(rows, [(name,) for name in large])
+    if large and not fits_broadcast(measured):
+        spreads = hot_key_spreads(measured, [(name,) for name in large])
         prepared = {name: as_build_side(tables[name]) for name in large}
     else:
         spreads = {}
@@ -76,6 +86,8 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
             joined = _join(joined, table, (name,))
         else:
             joined = _join(salted(joined, spread, ["_keys"]), once_per_salt(table, spread), (name, SALT))
+        if kept_keys and name in kept_keys:
+            joined = joined.withColumn(name, kept_keys[name])
     return joined.drop("_keys")
 
 

@@ -19,16 +19,25 @@ from starload.sources.scratch import materialize, materialize_and_count, materia
 from starload.sources.table import Table, Touched
 
 
-def exchange_rows(target: Table, old_keys: DataFrame, added: DataFrame, touched: Touched | None = None) -> None:
-    """In one step, remove the rows that match one of the distinct ``old_keys``, null matching null, and add others."""
+def exchange_rows(
+    target: Table, old_keys: DataFrame, added: DataFrame, touched: Touched | None = None, among: Column | None = None
+) -> None:
+    """In one step, remove the rows that match one of the distinct ``old_keys``, null matching null, and add others.
+
+    If a condition ``among`` is given, the rows for which it is not true stay without being looked up.
+    """
     table, keys = in_folder(target), old_keys.columns
 
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows if among is None else rows.where(among), old_keys, keys, how, null_safe=True)
+
     def rewrite(rows: DataFrame) -> DataFrame:
-        kept = lookup(rows, old_keys, keys, "left_anti", null_safe=True)
+        kept = matched(rows, "left_anti")
+        if among is not None:
+            kept = kept.unionByName(rows.where(~among.eqNullSafe(True)))
         return clustered(kept.unionByName(added), table.spec.file_order)
 
-    files = table.files_with(lambda rows: lookup(rows, old_keys, keys, "left_semi", null_safe=True), touched)
-    table.replace_files(files, rewrite)
+    table.replace_files(table.files_with(lambda rows: matched(rows, "left_semi"), touched), rewrite)
 
 
 def delete_rows(target: Table, condition: Column) -> None:

@@ -37,13 +37,15 @@ def _turn(runs: Runs) -> Column:
 
 
 def lookup_dimension_keys(
-    sales: DataFrame, dimensions: Mapping[TableSpec, DataFrame], runs: Runs | None = None
+    sales: DataFrame, dimensions: Mapping[TableSpec, DataFrame], runs: Runs | None = None, clear_found: bool = False
 ) -> DataFrame:
     """Add each dimension's id, and put the stored ``price`` and ``discount_percentage`` in place of the sale's.
 
     Keys match exactly. A null or unknown key keeps the sale, with nulls for that dimension. So does a
     dimension row that a later delivery brought, since it was not there when the sale came. A delivery is later if
     it came in a later one of the ``runs``, or in the same one with a greater ``load_date``.
+
+    With ``clear_found``, a natural key that its dimension holds becomes null, and so is not shuffled any further.
     """
     tables, fetched, hidden, turn = {}, [], {}, _turn(runs or {})
     for dimension, stored in dimensions.items():
@@ -57,7 +59,8 @@ def lookup_dimension_keys(
         tables[key] = stored.select(*columns)
         fetched += taken
     own = sales.drop(*fetched)
-    return lookup_all(own, tables).withColumns(hidden).select(*own.columns, *fetched)
+    unfound = {STAGED_KEY[spec]: F.when(F.isnull(spec.id_column), F.col(STAGED_KEY[spec])) for spec in dimensions}
+    return lookup_all(own, tables, unfound if clear_found else None).withColumns(hidden).select(*own.columns, *fetched)
 
 
 def build_sales_fact(
@@ -78,10 +81,15 @@ def build_sales_fact(
     return priced.select(*FACT_KEY, "quantity_sold", *MEASURES, *carried)
 
 
-def with_natural_keys(facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Add the six natural keys that the facts' ids point to, under their staged names."""
+def with_natural_keys(
+    facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame], key_source: DataFrame | None = None
+) -> DataFrame:
+    """Add the six natural keys that the facts' ids point to, under their staged names.
+
+    ``key_source`` is as for ``lookup``.
+    """
     keys = {
         spec.id_column: stored.select(spec.id_column, F.col(spec.natural_key).alias(STAGED_KEY[spec]))
         for spec, stored in dimensions.items()
     }
-    return lookup_all(facts, keys)
+    return lookup_all(facts, keys, key_source=key_source)

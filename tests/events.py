@@ -34,6 +34,10 @@ class EventLog:
         metrics = (metric for stage in self._events("StageCompleted") for metric in stage["Stage Info"]["Accumulables"])
         return max(metric["Value"] for metric in metrics if metric.get("Name", "").endswith("recordsWritten"))
 
+    def bytes_shuffled(self) -> int:
+        """The bytes that all stages have written to shuffles."""
+        return sum(_total(stage, "shuffle.write.bytesWritten") for stage in self._stages())
+
     def rows_broadcast(self) -> int:
         """The rows that were read for broadcasts, all of these together."""
         stages = (stage for stage in self._stages() if "BroadcastExchange" in str(stage["RDD Info"]))

@@ -128,3 +128,14 @@ def test_new_rows_keep_repeats_and_can_treat_nulls_strictly(spark):
     existing = spark.createDataFrame([(1, None), (1, 2), (1, 2)], "a int, b int")
     assert rows_of(new_rows(incoming, existing, ["a", "b"])) == [(3, 4), (3, 4)]
     assert rows_of(new_rows(incoming, existing, ["a", "b"], null_safe=False)) == [(1, None), (3, 4), (3, 4)]
+
+
+def test_a_key_that_is_not_kept_stays_out_of_later_shuffles(spark, as_if_large, events):
+    rows = spark.range(5000).selectExpr("sha2(string(id), 512) AS text", "id AS a", "id AS b", "id AS c")
+    tables = {"text": rows.where("a > 0").selectExpr("text", "a AS found")}
+    tables |= {name: spark.range(5000).selectExpr(f"id AS {name}", f"id AS {name}_found") for name in "abc"}
+    whole = lookup_all(rows, tables).collect()
+    with_keys = events.bytes_shuffled()
+    cleared = lookup_all(rows, tables, {"text": F.when(F.isnull("found"), F.col("text"))}).collect()
+    assert in_any_order(cleared) == in_any_order((None if row.found else row.text, *row[1:]) for row in whole)
+    assert events.bytes_shuffled() - with_keys < 0.7 * with_keys

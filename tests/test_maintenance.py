@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,11 +12,11 @@ from starload.maintenance import duckdb_sql as sql
 from starload.plans.load import load_staged
 from starload.plans.warehouse import Warehouse
 from starload.quality.constraints import warehouse_integrity_audit
-from starload.schema import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, STAGED_SALES, STAR, STORE_DIM
+from starload.schema import CUSTOMER_DIM, FACT_KEY, PRODUCT_DIM, SALE_KEY, SALES_FACT, STAGED_SALES, STAR, STORE_DIM
 from starload.session import setting
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
-from tests.comparing import assert_matches_sql, in_any_order, job_cases, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, in_any_order, job_cases, plan_of, rows_of, sql_rows
 from tests.tables import sale, write_tables
 
 CASES = job_cases(
@@ -188,3 +189,17 @@ def test_a_withdrawn_delivery_gives_way_to_the_next_one_that_brought_its_rows(sp
     price = Decimal("10.05")
     assert rows_of(warehouse.table(PRODUCT_DIM).read(), "load_date", "price") == [(first, price), (last, price)]
     assert rows_of(warehouse.table(SALES_FACT).read(), "load_date", "total_sales") == [(first, price), (last, price)]
+
+
+def test_relinked_facts_meet_their_outcomes_before_their_ids_become_texts(spark, tmp_path):
+    nameless = dict.fromkeys(SALE_KEY)
+    sales = [sale(1), sale(2, **nameless), sale(3, **nameless | {"product_name": "Kettle"})]
+    feed = write_tables(tmp_path, staged_sales=sales, product_dim=[{"product_id": 7, "product_name": "Kettle"}])
+    repaired = repairs.relink_late_dimensions(spark, feed)
+    last_to_first = re.findall(r"Join \[(\w+)#", plan_of(repaired))
+    assert set(last_to_first[:6]) == set(FACT_KEY)
+    assert rows_of(repaired, "line_id", "product_name", "store_name", "outcome") == [
+        (1, "Kettle", "Web Shop", "relinked"),
+        (2, None, None, "unchanged"),
+        (3, "Kettle", None, "unchanged"),
+    ]
