@@ -14,9 +14,9 @@ from starload.functions.text import fingerprint
 from starload.operators.joins import lookup
 from starload.operators.rows import count_side_by_side, distinct_rows, literal_rows, union_all
 from starload.schema import PRODUCT_DIM, SALE_KEY, STAGED_SALES, STAGING, WIDE_MONEY_SUM
-from starload.session import map_concurrently
+from starload.session import map_concurrently, tasks_sized_for_groups
 from starload.sources.locations import read_table, write_snapshot
-from starload.sources.scratch import new_folder
+from starload.sources.scratch import materialize, new_folder
 
 # The greatest lag, in days, of each band but the last.
 _LAG_BANDS = {"future": -1, "on_time": 1, "week": 7, "month": 30}
@@ -85,16 +85,16 @@ def delivery_quality_gate(
 
 def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
     """Show how long after the sale each month's lines were delivered, counting each line once."""
-    lines = distinct_rows(read_table(spark, location, STAGED_SALES), ["line_id", "load_date", "purchase_date"])
+    staged = read_table(spark, location, STAGED_SALES)
+    lines = distinct_rows(staged, ["line_id", "load_date", "purchase_date"])
     lag = F.datediff("load_date", "purchase_date")
     band = F.when(lag.isNull(), "undated")
     for name, greatest_lag in _LAG_BANDS.items():
         band = band.when(lag <= greatest_lag, name)
-    return (
-        lines.groupBy(month_start("purchase_date").alias("sale_month"), band.otherwise("older").alias("lag_band"))
-        .agg(F.count("*").alias("line_count"), F.max(lag).alias("max_lag_days"))
-        .withColumn("share", F.col("line_count") / F.sum("line_count").over(Window.partitionBy("sale_month")))
-    )
+    bands = lines.groupBy(month_start("purchase_date").alias("sale_month"), band.otherwise("older").alias("lag_band"))
+    with tasks_sized_for_groups(spark, staged.count()):
+        counts = materialize(bands.agg(F.count("*").alias("line_count"), F.max(lag).alias("max_lag_days")))
+    return counts.withColumn("share", F.col("line_count") / F.sum("line_count").over(Window.partitionBy("sale_month")))
 
 
 def repeated_sales_report(spark: SparkSession, location: str) -> DataFrame:
@@ -112,7 +112,9 @@ def repeated_sales_report(spark: SparkSession, location: str) -> DataFrame:
         "sale_keys": staged.groupBy(*fingerprint(*SALE_KEY)).agg(first_delivery),
     }
     rows, lines, contents, sale_keys = map(F.col, groupings)
-    return count_side_by_side(groupings, "load_date").select(
+    with tasks_sized_for_groups(spark, staged.count()):
+        counts = materialize(count_side_by_side(groupings, "load_date"))
+    return counts.select(
         "load_date",
         rows.alias("staged_rows"),
         (rows - lines).alias("retried_rows"),

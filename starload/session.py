@@ -20,6 +20,8 @@ _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 # A task is worth starting for the smaller number of rows, and writes a file of a good size with the larger.
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 25_000, 5_000_000
+# An aggregation holds so many narrow groups in about 100 MB.
+_MOST_TASK_GROUPS = 1_000_000
 
 # No result depends on these, so jobs may equally run in a session that the caller has built.
 DEFAULT_SETTINGS = {
@@ -71,6 +73,21 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     return max(min(math.ceil(row_count / _MOST_TASK_ROWS), shuffle_partitions(spark)), busy_cores, 1)
 
 
+@contextmanager
+def tasks_sized_for_groups(spark: SparkSession, group_count: int) -> Iterator[None]:
+    """Size the shuffles that run within the block for aggregations into at most so many groups.
+
+    Adaptive execution would merge partitions by their compressed bytes. Keys such as serial numbers compress so well
+    that one task would then hold many millions of groups.
+    """
+    partitions = max(math.ceil(group_count / _MOST_TASK_GROUPS), partitions_for(spark, group_count))
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def fits_one_task(row_count: int) -> bool:
     """Whether one task sorts so many narrow rows sooner than they could be spread over several."""
     return row_count <= _MOST_TASK_ROWS // 20

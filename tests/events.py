@@ -34,6 +34,10 @@ class EventLog:
         metrics = (metric for stage in self._events("StageCompleted") for metric in stage["Stage Info"]["Accumulables"])
         return max(metric["Value"] for metric in metrics if metric.get("Name", "").endswith("recordsWritten"))
 
+    def most_rows_per_task(self) -> float:
+        """The most rows that the average task of one stage has read from shuffles."""
+        return max(_total(stage, "shuffle.read.recordsRead") / stage["Number of Tasks"] for stage in self._stages())
+
     def bytes_shuffled(self) -> int:
         """The bytes that all stages have written to shuffles."""
         return sum(_total(stage, "shuffle.write.bytesWritten") for stage in self._stages())

@@ -93,3 +93,16 @@ def test_a_column_that_is_no_longer_filled_drifts_towards_null(spark, tmp_path):
     sales = [sale(load_date=date(2026, month, 9), category=name) for month, names in months.items() for name in names]
     drift = monitoring.delivery_mix_drift(spark, write_tables(tmp_path, staged_sales=sales))
     assert rows_of(drift.where("drift > 0")) == [("category", date(2026, 4, 1), 0.5, None, 0.5)]
+
+
+@pytest.mark.parametrize(
+    ("report", "column"),
+    [(deliveries.repeated_sales_report, "resent_lines"), (deliveries.late_arrival_report, "line_count")],
+)
+def test_lines_are_told_apart_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, events, report, column):
+    monkeypatch.setattr("starload.session._MOST_TASK_GROUPS", 200, raising=False)
+    feed = write_tables(tmp_path, staged_sales=[sale(line_id) for line_id in range(3000)])
+    settings = spark.conf.getAll
+    assert rows_of(report(spark, feed), column) == [(2999 if column == "resent_lines" else 3000,)]
+    assert events.most_rows_per_task() <= 200
+    assert spark.conf.getAll == settings
