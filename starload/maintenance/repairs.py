@@ -37,7 +37,7 @@ from starload.schema import (
     ColumnSpec,
     TableSpec,
 )
-from starload.session import map_concurrently
+from starload.session import map_concurrently, run_concurrently
 from starload.sources.locations import read_table
 from starload.sources.scratch import materialize, materialize_and_measure
 from starload.sources.table import Table
@@ -158,16 +158,38 @@ def withdraw_deliveries(spark: SparkSession, location: str, output: str | None =
     """
     staged = read_table(spark, location, STAGED_SALES)
     warehouse = Warehouse.changeable_copy_of(spark, location, output, dated=True)
-    load_staged(staged, warehouse)
-    failed = [row.load_date for row in delivery_verdicts(staged, MAX_BAD_SHARE).where("NOT passed").collect()]
-
-    states = {"facts_before": (warehouse.table(SALES_FACT).read(), warehouse.dimensions())}
-    is_affected = F.col(LOAD_DATE.name).isin(withdraw(warehouse, staged, failed))
-    states["facts_after"] = warehouse.table(SALES_FACT).read(), warehouse.dimensions()
-    described = union_all(
-        with_natural_keys(facts.where(is_affected), dimensions).withColumn("state", F.lit(state))
-        for state, (facts, dimensions) in states.items()
-    )
+    failing = delivery_verdicts(staged, MAX_BAD_SHARE).where("NOT passed").select(LOAD_DATE.name)
+    _, failed = run_concurrently(spark, lambda: load_staged(staged, warehouse), failing.collect)
+
+    facts, dimensions = warehouse.table(SALES_FACT).read(), warehouse.dimensions()
+    is_affected = F.col(LOAD_DATE.name).isin(withdraw(warehouse, staged, [day for (day,) in failed]))
+    states = {
+        "facts_before": facts.where(is_affected),
+        "facts_after": _under_former_ids(warehouse, dimensions, is_affected),
+    }
+    # Nearly all facts come back as they were, so they are compared by their ids, and only the others get their texts.
+    labelled = union_all(rows.withColumn("state", F.lit(state)) for state, rows in states.items())
     counts = [F.count_if(F.col("state") == state).alias(state) for state in states]
+    compared = labelled.groupBy(LOAD_DATE.name, *FACT_KEY, "quantity_sold", *MEASURES).agg(*counts)
+    described = with_natural_keys(materialize(compared.where("facts_before != facts_after")), dimensions)
     grouped = described.groupBy(LOAD_DATE.name, *SALE_KEY, "quantity_sold", *MEASURES)
-    return grouped.agg(*counts).where("facts_before != facts_after")
+    return grouped.agg(*(F.sum(state).alias(state) for state in states)).where("facts_before != facts_after")
+
+
+def _under_former_ids(warehouse: Warehouse, former: Mapping[TableSpec, DataFrame], is_reloaded: Column) -> DataFrame:
+    """The facts that were loaded again, with the ids that their natural keys had in the ``former`` dimensions.
+
+    Fewer deliveries bring no key that all of them together did not, so each has such an id.
+    """
+    current = warehouse.dimensions()
+
+    def changed_ids(spec: TableSpec) -> DataFrame:
+        key, name = spec.natural_key, spec.id_column
+        before = former[spec].where(is_reloaded).select(key, F.col(name).alias(f"_former_{name}"))
+        after = current[spec].where(is_reloaded).select(key, name)
+        return materialize(after.join(before, key).where(f"{name} != _former_{name}").drop(key))
+
+    changes = dict(zip(FACT_KEY, map_concurrently(warehouse.spark, changed_ids, DIMENSIONS)))
+    facts = warehouse.table(SALES_FACT).read().where(is_reloaded)
+    former_ids = {name: F.coalesce(f"_former_{name}", name) for name in FACT_KEY}
+    return lookup_all(facts, changes).withColumns(former_ids).select(*facts.columns)

@@ -83,6 +83,9 @@ def _split_off_known(
 
     Null matches null. One aggregation over both sides finds the few keys that block any row, and only these
     are joined back. ``screened`` is read several times, so it should be materialized.
+
+    A key may block only those of its rows that have later load dates. To spare a join of all rows, these still count
+    as ``rows_inserted``, which is then an upper bound that is 0 exactly if nothing is left to insert.
     """
     is_dated = LOAD_DATE.name in screened.columns
     if not is_dated and target.is_empty():
@@ -90,24 +93,27 @@ def _split_off_known(
     touched, batch = touched_by(screened, target, keys), F.unix_date(LOAD_DATE.name) if is_dated else F.lit(0)
     stored = narrowed_to(screened, (target.read_touched(touched) if touched else target.read()).select(*keys), keys)
     sightings = screened.withColumns({"_batch": batch, "_accepted_in": F.when(F.isnull(REASON), batch)})
+    is_stored = F.col("_accepted_in") == _BEFORE_ALL_BATCHES
     blocking, blocked = materialize_and_measure(
         union_all([sightings, stored.withColumn("_accepted_in", F.lit(_BEFORE_ALL_BATCHES))])
         .groupBy(*keys)
         .agg(F.min("_accepted_in"), F.max("_batch"), F.count("_batch"), F.count(REASON))
         .toDF(*keys, "_accepted_in", "_last_batch", "_offered", "_refused")
         .where("_accepted_in < _last_batch"),
-        rows_inserted=or_zero(F.sum(F.col("_offered") - F.col("_refused"))),
+        keys=F.count("*"),
+        rows_inserted=or_zero(F.sum(F.when(is_stored, F.col("_offered") - F.col("_refused")))),
         rows_rejected=or_zero(F.sum("_refused")),
     )
-    if not any(blocked.values()):
+    if not blocked["keys"]:
         return screened.limit(0), screened, counts
 
     marked = lookup(screened, blocking.select(*keys, "_accepted_in"), keys, null_safe=True)
     is_known = (batch > F.col("_accepted_in")).eqNullSafe(True)
     known, others = (marked.where(side).drop("_accepted_in") for side in (is_known, ~is_known))
-    if is_dated:  # Here a key may block only some of its rows.
-        return known, others, dict(zip(counts, others.agg(*map(_outcome_counts().get, counts)).first()))
-    return known, others, {name: counts[name] - blocked[name] for name in counts}
+    left = {name: counts[name] - blocked[name] for name in counts}
+    if is_dated and blocked["rows_rejected"]:
+        left["rows_rejected"] = refused_rows(others).count()
+    return known, others, left
 
 
 def _outcome_counts() -> dict[str, Column]:
@@ -133,7 +139,9 @@ def _append_counted(
     rows_inserted: int,
     rows_rejected: int,
 ) -> Insertion:
+    """For a dated table ``rows_inserted`` may be an upper bound. The table's growth then gives the exact number."""
     spec = target.spec
+    rows_before = target.row_count() if rows_inserted and LOAD_DATE.name in spec.names else None
     insertion = Insertion(target, target.greatest_id(), rows_inserted, rows_rejected, refused_rows(screened))
 
     def record() -> None:
@@ -153,7 +161,9 @@ def _append_counted(
         append()
     else:
         run_concurrently(target.spark, record, append)
-    logger.info("%s: inserted %d rows and rejected %d", spec.name, rows_inserted, rows_rejected)
+    if rows_before is not None:
+        insertion = replace(insertion, rows_inserted=target.row_count() - rows_before)
+    logger.info("%s: inserted %d rows and rejected %d", spec.name, insertion.rows_inserted, rows_rejected)
     return insertion
 
 
@@ -171,8 +181,9 @@ def insert_if_absent(
     its own; otherwise all rows are one batch. If the target is clustered by one of the keys, only those of its
     parts are read that the batch touches.
     """
-    spec = target.spec
-    digest = content_digest(*spec.value_names)
+    spec, is_dated = target.spec, LOAD_DATE.name in target.spec.names
+    # The rejects of a dated table belong to the batch of their day, so its rows need not be hashed.
+    digest = F.lit("") if is_dated else content_digest(*spec.value_names)
     screened, counts = materialize_and_measure(screen_rows(offered, spec, parents), digest=digest, **_outcome_counts())
     batch_id = counts.pop("digest")
     known, unknown, counts = _split_off_known(screened, counts, target, keys)

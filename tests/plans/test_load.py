@@ -223,3 +223,11 @@ def test_overflowing_rows_are_rejected_with_their_original_values(spark, tmp_pat
     conform_pending_facts(spark, write_tables(tmp_path / "feed", pending_facts=pending), str(tmp_path))
     [reject] = Warehouse(spark, str(tmp_path)).rejects(SALES_FACT).read().collect()
     assert (reject.reason, json.loads(reject.record, parse_float=Decimal)) == ("net_sales:overflow", pending[0])
+
+
+def test_a_dated_load_counts_only_the_rows_that_no_earlier_delivery_blocks(spark, tmp_path):
+    quantities = ["999999999", "1", "999999999", "2"]
+    sales = [sale(day, load_date=date(2026, 3, day), quantity_sold=text) for day, text in enumerate(quantities, 3)]
+    feed = read_table(spark, write_tables(tmp_path / "feed", staged_sales=sales), STAGED_SALES)
+    facts = load_staged(feed, Warehouse(spark, str(tmp_path / "warehouse"), dated=True).create())[SALES_FACT]
+    assert (facts.rows_inserted, facts.rows_rejected, facts.known.count()) == (1, 1, 2)

@@ -17,6 +17,7 @@ from starload.session import setting
 from starload.sources.folder import FolderTable
 from starload.sources.locations import read_table
 from tests.comparing import assert_matches_sql, in_any_order, job_cases, plan_of, rows_of, sql_rows
+from tests.events import EventLog
 from tests.tables import sale, write_tables
 
 CASES = job_cases(
@@ -203,3 +204,13 @@ def test_relinked_facts_meet_their_outcomes_before_their_ids_become_texts(spark,
         (2, None, None, "unchanged"),
         (3, "Kettle", None, "unchanged"),
     ]
+
+
+def test_only_the_facts_that_a_withdrawal_changes_are_described(spark, tmp_path):
+    broken, last = date(2026, 3, 3), date(2026, 3, 4)
+    renumbered = [sale(line_id, load_date=last, email=f"{line_id}@shop.example") for line_id in range(2, 500)]
+    feed = write_tables(tmp_path, staged_sales=[sale(1, product_name="Mug", price="N/A"), *renumbered])
+    changed, events = repairs.withdraw_deliveries(spark, feed), EventLog(spark)
+    described = rows_of(changed, "load_date", "email", "product_name", "facts_before", "facts_after")
+    assert described == [(broken, "ana@shop.example", "Mug", 1, 0)]
+    assert events.most_rows_moved() < 10
