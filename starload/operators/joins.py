@@ -161,9 +161,17 @@ def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     One aggregation over both sides shuffles each key once per task, however often either side repeats it.
     """
+    return _keys_by_side(left, right, keys, F.min("_side") < F.max("_side"))
+
+
+def missing_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys that occur only on the left side, null matching null. They are found as shared ones are."""
+    return _keys_by_side(left, right, keys, F.max("_side") == 1)
+
+
+def _keys_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
     sides = left.select(*keys, F.lit(1).alias("_side")).union(narrowed_to(left, right, keys).select(*keys, F.lit(2)))
-    seen = sides.groupBy(*keys).agg((F.min("_side") < F.max("_side")).alias("_on_both"))
-    return seen.where("_on_both").select(*keys)
+    return sides.groupBy(*keys).agg(wanted.alias("_wanted")).where("_wanted").select(*keys)
 
 
 def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:

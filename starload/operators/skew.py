@@ -23,7 +23,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame, parts: float = 1) -> bool:
     """Whether Spark's size estimate of ``rows``, cut into ``parts``, is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit * parts

@@ -19,7 +19,7 @@ from starload.functions.erasure import is_placeholder, placeholder_for
 from starload.functions.text import content_digest
 from starload.operators.insert import Insertion, append_screened, insert_if_absent
 from starload.operators.integrity import REASON, screen_rows
-from starload.operators.joins import lookup, narrowed_to
+from starload.operators.joins import lookup, missing_keys
 from starload.operators.skew import fits_broadcast, unshuffled_if_small
 from starload.plans.dimensions import build_dimension
 from starload.plans.facts import STAGED_KEY, Runs, build_sales_fact
@@ -28,11 +28,14 @@ from starload.schema import CUSTOMER_DIM, DIMENSIONS, FACT_KEY, LOAD_DATE, SALE_
 from starload.session import run_concurrently
 from starload.sources.csv_files import read_sales_csv
 from starload.sources.renamed import Names
-from starload.sources.scratch import scratch_scope
+from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# Sizes are estimated from compressed files. In a broadcast, text keys take roughly so many times as much.
+_KEY_EXPANSION = 8
+
 
 @dataclass(frozen=True)
 class TableAccount:
@@ -121,13 +124,19 @@ def respect_erasures(staging: DataFrame, customers: DataFrame) -> DataFrame:
 def _unseen_candidates(
     staging: DataFrame, stored: DataFrame, dimension: TableSpec, per: Sequence[str], holidays: DataFrame | None
 ) -> DataFrame:
-    """A small dimension weeds out the sales as they are scanned. A large one meets only their candidates."""
+    """A small dimension weeds out the sales as they are scanned. For a larger one, the keys that it lacks do so.
+
+    If even those are too many to broadcast, they meet only the sales' candidates.
+    """
     key, staged_key = dimension.natural_key, STAGED_KEY[dimension]
     stored_keys = stored.select(F.col(key).alias(staged_key))
-    if fits_broadcast(stored_keys):
+    if fits_broadcast(stored_keys, 1 / _KEY_EXPANSION):
         return build_dimension(staging.join(stored_keys, staged_key, "left_anti"), dimension, per, holidays)
-    known = narrowed_to(staging.select(staged_key), stored_keys, [staged_key]).toDF(key)
-    return build_dimension(staging, dimension, per, holidays).join(known, key, "left_anti")
+    unseen = materialize(missing_keys(staging.select(staged_key), stored_keys.dropna(), [staged_key]).toDF("_unseen"))
+    if fits_broadcast(unseen):
+        sales = staging.join(unseen, F.equal_null(staged_key, "_unseen"), "left_semi")
+        return build_dimension(sales, dimension, per, holidays)
+    return build_dimension(staging, dimension, per, holidays).join(unseen, F.equal_null(key, "_unseen"), "left_semi")
 
 
 def _until_first_accepted(candidates: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starload.maintenance.compaction import compact_tables
 from starload.plans import duckdb_sql as sql
 from starload.plans.facts import with_natural_keys
-from starload.plans.load import load_batch, load_staged
+from starload.plans.load import load_batch, load_dimension, load_staged
 from starload.plans.load_jobs import (
     camel_case_names,
     daily_warehouse_load,
@@ -26,7 +26,8 @@ from starload.plans.restart_drill import resume_stopped_load
 from starload.plans.steps import run_step
 from starload.plans.warehouse import Warehouse
 from starload.reports.sales import net_sales_by_quarter_category
-from starload.schema import CUSTOMER_DIM, SALES_FACT, STAGED_SALES, STAR, STORE_DIM
+from starload.schema import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, STAGED_SALES, STAR, STORE_DIM
+from starload.session import setting
 from starload.sources.folder import FolderTable
 from starload.sources.jdbc import JdbcConnection
 from starload.sources.locations import read_table
@@ -231,3 +232,13 @@ def test_a_dated_load_counts_only_the_rows_that_no_earlier_delivery_blocks(spark
     feed = read_table(spark, write_tables(tmp_path / "feed", staged_sales=sales), STAGED_SALES)
     facts = load_staged(feed, Warehouse(spark, str(tmp_path / "warehouse"), dated=True).create())[SALES_FACT]
     assert (facts.rows_inserted, facts.rows_rejected, facts.known.count()) == (1, 1, 2)
+
+
+def test_a_sizeable_dimension_is_not_broadcast_to_find_the_few_keys_that_it_lacks(spark, tmp_path, events):
+    stored = [{"product_id": number, "product_name": f"Kettle {number}"} for number in range(5000)]
+    sales = [sale(1, product_name="Kettle 7"), sale(2, product_name="Mug"), sale(3, product_name=None)]
+    location = write_tables(tmp_path, staged_sales=sales, product_dim=stored)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "64k"):
+        added = load_dimension(read_table(spark, location, STAGED_SALES), Warehouse(spark, location), PRODUCT_DIM)
+    assert (rows_of(added.inserted, "product_id", "product_name"), added.rows_rejected) == ([(5000, "Mug")], 1)
+    assert events.rows_broadcast() < 10
