@@ -20,6 +20,7 @@ from starload.sources.scratch import materialize, new_folder
 from starload.streaming.runner import (
     first_sightings,
     for_each_batch,
+    for_each_batch_in_place,
     replay_staged_sales,
     run_available,
     split_into_waves,
@@ -74,22 +75,26 @@ def stream_drop_resent_sales(spark: SparkSession, location: str, output: str | N
     return spark.read.schema(STAGING.ddl).parquet(path)
 
 
-def warehouse_writer(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def warehouse_writer(deliveries: DataFrame, warehouse: Warehouse, in_place: bool = False) -> DataStreamWriter:
     """Load deliveries that arrive whole and in ``load_date`` order, one or many at a time.
 
     The warehouse must be dated. It then ends up the same however the deliveries are grouped, and a batch
     that comes again after a stop adds only what is missing.
+
+    Args:
+        in_place: The stream is one of whole, unchanged Parquet files, so its batches need not be copied first.
     """
     if not warehouse.dated:
         raise ValueError("A stream of deliveries needs a dated warehouse")
     sales = deliveries.select(*_LOADED_COLUMNS)
-    return for_each_batch(sales, lambda batch, _: load_staged(batch, warehouse), settle=True)
+    writer = for_each_batch_in_place if in_place else partial(for_each_batch, settle=True)
+    return writer(sales, lambda batch, _: load_staged(batch, warehouse))
 
 
 def stream_warehouse_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Replay the staged deliveries into a copy of the warehouse, and list the new facts by natural keys."""
     warehouse = Warehouse.copy_of(spark, location, output, dated=True)
-    writer = partial(warehouse_writer, warehouse=warehouse)
+    writer = partial(warehouse_writer, warehouse=warehouse, in_place=True)
     replay_staged_sales(spark, location, warehouse.location, writer, _LOADED_COLUMNS, LOAD_DATE.name)
     appended = warehouse.table(SALES_FACT).read().where(F.isnotnull("load_date"))
     readable = with_natural_keys(appended, warehouse.dimensions())

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import pairwise
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,6 +44,20 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(handle_in_scope)
 
 
+def for_each_batch_in_place(files: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """``for_each_batch`` for a stream of Parquet files whose rows are neither filtered nor changed.
+
+    Such a batch is stored already. ``handle`` gets it straight from the files that the stream has taken on, and can
+    read it several times, a few columns at a time, without a copy.
+    """
+
+    def handle_files(batch: DataFrame, batch_no: int) -> None:
+        paths = sorted(unquote(uri) for (uri,) in batch.distinct().collect())  # One row per file.
+        handle(batch.sparkSession.read.schema(files.schema).parquet(*paths), batch_no)
+
+    return for_each_batch(files.select("_metadata.file_path"), handle_files)
+
+
 def batch_label(batch_no: int) -> str:
     """The label under which a table takes a micro-batch only once."""
     return f"batch-{batch_no}"

@@ -42,6 +42,10 @@ class EventLog:
         """The bytes that all stages have written to shuffles."""
         return sum(_total(stage, "shuffle.write.bytesWritten") for stage in self._stages())
 
+    def rows_written(self) -> int:
+        """The rows that all stages have written to files."""
+        return sum(_total(stage, "output.recordsWritten") for stage in self._stages())
+
     def rows_broadcast(self) -> int:
         """The rows that were read for broadcasts, all of these together."""
         stages = (stage for stage in self._stages() if "BroadcastExchange" in str(stage["RDD Info"]))

@@ -17,7 +17,7 @@ from starload.streaming import ingest, prices, shoppers, totals
 from starload.streaming.runner import first_sightings, run_available, split_into_waves
 from tests.comparing import assert_matches_sql, job_cases, rows_of, run_sql
 from tests.events import EventLog
-from tests.tables import write_tables
+from tests.tables import sale, write_tables
 
 CASES = job_cases(
     (ingest.stream_csv_to_staging, sql.STAGED_FILE_RECORDS),
@@ -162,3 +162,11 @@ def test_a_heap_of_copies_is_thinned_before_the_shuffle_and_keeps_one_entry(spar
     query.awaitTermination()
     assert [state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]] == [101]
     assert events.most_rows_moved() < 200
+
+
+def test_landed_deliveries_are_loaded_without_another_copy(spark, tmp_path, events):
+    lines = 1000
+    feed = write_tables(tmp_path / "feed", staged_sales=[sale(line_id) for line_id in range(lines)])
+    assert ingest.stream_warehouse_load(spark, feed, str(tmp_path / "a warehouse")).count() == lines
+    # Each line lands, is screened and is stored.
+    assert events.rows_written() < 3.5 * lines
